@@ -1,0 +1,38 @@
+"""Spreading work evenly, whether the input is tiny or one key holds much of it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_BYTES = 8 << 20
+
+# Rows of one key that a salted join keeps together, as a power of two.
+_SALT_BITS = 16
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for stored tables comes from their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Left-join a table with one row per key to rows among which any key may be hot.
+
+    A table within ``broadcast_limit`` is broadcast. A larger one is joined on the key and a salt,
+    the block of 65,536 that a row's integer ``position`` within its key falls in. Its rows are
+    copied once for each block that occurs, so a hot key spreads in proportion to its size while a
+    small key costs nothing extra.
+    """
+    keys = list(keys)
+    if estimated_bytes(table) <= broadcast_limit:
+        return rows.join(F.broadcast(table), keys, "left")
+    salted = rows.withColumn("_salt", F.expr(f"shiftright({position}, {_SALT_BITS})"))
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

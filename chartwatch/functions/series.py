@@ -101,9 +101,9 @@ def series_steps(series_text: str) -> Column:
 def format_series(series: str) -> Column:
     """The wire form of an array of doubles, which parses back to exactly the same values.
 
-    A null element becomes an empty field, so the text is refused later instead of being shorter.
+    A null element is written as NaN, so the text is refused later instead of being shorter.
     """
-    return F.expr(f"array_join(CAST({series} AS ARRAY<STRING>), ',', '')")
+    return F.expr(f"array_join(CAST({series} AS ARRAY<STRING>), ',', 'NaN')")
 
 
 def standardize(reading: str, mean: float | None, std: float | None) -> Column:

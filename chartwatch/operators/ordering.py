@@ -19,9 +19,13 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
     Slices are the partitions of a range shuffle, so they are even however the keys are distributed.
-    Group columns must not be null.
+    Rows that tie are told apart by the partition they came from, which cuts up a flood of copies
+    and stays the same when a task is repeated. Group columns must not be null.
     """
-    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+        *group, *order, "_origin"
+    )
+    ordered = ranges.sortWithinPartitions(*group, *order).drop("_origin")
     sliced = ordered.withColumn("_slice", F.spark_partition_id())
     return number_as_read(sliced, group, ["_slice"]).drop("_slice")
 

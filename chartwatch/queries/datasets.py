@@ -9,7 +9,6 @@ from chartwatch.operators.examples import (
     EXAMPLE_KEY,
     FEATURES,
     FILE_ORDER,
-    NumberedFiles,
     check_labels,
     locate,
     mark_range,
@@ -20,8 +19,8 @@ from chartwatch.plans.datasets import import_examples
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import examples
 from chartwatch.session import scratch_folder
-from chartwatch.sources.numbered_files import read_file_tables
-from chartwatch.sources.tables import read_table, replace_table, stream_table
+from chartwatch.sources.numbered_files import read_file_tables, stream_file_tables
+from chartwatch.sources.tables import read_table, replace_table
 from chartwatch.sources.text_files import read_series_text, write_series_text
 from chartwatch.streaming.importing import import_arriving_files
 
@@ -52,9 +51,7 @@ EXAMPLES_SQL = f"WITH {sql.EXAMPLES} SELECT * EXCLUDE (series, ready_at) FROM ex
 
 def stream_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples, gathered from two streams of files, with the time each became whole."""
-    streams = (stream_table(spark, data_dir, name) for name in ("feature_files", "label_files"))
-    files = NumberedFiles(*streams, read_table(spark, data_dir, "split_ranges"))
-    return import_arriving_files(files, scratch_folder(spark)).drain()
+    return import_arriving_files(stream_file_tables(spark, data_dir), scratch_folder(spark)).drain()
 
 
 STREAM_IMPORT_FILES_SQL = f"WITH {sql.EXAMPLES} SELECT * EXCLUDE (series) FROM examples"

@@ -7,7 +7,7 @@ from chartwatch.domain import TEST, TRAIN, VALIDATE
 from chartwatch.functions.messages import decode_text, utc_time
 from chartwatch.operators.examples import LABELS, NumberedFiles
 from chartwatch.sources.folder import Folder
-from chartwatch.sources.tables import read_table, require_input
+from chartwatch.sources.tables import read_table, require_input, stream_table
 
 # The first and last file number of each split in a standard data set of 600 series.
 STANDARD_RANGES = ((TRAIN, 0, 449), (VALIDATE, 0, 89), (TEST, 0, 59))
@@ -19,6 +19,12 @@ def read_file_tables(spark: SparkSession, data_dir: str) -> NumberedFiles:
     return NumberedFiles(*(read_table(spark, data_dir, name) for name in names))
 
 
+def stream_file_tables(spark: SparkSession, data_dir: str) -> NumberedFiles:
+    """Like `read_file_tables`, with the two kinds of files as streams."""
+    streams = (stream_table(spark, data_dir, name) for name in ("feature_files", "label_files"))
+    return NumberedFiles(*streams, read_table(spark, data_dir, "split_ranges"))
+
+
 def read_file_tree(spark: SparkSession, root: str, ranges: DataFrame | None = None) -> NumberedFiles:
     """The files below ``root``, laid out as ``DATASET_ID/SPLIT/features/N.csv``.
 

@@ -13,6 +13,7 @@ from chartwatch.sources.commits import AppendTable
 from chartwatch.sources.folder import Folder
 from chartwatch.sources.tables import MESSAGE_SCHEMA, empty_table, stream_parquet
 
+KAFKA_FORMAT = "kafka"
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
@@ -43,7 +44,7 @@ class KafkaTopic:
         """Send the messages, returning once all in-sync replicas have each of them."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
         records = messages.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
-        records.write.format("kafka").options(**options | self.options).mode("append").save()
+        records.write.format(KAFKA_FORMAT).options(**options | self.options).mode("append").save()
 
     def _load(self, spark: SparkSession, reader, start: str) -> DataFrame:
         options = {
@@ -52,7 +53,7 @@ class KafkaTopic:
             "startingOffsets": start,
             "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
-        records = reader.format("kafka").options(**options | self.options).load()
+        records = reader.format(KAFKA_FORMAT).options(**options | self.options).load()
         return records.select(
             F.expr("bigint(`partition`) AS partition_id"),
             F.expr("`offset` AS msg_offset"),

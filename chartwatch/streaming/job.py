@@ -83,9 +83,16 @@ class StreamJob:
         with _where_unset(spark, _STATE_DEFAULTS | (partitions if is_local else {})):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint_path(self.folder))
 
-    def drain(self) -> DataFrame:
-        """Work off all input that is there now, stop, and return the outcome."""
-        self.start().awaitTermination()
+    def drain(self, interval: str | None = None) -> DataFrame:
+        """Work off the input, at most a batch every ``interval``, stop, and return the outcome."""
+        query = self.start(interval)
+        try:
+            if interval:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
+        finally:
+            query.stop()
         return self.read()
 
 

@@ -53,7 +53,7 @@ def fit(
         journal.record(run, training.fingerprint, training.n_examples, train_loss, checked)
         log.info("epoch %d: validation loss %s, accuracy %s", run.epoch, checked.loss, checked.accuracy)
 
-    run = journal.last_run() or start_run(training, settings)
+    run = journal.last_run(epochs) or start_run(training, settings)
     if run.epoch and (run.settings, journal.fingerprint) != (settings, training.fingerprint):
         raise ValueError("the journal belongs to a run with other examples or settings")
     report = inheritable_thread_target(training.rows.sparkSession)(report)

@@ -42,16 +42,19 @@ class Journal:
         """What identifies the data of the last stored epoch."""
         return self._last and self._last["fingerprint"]
 
-    def last_run(self) -> Run | None:
-        """The state after the last stored epoch, if there is one."""
-        if not self._last:
+    def last_run(self, up_to: int | None = None) -> Run | None:
+        """The state after the last stored epoch, if there is one, but not past epoch ``up_to``."""
+        entry = self._last
+        if not entry:
             return None
+        if up_to and entry["epoch"] > up_to:
+            entry = json.loads(self._folder.read_text(_file_name(up_to)))
         return Run(
-            Settings(**self._last["settings"]),
-            Normalizer(**self._last["normalizer"]),
-            np.array(self._last["state"]),
-            epoch=self._last["epoch"],
-            iteration=self._last["iteration"],
+            Settings(**entry["settings"]),
+            Normalizer(**entry["normalizer"]),
+            np.array(entry["state"]),
+            epoch=entry["epoch"],
+            iteration=entry["iteration"],
         )
 
     def record(

@@ -96,7 +96,7 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Pair numbered feature and label files into a data set, and export it as text."""
     examples = import_examples(open_numbered_files(spark, args.input), args.output)
-    write_series_text(examples, FILE_ORDER, f"{args.output}/text")
+    write_series_text(examples, FILE_ORDER, args.output)
 
 
 @_command("--input", "--output")
@@ -269,7 +269,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             job.drain(args.interval)
         elif job:
             job.start(args.interval or "0 seconds").awaitTermination()
-    except (FileNotFoundError, NoUsableModel, NoExamples, DeliveryError) as error:
+    except (OSError, NoUsableModel, NoExamples, DeliveryError) as error:
         log.error("%s", error)
         return 1
     except KeyboardInterrupt:

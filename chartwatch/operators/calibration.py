@@ -12,6 +12,8 @@ from chartwatch.session import cut_lineage
 COLDEST, HOTTEST = 0.05, 20.0
 
 _TOLERANCE = 1e-7
+# A slope below this is noise in the last bits of the scores.
+_FLAT_SLOPE = 1e-14
 
 
 def reliability_bins(scored: DataFrame, n_bins: int = 10) -> DataFrame:
@@ -51,7 +53,7 @@ def best_temperature(scored: DataFrame) -> DataFrame:
     n_examples, temperature, before, after = 0, None, None, None
     if grid:
         unscaled = next(point for point in grid if point.beta == 1)
-        is_flat = grid[0].slope == grid[-1].slope == 0
+        is_flat = all(abs(point.slope) < _FLAT_SLOPE for point in grid)
         beta, after = (1.0, unscaled.loss) if is_flat else _minimum(scores, grid)
         n_examples, temperature, before = unscaled.n, 1 / beta, unscaled.loss
     return scored.sparkSession.sql(

@@ -16,9 +16,9 @@ from chartwatch.operators.messages import MESSAGE_KEY, check_messages, valid_mes
 
 CREATED_ON = "date(created_at) AS created_on"
 
-# Percentiles are off by at most one part in this many, in rank.
-_RANK_ACCURACY = 1000
-# A sketch with 2**15 registers has a standard error of 0.6%.
+# A KLL sketch (Karnin, Lang and Liberty 2016) of this size is off by under 0.1% in rank.
+_QUANTILE_SKETCH_SIZE = 4096
+# A HyperLogLog sketch with 2**15 registers has a standard error of 0.6%.
 _SKETCH_BITS = 15
 
 
@@ -128,9 +128,10 @@ def _percentiles(
     rows: DataFrame, group: str, value: str, percents: Sequence[int], count: str, estimate: str
 ) -> DataFrame:
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    sketch = f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})"
     sketched = rows.groupBy(group).agg(
         F.expr(f"count(*) AS {count}"),
-        F.expr(f"percentile_approx({value}, array({shares}), {_RANK_ACCURACY}) AS estimates"),
+        F.expr(f"kll_sketch_get_quantile_double({sketch}, array({shares})) AS estimates"),
     )
     listed = f"arrays_zip(array({', '.join(map(str, percents))}), estimates)"
     long = sketched.selectExpr(group, count, f"inline({listed}) AS (pct, {estimate})")

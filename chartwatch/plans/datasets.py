@@ -5,6 +5,7 @@
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,8 @@ from chartwatch.operators.corpus import LINE_KEY, accepted_lines, check_lines
 from chartwatch.operators.examples import NumberedFiles
 from chartwatch.operators.ordering import shuffle_rows
 from chartwatch.operators.splits import SHUFFLE_SEED, Counts, Percentages, cut_splits
-from chartwatch.session import stash
-from chartwatch.sources.tables import replace_table
+from chartwatch.session import side_by_side, stash
+from chartwatch.sources.outputs import replace_table
 from chartwatch.sources.text_files import write_series_text
 
 log = logging.getLogger(__name__)
@@ -30,34 +31,35 @@ def prepare_corpora(
     """Label, shuffle and split the lines of raw corpora. Returns the stored series."""
     refused_text = "IF(verdict = 'accepted', NULL, line_text) AS line_text"
     checked = stash(check_lines(lines, corpora).selectExpr("* EXCEPT (line_text)", refused_text))
-    refused = checked.where("verdict != 'accepted'")
-    _quarantine(refused.selectExpr(*LINE_KEY, "verdict AS reason", "line_text"), output)
-    series = store_series(cut_splits(shuffle_rows(accepted_lines(checked), LINE_KEY, seed), sizes), output)
-    write_series_text(series, ["split_idx"], f"{output}/text")
+    refused = checked.where("verdict != 'accepted'").select(*LINE_KEY, "verdict", "line_text")
+    splits = cut_splits(shuffle_rows(accepted_lines(checked), LINE_KEY, seed), sizes)
+    series = _store(splits, refused, output)
+    write_series_text(series, ["split_idx"], output)
     return series
 
 
 def import_examples(files: NumberedFiles, output: str) -> DataFrame:
     """Pair numbered files once, so later jobs read one table. Returns the stored examples."""
-    quarantine_files(files, output)
-    return store_series(files.examples(), output)
-
-
-def quarantine_files(files: NumberedFiles, output: str) -> None:
-    """List every file that gives no example, with the reason."""
-    unused = files.audit().where("verdict != 'used'")
-    _quarantine(unused.withColumnRenamed("verdict", "reason"), output)
+    return _store(files.examples(), files.audit().where("verdict != 'used'"), output)
 
 
 def store_series(series: DataFrame, output: str) -> DataFrame:
     """Write labelled series by split, report each split's size, and return them read back."""
-    stored = replace_table(series, f"{output}/series", "split")
+    stored = replace_table(series, output, "series", "split")
     sizes = dict(stored.groupBy("split").count().collect())
     for split in SPLITS:
         log.info("%d series for %s under %s", sizes.get(split, 0), split, output)
     return stored
 
 
-def _quarantine(refused: DataFrame, output: str) -> None:
-    replace_table(refused, f"{output}/quarantine")
-    log.info("refused input is listed in %s/quarantine", output)
+def quarantine(refused: DataFrame, output: str) -> None:
+    """Write refused input with its ``verdict`` as the reason, and report how often each occurs."""
+    stored = replace_table(refused.withColumnRenamed("verdict", "reason"), output, "quarantine")
+    for reason, count in sorted(stored.groupBy("reason").count().collect()):
+        log.info("%d left out as %s, see %s/quarantine", count, reason, output)
+
+
+def _store(series: DataFrame, refused: DataFrame, output: str) -> DataFrame:
+    writes = partial(store_series, series, output), partial(quarantine, refused, output)
+    stored, _ = side_by_side(series.sparkSession, *writes)
+    return stored

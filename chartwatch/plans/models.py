@@ -3,6 +3,8 @@
 import hashlib
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ from chartwatch.model.classifier import Classifier
 from chartwatch.model.descent import Settings
 from chartwatch.operators.metrics import class_scores, confusion_counts, rank_models
 from chartwatch.operators.scoring import score, score_with_each
-from chartwatch.session import cut_lineage
+from chartwatch.session import cut_lineage, side_by_side
 from chartwatch.sources.model_store import ModelStore
-from chartwatch.sources.tables import replace_table, small_table
+from chartwatch.sources.outputs import write_table
+from chartwatch.sources.tables import small_table
 from chartwatch.training.fitting import EPOCHS, fit
 from chartwatch.training.gradient import follow_gradient
 from chartwatch.training.journal import Journal
@@ -35,7 +38,7 @@ class ModelFolder:
 
     ``versions`` is the store that serving loads from. ``journals`` has a folder for each set of
     examples and settings, so a repeated job continues and a job on new data starts afresh.
-    ``test`` has the predictions, confusion counts and report of the model trained last.
+    ``tests`` has a folder with the predictions, confusion counts and report of each test.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,7 +54,7 @@ class ModelFolder:
         measure_train_loss: bool = False,
     ) -> tuple[Classifier, Journal]:
         """Fit a model to the train split, save it, and return it as loaded from the store."""
-        training, validation = (_deal(examples, key, split) for split in (TRAIN, VALIDATE))
+        training, validation = _deal_both(examples, key)
         name = hashlib.sha256(f"{training.fingerprint} {settings}".encode()).hexdigest()[:16]
         journal = Journal(self.spark, f"{self.path}/journals/{name}")
         model = fit(training, validation, journal, settings, epochs, measure_train_loss)
@@ -59,10 +62,12 @@ class ModelFolder:
 
     def test(self, examples: DataFrame, key: Sequence[str], model: Classifier) -> DataFrame:
         """Score the test split, write and log its report, and return the stored predictions."""
-        scored = score(_split(examples, TEST), model).select(*key, "label", "prediction", "confidence")
-        predictions = replace_table(scored, f"{self.path}/test/predictions")
-        counts = replace_table(confusion_counts(predictions), f"{self.path}/test/confusion")
-        for row in replace_table(class_scores(counts), f"{self.path}/test/report").collect():
+        path = f"{self.path}/tests/version-{model.model_id}-at-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        scored = score(_split(examples, TEST), model)
+        columns = *key, "label", "prediction", "confidence"
+        predictions = write_table(scored.select(*columns), f"{path}/predictions")
+        counts = write_table(confusion_counts(predictions), f"{path}/confusion")
+        for row in write_table(class_scores(counts), f"{path}/report").collect():
             log.info("test split: %s", row.asDict())
         return predictions
 
@@ -105,7 +110,7 @@ def tune(
     epochs: int = TRIAL_EPOCHS,
 ) -> DataFrame:
     """Try the settings of a grid and save the first model with the best validation accuracy."""
-    trials = try_settings(_deal(examples, key, TRAIN), _deal(examples, key, VALIDATE), grid, epochs)
+    trials = try_settings(*_deal_both(examples, key), grid, epochs)
     best, _ = max(trials, key=lambda trial: trial[1].accuracy)
     store.save(best.model, best.settings)
     rows = [
@@ -136,7 +141,7 @@ def train_each_dataset(
 ) -> DataFrame:
     """Give every data set its own model, and return how each does on its own test split.
 
-    The models replace the store at ``path``, with their data set's id as ``model_id``.
+    The models form a new store at ``path``, with their data set's id as ``model_id``.
     """
     fitted = fit_per_group(_split(examples, TRAIN), "dataset_id", "file_no", settings, epochs)
     stamps = {
@@ -144,7 +149,7 @@ def train_each_dataset(
         "saved_at": utc_time("current_timestamp()"),
         "n_units": F.lit(settings.n_units),
     }
-    models = replace_table(fitted.withColumns(stamps), path)
+    models = write_table(fitted.withColumns(stamps), path)
     tested = count_correct_per_group(_split(examples, TEST), models, "dataset_id", "file_no")
     return models.join(tested, "dataset_id", "left").selectExpr(
         "dataset_id",
@@ -162,3 +167,8 @@ def _split(examples: DataFrame, split: str) -> DataFrame:
 
 def _deal(examples: DataFrame, key: Sequence[str], split: str) -> Shards:
     return Shards.deal(_split(examples, split), key)
+
+
+def _deal_both(examples: DataFrame, key: Sequence[str]) -> list[Shards]:
+    deals = (partial(_deal, examples, key, split) for split in (TRAIN, VALIDATE))
+    return side_by_side(examples.sparkSession, *deals)

@@ -57,6 +57,11 @@ class LatestSeries:
         self.table.write(changes)
 
     def backfill(self, lines: DataFrame, corpora: DataFrame, n_loads: int) -> None:
-        """Merge an archive in several loads, so that a failure costs only the load in hand."""
-        for load in range(n_loads):
-            self.merge(lines, corpora.where(f"pmod(xxhash64(corpus_id), {n_loads}) = {load}"))
+        """Merge an archive in equal periods of fetch time, so a failure costs only one of them."""
+        second = "double(CAST(fetched_at - TIMESTAMP_NTZ'1970-01-01' AS BIGINT))"
+        first, last = corpora.selectExpr(f"min({second})", f"max({second})").first()
+        if first is None:
+            return
+        period = F.expr(f"width_bucket({second}, {first}D, {last + 1}D, {n_loads})")
+        for load in range(1, n_loads + 1):
+            self.merge(lines, corpora.where(period == load))

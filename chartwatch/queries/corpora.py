@@ -10,7 +10,7 @@ from chartwatch.plans.datasets import prepare_corpora, store_series
 from chartwatch.plans.refresh import LatestSeries
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import corpus_series, corpus_tables
-from chartwatch.session import scratch_folder
+from chartwatch.session import cut_lineage, scratch_folder
 from chartwatch.sources.text_files import read_series_text, write_series_text
 
 
@@ -76,37 +76,37 @@ FROM {sql.steps("accepted")} GROUP BY ALL"""
 
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted line's position in the repeatable shuffle of all corpora."""
-    return _shuffled(spark, data_dir).select(*LINE_KEY, "position")
+    return _shuffled_labels(spark, data_dir).select(*LINE_KEY, "position")
 
 
 def exact_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted line's split, with exactly 75, 15 and 10 per cent of all lines in the three."""
-    return cut_splits(_shuffled(spark, data_dir)).select(*LINE_KEY, "label", "split")
+    return cut_splits(_shuffled_labels(spark, data_dir)).select(*LINE_KEY, "label", "split")
 
 
 def number_within_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus cut 75/15/10 by itself, with every split numbered from 0 without gaps."""
-    splits = cut_splits(_shuffled(spark, data_dir, "corpus_id"))
+    splits = cut_splits(_shuffled_labels(spark, data_dir, "corpus_id"))
     return splits.select("corpus_id", "split", "split_idx", "line_no")
 
 
 def split_fixed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus shuffled by itself and cut into 450 train lines, 90 to validate and the rest."""
-    splits = cut_splits(_shuffled(spark, data_dir, "corpus_id"), Counts())
+    splits = cut_splits(_shuffled_labels(spark, data_dir, "corpus_id"), Counts())
     return splits.select("corpus_id", "split", "split_idx", "line_no", "label")
 
 
 def write_split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A standard 450/90/rest data set for each corpus, stored by split and read back."""
-    splits = cut_splits(_shuffled(spark, data_dir, "corpus_id"), Counts())
+    splits = cut_splits(_shuffle(corpus_series(spark, data_dir), "corpus_id"), Counts())
     return store_series(splits, scratch_folder(spark))
 
 
 def write_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shuffled splits of all corpora, written as text for a producer and read back."""
-    path = f"{scratch_folder(spark)}/text"
-    write_series_text(cut_splits(_shuffled(spark, data_dir)), ["split_idx"], path)
-    return read_series_text(spark, path)
+    output = scratch_folder(spark)
+    write_series_text(cut_splits(_shuffle(corpus_series(spark, data_dir))), ["split_idx"], output)
+    return read_series_text(spark, output)
 
 
 def merge_refetched_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +123,10 @@ WHERE corpus_id IN (
     SELECT last(corpus_id ORDER BY fetched_at, corpus_id) FROM corpus_files GROUP BY source_url)"""
 
 
-def _shuffled(spark: SparkSession, data_dir: str, *group: str) -> DataFrame:
-    return shuffle_rows(corpus_series(spark, data_dir), LINE_KEY, SHUFFLE_SEED, group)
+def _shuffled_labels(spark: SparkSession, data_dir: str, *group: str) -> DataFrame:
+    return _shuffle(corpus_series(spark, data_dir).drop("series_text"), *group)
+
+
+def _shuffle(lines: DataFrame, *group: str) -> DataFrame:
+    """Shuffling reads its rows twice, so they are stored rather than parsed again."""
+    return shuffle_rows(cut_lineage(lines), LINE_KEY, SHUFFLE_SEED, group)

@@ -20,7 +20,8 @@ from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import examples
 from chartwatch.session import scratch_folder
 from chartwatch.sources.numbered_files import read_file_tables, stream_file_tables
-from chartwatch.sources.tables import read_table, replace_table
+from chartwatch.sources.outputs import write_table
+from chartwatch.sources.tables import read_table
 from chartwatch.sources.text_files import read_series_text, write_series_text
 from chartwatch.streaming.importing import import_arriving_files
 
@@ -91,9 +92,9 @@ FROM split_ranges LEFT JOIN examples USING (dataset_id, split) GROUP BY ALL"""
 
 def export_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's examples, written as text in file order for a producer and read back."""
-    path = f"{scratch_folder(spark)}/text"
-    write_series_text(examples(spark, data_dir), FILE_ORDER, path)
-    return read_series_text(spark, path)
+    output = scratch_folder(spark)
+    write_series_text(examples(spark, data_dir), FILE_ORDER, output)
+    return read_series_text(spark, output)
 
 
 _POSITION = "row_number() OVER (PARTITION BY split ORDER BY dataset_id, file_no) - 1"
@@ -116,7 +117,7 @@ FROM (SELECT dataset_id, split, file_no, {_POSITION} AS split_idx FROM examples)
 def fit_standardizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalizer of the train split, saved for later jobs and read back."""
     normalizer = fit_normalizer(examples(spark, data_dir, TRAIN))
-    return replace_table(normalizer, f"{scratch_folder(spark)}/normalizer")
+    return write_table(normalizer, f"{scratch_folder(spark)}/normalizer")
 
 
 _NORMALIZER = f"""

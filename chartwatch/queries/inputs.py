@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartwatch.functions.series import parse_series
 from chartwatch.model.classifier import Classifier
 from chartwatch.operators.corpus import accepted_lines, check_lines
 from chartwatch.sources.model_store import ModelStore
@@ -25,6 +26,12 @@ def examples(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     return read_file_tables(spark, data_dir).examples(*splits)
 
 
+def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines that hold a series."""
+    lines = read_table(spark, data_dir, "feed_lines")
+    return lines.select("feed_id", "line_no", parse_series("line_text")).where("status = 'valid'")
+
+
 def saved_models(spark: SparkSession, data_dir: str) -> ModelStore:
     """The models that earlier runs saved."""
     return ModelStore(spark, table_path(data_dir, "saved_models"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwatch.functions.classes import last_step_mask
 from chartwatch.functions.messages import decode_text, key_time
-from chartwatch.functions.series import parse_series, series_steps, standardize
+from chartwatch.functions.series import series_steps, standardize
 from chartwatch.operators.messages import (
     MESSAGE_KEY,
     check_messages,
@@ -14,7 +14,7 @@ from chartwatch.operators.messages import (
 )
 from chartwatch.plans.publishing import publish_lines
 from chartwatch.queries import sql_parts as sql
-from chartwatch.queries.inputs import current_model, stored_topic
+from chartwatch.queries.inputs import current_model, stored_topic, valid_feed
 from chartwatch.session import scratch_folder
 from chartwatch.sources.tables import read_table, require_input, stream_table, table_path
 from chartwatch.sources.topics import FolderTopic
@@ -102,8 +102,7 @@ FROM messages"""
 
 def parse_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of every valid feed line, one per row."""
-    lines = read_table(spark, data_dir, "feed_lines").select("*", parse_series("line_text"))
-    return lines.select("feed_id", "line_no", series_steps("series_text"))
+    return valid_feed(spark, data_dir).select("feed_id", "line_no", series_steps("series_text"))
 
 
 PARSE_SERIES_CSV_SQL = f"""

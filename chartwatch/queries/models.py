@@ -1,21 +1,28 @@
 """Model versions: storing, restoring and promoting them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch.domain import VALIDATE
+from chartwatch.operators.scoring import score, score_with_each
 from chartwatch.plans.models import promote_best
 from chartwatch.queries import sql_parts as sql
-from chartwatch.queries.inputs import current_model, examples, saved_models
+from chartwatch.queries.inputs import current_model, examples, saved_models, valid_feed
 from chartwatch.session import scratch_folder
 from chartwatch.sources.model_store import ModelStore
 
+_ANSWER = ("class_name", "confidence")
+
 
 def save_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight of the usable models, after they were saved to a new store and read from it."""
     store = ModelStore(spark, scratch_folder(spark))
     store.copy_from(saved_models(spark, data_dir))
-    return _weights(store.usable()).withColumn("is_current", _is_current(store))
+    is_current = F.col("model_id").isin([model.model_id for model in store.newest(1)])
+    weights = F.posexplode("weights").alias("weight_no", "weight")
+    return store.usable().select(
+        "model_id", weights, "norm_mean", "norm_std", is_current.alias("is_current")
+    )
 
 
 SAVE_LOAD_MODELS_SQL = f"""
@@ -26,30 +33,25 @@ FROM usable"""
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every weight of the current model, after it was loaded and saved to a store of its own."""
-    model, store = current_model(spark, data_dir), ModelStore(spark, f"{scratch_folder(spark)}/store")
-    store.save(model, model_id=model.model_id)
-    return _weights(store.usable())
+    """A release check: the feed as scored by the current model after saving and loading it."""
+    model, store = current_model(spark, data_dir), ModelStore(spark, scratch_folder(spark))
+    saved = store.save(model, model_id=model.model_id)
+    scored = score(valid_feed(spark, data_dir), store.load(saved.model_id))
+    return scored.selectExpr("feed_id", "line_no", f"{saved.model_id}L AS model_id", *_ANSWER)
 
 
-SAVE_MODEL_SQL = f"SELECT * EXCLUDE (is_current) FROM ({SAVE_LOAD_MODELS_SQL}) WHERE is_current"
+_VALID_FEED = "feed WHERE status = 'valid'"
+_ANSWERS = "SELECT feed_id, line_no, model_id, class_name, confidence FROM scored"
+SAVE_MODEL_SQL = f"WITH RECURSIVE {sql.FEED}, {sql.scored(_VALID_FEED)} {_ANSWERS}"
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which saved version serving loads, and the defect of each one that cannot be loaded."""
-    store = saved_models(spark, data_dir)
-    return store.rows().select("model_id", "saved_at", "defect", _is_current(store).alias("is_current"))
+    """The answer that each loadable version, behind its own normalizer, gives to the feed."""
+    scored = score_with_each(valid_feed(spark, data_dir), saved_models(spark, data_dir).history())
+    return scored.select("feed_id", "line_no", "model_id", *_ANSWER)
 
 
-LOAD_MODEL_SQL = f"""
-WITH {sql.MODELS}
-SELECT model_id, saved_at,
-    CASE WHEN (isfinite(norm_mean) AND isfinite(norm_std) AND norm_std > 0) IS NOT TRUE
-             THEN 'bad_normalizer'
-         WHEN len(weights) IS DISTINCT FROM 546 THEN 'wrong_size'
-         WHEN age IS NULL THEN 'bad_weight' END AS defect,
-    coalesce(age = 1, false) AS is_current
-FROM saved_models LEFT JOIN (SELECT model_id, age FROM usable) USING (model_id)"""
+LOAD_MODEL_SQL = f"""WITH RECURSIVE {sql.FEED}, {sql.scored(_VALID_FEED, "true")} {_ANSWERS}"""
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +67,3 @@ SELECT model_id, coalesce(n, 0) AS n_examples, accuracy, mean_loss,
 FROM usable LEFT JOIN (
     SELECT model_id, count(*) AS n, {sql.ACCURACY} AS accuracy, avg({sql.LOSS}) AS mean_loss
     FROM scored GROUP BY ALL) USING (model_id)"""
-
-
-def _weights(models: DataFrame) -> DataFrame:
-    weights = "posexplode(weights) AS (weight_no, weight)"
-    return models.selectExpr("model_id", weights, "norm_mean", "norm_std")
-
-
-def _is_current(store: ModelStore) -> Column:
-    return F.col("model_id").isin([model.model_id for model in store.newest(1)])

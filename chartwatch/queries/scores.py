@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch.functions.classes import argmax, class_name, per_class, take_step
-from chartwatch.functions.series import parse_series
 from chartwatch.operators.corpus import LINE_KEY, label_lines
 from chartwatch.operators.messages import (
     MESSAGE_KEY,
@@ -15,7 +14,7 @@ from chartwatch.operators.messages import (
 from chartwatch.operators.scoring import register_classifier, score, score_steps
 from chartwatch.plans.rescoring import merge_predictions, prediction_table
 from chartwatch.queries import sql_parts as sql
-from chartwatch.queries.inputs import corpus_tables, current_model, saved_models
+from chartwatch.queries.inputs import corpus_tables, current_model, saved_models, valid_feed
 from chartwatch.session import scratch_folder
 from chartwatch.sources.tables import read_table
 
@@ -75,7 +74,7 @@ SELECT partition_id, msg_offset, len(series)::INT AS n_steps, class_name, confid
 
 def score_every_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class scores of valid feed lines after every step, which show when a pattern emerges."""
-    steps = score_steps(_valid_feed(spark, data_dir), current_model(spark, data_dir)).selectExpr(
+    steps = score_steps(valid_feed(spark, data_dir), current_model(spark, data_dir)).selectExpr(
         "feed_id", "line_no", "posexplode(step_probabilities) AS (step_no, p)"
     )
     return steps.select("*", *per_class("p", "p"), argmax("p").alias("prediction")).drop("p")
@@ -87,7 +86,7 @@ SCORE_EVERY_STEP_SQL = f"""
 
 def final_step_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class scores of valid feed lines, taken from their step-by-step output at the last step."""
-    scored = score_steps(_valid_feed(spark, data_dir), current_model(spark, data_dir))
+    scored = score_steps(valid_feed(spark, data_dir), current_model(spark, data_dir))
     final = scored.withColumn("p", take_step("step_probabilities"))
     return final.select("feed_id", "line_no", *per_class("p", "p"))
 
@@ -97,7 +96,7 @@ FINAL_STEP_SCORES_SQL = f"{_SCORED_FEED} SELECT feed_id, line_no, {sql.PROBABILI
 
 def likeliest_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index and probability of the highest-scoring class of every valid feed line."""
-    scored = score(_valid_feed(spark, data_dir), current_model(spark, data_dir))
+    scored = score(valid_feed(spark, data_dir), current_model(spark, data_dir))
     return scored.select("feed_id", "line_no", "prediction", "confidence")
 
 
@@ -136,8 +135,3 @@ SELECT partition_id, msg_offset, n.class_name,
     if(e.class_name = n.class_name, e.model_id, n.model_id) AS model_id,
     nullif(e.class_name, n.class_name) AS old_class_name
 FROM scored n LEFT JOIN earlier e USING (partition_id, msg_offset) WHERE n.age = 1"""
-
-
-def _valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "feed_lines")
-    return lines.select("feed_id", "line_no", parse_series("line_text")).where("status = 'valid'")

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwatch.sources.folder import Folder
+from chartwatch.sources.outputs import write_table
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -55,9 +58,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which has a known size and prunes its columns."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
@@ -68,3 +69,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that each uses the cores the others leave idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

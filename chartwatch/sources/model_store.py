@@ -3,7 +3,7 @@
 import json
 import logging
 from dataclasses import asdict, replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -84,7 +84,7 @@ class ModelStore:
         mean, std = model.normalizer.mean, model.normalizer.std
         if not (np.isfinite([mean, std, *model.weights]).all() and std > 0):
             raise ValueError("refusing to save a model that has diverged")
-        saved_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        saved_at = datetime.now(UTC).replace(tzinfo=None)
         if self._table.folder.exists():
             for current in self.newest(1):
                 same_weights = np.array_equal(current.weights, model.weights)

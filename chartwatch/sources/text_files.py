@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartwatch.operators.ordering import number_as_read
 from chartwatch.sources.folder import Folder
+from chartwatch.sources.outputs import replacing_writer
 from chartwatch.sources.tables import require_input
 
 _FILE_PIECE = ("file", "first_byte")
@@ -32,19 +33,20 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr("value AS line_text", "localtimestamp() AS queued_at")
 
 
-def write_series_text(series: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write wire forms to ``path/split=...``, replacing earlier text.
+def write_series_text(series: DataFrame, order: Sequence[str], output: str) -> None:
+    """Write wire forms to ``output/text/split=...``, in place of an earlier run's text.
 
     A range shuffle gives every task a stretch of the order, so the files' names sort in it too.
     """
     ordered = series.repartitionByRange("split", *order).sortWithinPartitions("split", *order)
-    writer = ordered.select("split", "series_text").write.mode("overwrite").partitionBy("split")
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path)
+    writer = replacing_writer(ordered.select("split", "series_text"), output, "text")
+    writer.partitionBy("split").option("maxRecordsPerFile", 0).text(f"{output}/text")
 
 
-def read_series_text(spark: SparkSession, path: str) -> DataFrame:
-    """What `write_series_text` wrote: ``split``, ``line_no`` across its files, and ``series_text``."""
-    lines = _read_pieces(spark, path).withColumn("split", F.regexp_extract("file", "=([^/]*)/", 1))
+def read_series_text(spark: SparkSession, output: str) -> DataFrame:
+    """What `write_series_text` wrote: ``split``, ``line_no`` across files, and ``series_text``."""
+    split = F.regexp_extract("file", "=([^/]*)/", 1)
+    lines = _read_pieces(spark, f"{output}/text").withColumn("split", split)
     numbered = number_as_read(lines, ["split"], _FILE_PIECE)
     return numbered.selectExpr("split", "position AS line_no", "value AS series_text")
 

@@ -37,7 +37,7 @@ def _latest_steps(steps: DataFrame, key: list[str]) -> DataFrame:
         f"pmod(step_no, {SERIES_LENGTH}) AS slot",
         "struct(step_no, received_at, reading) AS entry",
     )
-    slots = ", ".join(f"max(entry) FILTER (WHERE slot = {slot})" for slot in range(SERIES_LENGTH))
+    slots = ", ".join(f"max(IF(slot = {slot}, entry, NULL))" for slot in range(SERIES_LENGTH))
     rings = entries.groupBy(*key).agg(F.expr(f"array({slots}) AS ring"))
     recent = f"sort_array(filter(ring, entry -> entry.step_no > last_step - {SERIES_LENGTH})).reading"
     return (

@@ -2,12 +2,14 @@
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 
 from chartwatch.model.classifier import Classifier, Normalizer
 from chartwatch.model.descent import Settings
 from chartwatch.operators.scaling import fit_normalizer
+from chartwatch.session import side_by_side
 from chartwatch.training.journal import LOSS_LOG_INTERVAL, Journal
 from chartwatch.training.runs import Run, evaluate, train_epoch
 from chartwatch.training.shards import Shards
@@ -43,20 +45,22 @@ def fit(
     fills the cores that the epoch's last tasks leave idle. ``measure_train_loss`` adds a pass that
     scores the whole training split with each epoch's final weights.
     """
+    spark = training.rows.sparkSession
 
     def report(run: Run) -> None:
         for iteration, loss in enumerate(run.losses, run.iteration - len(run.losses)):
             if iteration % LOSS_LOG_INTERVAL == 0:
                 log.info("iteration %d: loss %.6f", iteration, loss)
-        train_loss = evaluate(training, [run])[0].loss if measure_train_loss else None
-        (checked,) = evaluate(validation, [run])
-        journal.record(run, training.fingerprint, training.n_examples, train_loss, checked)
-        log.info("epoch %d: validation loss %s, accuracy %s", run.epoch, checked.loss, checked.accuracy)
+        splits = [validation, training] if measure_train_loss else [validation]
+        scores = side_by_side(spark, *(partial(evaluate, split, [run]) for split in splits))
+        held_out, train_loss = scores[0][0], scores[1][0].loss if measure_train_loss else None
+        journal.record(run, training.fingerprint, training.n_examples, train_loss, held_out)
+        log.info("epoch %d: validation accuracy %s", run.epoch, held_out.accuracy)
 
     run = journal.last_run(epochs) or start_run(training, settings)
     if run.epoch and (run.settings, journal.fingerprint) != (settings, training.fingerprint):
         raise ValueError("the journal belongs to a run with other examples or settings")
-    report = inheritable_thread_target(training.rows.sparkSession)(report)
+    report = inheritable_thread_target(spark)(report)
     with ThreadPoolExecutor(max_workers=1) as reporter:
         pending = None
         while run.epoch < epochs:

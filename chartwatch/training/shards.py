@@ -76,6 +76,8 @@ class Shards:
         However many shards there are, Spark reduces them to `FAN_IN` before any is collected. The
         list is empty if there are no examples.
         """
+        if not self.n_examples:
+            return []
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):

@@ -43,13 +43,13 @@ def test_from_a_raw_file_to_landed_answers(spark, in_tmp, tmp_path):
         "replay --input @/dataset/text/split=test --model @/model --output @/replay --lines-per-batch 40 --drain",
     ):
         assert in_tmp(command) == 0
-    tested = spark.read.parquet(f"{tmp_path}/model/test/predictions").collect()
+    tested = spark.read.parquet(f"{tmp_path}/model/tests/*/predictions").collect()
     landed, replayed = (spark.read.parquet(f"{tmp_path}/{name}/table").collect() for name in ("landed", "replay"))
     expected = sorted(CLASS_NAMES[row.prediction] for row in tested)
     assert len(expected) == 60
     assert sorted(row.msg_value for row in landed) == sorted(row.class_name for row in replayed) == expected
     assert all(re.fullmatch(r"\d\d-\d\d-\d{4} \d\d:\d\d:\d\d", row.msg_key) for row in landed)
-    assert spark.read.parquet(f"{tmp_path}/model/test/report").count() == 7
+    assert spark.read.parquet(f"{tmp_path}/model/tests/*/report").count() == 7
 
 
 @pytest.mark.parametrize(

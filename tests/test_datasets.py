@@ -55,6 +55,14 @@ def test_preparing_again_leaves_nothing_stale(spark, odd_dir, empty_dir, tmp_pat
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_the_job_did_not_write_is_never_replaced(spark, odd_dir, tmp_path):
+    (tmp_path / "series").mkdir()
+    (tmp_path / "series" / "notes.txt").write_text("not the job's")
+    with pytest.raises(FileExistsError):
+        prepare_corpora(*corpus_tables(spark, odd_dir), str(tmp_path))
+    assert (tmp_path / "series" / "notes.txt").exists()
+
+
 def test_the_steps_of_preparation_agree_with_the_job(spark, odd_dir):
     prepared = corpora.prepare_dataset(spark, odd_dir)
     assert_same_rows(corpora.exact_split(spark, odd_dir), prepared.drop("series_text", "split_idx"))

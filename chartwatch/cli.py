@@ -48,7 +48,7 @@ _OPTIONS = {
     "--model": {"required": True, "help": "a model store, or the output folder of 'train'"},
     "--model-id": {"type": int, "help": "the version to use instead of the current one"},
     "--seed": {"type": int, "default": SHUFFLE_SEED, "help": "seed of the shuffle"},
-    "--block-size": {"type": int, "default": DEFAULT_BLOCK_SIZE, "help": "lines per class in a file"},
+    "--block-size": {"type": int, "default": DEFAULT_BLOCK_SIZE, "help": "lines per class"},
     "--counts": {"type": int, "nargs": 2, "help": "fixed train and validate sizes, not 75/15/10"},
     "--epochs": {"type": int, "default": EPOCHS},
     "--units": {"type": int, "default": Settings.n_units, "help": "size of the LSTM layer"},
@@ -68,6 +68,7 @@ _OPTIONS = {
 }
 _TRAINING = "--epochs", "--units", "--learning-rate"
 _MODEL = "--model", "--model-id"
+_TOPICS = "--input-topic", "--output-topic"
 _KAFKA = "--servers", "--kafka-option"
 _STREAM = "--interval", "--drain"
 
@@ -89,7 +90,8 @@ def _command(*options: str) -> Callable[[Command], Command]:
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Label, shuffle and split raw corpora into a data set."""
     sizes = Counts(*args.counts) if args.counts else Percentages()
-    prepare_corpora(*open_corpora(spark, args.input, args.block_size), args.output, args.seed, sizes)
+    corpora = open_corpora(spark, args.input, args.block_size)
+    prepare_corpora(*corpora, args.output, args.seed, sizes)
 
 
 @_command("--input", "--output")
@@ -132,9 +134,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publish_lines(open_feed(spark, args.input), _topic(args, args.topic))
 
 
-@_command(
-    "--input-topic", "--output-topic", "--state", "--start", "--drop-resends", *_MODEL, *_KAFKA, *_STREAM
-)
+@_command(*_TOPICS, "--state", "--start", "--drop-resends", *_MODEL, *_KAFKA, *_STREAM)
 def serve(spark: SparkSession, args: Namespace) -> StreamJob:
     """Answer every series on one topic with its class name on another."""
     job = serving.serve_each_request_once if args.drop_resends else serving.serve
@@ -179,7 +179,8 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 @_command("--topic", "--output", *_MODEL, *_KAFKA, *_STREAM)
 def watch_classes(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep hourly counts of the classes on the input topic."""
-    return monitors.count_classes(_follow(spark, args, args.topic), _model(spark, args), args.output)
+    model = _model(spark, args)
+    return monitors.count_classes(_follow(spark, args, args.topic), model, args.output)
 
 
 @_command("--topic", "--output", *_MODEL, *_KAFKA, *_STREAM)
@@ -201,7 +202,7 @@ def watch_lateness(spark: SparkSession, args: Namespace) -> StreamJob:
     return flag_late_messages(_follow(spark, args, args.topic), args.output)
 
 
-@_command("--input-topic", "--output-topic", "--output", *_KAFKA, *_STREAM)
+@_command(*_TOPICS, "--output", *_KAFKA, *_STREAM)
 def watch_answers(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep track of which inputs were answered in time."""
     streams = (_follow(spark, args, name) for name in (args.input_topic, args.output_topic))

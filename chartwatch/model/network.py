@@ -111,7 +111,7 @@ class Backpropagation:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Gradients (networks, weights) and log-probabilities (networks, series, classes).
 
-        ``labels`` and ``shares``, each series' weight in its network's loss, are (networks, series).
+        ``labels`` and ``shares``, each series' weight in the loss, are (networks, series).
         """
         dtype = self._inputs.dtype
         gates, readout = _matrices(weights.astype(dtype))

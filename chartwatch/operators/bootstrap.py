@@ -16,7 +16,7 @@ from chartwatch.domain import N_CLASSES
 from chartwatch.operators.ordering import shuffle_rows
 from chartwatch.session import cut_lineage
 
-_TALLY_SCHEMA = "resample BIGINT, k BIGINT, hits DOUBLE, actual DOUBLE, predicted DOUBLE, loss DOUBLE"
+_TALLY_SCHEMA = "resample LONG, k LONG, hits DOUBLE, actual DOUBLE, predicted DOUBLE, loss DOUBLE"
 
 
 def bootstrap_intervals(
@@ -37,7 +37,8 @@ def bootstrap_intervals(
     blocks = numbered.withColumn("block", F.expr(f"position DIV {block_size}"))
     # A block is small to store but slow to resample, so its partitions must not be coalesced.
     n_tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tallies = blocks.repartition(n_tasks, "block").groupBy("block").applyInArrow(tally, _TALLY_SCHEMA)
+    by_block = blocks.repartition(n_tasks, "block").groupBy("block")
+    tallies = by_block.applyInArrow(tally, _TALLY_SCHEMA)
     classes = tallies.groupBy("resample", "k").agg(
         *(F.sum(name).alias(name) for name in ("hits", "actual", "predicted")),
         F.expr("sum(CAST(loss AS DECIMAL(28, 18))) AS loss"),
@@ -78,7 +79,8 @@ def _tally_block(block: pa.Table, block_size: int, n_resamples: int, seed: int)
     outcomes = np.hstack([actual * predicted, actual, predicted, losses])
     random = np.random.default_rng([seed, number, number + 1])
     times_drawn = np.ones((n_resamples + 1, len(block)))
-    for row, draws in zip(times_drawn[1:], draws_of_block(number, block_size, n, n_resamples, seed)):
+    own_draws = draws_of_block(number, block_size, n, n_resamples, seed)
+    for row, draws in zip(times_drawn[1:], own_draws):
         row[:] = np.bincount(random.integers(len(block), size=draws), minlength=len(block))
     totals = np.split(times_drawn @ outcomes, 4, axis=1)
     columns = *np.indices(totals[0].shape), *totals

@@ -63,10 +63,10 @@ def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def loss_by_label(scored: DataFrame) -> DataFrame:
     """The mean loss of each split and label, beside ``split_loss``, that of the whole split."""
-    whole_split = "OVER (PARTITION BY split)"
-    return scored.groupBy("split", "label").agg(*quality()).drop("accuracy").selectExpr(
-        "*", f"sum(mean_loss * n_examples) {whole_split} / sum(n_examples) {whole_split} AS split_loss"
-    )
+    in_split = "OVER (PARTITION BY split)"
+    split_loss = F.expr(f"sum(mean_loss * n_examples) {in_split} / sum(n_examples) {in_split}")
+    labels = scored.groupBy("split", "label").agg(*quality()).drop("accuracy")
+    return labels.withColumn("split_loss", split_loss)
 
 
 def rank_models(scored: DataFrame, models: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def worst_mistakes(scored: DataFrame, key: Sequence[str], per_label: int = 10) -
 
 
 def step_accuracy(scored_steps: DataFrame) -> DataFrame:
-    """Per label and step, how many series are predicted right, and how many stay right from there."""
+    """Per label and step, how many series are predicted right, and how many stay so."""
     hits = "transform(step_probabilities, p -> array_position(p, array_max(p)) - 1 = label)"
     series = scored_steps.selectExpr("label", f"{hits} AS hits")
     final_streak = "array_position(array_append(reverse(hits), false), false) - 1"

@@ -53,7 +53,8 @@ def shuffle_rows(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw, keys = f"xxhash64({int(seed)}L, {', '.join(key)})", [*group, "_slice"]
-    sliced = rows.withColumn("_slice", F.expr(f"shiftright({draw}, {62 - partitions.bit_length()})"))
+    slice_bits = partitions.bit_length() + 2
+    sliced = rows.withColumn("_slice", F.expr(f"shiftright({draw}, {64 - slice_bits})"))
     sizes = sliced.groupBy(*keys).agg(F.expr("count(*) AS _size"))
     ranked = sliced.withColumn("_rank", F.expr(f"row_number() {_over(keys, [draw, *key])}"))
     placed = ranked.join(_place_slices(sizes, group, ["_slice"]), keys)
@@ -70,7 +71,8 @@ def max_before(
     keys = [*group, "_slice"]
     sliced = rows.withColumn("_slice", F.shiftright(order, slice_bits))
     peaks = sliced.groupBy(*keys).agg(F.expr(f"max({value}) AS _peak"))
-    carried = peaks.selectExpr(*keys, f"max(_peak) {_over(group, ['_slice'], _EARLIER)} AS _carried")
+    earlier_slices = _over(group, ["_slice"], _EARLIER)
+    carried = peaks.selectExpr(*keys, f"max(_peak) {earlier_slices} AS _carried")
     local = sliced.withColumn("_local", F.expr(f"max({value}) {_over(keys, [order], _EARLIER)}"))
     joined = local.join(carried, keys)
     return joined.selectExpr(*rows.columns, f"greatest(_carried, _local) AS {name}")

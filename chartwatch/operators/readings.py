@@ -31,16 +31,17 @@ def cut_spans(steps: DataFrame, stride: int, length: int = SERIES_LENGTH) -> Dat
         raise ValueError(f"stride must be from 1 to {length}, not {stride}")
     tile = stride * _SPANS_PER_TILE
     tiles = F.sequence(floor_div(f"step_no - {length - stride}", tile), floor_div("step_no", tile))
+    columns = "struct(steps.step_no, steps.reading, steps.received_at)"
     gathered = (
         settle(steps)
         .withColumn("tile", F.explode(tiles))
         .groupBy("series_id", "tile")
         .agg(F.expr("sort_array(collect_list(struct(step_no, reading, received_at))) AS steps"))
-        .selectExpr("series_id", "inline(array(struct(steps.step_no, steps.reading, steps.received_at)))")
+        .selectExpr("series_id", f"inline(array({columns}))")
     )
-    starts = f"""filter(
-        sequence(0, size(step_no) - 1),
-        i -> step_no[i] % {stride} = 0 AND get(step_no, i + {length - 1}) - step_no[i] < {length})"""
+    is_gapless = f"get(step_no, i + {length - 1}) - step_no[i] < {length}"
+    is_start = f"step_no[i] % {stride} = 0 AND {is_gapless}"
+    starts = f"filter(sequence(0, size(step_no) - 1), i -> {is_start})"
     span = f"""struct(
         step_no[i] AS start_step,
         slice(reading, i + 1, {length}) AS series,
@@ -50,8 +51,8 @@ def cut_spans(steps: DataFrame, stride: int, length: int = SERIES_LENGTH) -> Dat
 
 def cut_windows(steps: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     """The complete spans that do not overlap, numbered by ``window_no``."""
-    spans = cut_spans(steps, length, length)
-    return spans.selectExpr("series_id", f"start_step DIV {length} AS window_no", "series", "ready_at")
+    window_no = f"start_step DIV {length} AS window_no"
+    return cut_spans(steps, length, length).selectExpr("series_id", window_no, "series", "ready_at")
 
 
 def cut_log(

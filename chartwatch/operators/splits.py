@@ -33,7 +33,7 @@ class Percentages:
 
 @dataclass(frozen=True)
 class Counts:
-    """Fixed sizes of the train and validate splits, filled in that order. The rest is for testing."""
+    """Fixed sizes of the train and validate splits, filled in that order. The rest is test."""
 
     train: int = 450
     validate: int = 90
@@ -72,7 +72,7 @@ def form_minibatches(
 
 
 def align_targets(series: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per step, with the label, its one-hot ``target`` and the mask at the last one only."""
+    """One row per step. Only the last has the label, its one-hot ``target`` and the mask."""
     steps = series.select(*key, series_steps("series_text"), "label")
     masked = steps.withColumn("label_mask", last_step_mask("step_no"))
     aligned = masked.withColumn("label", F.expr("IF(label_mask = 1, label, NULL)"))

@@ -23,7 +23,7 @@ _SKETCH_BITS = 15
 
 
 def reconcile(inputs: DataFrame, results: DataFrame) -> DataFrame:
-    """For each key, whether it has as many results as valid inputs. Counts, so nothing is joined."""
+    """For each key, whether it has as many results as valid inputs. Nothing is joined."""
     key = decode_text("msg_key").alias("msg_key")
     sent = check_messages(inputs).select(key, F.expr("status = 'valid' AS is_valid"))
     answered = results.select(*MESSAGE_KEY, key).distinct().select("msg_key")
@@ -68,7 +68,9 @@ def audit_offsets(messages: DataFrame, by: Sequence[str] = (), block_bits: int =
     )
 
 
-def value_percentiles(messages: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def value_percentiles(
+    messages: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Estimated percentiles of the valid messages' readings at every step."""
     readings = valid_messages(messages).select(series_steps("series_text"))
     return _percentiles(readings, "step_no", "reading", percents, "n_values", "estimate")
@@ -108,10 +110,11 @@ def class_stability(classified: DataFrame) -> DataFrame:
         F.expr("count(prediction) AS n_messages"), F.expr(f"array({counts}) AS counts")
     )
     so_far = "OVER (PARTITION BY k ORDER BY created_on)"
-    classes = days.selectExpr("created_on", "n_messages", "posexplode(counts) AS (k, n)").selectExpr(
+    classes = days.selectExpr("*", "posexplode(counts) AS (k, n)").selectExpr(
         "*", f"sum(n) {so_far} - n AS earlier", f"sum(n_messages) {so_far} - n_messages AS n_before"
     )
-    now, before = f"((n + 1) / (n_messages + {N_CLASSES}))", f"((earlier + 1) / (n_before + {N_CLASSES}))"
+    now = f"((n + 1) / (n_messages + {N_CLASSES}))"
+    before = f"((earlier + 1) / (n_before + {N_CLASSES}))"
     index = F.expr(f"sum(IF(n_before > 0, ({now} - {before}) * ln({now} / {before}), NULL)) AS psi")
     return classes.groupBy("created_on", "n_messages", "n_before").agg(index)
 

@@ -1 +1 @@
-"""Batch jobs from end to end: what each reads, in which order it works, and what it leaves behind."""
+"""Batch jobs from end to end: what each reads, does and leaves behind."""

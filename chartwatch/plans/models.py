@@ -99,7 +99,8 @@ def descend_full_batch(
         last, _ = path[-1]
         store.save(last.model, last.settings)
     curve = [(run.iteration, slope.loss, slope.accuracy) for run, slope in path]
-    return small_table(store.spark, curve, "update_no INT, train_loss DOUBLE, train_accuracy DOUBLE")
+    schema = "update_no INT, train_loss DOUBLE, train_accuracy DOUBLE"
+    return small_table(store.spark, curve, schema)
 
 
 def tune(
@@ -132,7 +133,7 @@ def promote_best(examples: DataFrame, candidates: ModelStore, serving: ModelStor
     ranking = cut_lineage(rank_models(scored, candidates.usable()))
     for best in ranking.where("model_rank = 1").collect():
         saved = serving.save(models[best.model_id], model_id=best.model_id)
-        log.info("model %d now serves as version %d of %s", best.model_id, saved.model_id, serving.path)
+        log.info("model %d now serves as version %d", best.model_id, saved.model_id)
     return ranking
 
 

@@ -28,4 +28,5 @@ def merge_predictions(table: KeyedTable, messages: DataFrame, model: Classifier)
     changed = answers.join(stored, list(MESSAGE_KEY), "left").where(
         "class_name IS DISTINCT FROM old_class_name"
     )
-    table.write(changed.selectExpr(*answers.columns, f"{model.model_id}L AS model_id", "old_class_name"))
+    author = f"{model.model_id}L AS model_id"
+    table.write(changed.selectExpr(*answers.columns, author, "old_class_name"))

@@ -38,7 +38,8 @@ def run_workflow(
 
     inputs, answers = FolderTopic(f"{rehearsal}/inputs"), FolderTopic(f"{rehearsal}/answers")
     keyed = series.withColumn("msg_key", F.concat_ws(":", *LINE_KEY))
-    publish(keyed.where(f"split = '{TEST}'").selectExpr("msg_key", "series_text AS msg_value"), inputs)
+    held_out = keyed.where(f"split = '{TEST}'")
+    publish(held_out.selectExpr("msg_key", "series_text AS msg_value"), inputs)
     serve(spark, models.store.load(), inputs, answers, f"{rehearsal}/serving", EARLIEST).drain()
     landed = land_results(spark, answers, f"{rehearsal}/landed").drain()
 

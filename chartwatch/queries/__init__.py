@@ -1,5 +1,5 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
 Those that write or stream work in a new scratch folder and return their outcome read back. Where
-plain SQL can state a result, a DuckDB statement stands below the query and the tests compare the two.
+plain SQL can state a result, a DuckDB statement stands below the query, and tests compare the two.
 """

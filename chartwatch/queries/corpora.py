@@ -15,7 +15,7 @@ from chartwatch.sources.text_files import read_series_text, write_series_text
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The preparation job: label, shuffle and split all corpora 75/15/10, and write the data set."""
+    """The preparation job: label, shuffle and split all corpora 75/15/10, and store them."""
     return prepare_corpora(*corpus_tables(spark, data_dir), scratch_folder(spark))
 
 

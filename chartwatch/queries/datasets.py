@@ -150,14 +150,15 @@ def one_hot_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ONE_HOT_LABEL_SQL = f"""
 WITH {sql.EXAMPLES}
-SELECT dataset_id, split, file_no, label, {", ".join(f"(label = {k})::INT AS y{k}" for k in range(6))}
+SELECT dataset_id, split, file_no, label,
+    {", ".join(f"(label = {k})::INT AS y{k}" for k in range(6))}
 FROM marks WHERE split IS NOT NULL AND label IS NOT NULL"""
 
 
 def align_end_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence targets: each example's one-hot label at its last step, which a mask marks."""
     aligned = align_targets(examples(spark, data_dir), EXAMPLE_KEY)
-    return aligned.select(*EXAMPLE_KEY, "step_no", "reading", "label_mask", *per_class("target", "y"))
+    return aligned.select("*", *per_class("target", "y")).drop("label", "target")
 
 
 ALIGN_END_TARGETS_SQL = f"""

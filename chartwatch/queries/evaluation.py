@@ -65,7 +65,8 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 CROSS_ENTROPY_SQL = f"""
 WITH RECURSIVE {sql.EXAMPLES}, {sql.scored("examples")}
 SELECT split, label, count(*) AS n_examples, avg({sql.LOSS}) AS mean_loss, split_loss
-FROM scored JOIN (SELECT split, avg({sql.LOSS}) AS split_loss FROM scored GROUP BY ALL) USING (split)
+FROM scored
+JOIN (SELECT split, avg({sql.LOSS}) AS split_loss FROM scored GROUP BY ALL) USING (split)
 GROUP BY ALL"""
 
 
@@ -144,7 +145,8 @@ WORST_ERRORS_SQL = f"""
 SELECT label, (row_number() OVER (
         PARTITION BY label ORDER BY round(loss, 9) DESC, dataset_id, file_no))::INT AS error_rank,
     dataset_id, file_no, prediction, loss
-FROM (SELECT *, {sql.LOSS} AS loss FROM scored WHERE prediction != label) QUALIFY error_rank <= 10"""
+FROM (SELECT *, {sql.LOSS} AS loss FROM scored WHERE prediction != label)
+QUALIFY error_rank <= 10"""
 
 
 def accuracy_by_step(spark: SparkSession, data_dir: str) -> DataFrame:

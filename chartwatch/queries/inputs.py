@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartwatch.functions.series import parse_series
 from chartwatch.model.classifier import Classifier
 from chartwatch.operators.corpus import accepted_lines, check_lines
+from chartwatch.session import scratch_folder
 from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.numbered_files import read_file_tables
 from chartwatch.sources.tables import read_table, require_input, table_path
@@ -42,6 +43,11 @@ def current_model(spark: SparkSession, data_dir: str) -> Classifier:
     return saved_models(spark, data_dir).load()
 
 
+def scratch_store(spark: SparkSession) -> ModelStore:
+    """A new, empty model store that lasts until the application ends."""
+    return ModelStore(spark, f"{scratch_folder(spark)}/store")
+
+
 def stored_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     """A table of messages as a topic."""
     require_input(spark, table_path(data_dir, name))

@@ -7,16 +7,20 @@ from chartwatch.domain import VALIDATE
 from chartwatch.operators.scoring import score, score_with_each
 from chartwatch.plans.models import promote_best
 from chartwatch.queries import sql_parts as sql
-from chartwatch.queries.inputs import current_model, examples, saved_models, valid_feed
-from chartwatch.session import scratch_folder
-from chartwatch.sources.model_store import ModelStore
+from chartwatch.queries.inputs import (
+    current_model,
+    examples,
+    saved_models,
+    scratch_store,
+    valid_feed,
+)
 
 _ANSWER = ("class_name", "confidence")
 
 
 def save_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight of the usable models, after they were saved to a new store and read from it."""
-    store = ModelStore(spark, scratch_folder(spark))
+    store = scratch_store(spark)
     store.copy_from(saved_models(spark, data_dir))
     is_current = F.col("model_id").isin([model.model_id for model in store.newest(1)])
     weights = F.posexplode("weights").alias("weight_no", "weight")
@@ -34,7 +38,7 @@ FROM usable"""
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A release check: the feed as scored by the current model after saving and loading it."""
-    model, store = current_model(spark, data_dir), ModelStore(spark, scratch_folder(spark))
+    model, store = current_model(spark, data_dir), scratch_store(spark)
     saved = store.save(model, model_id=model.model_id)
     scored = score(valid_feed(spark, data_dir), store.load(saved.model_id))
     return scored.selectExpr("feed_id", "line_no", f"{saved.model_id}L AS model_id", *_ANSWER)
@@ -56,7 +60,7 @@ LOAD_MODEL_SQL = f"""WITH RECURSIVE {sql.FEED}, {sql.scored(_VALID_FEED, "true")
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable models ranked on the validation split; the best is saved for serving."""
-    serving = ModelStore(spark, f"{scratch_folder(spark)}/serving")
+    serving = scratch_store(spark)
     return promote_best(examples(spark, data_dir, VALIDATE), saved_models(spark, data_dir), serving)
 
 

@@ -125,7 +125,8 @@ def stream_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_INPUT_DRIFT_SQL = f"""
 WITH {sql.MESSAGES}, {sql.MODELS}
-SELECT days.*, (mean_reading - norm_mean) / norm_std AS mean_shift, std_reading / norm_std AS std_ratio
+SELECT days.*, (mean_reading - norm_mean) / norm_std AS mean_shift,
+    std_reading / norm_std AS std_ratio
 FROM (
     SELECT created_at::DATE AS created_on, count(*) FILTER (step_no = 0) AS n_messages,
         avg(reading) AS mean_reading, stddev_pop(reading) AS std_reading
@@ -146,7 +147,8 @@ SELECT period_start, count(*) FILTER (place = 1) AS n_normal,
     n_abnormal / nullif(n_normal + n_abnormal, 0) AS abnormal_rate
 FROM (
     SELECT list_position({sql.NAMES}, {sql.VALUE}) AS place,
-        time_bucket(INTERVAL 15 MINUTES, created_at) - to_minutes(15 * unnest(range(4))) AS period_start
+        time_bucket(INTERVAL 15 MINUTES, created_at)
+            - to_minutes(15 * unnest(range(4))) AS period_start
     FROM results)
 GROUP BY period_start"""
 

@@ -30,7 +30,8 @@ CLASSIFY_SLIDING_WINDOWS_SQL = f"""
 WITH RECURSIVE {sql.SETTLED},
 spans AS (
     SELECT series_id, step_no AS start_step, list(reading) OVER (
-        PARTITION BY series_id ORDER BY step_no RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS series
+        PARTITION BY series_id ORDER BY step_no
+        RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS series
     FROM settled QUALIFY start_step % 10 = 0 AND len(series) = 60),
 {sql.scored("spans")}
 SELECT series_id, start_step, class_name, confidence FROM scored"""

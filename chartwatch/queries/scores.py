@@ -85,7 +85,7 @@ SCORE_EVERY_STEP_SQL = f"""
 
 
 def final_step_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class scores of valid feed lines, taken from their step-by-step output at the last step."""
+    """The class scores of valid feed lines, taken from the last of their step-by-step scores."""
     scored = score_steps(valid_feed(spark, data_dir), current_model(spark, data_dir))
     final = scored.withColumn("p", take_step("step_probabilities"))
     return final.select("feed_id", "line_no", *per_class("p", "p"))

@@ -64,6 +64,7 @@ FROM feed_lines f LEFT JOIN scored USING (feed_id, line_no)"""
 
 def _answers(job, spark: SparkSession, data_dir: str) -> DataFrame:
     model, folder = current_model(spark, data_dir), scratch_folder(spark)
-    inputs, outputs = stored_topic(spark, data_dir, "input_messages"), FolderTopic(f"{folder}/answers")
+    inputs = stored_topic(spark, data_dir, "input_messages")
+    outputs = FolderTopic(f"{folder}/answers")
     answers = job(spark, model, inputs, outputs, folder, EARLIEST).drain()
     return decode_messages(answers).select("msg_key", "msg_value")

@@ -6,7 +6,9 @@ Spark is evidence and not an echo.
 
 BLANKS = "' ' || chr(9) || chr(13) || chr(10)"
 NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
-NAMES = "['Normal', 'Cyclic', 'Increasing Trend', 'Decreasing Trend', 'Upward Shift', 'Downward Shift']"
+NAMES = """[
+    'Normal', 'Cyclic', 'Increasing Trend', 'Decreasing Trend', 'Upward Shift', 'Downward Shift'
+]"""
 KEY_FORMAT = "'%d-%m-%Y %H:%M:%S'"
 KEY = "try(decode(msg_key))"
 VALUE = "try(decode(msg_value))"

@@ -1,7 +1,5 @@
 """The training jobs. Their results are repeatable, but no SQL can state them."""
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwatch.domain import TEST, TRAIN, VALIDATE
@@ -17,7 +15,7 @@ from chartwatch.plans.models import (
     tune,
 )
 from chartwatch.plans.workflow import run_workflow
-from chartwatch.queries.inputs import corpus_tables, current_model, examples, saved_models
+from chartwatch.queries.inputs import corpus_tables, current_model, examples, scratch_store
 from chartwatch.session import scratch_folder
 from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.numbered_files import read_file_tables
@@ -59,7 +57,7 @@ def training_loss_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The epochs of a run that stops after the fourth, and of a second that goes on to the tenth."""
+    """The epochs of a run that stops after the fourth, and of another that goes on to ten."""
     path, training = scratch_folder(spark), examples(spark, data_dir, TRAIN)
     for epochs in (4, 10):
         folder = ModelFolder(spark, path)
@@ -94,16 +92,14 @@ def fine_tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six trials of layer size and learning rate, compared on the validation split."""
-    store = ModelStore(spark, f"{scratch_folder(spark)}/store")
-    return tune(examples(spark, data_dir, TRAIN, VALIDATE), FILE_ORDER, store)
+    return tune(examples(spark, data_dir, TRAIN, VALIDATE), FILE_ORDER, scratch_store(spark))
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy in five folds of the train and validate examples; the test split stays untouched."""
-    pooled = examples(spark, data_dir, TRAIN, VALIDATE).selectExpr("*", f"file_no % {N_FOLDS} AS fold")
-    folds = validate_folds(Shards.deal(pooled, EXAMPLE_KEY), N_FOLDS)
-    schema = "fold INT, n_fit LONG, n_held_out LONG, norm_mean DOUBLE, norm_std DOUBLE, accuracy DOUBLE"
-    return small_table(spark, [astuple(fold) for fold in folds], schema)
+    pooled = examples(spark, data_dir, TRAIN, VALIDATE)
+    folded = pooled.selectExpr("*", f"file_no % {N_FOLDS} AS fold")
+    return validate_folds(Shards.deal(folded, EXAMPLE_KEY), N_FOLDS)
 
 
 def train_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +110,6 @@ def train_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _own_store(spark: SparkSession, data_dir: str) -> ModelStore:
     """A store that starts with the current model and may be added to, unlike the data folder."""
-    model, store = current_model(spark, data_dir), ModelStore(spark, f"{scratch_folder(spark)}/store")
+    model, store = current_model(spark, data_dir), scratch_store(spark)
     store.save(model, model_id=model.model_id)
     return store

@@ -32,7 +32,7 @@ class Folder:
             self._files.mkdirs(self._root)
 
     def create_temporary(self) -> None:
-        """Make a folder that did not exist before, and have it removed when the application ends."""
+        """Make a folder that did not exist before, to be removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)

@@ -14,7 +14,7 @@ from chartwatch.sources.text_files import read_corpus_folder, read_feed_files
 def open_corpora(
     spark: SparkSession, path: str, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> tuple[DataFrame, DataFrame]:
-    """Lines and corpora from a data folder, or from text files with ``block_size`` lines a class."""
+    """Lines and corpora from a data folder, or from text files of the given block size."""
     if _has_table(spark, path, "corpus_lines"):
         return read_table(spark, path, "corpus_lines"), read_table(spark, path, "corpus_files")
     lines = read_corpus_folder(spark, path)
@@ -26,8 +26,9 @@ def open_numbered_files(spark: SparkSession, path: str) -> NumberedFiles:
     """Feature and label files from a data folder, or from a folder tree of the files themselves."""
     if _has_table(spark, path, "feature_files"):
         return read_file_tables(spark, path)
-    has_ranges = _has_table(spark, path, "split_ranges")
-    return read_file_tree(spark, path, read_table(spark, path, "split_ranges") if has_ranges else None)
+    if _has_table(spark, path, "split_ranges"):
+        return read_file_tree(spark, path, read_table(spark, path, "split_ranges"))
+    return read_file_tree(spark, path)
 
 
 def open_feed(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:

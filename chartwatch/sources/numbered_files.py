@@ -25,7 +25,9 @@ def stream_file_tables(spark: SparkSession, data_dir: str) -> NumberedFiles:
     return NumberedFiles(*streams, read_table(spark, data_dir, "split_ranges"))
 
 
-def read_file_tree(spark: SparkSession, root: str, ranges: DataFrame | None = None) -> NumberedFiles:
+def read_file_tree(
+    spark: SparkSession, root: str, ranges: DataFrame | None = None
+) -> NumberedFiles:
     """The files below ``root``, laid out as ``DATASET_ID/SPLIT/features/N.csv``.
 
     Files that are not within a numbered folder form data set 0, so ``root`` may also be a single

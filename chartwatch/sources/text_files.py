@@ -27,7 +27,7 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a producer's text files as ``line_text``, with the local time as ``queued_at``."""
+    """The lines of text files as ``line_text``, with the local time as ``queued_at``."""
     require_input(spark, path)
     lines = spark.read.text(path, recursiveFileLookup=True)
     return lines.selectExpr("value AS line_text", "localtimestamp() AS queued_at")

@@ -16,7 +16,10 @@ from chartwatch.sources.tables import stream_parquet
 from chartwatch.streaming.job import STATE_COMMITS, Batch, StreamJob, output_path
 
 _CONTENT = ("label", "series_text", "ready_at")
-_FILE_SCHEMA = "dataset_id BIGINT, file_no BIGINT, label INT, series_text STRING, ready_at TIMESTAMP_NTZ"
+_COLUMNS = (*EXAMPLE_KEY, *_CONTENT)
+_FILE_SCHEMA = (
+    "dataset_id BIGINT, file_no BIGINT, label INT, series_text STRING, ready_at TIMESTAMP_NTZ"
+)
 _SCHEMA = f"{_FILE_SCHEMA}, split STRING"
 
 
@@ -34,7 +37,7 @@ def import_arriving_files(files: NumberedFiles, folder: str) -> StreamJob:
         if waiting.has(batch.token):
             return
         new = mark_range(batch.rows, files.ranges).where("in_range")
-        halves = new.selectExpr(*EXAMPLE_KEY, *_CONTENT, "true AS is_new").unionByName(
+        halves = new.selectExpr(*_COLUMNS, "true AS is_new").unionByName(
             waiting.read().selectExpr("*", "false AS is_new")
         )
         merged = halves.groupBy(*EXAMPLE_KEY).agg(
@@ -44,15 +47,19 @@ def import_arriving_files(files: NumberedFiles, folder: str) -> StreamJob:
             F.expr("bool_or(NOT is_new) AS has_waited"),
         )
         with cached(merged.where("has_changed")) as pairs:
-            examples.write(pairs.where("is_whole").select(*EXAMPLE_KEY, *_CONTENT), batch.token)
-            released = pairs.where("is_whole AND has_waited").selectExpr(*EXAMPLE_KEY, f"true AS {DELETED}")
-            single = pairs.where("NOT is_whole").select(*EXAMPLE_KEY, *_CONTENT)
+            whole, single = pairs.where("is_whole"), pairs.where("NOT is_whole").select(*_COLUMNS)
+            examples.write(whole.select(*_COLUMNS), batch.token)
+            released = whole.where("has_waited").selectExpr(*EXAMPLE_KEY, f"true AS {DELETED}")
             waiting.write(single.unionByName(released, allowMissingColumns=True), batch.token)
 
-    both = check_features(files.features).unionByName(check_labels(files.labels), allowMissingColumns=True)
-    arrivals = both.where("is_valid AND split IS NOT NULL").withColumnRenamed("modified_at", "ready_at")
-    columns = *EXAMPLE_KEY, *_CONTENT
-    return StreamJob(arrivals.select(*columns), pair, lambda: examples.read().select(*columns), folder)
+    arrivals = (
+        check_features(files.features)
+        .unionByName(check_labels(files.labels), allowMissingColumns=True)
+        .where("is_valid AND split IS NOT NULL")
+        .withColumnRenamed("modified_at", "ready_at")
+        .select(*_COLUMNS)
+    )
+    return StreamJob(arrivals, pair, lambda: examples.read().select(*_COLUMNS), folder)
 
 
 def follow_examples(

@@ -14,7 +14,7 @@ from chartwatch.sources.topics import Topic
 # A table of state is read by every batch, so it is compacted after this many commits.
 STATE_COMMITS = 16
 
-# State without a watermark outgrows the heap, so it is kept on disk unless the session says otherwise.
+# State without a watermark outgrows the heap, so by default it is kept on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,7 +69,7 @@ class StreamJob:
         return cls(messages, _writer(topic), lambda: topic.read(messages.sparkSession), folder)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``"5 seconds"``, or else until no input is left."""
+        """Run a batch every ``interval``, such as ``"5 seconds"``, or else until input runs out."""
         spark = self.stream.sparkSession
 
         def handle(rows: DataFrame, number: int) -> None:

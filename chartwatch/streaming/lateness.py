@@ -32,7 +32,9 @@ def flag_late_messages(messages: DataFrame, folder: str, allowance_minutes: int
             if marks.next_number():
                 _require_order(new, marks.read())
                 arrivals = new.unionByName(marks.read())
-            compared = max_before(arrivals, ["partition_id"], "msg_offset", "created_at", "newest_before")
+            compared = max_before(
+                arrivals, ["partition_id"], "msg_offset", "created_at", "newest_before"
+            )
             late.write(compared.where(is_late), batch.token)
             peaks = (F.max(name).alias(name) for name in ("msg_offset", "created_at"))
             marks.write(arrivals.groupBy("partition_id").agg(*peaks), batch.token)
@@ -43,4 +45,5 @@ def flag_late_messages(messages: DataFrame, folder: str, allowance_minutes: int
 def _require_order(new: DataFrame, marks: DataFrame) -> None:
     firsts = new.groupBy("partition_id").agg(F.expr("min(msg_offset) AS first"))
     for row in firsts.join(marks, "partition_id").where("first <= msg_offset").take(1):
-        raise ValueError(f"partition {row.partition_id}: offset {row.first} came after {row.msg_offset}")
+        problem = f"offset {row.first} came after {row.msg_offset}"
+        raise ValueError(f"partition {row.partition_id} is out of order: {problem}")

@@ -14,6 +14,9 @@ from chartwatch.sources.commits import AppendTable, KeyedTable
 from chartwatch.streaming.job import Batch, StreamJob, output_path
 
 _MESSAGE = "partition_id BIGINT, msg_offset BIGINT"
+_EVENT_SCHEMA = f"{_MESSAGE}, msg_key BINARY, created_at TIMESTAMP_NTZ, is_result BOOLEAN"
+_MATCH_SCHEMA = f"{_MESSAGE}, answered_at TIMESTAMP_NTZ"
+_INSTANT = ["msg_key", "created_at"]
 
 
 def match_results(
@@ -21,9 +24,8 @@ def match_results(
 ) -> StreamJob:
     """Keep ``answered_at`` for every valid input: its key's first result within the patience."""
     spark, patience = inputs.sparkSession, f"INTERVAL {int(patience_minutes)} MINUTES"
-    event_schema = f"{_MESSAGE}, msg_key BINARY, created_at TIMESTAMP_NTZ, is_result BOOLEAN"
-    seen = AppendTable(spark, f"{folder}/seen", event_schema)
-    table = KeyedTable(spark, output_path(folder), f"{_MESSAGE}, answered_at TIMESTAMP_NTZ", MESSAGE_KEY)
+    seen = AppendTable(spark, f"{folder}/seen", _EVENT_SCHEMA)
+    table = KeyedTable(spark, output_path(folder), _MATCH_SCHEMA, MESSAGE_KEY)
 
     def settle(batch: Batch) -> None:
         if seen.has(batch.token):
@@ -35,9 +37,10 @@ def match_results(
             table.write(_first_answers(events, patience), batch.token)
             seen.write(new.sortWithinPartitions("created_at"), batch.token)
 
-    asked = valid_messages(inputs).selectExpr(*MESSAGE_KEY, "msg_key", "created_at", "false AS is_result")
-    answered = results.dropna(subset="msg_key").selectExpr("msg_key", "created_at", "true AS is_result")
-    return StreamJob(asked.unionByName(answered, allowMissingColumns=True), settle, table.read, folder)
+    asked = valid_messages(inputs).selectExpr(*MESSAGE_KEY, *_INSTANT, "false AS is_result")
+    answered = results.dropna(subset="msg_key").selectExpr(*_INSTANT, "true AS is_result")
+    both = asked.unionByName(answered, allowMissingColumns=True)
+    return StreamJob(both, settle, table.read, folder)
 
 
 def _cell(patience: str) -> str:
@@ -47,7 +50,7 @@ def _cell(patience: str) -> str:
 
 def _first_answers(events: DataFrame, patience: str) -> DataFrame:
     """A forward as-of join by a running minimum over each key's distinct instants in a cell."""
-    instants = events.dropna(subset="msg_key").select("msg_key", "created_at", "is_result").distinct()
+    instants = events.dropna(subset="msg_key").select(*_INSTANT, "is_result").distinct()
     cells = f"explode(sequence({_cell(patience)} - int(is_result), {_cell(patience)})) AS cell"
     next_result = """min(IF(is_result, created_at, NULL))
         OVER (PARTITION BY msg_key, cell ORDER BY created_at DESC) AS answered_at"""
@@ -55,14 +58,14 @@ def _first_answers(events: DataFrame, patience: str) -> DataFrame:
         instants.selectExpr("*", cells)
         .selectExpr("*", next_result)
         .where(f"NOT is_result AND answered_at <= created_at + {patience}")
-        .select("msg_key", "created_at", "answered_at")
+        .select(*_INSTANT, "answered_at")
     )
-    matched = events.where("NOT is_result").join(answers, ["msg_key", "created_at"], "left")
+    matched = events.where("NOT is_result").join(answers, _INSTANT, "left")
     return matched.select(*MESSAGE_KEY, "answered_at")
 
 
 def _near(earlier: DataFrame, new: DataFrame, patience: str) -> DataFrame:
-    """The earlier inputs that new events may affect, and the earlier results these all depend on."""
+    """The earlier inputs that new events may affect, and the earlier results they depend on."""
     first, last = new.selectExpr(
         f"string(min(created_at) - 4 * {patience})", f"string(max(created_at) + 4 * {patience})"
     ).first()

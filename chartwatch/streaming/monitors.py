@@ -1,13 +1,17 @@
-"""Live statistics of the topics. Each task sums its own rows, and only changed totals are stored."""
+"""Live statistics of the topics. Tasks sum their own rows, and only changed totals are stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.domain import CLASS_NAMES, NORMAL, SERIES_LENGTH
-from chartwatch.functions.messages import decode_text
 from chartwatch.functions.series import series_steps, standardize
 from chartwatch.model.classifier import Classifier, Normalizer
-from chartwatch.operators.messages import MESSAGE_KEY, classify_messages, valid_messages
+from chartwatch.operators.messages import (
+    MESSAGE_KEY,
+    classify_messages,
+    decode_messages,
+    valid_messages,
+)
 from chartwatch.operators.traffic import CREATED_ON
 from chartwatch.streaming.job import StreamJob
 from chartwatch.streaming.repeats import drop_repeats
@@ -41,9 +45,8 @@ def track_abnormal_rate(
     results: DataFrame, folder: str, period: str = "1 hour", every: str = "15 minutes"
 ) -> StreamJob:
     """The share of abnormal answers in sliding periods. A repeated delivery counts once."""
-    named = results.withColumn("name", decode_text("msg_value")).selectExpr(
-        *MESSAGE_KEY, "created_at", f"IF(name IN {CLASS_NAMES}, name = '{NORMAL}', NULL) AS is_normal"
-    )
+    is_normal = f"IF(msg_value IN {CLASS_NAMES}, msg_value = '{NORMAL}', NULL) AS is_normal"
+    named = decode_messages(results).selectExpr(*MESSAGE_KEY, "created_at", is_normal)
     periods = drop_repeats(named, MESSAGE_KEY).groupBy(F.window("created_at", period, every)).agg(
         F.expr("count_if(is_normal) AS n_normal"),
         F.expr("count_if(NOT is_normal) AS n_abnormal"),

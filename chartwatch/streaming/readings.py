@@ -16,7 +16,7 @@ from chartwatch.streaming.job import StreamJob
 
 
 def classify_windows(steps: DataFrame, model: Classifier, folder: str) -> StreamJob:
-    """Answer each window of 60 steps in the batch that completes it, and again after a correction."""
+    """Answer each window in the batch that completes it, and again after a correction."""
     key = ["series_id", "window_no"]
     windows = _latest_steps(steps.withColumn("window_no", floor_div("step_no", SERIES_LENGTH)), key)
     scored = score(windows.where(f"n_recent = {SERIES_LENGTH}"), model, "series")
@@ -31,7 +31,7 @@ def track_series_status(steps: DataFrame, model: Classifier, folder: str) -> Str
 
 
 def _latest_steps(steps: DataFrame, key: list[str]) -> DataFrame:
-    """Per key, the ``last_step``, how many of the 60 up to it are there and, if all, the ``series``."""
+    """Per key: ``last_step``, how many of the 60 up to it are there and, if all, the ``series``."""
     entries = steps.where(is_finite("reading")).selectExpr(
         *key,
         f"pmod(step_no, {SERIES_LENGTH}) AS slot",
@@ -39,10 +39,10 @@ def _latest_steps(steps: DataFrame, key: list[str]) -> DataFrame:
     )
     slots = ", ".join(f"max(IF(slot = {slot}, entry, NULL))" for slot in range(SERIES_LENGTH))
     rings = entries.groupBy(*key).agg(F.expr(f"array({slots}) AS ring"))
-    recent = f"sort_array(filter(ring, entry -> entry.step_no > last_step - {SERIES_LENGTH})).reading"
+    recent = f"sort_array(filter(ring, entry -> entry.step_no > last_step - {SERIES_LENGTH}))"
     return (
         rings.selectExpr("*", "array_max(ring).step_no AS last_step")
-        .selectExpr(*key, "last_step", f"explode(array({recent})) AS recent")
+        .selectExpr(*key, "last_step", f"explode(array({recent}.reading)) AS recent")
         .selectExpr(
             *key,
             "last_step",

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the first row of every key, however far apart its copies come. The state is the keys.
 
-    Streaming ``dropDuplicates`` does not combine rows before its shuffle, so a flood of copies would
-    all meet in one task. Each Arrow batch is therefore thinned to one row per key first.
+    Streaming ``dropDuplicates`` does not combine rows before its shuffle, so a flood of copies
+    would all meet in one task. Each Arrow batch is therefore thinned to one row per key first.
     """
     key = list(key)
 

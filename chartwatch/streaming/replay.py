@@ -17,6 +17,7 @@ from chartwatch.streaming.job import Batch, StreamJob, checkpoint_path, output_p
 LINES_PER_FILE = 10_000
 
 _LINE_SCHEMA = "feed_id BIGINT, line_no BIGINT, msg_key STRING"
+_ANSWER_SCHEMA = f"{_LINE_SCHEMA}, class_name STRING, batch_no BIGINT"
 
 
 def replay_lines(
@@ -46,7 +47,7 @@ def replay_lines(
         queue.folder.date_in_name_order("commit=*/file=*/part-*")
     queued = stream_parquet(spark, queue.folder.path, queue.schema, files_per_batch)
     answers = classify_messages(queued, model).select("feed_id", "line_no", "msg_key", "class_name")
-    table = AppendTable(spark, output_path(folder), f"{_LINE_SCHEMA}, class_name STRING, batch_no BIGINT")
+    table = AppendTable(spark, output_path(folder), _ANSWER_SCHEMA)
 
     def record(batch: Batch) -> None:
         table.write(batch.rows.selectExpr("*", f"{batch.number}L AS batch_no"), batch.token)
@@ -55,9 +56,8 @@ def replay_lines(
 
 
 def _file_lines(lines: DataFrame, lines_per_batch: int, files_per_batch: int) -> DataFrame:
-    messages = lines.select(
-        "feed_id", "line_no", time_key("queued_at").alias("msg_key"), F.expr("line_text AS msg_value")
-    )
+    key, value = time_key("queued_at").alias("msg_key"), F.col("line_text").alias("msg_value")
+    messages = lines.select("feed_id", "line_no", key, value)
     file_no = f"CAST(position AS DECIMAL(19)) * {files_per_batch} DIV {lines_per_batch}"
     filed = number_rows(messages, [], ["feed_id", "line_no"]).selectExpr(
         *messages.columns, f"lpad({file_no}, 12, '0') AS file"

@@ -62,7 +62,7 @@ def serve_each_request_once(
     Scoring comes first, so the shuffle and the state hold a SHA-256 digest instead of the series.
     """
     messages = valid_messages(inputs.follow(spark, checkpoint_path(folder), start))
-    digested = messages.selectExpr("msg_key", "unhex(sha2(msg_value, 256)) AS digest", "series_text")
+    digested = messages.withColumn("digest", F.expr("unhex(sha2(msg_value, 256))"))
     answered = score(digested, model).select("msg_key", "digest", "class_name")
     answers = _as_answers(drop_repeats(answered, ["msg_key", "digest"]))
     return StreamJob.publishing(answers, outputs, folder)
@@ -100,7 +100,8 @@ def serve_across_releases(
         table.write(scored.select(*MESSAGE_KEY, "model_id", "class_name"), batch.token)
 
     messages = valid_messages(inputs.follow(spark, checkpoint_path(folder), start))
-    return StreamJob(messages.select(*MESSAGE_KEY, "created_at", "series_text"), answer, table.read, folder)
+    narrow = messages.select(*MESSAGE_KEY, "created_at", "series_text")
+    return StreamJob(narrow, answer, table.read, folder)
 
 
 def _as_answers(classified: DataFrame) -> DataFrame:

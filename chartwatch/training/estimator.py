@@ -31,7 +31,11 @@ def _param(name: str, doc: str, converter) -> Param:
 
 
 class _Stage(
-    HasFeaturesCol, HasPredictionCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable
+    HasFeaturesCol,
+    HasPredictionCol,
+    HasProbabilityCol,
+    DefaultParamsReadable,
+    DefaultParamsWritable,
 ):
     def _checked(self, dataset: DataFrame) -> DataFrame:
         """Each input ``row`` beside its ``series_text``, from comma-separated text or an array."""
@@ -66,7 +70,9 @@ class SeriesClassifier(Estimator, _Stage, HasLabelCol, HasMaxIter, HasStepSize,
         )
         usable = examples.where(f"series_text IS NOT NULL AND label BETWEEN 0 AND {N_CLASSES - 1}")
         shards = Shards.deal(usable, ["key"])
-        settings = Settings(self.getOrDefault(self.numUnits), self.getStepSize(), seed=self.getSeed())
+        settings = Settings(
+            self.getOrDefault(self.numUnits), self.getStepSize(), seed=self.getSeed()
+        )
         (run,) = train(shards, [start_run(shards, settings)], self.getMaxIter())
         fitted = SeriesClassifierModel(
             weights=run.model.weights, mean=run.normalizer.mean, std=run.normalizer.std

@@ -99,8 +99,9 @@ class Journal:
 
     def validation_report(self) -> DataFrame:
         """Precision, recall and F1 on the validation split after every epoch."""
-        cells = self._read().selectExpr("epoch", "posexplode(validate_confusion) AS (cell, n_examples)")
-        counts = cells.selectExpr("*", f"cell DIV {N_CLASSES} label", f"cell % {N_CLASSES} prediction")
+        cells = "posexplode(validate_confusion) AS (cell, n_examples)"
+        place = f"cell DIV {N_CLASSES} AS label", f"cell % {N_CLASSES} AS prediction"
+        counts = self._read().selectExpr("epoch", cells).selectExpr("*", *place)
         return class_scores(counts, ["epoch"])
 
     def _read(self, name: str = "") -> DataFrame:

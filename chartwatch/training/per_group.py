@@ -26,6 +26,8 @@ from chartwatch.training.summation import merge_parts
 
 PART_EXAMPLES = 2048
 
+_STATE_SCHEMA = "id BIGINT, n_parts BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
+
 
 def fit_per_group(
     examples: DataFrame,
@@ -40,7 +42,8 @@ def fit_per_group(
     The group is an integer id, and ``position`` an integer that is unique within it. A group's
     model depends on its own examples only.
     """
-    rows = cut_lineage(examples.selectExpr(f"{group} id", f"{position} position", "label", "series_text"))
+    key = f"{group} AS id", f"{position} AS position"
+    rows = cut_lineage(examples.selectExpr(*key, "label", "series_text"))
     groups = fit_normalizer(rows, ["id"]).selectExpr(
         "* EXCEPT (n_values)",
         f"n_values DIV {SERIES_LENGTH} AS n_train",
@@ -58,7 +61,7 @@ def fit_per_group(
         large = _pack(placed.where("n_parts > 1"), n_tasks)
         states = states.unionByName(_train_and_mix(large, most_parts, settings, epochs))
     weights = f"slice(vector, 1, {weight_count(settings.n_units)}) AS weights"
-    return groups.join(states, "id").selectExpr(
+    return groups.join(states.hint("merge"), "id").selectExpr(
         f"id AS {group}", "n_train", "norm_mean", "norm_std", weights
     )
 
@@ -79,12 +82,12 @@ def count_correct_per_group(
             hits = predictions == np.asarray(labels)
             yield pa.record_batch({group: [bundle[group]], "n": [len(hits)], "hits": [hits.sum()]})
 
-    bundles = examples.groupBy(group, F.expr(f"{position} DIV {PART_EXAMPLES}")).agg(
+    start = F.expr(f"{position} - pmod({position}, {PART_EXAMPLES}) AS start")
+    bundles = examples.groupBy(F.expr(f"bigint({group}) AS {group}"), start).agg(
         F.expr("collect_list(struct(label, series_text)) AS examples")
     )
-    paired = bundles.join(models, group).selectExpr(
-        f"bigint({group}) AS {group}", "examples", "norm_mean", "norm_std", "weights"
-    )
+    fitted = models.select(group, "norm_mean", "norm_std", "weights")
+    paired = look_up(bundles, fitted, [group], "start").dropna(subset="weights")
     counted = paired.mapInArrow(count, f"{group} LONG, n LONG, hits LONG").groupBy(group)
     return counted.agg(F.expr("sum(n) AS n_examples"), F.expr("sum(hits) AS n_correct"))
 
@@ -114,17 +117,19 @@ def _train_and_mix(parts: DataFrame, most_parts: int, settings: Settings, epochs
 
 
 def _train_parts(parts: DataFrame, settings: Settings, epochs: int) -> DataFrame:
-    """Each part's state after ``epochs``, times its share of the group. It starts from ``vector``."""
+    """Each part's state after ``epochs``, from its ``vector`` if any, times its share of rows."""
 
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _rows(batches)
         while together := list(islice(rows, MAX_REPLICAS_PER_TASK)):
             yield _train_together(together, settings, epochs)
 
-    return parts.mapInArrow(train_partition, "id LONG, n_parts LONG, part LONG, vector ARRAY<DOUBLE>")
+    return parts.mapInArrow(train_partition, _STATE_SCHEMA)
 
 
-def _train_together(parts: Sequence[pa.StructScalar], settings: Settings, epochs: int) -> pa.RecordBatch:
+def _train_together(
+    parts: Sequence[pa.StructScalar], settings: Settings, epochs: int
+) -> pa.RecordBatch:
     starts, series, labels, shares = [], [], [], []
     for part in parts:
         run = Run.fresh(settings, _normalizer(part))

@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -39,7 +40,9 @@ class Run:
     losses: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     @classmethod
-    def fresh(cls, settings: Settings, normalizer: Normalizer, held_out: int | None = None) -> "Run":
+    def fresh(
+        cls, settings: Settings, normalizer: Normalizer, held_out: int | None = None
+    ) -> "Run":
         """A run from newly drawn weights."""
         state = fresh_state(initial_weights(settings.n_units, settings.seed))
         return cls(settings, steadied(normalizer), state, held_out)
@@ -79,6 +82,14 @@ class Evaluation:
         return int(self.confusion.trace()) / self.n_examples if self.n_examples else None
 
 
+class _Outcome(NamedTuple):
+    """What one replica brings back from an epoch."""
+
+    n_examples: int
+    state: np.ndarray
+    losses: np.ndarray
+
+
 def steadied(normalizer: Normalizer) -> Normalizer:
     """Drop the last bits of fitted statistics, which vary with the order of the rows.
 
@@ -125,7 +136,8 @@ def _train_on_shard(shard: Shard, runs: Sequence[Run]) -> list[np.ndarray]:
         for first in range(0, len(alike), MAX_REPLICAS_PER_TASK):
             numbers, series, labels = zip(*alike[first : first + MAX_REPLICAS_PER_TASK])
             starts = np.stack([runs[number].state for number in numbers])
-            for number, *outcome in zip(numbers, labels, *descend(starts, series, labels, settings)):
+            states, losses = descend(starts, series, labels, settings)
+            for number, outcome in zip(numbers, map(_Outcome, map(len, labels), states, losses)):
                 outcomes[number].append(outcome)
     return [_summarize(run, outcome) for run, outcome in zip(runs, outcomes)]
 
@@ -138,12 +150,12 @@ def _replica_slices(n_examples: int, batch_size: int) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, cuts[1:]) if start < end]
 
 
-def _summarize(run: Run, outcomes: list) -> np.ndarray:
+def _summarize(run: Run, outcomes: list[_Outcome]) -> np.ndarray:
     n_examples, states = 0, np.zeros_like(run.state)
-    log = np.zeros((max((len(losses) for *_, losses in outcomes), default=0), 2))
-    for labels, state, losses in outcomes:
-        n_examples += len(labels)
-        states += len(labels) * state
+    log = np.zeros((max((len(outcome.losses) for outcome in outcomes), default=0), 2))
+    for size, state, losses in outcomes:
+        n_examples += size
+        states += size * state
         log[: len(losses), 0] += losses
         log[: len(losses), 1] += 1
     return np.concatenate([[n_examples], states, log.ravel()])

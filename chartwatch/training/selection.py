@@ -1,14 +1,15 @@
-"""Choosing settings and estimating accuracy. All candidates share each epoch's pass over the data."""
+"""Choosing settings and estimating accuracy. All candidates share each pass over the data."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.domain import SERIES_LENGTH
 from chartwatch.model.classifier import Normalizer
 from chartwatch.model.descent import Settings
 from chartwatch.operators.scaling import fit_normalizer
+from chartwatch.sources.tables import small_table
 from chartwatch.training.fitting import NoExamples, start_run
 from chartwatch.training.runs import Evaluation, Run, evaluate, train
 from chartwatch.training.shards import Shards
@@ -21,17 +22,9 @@ DEFAULT_GRID = tuple(
     for learning_rate in (0.001, 0.01)
 )
 
-
-@dataclass(frozen=True)
-class FoldResult:
-    """A fold's sizes and, unless either is 0, the normalizer and accuracy of its model."""
-
-    fold: int
-    n_fit: int
-    n_held_out: int
-    norm_mean: float | None = None
-    norm_std: float | None = None
-    accuracy: float | None = None
+_FOLD_SCHEMA = (
+    "fold INT, n_fit BIGINT, n_held_out BIGINT, norm_mean DOUBLE, norm_std DOUBLE, accuracy DOUBLE"
+)
 
 
 def try_settings(
@@ -50,20 +43,27 @@ def try_settings(
 
 def validate_folds(
     examples: Shards, n_folds: int, settings: Settings = Settings(), epochs: int = TRIAL_EPOCHS
-) -> list[FoldResult]:
-    """For each fold, fit normalizer and network to the other folds and score them on this one."""
+) -> DataFrame:
+    """For each fold, fit normalizer and network to the other folds and score them on this one.
+
+    A fold that is empty, or holds all the examples, has its sizes but no model.
+    """
     others = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), int(fold)))")
-    fitted = fit_normalizer(examples.rows.withColumn("held_out", others), ["held_out"]).collect()
-    n_fit = {row.held_out: row.n_values // SERIES_LENGTH for row in fitted}
-    usable = sorted(row for row in fitted if n_fit[row.held_out] < examples.n_examples)
-    runs = [Run.fresh(settings, Normalizer(row.norm_mean, row.norm_std), row.held_out) for row in usable]
+    fitted = fit_normalizer(examples.rows.withColumn("held_out", others), ["held_out"])
+    n_fit, normalizers = [0] * n_folds, {}
+    for fold, n_values, mean, std in fitted.collect():
+        n_fit[fold] = n_values // SERIES_LENGTH
+        if n_fit[fold] < examples.n_examples:
+            normalizers[fold] = Normalizer(mean, std)
+
+    runs = [Run.fresh(settings, normalizer, fold) for fold, normalizer in normalizers.items()]
     scores = evaluate(examples, train(examples, runs, epochs)) if runs else []
-    measured = {
-        row.held_out: (row.norm_mean, row.norm_std, score.accuracy)
-        for row, score in zip(usable, scores)
+    outcomes = {
+        fold: (normalizer.mean, normalizer.std, score.accuracy)
+        for (fold, normalizer), score in zip(normalizers.items(), scores)
     }
-    sizes = [n_fit.get(fold, 0) for fold in range(n_folds)]
-    return [
-        FoldResult(fold, size, examples.n_examples - size, *measured.get(fold, ()))
-        for fold, size in enumerate(sizes)
+    rows = [
+        (fold, n, examples.n_examples - n, *outcomes.get(fold, (None, None, None)))
+        for fold, n in enumerate(n_fit)
     ]
+    return small_table(examples.rows.sparkSession, rows, _FOLD_SCHEMA)

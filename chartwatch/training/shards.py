@@ -19,6 +19,8 @@ MAX_SHARD_EXAMPLES = 250_000
 # With fewer examples between two averages, a replica learns too little in an epoch.
 MIN_REPLICA_EXAMPLES = 400
 
+_VECTOR_SCHEMA = "item BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
+
 
 class Shard(NamedTuple):
     """One task's examples, in their shuffled order. ``series`` is (examples, steps)."""
@@ -27,6 +29,13 @@ class Shard(NamedTuple):
     labels: np.ndarray
     folds: np.ndarray
 
+    @classmethod
+    def unpack(cls, rows: pa.Table) -> "Shard":
+        """From the rows of a partition."""
+        values, _ = unpack_series(rows["series_text"])
+        labels, folds = np.asarray(rows["label"]), np.asarray(rows["fold"])
+        return cls(values.reshape(len(rows), -1), labels, folds)
+
     def where(self, chosen: np.ndarray) -> "Shard":
         """Some of the examples."""
         return Shard(*(array[chosen] for array in self))
@@ -62,8 +71,8 @@ class Shards:
         sample, even where the input is sorted by class or comes mostly from one source.
         """
         fold = "fold" if "fold" in examples.columns else "0 AS fold"
-        drawn = examples.selectExpr(f"xxhash64({', '.join(key)}) AS draw", "label", fold, "series_text")
-        with cached(drawn):
+        draw = f"xxhash64({', '.join(key)}) AS draw"
+        with cached(examples.selectExpr(draw, "label", fold, "series_text")) as drawn:
             n_examples, digest = drawn.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
             count = count or shard_count(n_examples)
             parted = drawn.withColumn("part", F.expr(f"int(pmod(draw, {count}))"))
@@ -82,12 +91,11 @@ class Shards:
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
                 rows = pa.Table.from_batches(batches)
-                series = unpack_series(rows["series_text"])[0].reshape(len(rows), -1)
-                vectors = measure(Shard(series, np.asarray(rows["label"]), np.asarray(rows["fold"])))
-                parts = [rows["part"][0].as_py()] * len(vectors)
-                yield pa.record_batch({"item": range(len(vectors)), "part": parts, "vector": vectors})
+                vectors = measure(Shard.unpack(rows))
+                items, parts = range(len(vectors)), [rows["part"][0].as_py()] * len(vectors)
+                yield pa.record_batch({"item": items, "part": parts, "vector": vectors})
 
-        parts = self.rows.mapInArrow(measure_partition, "item LONG, part LONG, vector ARRAY<DOUBLE>")
+        parts = self.rows.mapInArrow(measure_partition, _VECTOR_SCHEMA)
         few = merge_parts(parts, ["item"], self.count, down_to=FAN_IN).toArrow().sort_by("part")
         totals: dict[int, np.ndarray] = {}
         for item, vector in zip(few["item"].to_pylist(), few["vector"].to_numpy()):

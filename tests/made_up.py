@@ -46,11 +46,20 @@ def text(label: int, seed: int, separator: str = ",", length: int = 60) -> str:
 def odd_texts(separator: str) -> list[str | None]:
     """Unusual and broken series."""
     good, rest = text(1, 0, separator), text(2, 0, separator, 59)
-    fields = "+5 5. .5 2.4e1 2E-3 1e-999 -0 1e999 -1e999 NaN Infinity n/a 1_0 0x10 1d 1e . - ３ −1 1;5"
+    fields = "+5 5. .5 2.4e1 2E-3 1e-999 -0 "
+    fields += "1e999 -1e999 NaN Infinity n/a 1_0 0x10 1d 1e . - ３ −1 1;5"
     return [
-        *(f"{field}{separator}{rest}" for field in [*fields.split(), "9" * 400, "0" * 400, "", "\t"]),
+        *(
+            f"{field}{separator}{rest}"
+            for field in [*fields.split(), "9" * 400, "0" * 400, "", "\t"]
+        ),
         *(text(3, 0, separator, length) for length in (1, 59, 61, 200)),
-        *(f" \t{good}\r\n", good + separator * 3, f"{good}{separator} {separator}", f"\ufeff{good}"),
+        *(
+            f" \t{good}\r\n",
+            good + separator * 3,
+            f"{good}{separator} {separator}",
+            f"\ufeff{good}",
+        ),
         *(f"{good}\u00a0", f"{good}\x0b", f"\u2003{good}\x1f\x85", f"{good}\u2028"),
         *(good.replace(separator, gap) for gap in (f"\r{separator}", f" {separator} ", "\t")),
         *(separator.join(["30"] * 60), None, "", " \t ", separator * 3),
@@ -73,7 +82,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
-def write_tables(folder: Path, tables: dict[str, list[tuple]], n_files: int = 1, seed: int = 0) -> str:
+def write_tables(
+    folder: Path, tables: dict[str, list[tuple]], n_files: int = 1, seed: int = 0
+) -> str:
     """Add rows, in random order, to the tables of a data folder."""
     for name, rows in tables.items():
         columns = [column.split() for column in SCHEMAS[name].split(",")]
@@ -113,12 +124,22 @@ def _numbered_files() -> dict[str, list[tuple]]:
 
     for n, series in enumerate(odd_texts("\n")):
         add(1, f"train/{{}}/{n}.csv", series, str(n % 6))
-    for n, label in enumerate([" 3\r\n", "4\n", "6", "-1", "03", "2.0", "２", "\ufeff1", "1\n2", "", None]):
+    for n, label in enumerate(
+        [" 3\r\n", "4\n", "6", "-1", "03", "2.0", "２", "\ufeff1", "1\n2", "", None]
+    ):
         add(1, f"test/{{}}/{n}.csv", text(n % 5, n, "\n"), label)
     for split in ("train", "validate", "test"):
         for n in range(14):
             add(2, f"{split}/{{}}/{n}.csv", text(n % 5, n % 10, "\n"), str(n % 5))
-    for name in ("07.csv", "7.CSV", "7.csv\n", "７.csv", "7xcsv", "9" * 18 + ".csv", "1" * 19 + ".csv"):
+    for name in (
+        "07.csv",
+        "7.CSV",
+        "7.csv\n",
+        "７.csv",
+        "7xcsv",
+        "9" * 18 + ".csv",
+        "1" * 19 + ".csv",
+    ):
         add(1, f"train/{{}}/{name}", text(0, 0, "\n"), "0")
     add(1, "old/train/{}/1.csv", text(0, 0, "\n"), "0")
     add(1, "validate/{}/0.csv", text(0, 0, "\n"), "0")
@@ -131,16 +152,41 @@ def _numbered_files() -> dict[str, list[tuple]]:
 
 def _topics(dice: random.Random) -> dict[str, list[tuple]]:
     times = "09-03-2025 02:30:00|29-02-2024 23:59:59|29-02-2025 00:00:00|01-01-2025 24:00:00|"
-    times += "01-01-2025 00:00:60|01-01-0000 00:00:00|1-1-2025 0:00:00|01-01-2025 00:00:00\n|Lüfter|"
-    keys = [*times.encode().split(b"|"), None, b"\xff\xfe", b"\xed\xa0\x80", *[b"09-03-2025 01:00:00"] * 9]
+    times += "01-01-2025 00:00:60|01-01-0000 00:00:00|1-1-2025 0:00:00|"
+    times += "01-01-2025 00:00:00\n|Lüfter|"
+    keys = [
+        *times.encode().split(b"|"),
+        None,
+        b"\xff\xfe",
+        b"\xed\xa0\x80",
+        *[b"09-03-2025 01:00:00"] * 9,
+    ]
     values = [line and line.encode() for line in odd_texts(",")] + [b"1,\xc3(", b"\xc0\xb1"]
     values += [text(n % 6, n % 12).encode() for n in range(70)]
     inputs = [
-        (n % 3, 16_300 * (n % 3) + n * (n % 3 + 1) // 3, dice.choice(keys), value, at(n - dice.choice([0, 0, 0, 13, 14, 3000])))
+        (
+            n % 3,
+            16_300 * (n % 3) + n * (n % 3 + 1) // 3,
+            dice.choice(keys),
+            value,
+            at(n - dice.choice([0, 0, 0, 13, 14, 3000])),
+        )
         for n, value in enumerate(values)
     ]
-    names = [b"Normal", b"Normal", b"Cyclic", b"Upward Shift", b"normal", b"Cyclic ", b"", None, b"\xff"]
-    delays = [timedelta(minutes=m, microseconds=u) for m, u in [(0, -1), (0, 0), (3, 5), (10, 0), (10, 1)]]
+    names = [
+        b"Normal",
+        b"Normal",
+        b"Cyclic",
+        b"Upward Shift",
+        b"normal",
+        b"Cyclic ",
+        b"",
+        None,
+        b"\xff",
+    ]
+    delays = [
+        timedelta(minutes=m, microseconds=u) for m, u in [(0, -1), (0, 0), (3, 5), (10, 0), (10, 1)]
+    ]
     results = [
         (n % 2, 9000 * n, key, dice.choice(names), sent + dice.choice(delays))
         for n, (_, _, key, _, sent) in enumerate(dice.sample(inputs, 70))

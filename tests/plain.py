@@ -14,7 +14,9 @@ def check(text: str | None, separator: str, length: int | None = 60) -> tuple[st
     body = body.rstrip(",") if separator == "," else body
     if not body:
         return "empty", 0, None
-    fields = [field.strip(" \t\r\n") for field in re.split(" +" if separator == " " else separator, body)]
+    fields = [
+        field.strip(" \t\r\n") for field in re.split(" +" if separator == " " else separator, body)
+    ]
     if not all(_NUMBER.fullmatch(field) and math.isfinite(float(field)) for field in fields):
         return "bad_number", len(fields), None
     if length and len(fields) != length:

@@ -40,14 +40,18 @@ def test_from_a_raw_file_to_landed_answers(spark, in_tmp, tmp_path):
         "publish --input @/dataset/text/split=test --topic @/in",
         serve,
         "land --topic @/out --output @/landed --drain",
-        "replay --input @/dataset/text/split=test --model @/model --output @/replay --lines-per-batch 40 --drain",
+        "replay --input @/dataset/text/split=test --model @/model --output @/replay"
+        " --lines-per-batch 40 --drain",
     ):
         assert in_tmp(command) == 0
     tested = spark.read.parquet(f"{tmp_path}/model/tests/*/predictions").collect()
-    landed, replayed = (spark.read.parquet(f"{tmp_path}/{name}/table").collect() for name in ("landed", "replay"))
+    landed, replayed = (
+        spark.read.parquet(f"{tmp_path}/{name}/table").collect() for name in ("landed", "replay")
+    )
     expected = sorted(CLASS_NAMES[row.prediction] for row in tested)
     assert len(expected) == 60
-    assert sorted(row.msg_value for row in landed) == sorted(row.class_name for row in replayed) == expected
+    assert sorted(row.msg_value for row in landed) == expected
+    assert sorted(row.class_name for row in replayed) == expected
     assert all(re.fullmatch(r"\d\d-\d\d-\d{4} \d\d:\d\d:\d\d", row.msg_key) for row in landed)
     assert spark.read.parquet(f"{tmp_path}/model/tests/*/report").count() == 7
 
@@ -55,22 +59,22 @@ def test_from_a_raw_file_to_landed_answers(spark, in_tmp, tmp_path):
 @pytest.mark.parametrize(
     "command",
     [
-        "import-files --input {data} --output @/result",
-        "refresh --input {data} --output @/result",
-        "train --input {data} --output @/result --epochs 1 --units 3",
-        "workflow --input {data} --output @/result --epochs 1",
-        "rescore --topic {inputs} --model {models} --model-id 9 --output @/result",
-        "serve-table --topic {inputs} --model {models} --start earliest --output @/result --drain",
-        "serve-releases --topic {inputs} --model {models} --start earliest --output @/result --drain",
-        "watch-classes --topic {inputs} --model {models} --output @/result --drain",
-        "watch-drift --topic {inputs} --model {models} --output @/result --drain",
-        "watch-abnormal --topic {results} --output @/result --drain",
-        "watch-lateness --topic {inputs} --output @/result --drain",
-        "watch-answers --input-topic {inputs} --output-topic {results} --output @/result --drain",
-        "watch-windows --input {data} --model {models} --output @/result --drain",
-        "watch-series --input {data} --model {models} --output @/result --drain",
-        "watch-files --input {data} --output @/result --drain",
-        "query split_counts --input {data} --save-to @/result",
+        "import-files --input {data} --output @/out",
+        "refresh --input {data} --output @/out",
+        "train --input {data} --output @/out --epochs 1 --units 3",
+        "workflow --input {data} --output @/out --epochs 1",
+        "rescore --topic {inputs} --model {models} --model-id 9 --output @/out",
+        "serve-table --topic {inputs} --model {models} --start earliest --output @/out --drain",
+        "serve-releases --topic {inputs} --model {models} --start earliest --output @/out --drain",
+        "watch-classes --topic {inputs} --model {models} --output @/out --drain",
+        "watch-drift --topic {inputs} --model {models} --output @/out --drain",
+        "watch-abnormal --topic {results} --output @/out --drain",
+        "watch-lateness --topic {inputs} --output @/out --drain",
+        "watch-answers --input-topic {inputs} --output-topic {results} --output @/out --drain",
+        "watch-windows --input {data} --model {models} --output @/out --drain",
+        "watch-series --input {data} --model {models} --output @/out --drain",
+        "watch-files --input {data} --output @/out --drain",
+        "query split_counts --input {data} --save-to @/out",
     ],
     ids=lambda command: command.split()[0],
 )
@@ -78,12 +82,12 @@ def test_a_command_leaves_its_result(in_tmp, odd_dir, tmp_path, command):
     tables = dict(inputs="input_messages", results="result_messages", models="saved_models")
     paths = {name: f"{odd_dir}/{table}.parquet" for name, table in tables.items()}
     assert in_tmp(command.format(data=odd_dir, **paths)) == 0
-    assert list((tmp_path / "result").rglob("*.parquet"))
+    assert list((tmp_path / "out").rglob("*.parquet"))
 
 
 def test_missing_input_and_models_are_reported_before_any_work(in_tmp, tmp_path, caplog):
     assert in_tmp("publish --input @/absent.csv --topic @/in") == 1
-    assert in_tmp("serve --input-topic @/in --output-topic @/out --model @/none --state @/state") == 1
+    assert in_tmp("serve --input-topic @/in --output-topic @/out --model @/none --state @/s") == 1
     assert "does not exist" in caplog.text and "no usable model" in caplog.text
     assert not list(tmp_path.iterdir())
 
@@ -96,7 +100,10 @@ def test_a_failed_delivery_is_reported(in_tmp, tmp_path, caplog):
 
 def test_kafka_gets_the_right_options_and_records(spark, in_tmp, odd_dir, tmp_path, monkeypatch):
     folder, sent_at = str(tmp_path), datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc)
-    records = [(b"\xffkey", made_up.text(0, 0).encode(), 3, 70, sent_at), (None, b"x", 3, 71, sent_at)]
+    records = [
+        (b"\xffkey", made_up.text(0, 0).encode(), 3, 70, sent_at),
+        (None, b"x", 3, 71, sent_at),
+    ]
 
     def note(kind, content):
         Path(folder, f"{kind}-{uuid.uuid4().hex}.json").write_text(json.dumps(content))
@@ -143,7 +150,8 @@ def test_kafka_gets_the_right_options_and_records(spark, in_tmp, odd_dir, tmp_pa
     model = f"--model {odd_dir}/saved_models.parquet"
     assert in_tmp(f"serve --input-topic in --output-topic out --state @/state {model} {kafka}") == 0
     shared = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.client.id": "test"}
-    assert notes("reader")[0].items() >= (shared | {"subscribe": "in", "startingoffsets": "latest"}).items()
+    reading = shared | {"subscribe": "in", "startingoffsets": "latest"}
+    assert notes("reader")[0].items() >= reading.items()
     assert notes("writer")[0].items() >= (shared | {"topic": "out", "kafka.acks": "all"}).items()
     ((key, answer),) = notes("record")
     assert key == b"\xffkey".hex() and answer in CLASS_NAMES

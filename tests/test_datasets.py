@@ -24,16 +24,21 @@ ACCEPTED = f"WITH {sql.LINES} SELECT corpus_id, line_no, label, series_text FROM
 
 
 def text_lines(folder: Path) -> list[str]:
-    return list(chain.from_iterable(path.read_text().splitlines() for path in sorted(folder.glob("part-*"))))
+    return list(
+        chain.from_iterable(path.read_text().splitlines() for path in sorted(folder.glob("part-*")))
+    )
 
 
-def test_preparation_keeps_mixes_and_exports_every_accepted_line(spark, medium_dir, tmp_path, configure, caplog):
+def test_preparation_keeps_mixes_and_exports_every_accepted_line(
+    spark, medium_dir, tmp_path, configure, caplog
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     caplog.set_level(logging.INFO, "chartwatch")
     rows = prepare_corpora(*corpus_tables(spark, medium_dir), str(tmp_path)).collect()
     assert_same_rows([row[:4] for row in rows], sql_rows(medium_dir, ACCEPTED))
     n_train, n_validate = len(rows) * 75 // 100, len(rows) * 15 // 100
-    for split, n in dict(train=n_train, validate=n_validate, test=len(rows) - n_train - n_validate).items():
+    sizes = dict(train=n_train, validate=n_validate, test=len(rows) - n_train - n_validate)
+    for split, n in sizes.items():
         part = sorted((row for row in rows if row.split == split), key=lambda row: row.split_idx)
         assert [row.split_idx for row in part] == list(range(n))
         assert text_lines(tmp_path / "text" / f"split={split}") == [row.series_text for row in part]
@@ -42,8 +47,12 @@ def test_preparation_keeps_mixes_and_exports_every_accepted_line(spark, medium_d
             found = Counter(row[column] for row in part)
             for value, total in Counter(row[column] for row in rows).items():
                 assert abs(found[value] - n * total / len(rows)) <= 3 * math.sqrt(n)
-    refused = f"SELECT corpus_id, line_no, verdict FROM ({corpora.LABEL_CORPUS_LINES_SQL}) WHERE verdict != 'accepted'"
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("line_text"), sql_rows(medium_dir, refused))
+    refused = f"""SELECT corpus_id, line_no, verdict FROM ({corpora.LABEL_CORPUS_LINES_SQL})
+        WHERE verdict != 'accepted' """
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/quarantine").drop("line_text"),
+        sql_rows(medium_dir, refused),
+    )
 
 
 def test_preparing_again_leaves_nothing_stale(spark, odd_dir, empty_dir, tmp_path, configure):
@@ -66,9 +75,14 @@ def test_a_folder_that_the_job_did_not_write_is_never_replaced(spark, odd_dir, t
 def test_the_steps_of_preparation_agree_with_the_job(spark, odd_dir):
     prepared = corpora.prepare_dataset(spark, odd_dir)
     assert_same_rows(corpora.exact_split(spark, odd_dir), prepared.drop("series_text", "split_idx"))
-    assert_same_rows(corpora.write_series_csv(spark, odd_dir), prepared.select("split", "split_idx", "series_text"))
-    training = prepared.where("split = 'train'").select("corpus_id", "line_no", "split_idx").collect()
-    assert_same_rows(corpora.seeded_shuffle(spark, odd_dir).where(f"position < {len(training)}"), training)
+    assert_same_rows(
+        corpora.write_series_csv(spark, odd_dir),
+        prepared.select("split", "split_idx", "series_text"),
+    )
+    training = prepared.where("split = 'train'").drop("label", "series_text", "split").collect()
+    assert_same_rows(
+        corpora.seeded_shuffle(spark, odd_dir).where(f"position < {len(training)}"), training
+    )
 
 
 @pytest.mark.parametrize(
@@ -106,12 +120,20 @@ def test_line_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path, config
 def test_exported_text_keeps_its_order_across_files(spark, medium_dir, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.files.maxPartitionBytes", "20000")
-    assert_matches_sql(datasets.export_series_csv(spark, medium_dir), medium_dir, datasets.EXPORT_SERIES_CSV_SQL)
+    assert_matches_sql(
+        datasets.export_series_csv(spark, medium_dir), medium_dir, datasets.EXPORT_SERIES_CSV_SQL
+    )
 
 
-def test_import_quarantines_every_unused_file_and_replaces_its_table(spark, small_dir, odd_dir, tmp_path):
+def test_import_quarantines_every_unused_file_and_replaces_its_table(
+    spark, small_dir, odd_dir, tmp_path
+):
     import_examples(read_file_tables(spark, small_dir), str(tmp_path))
-    assert_matches_sql(import_examples(read_file_tables(spark, odd_dir), str(tmp_path)), odd_dir, datasets.EXAMPLES_SQL)
+    assert_matches_sql(
+        import_examples(read_file_tables(spark, odd_dir), str(tmp_path)),
+        odd_dir,
+        datasets.EXAMPLES_SQL,
+    )
     unused = f"FROM ({datasets.AUDIT_NUMBERED_FILES_SQL}) WHERE verdict != 'used'"
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), sql_rows(odd_dir, unused))
 
@@ -124,7 +146,9 @@ def test_a_folder_tree_gives_the_examples_within_the_standard_ranges(spark, tmp_
             (root / path.format(kind)).write_bytes(content.encode())
     files, series = read_file_tree(spark, str(root)), made_up.text(4, 0)
     assert_same_rows(files.examples(), [(0, "test", 59, 4, series), (8, "train", 2, 4, series)])
-    assert Counter(row.verdict for row in files.audit().collect()) == dict(used=4, stray=2, out_of_range=2)
+    assert Counter(row.verdict for row in files.audit().collect()) == dict(
+        used=4, stray=2, out_of_range=2
+    )
 
 
 @pytest.mark.parametrize("loads", [["4, 7, 2", "1, 3, 5, 6"], ["5, 6, 3", "5, 6, 3", "1, 2, 4, 7"]])
@@ -132,7 +156,9 @@ def test_loads_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path, loads):
     lines, files = corpus_tables(spark, odd_dir)
     for load in loads:
         LatestSeries(spark, str(tmp_path)).merge(lines, files.where(f"corpus_id IN ({load})"))
-    assert_matches_sql(LatestSeries(spark, str(tmp_path)).read(), odd_dir, corpora.MERGE_REFETCHED_CORPORA_SQL)
+    assert_matches_sql(
+        LatestSeries(spark, str(tmp_path)).read(), odd_dir, corpora.MERGE_REFETCHED_CORPORA_SQL
+    )
 
 
 def test_constant_data_gets_the_smallest_deviation(spark):

@@ -16,7 +16,8 @@ from chartwatch.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows, sql_rows
 
 TABLES = ["medium_dir", "odd_dir", "empty_dir"]
-READINGS = f"WITH {sql.MESSAGES} SELECT step_no, list(reading) FROM {sql.steps('valid')} GROUP BY ALL"
+READINGS = f"""
+WITH {sql.MESSAGES} SELECT step_no, list(reading) FROM {sql.steps("valid")} GROUP BY ALL"""
 DELAYS = f"""
 WITH {sql.RESULTS}
 SELECT created_at::DATE, list(date_diff('microsecond', sent_at, created_at) / 1e6)
@@ -65,7 +66,9 @@ def test_formatted_windows_parse_back_to_their_readings(spark, request, tables):
 @pytest.mark.parametrize("stride", [1, 7, 60])
 def test_spans_cross_the_edges_of_tiles(spark, odd_dir, stride):
     settled = {row[:2]: row[2] for row in sql_rows(odd_dir, f"WITH {sql.SETTLED} FROM settled")}
-    spans = [(s, t, [settled.get((s, t + k)) for k in range(60)]) for s, t in settled if t % stride == 0]
+    spans = [
+        (s, t, [settled.get((s, t + k)) for k in range(60)]) for s, t in settled if t % stride == 0
+    ]
     found = cut_spans(read_table(spark, odd_dir, "series_steps"), stride).drop("ready_at")
     assert_same_rows(found, [span for span in spans if None not in span[2]])
 
@@ -100,7 +103,9 @@ def test_no_temperature_is_better_than_the_fitted_one(spark, skill, noise):
     def loss(temperature):
         return -log_softmax(log_p / temperature)[range(150), labels].mean()
 
-    rows = small_table(spark, list(zip(labels, log_p)), "label INT, log_probabilities ARRAY<DOUBLE>")
+    rows = small_table(
+        spark, list(zip(labels, log_p)), "label INT, log_probabilities ARRAY<DOUBLE>"
+    )
     n, best, before, after = best_temperature(rows).first()
     assert (n, before, after) == pytest.approx((150, loss(1), loss(best)), 1e-10)
     rivals = np.clip([*np.geomspace(0.05, 20, 300), best * 0.99999, best * 1.00001], 0.05, 20)
@@ -136,8 +141,11 @@ def test_bootstrap_bounds_match_plain_resampling(spark, n):
     resampled = np.array([measures(random.integers(0, n, n)) for _ in range(4000)]).T
     for row, exact, spread in zip(found, measures(np.arange(n)), resampled, strict=True):
         assert row.estimate == pytest.approx(exact, 1e-9)
-        assert row[2:] == pytest.approx(np.percentile(spread, [2.5, 97.5]), abs=spread.std() / 2 + 2 / n)
-    assert sorted(bootstrap_intervals(scored.repartition(5), ["id"], block_size=64).collect()) == found
+        assert row[2:] == pytest.approx(
+            np.percentile(spread, [2.5, 97.5]), abs=spread.std() / 2 + 2 / n
+        )
+    again = bootstrap_intervals(scored.repartition(5), ["id"], block_size=64)
+    assert sorted(again.collect()) == found
 
 
 def test_bootstrap_of_the_test_split(spark, odd_dir, empty_dir):
@@ -146,6 +154,9 @@ def test_bootstrap_of_the_test_split(spark, odd_dir, empty_dir):
         f"SELECT accuracy, f1_score FROM ({evaluation.CLASSIFICATION_REPORT_SQL})"
         " WHERE model_id = 3 AND class_name = 'macro'",
     )
-    estimates = {row.metric: row.estimate for row in evaluation.bootstrap_test_metrics(spark, odd_dir).collect()}
+    estimates = {
+        row.metric: row.estimate
+        for row in evaluation.bootstrap_test_metrics(spark, odd_dir).collect()
+    }
     assert (estimates["accuracy"], estimates["macro_f1"]) == pytest.approx((accuracy, f1))
     assert evaluation.bootstrap_test_metrics(spark, empty_dir).count() == 0

@@ -55,7 +55,9 @@ def test_formatting_then_parsing_returns_the_readings(spark, readings):
 
 
 def test_a_missing_reading_never_shortens_a_series(spark):
-    texts = apply(spark, series.format_series("v"), "ARRAY<DOUBLE>", [[1.0, None, 2.0], [1.0, 2.0, None]])
+    texts = apply(
+        spark, series.format_series("v"), "ARRAY<DOUBLE>", [[1.0, None, 2.0], [1.0, 2.0, None]]
+    )
     assert [plain.check(text, ",", 2)[0] for text in texts] == ["bad_number"] * 2
 
 
@@ -92,7 +94,12 @@ def test_ties_go_to_the_lowest_class(spark):
 
 
 def test_only_real_classes_have_names_and_indicators(spark):
-    assert apply(spark, classes.class_name("v"), "INT", [0, 5, 6, -1]) == ["Normal", "Downward Shift", None, None]
+    assert apply(spark, classes.class_name("v"), "INT", [0, 5, 6, -1]) == [
+        "Normal",
+        "Downward Shift",
+        None,
+        None,
+    ]
     assert apply(spark, classes.one_hot("v"), "INT", [2, None]) == [[0, 0, 1, 0, 0, 0], [0] * 6]
 
 

@@ -17,13 +17,18 @@ from tests.compare import assert_same_rows, final_plan
 def skewed(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     dice = random.Random(1)
-    rows = [(dice.choice([0, n % 40]), n, dice.randrange(500)) for n in dice.sample(range(-999, 999), 900)]
+    rows = [
+        (dice.choice([0, n % 40]), n, dice.randrange(500))
+        for n in dice.sample(range(-999, 999), 900)
+    ]
     return small_table(spark, rows, "g INT, n BIGINT, v INT")
 
 
 def test_positions_equal_a_plain_window(skewed):
     expected = skewed.selectExpr(
-        "*", "row_number() OVER (PARTITION BY g ORDER BY v, n) - 1", "count(*) OVER (PARTITION BY g)"
+        "*",
+        "row_number() OVER (PARTITION BY g ORDER BY v, n) - 1",
+        "count(*) OVER (PARTITION BY g)",
     )
     assert_same_rows(number_rows(skewed, ["g"], ["v", "n"]), expected)
 
@@ -31,7 +36,9 @@ def test_positions_equal_a_plain_window(skewed):
 def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "2k")
-    numbered = number_rows(spark.range(4000).selectExpr("id * 0 AS g", "id DIV 9999 AS v"), ["g"], ["v"])
+    numbered = number_rows(
+        spark.range(4000).selectExpr("id * 0 AS g", "id DIV 9999 AS v"), ["g"], ["v"]
+    )
     rows = numbered.select("position", F.spark_partition_id()).collect()
     assert sorted(position for position, _ in rows) == list(range(4000))
     assert max(Counter(task for _, task in rows).values()) < 1500
@@ -53,7 +60,9 @@ def test_a_shuffle_depends_on_the_seed_alone(skewed, configure):
 
 def test_a_group_is_shuffled_without_regard_to_others(skewed):
     alone = shuffle_rows(skewed.where("g = 0"), ["n"], 1, ["g"])
-    assert_same_rows(alone, [row for row in shuffle_rows(skewed, ["n"], 1, ["g"]).collect() if not row.g])
+    assert_same_rows(
+        alone, [row for row in shuffle_rows(skewed, ["n"], 1, ["g"]).collect() if not row.g]
+    )
 
 
 @pytest.mark.parametrize(
@@ -68,14 +77,18 @@ def test_a_group_is_shuffled_without_regard_to_others(skewed):
 )
 def test_splits_have_exact_sizes_and_no_gaps(spark, n_rows, sizes, expected):
     splits = cut_splits(shuffle_rows(spark.range(n_rows), ["id"], 12345), sizes)
-    places = [(split, k) for split, n in zip(("train", "validate", "test"), expected) for k in range(n)]
+    places = [
+        (split, k) for split, n in zip(("train", "validate", "test"), expected) for k in range(n)
+    ]
     assert_same_rows(splits.select("split", "split_idx"), places)
 
 
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(3000).selectExpr("IF(id % 3 > 0, 0, nullif(id % 50, 7)) AS k", "id * 5000 AS n")
+    rows = spark.range(3000).selectExpr(
+        "IF(id % 3 > 0, 0, nullif(id % 50, 7)) AS k", "id * 5000 AS n"
+    )
     table = spark.range(40).selectExpr("id AS k", "id * 2 AS v")
     salted = look_up(rows, table, ["k"], "n", broadcast_limit=0)
     assert_same_rows(salted, rows.join(table, "k", "left"))

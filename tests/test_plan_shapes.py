@@ -54,7 +54,9 @@ def test_wide_columns_are_not_read_needlessly(spark, small_dir, query, unread):
 
 
 def test_each_task_keeps_only_its_worst_errors(spark, small_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(evaluation.worst_errors(spark, small_dir)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial", final_plan(evaluation.worst_errors(spark, small_dir))
+    )
 
 
 @pytest.mark.parametrize(
@@ -71,4 +73,6 @@ def test_each_task_keeps_only_its_worst_errors(spark, small_dir):
     ],
 )
 def test_nothing_passes_through_one_task_or_a_cross_join(spark, small_dir, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop", final_plan(query(spark, small_dir)))
+    assert not re.search(
+        "SinglePartition|Cartesian|NestedLoop", final_plan(query(spark, small_dir))
+    )

@@ -48,7 +48,9 @@ def test_the_latest_change_of_a_key_wins(spark, tmp_path, compact_after):
 
 
 def test_merging_the_same_answers_again_writes_no_rows(spark, odd_dir, model, tmp_path):
-    table, messages = prediction_table(spark, str(tmp_path)), read_table(spark, odd_dir, "input_messages")
+    table, messages = prediction_table(spark, str(tmp_path)), read_table(
+        spark, odd_dir, "input_messages"
+    )
     merge_predictions(table, messages, model)
     before = table.read().collect()
     merge_predictions(table, messages, replace(model, model_id=99))
@@ -56,10 +58,16 @@ def test_merging_the_same_answers_again_writes_no_rows(spark, odd_dir, model, tm
 
 
 def test_versions_come_back_unchanged_and_once(spark, model, tmp_path):
-    store, larger = ModelStore(spark, f"{tmp_path}/store"), Classifier(model.normalizer, initial_weights(20, 0))
-    ids = [store.save(version, Settings(version.n_units)).model_id for version in (model, model, larger)]
+    store, larger = ModelStore(spark, f"{tmp_path}/store"), Classifier(
+        model.normalizer, initial_weights(20, 0)
+    )
+    ids = [
+        store.save(version, Settings(version.n_units)).model_id
+        for version in (model, model, larger)
+    ]
     assert ids == [1, 1, 2]
-    assert store.load().n_units == 20 and '"n_units": 20' in store.rows().where("model_id = 2").first().settings
+    assert store.load().n_units == 20
+    assert '"n_units": 20' in store.rows().where("model_id = 2").first().settings
     assert store.load(1).normalizer == model.normalizer
     np.testing.assert_array_equal(store.load(1).weights, model.weights)
 

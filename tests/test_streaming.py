@@ -1,4 +1,4 @@
-"""Streaming jobs reach the same outcome over restarts, repeated batches and any order of arrival."""
+"""Streaming jobs reach the same outcome despite restarts, repeated batches and disorder."""
 
 import random
 import time
@@ -52,7 +52,9 @@ class Scene:
 
     def lose_last_commit(self):
         """As if the job had died after writing its last batch, but before recording that."""
-        last = max(Path(self.job, "checkpoint/commits").glob("[0-9]*"), key=lambda path: int(path.name))
+        last = max(
+            Path(self.job, "checkpoint/commits").glob("[0-9]*"), key=lambda path: int(path.name)
+        )
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
@@ -69,7 +71,9 @@ JOBS = {
         serving_queries.STREAM_CLASSIFY_SQL,
     ),
     "serve_once": (
-        lambda s: serving.serve_each_request_once(s.spark, s.model, s.topic(INPUTS), s.answers, s.job, EARLIEST),
+        lambda s: serving.serve_each_request_once(
+            s.spark, s.model, s.topic(INPUTS), s.answers, s.job, EARLIEST
+        ),
         serving_queries.STREAM_DROP_RESENDS_SQL,
     ),
     "land": (
@@ -129,19 +133,24 @@ def test_serving_starts_at_the_latest_message_and_keeps_key_bytes(scene):
 
     topic = scene.topic(INPUTS)
     send((b"old", text(0, 0)))
-    assert serving.serve(scene.spark, scene.model, topic, scene.answers, scene.job).drain().isEmpty()
+    answers = serving.serve(scene.spark, scene.model, topic, scene.answers, scene.job).drain()
+    assert answers.isEmpty()
     send((b"\xff", text(1, 0)), (None, text(2, 0)), (b"short", "1,2"))
     answers = serving.serve(scene.spark, scene.model, topic, scene.answers, scene.job).drain()
     assert_same_rows(answers.select("msg_key"), [(b"\xff",), (None,)])
     rejects = serving.reject_table(scene.spark, scene.job).read()
-    assert_same_rows(rejects.select("msg_key", "msg_value", "status"), [(b"short", b"1,2", "bad_length")])
+    assert_same_rows(
+        rejects.select("msg_key", "msg_value", "status"), [(b"short", b"1,2", "bad_length")]
+    )
 
 
 def test_a_restart_writes_only_new_messages(scene, odd_tables):
     first, second = odd_tables[INPUTS][:-5], odd_tables[INPUTS][-5:]
     for rows in (first, second, []):
         scene.arrive(input_messages=rows)
-        table = serving.serve_into_table(scene.spark, scene.model, scene.topic(INPUTS), scene.job).drain()
+        table = serving.serve_into_table(
+            scene.spark, scene.model, scene.topic(INPUTS), scene.job
+        ).drain()
         scene.lose_last_commit()
     expected = [(*row[:2], run) for run, rows in ((1, first), (2, second)) for row in rows]
     assert_same_rows(table.select("partition_id", "msg_offset", "run_no"), expected)
@@ -162,7 +171,9 @@ def test_a_running_stream_takes_up_a_new_model(scene, odd_tables):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.read().select("msg_offset", "model_id"), [(0, None), (1, 3), (2, 9), (3, None)])
+    assert_same_rows(
+        job.read().select("msg_offset", "model_id"), [(0, None), (1, 3), (2, 9), (3, None)]
+    )
 
 
 def test_a_window_is_answered_when_whole_and_again_when_corrected(scene):
@@ -193,7 +204,9 @@ def test_replay_keeps_its_limit_and_order_with_several_files_to_a_batch(scene, o
     replay_lines(lines, scene.model, 25, scene.job, lines_per_file=7).drain()
     scene.lose_last_commit()
     table = replay_lines(lines, scene.model, 25, scene.job, lines_per_file=7).drain()
-    assert [row.batch_no for row in sorted(table.collect())] == [n // 25 for n in range(lines.count())]
+    assert [row.batch_no for row in sorted(table.collect())] == [
+        n // 25 for n in range(lines.count())
+    ]
     assert_matches_sql(table.drop("msg_key", "batch_no"), odd_dir, scores.CLASSIFIED_FEED_SQL)
     with pytest.raises(ValueError, match="another batch size"):
         replay_lines(lines, scene.model, 5, scene.job)
@@ -210,7 +223,9 @@ def test_the_sql_function_works_on_a_stream(scene, odd_dir):
     register_classifier(scene.spark, scene.model, "pattern_of")
     lines = stream_table(scene.spark, odd_dir, "feed_lines")
     named = lines.selectExpr("feed_id", "line_no", "pattern_of(line_text) AS class_name")
-    assert_matches_sql(StreamJob.appending(named, scene.job).drain(), odd_dir, scores.CLASSIFIED_FEED_SQL)
+    assert_matches_sql(
+        StreamJob.appending(named, scene.job).drain(), odd_dir, scores.CLASSIFIED_FEED_SQL
+    )
 
 
 def test_online_training_learns_each_batch_once(spark, model, tmp_path):
@@ -220,10 +235,14 @@ def test_online_training_learns_each_batch_once(spark, model, tmp_path):
         scene.arrive(split_ranges=[(1, "train", 0, 999)])
         for numbers in (range(120), range(120, 300)):
             scene.arrive(
-                feature_files=[(1, f"train/features/{n}.csv", text(n % 6, n, "\n"), at()) for n in numbers],
+                feature_files=[
+                    (1, f"train/features/{n}.csv", text(n % 6, n, "\n"), at()) for n in numbers
+                ],
                 label_files=[(1, f"train/labels/{n}.csv", str(n % 6), at()) for n in numbers],
             )
-            import_arriving_files(stream_file_tables(spark, scene.data), f"{scene.data}/import").drain()
+            import_arriving_files(
+                stream_file_tables(spark, scene.data), f"{scene.data}/import"
+            ).drain()
             examples = follow_examples(spark, f"{scene.data}/import", "train")
             versions = train_online(examples, FILE_ORDER, store, scene.job).drain()
             if crash:

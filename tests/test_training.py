@@ -31,7 +31,9 @@ def charts(dataset: int, split: str, numbers: range) -> list[tuple]:
 
 
 def stored_examples(data_dir: str, condition: str) -> list[tuple]:
-    return sql_rows(data_dir, f"WITH {sql.EXAMPLES} SELECT series, label FROM examples WHERE {condition}")
+    return sql_rows(
+        data_dir, f"WITH {sql.EXAMPLES} SELECT series, label FROM examples WHERE {condition}"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +74,9 @@ def test_full_batch_descent_equals_a_local_loop(spark, odd_dir, model):
         p = np.array([plain.probabilities(state_weights(state), x) for x in series])
         loss = -np.log(p[range(len(p)), labels]).mean()
         expected.append((update, loss, (p.argmax(axis=1) == labels).mean()))
-        nadam_step(state, gradient(state_weights(state), series, labels), Settings(learning_rate=0.001))
+        nadam_step(
+            state, gradient(state_weights(state), series, labels), Settings(learning_rate=0.001)
+        )
     assert_same_rows(training.full_batch_descent(spark, odd_dir), expected)
 
 
@@ -100,7 +104,9 @@ def test_a_resumed_run_equals_one_that_never_stopped(spark, history, medium_dir)
 def test_the_loss_is_logged_every_twenty_iterations(spark, small_dir):
     per_epoch = -(-len(stored_examples(small_dir, "split = 'train'")) // 10)
     log = sorted(training.training_loss_log(spark, small_dir).collect())
-    assert [row[:2] for row in log] == [(n, n // per_epoch + 1) for n in range(0, 30 * per_epoch, 20)]
+    assert [row[:2] for row in log] == [
+        (n, n // per_epoch + 1) for n in range(0, 30 * per_epoch, 20)
+    ]
     assert log[-1].loss < log[0].loss
 
 
@@ -113,7 +119,9 @@ def test_a_model_depends_on_the_train_examples_alone(spark, tmp_path, configure)
     first, _ = train("first", small_table(spark, rows, SCHEMA))
     configure("spark.sql.shuffle.partitions", "3")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
-    second, journal = train("second", small_table(spark, held_out + rows[::-1], SCHEMA).repartition(5))
+    second, journal = train(
+        "second", small_table(spark, held_out + rows[::-1], SCHEMA).repartition(5)
+    )
     assert first.normalizer == second.normalizer
     np.testing.assert_array_equal(first.weights, second.weights)
 
@@ -121,7 +129,9 @@ def test_a_model_depends_on_the_train_examples_alone(spark, tmp_path, configure)
     loss = plain.mean_loss(second.weights, pairs, second.normalizer.mean, second.normalizer.std)
     last = journal.epochs(2).first()
     macro = journal.validation_report().where("epoch = 2 AND class_name = 'macro'").first()
-    assert (last.validate_loss, last.validate_accuracy) == pytest.approx((loss, macro.accuracy), 1e-9)
+    assert (last.validate_loss, last.validate_accuracy) == pytest.approx(
+        (loss, macro.accuracy), 1e-9
+    )
 
 
 def test_training_again_adds_a_version_only_for_new_work(spark, tmp_path):
@@ -149,7 +159,9 @@ def test_fine_tuning_without_examples_changes_nothing(spark, model, tmp_path):
 
 def test_the_first_of_the_most_accurate_trials_is_best(spark, medium_dir):
     trials = sorted(training.tune_hyperparameters(spark, medium_dir).collect())
-    assert [row[1:3] for row in trials] == [(n, rate) for n in (5, 10, 20) for rate in (0.001, 0.01)]
+    assert [row[1:3] for row in trials] == [
+        (n, rate) for n in (5, 10, 20) for rate in (0.001, 0.01)
+    ]
     best = max(trials, key=lambda row: row.validate_accuracy)
     assert [row for row in trials if row.is_best] == [best] and best.validate_accuracy >= 0.7
 
@@ -168,38 +180,64 @@ def test_each_fold_is_fitted_to_the_others(spark, medium_dir):
     n_pooled = len(stored_examples(medium_dir, "split != 'test'"))
     assert [row.fold for row in folds] == list(range(5))
     for row in folds:
-        others = np.array([x for x, _ in stored_examples(medium_dir, f"split != 'test' AND file_no % 5 != {row.fold}")])
-        assert row[1:5] == pytest.approx((len(others), n_pooled - len(others), others.mean(), others.std()), 1e-11)
+        others = np.array(
+            [
+                x
+                for x, _ in stored_examples(
+                    medium_dir, f"split != 'test' AND file_no % 5 != {row.fold}"
+                )
+            ]
+        )
+        assert row[1:5] == pytest.approx(
+            (len(others), n_pooled - len(others), others.mean(), others.std()), 1e-11
+        )
     assert np.mean([row.accuracy for row in folds]) >= 0.7
 
 
 def test_a_fold_never_learns_from_itself(spark):
     rows = small_table(spark, charts(1, "train", range(240)), SCHEMA).where("label < 2")
     folds = validate_folds(Shards.deal(rows.selectExpr("*", "label AS fold"), FILE_ORDER), 3)
-    assert [(fold.n_fit, fold.n_held_out, fold.accuracy) for fold in folds] == [(40, 40, 0), (40, 40, 0), (80, 0, None)]
+    expected = [(40, 40, 0.0), (40, 40, 0.0), (80, 0, None)]
+    assert_same_rows(folds.select("n_fit", "n_held_out", "accuracy"), expected)
 
 
 def test_every_data_set_gets_its_own_saved_model(spark, medium_dir, tmp_path):
     rows = models.train_each_dataset(examples(spark, medium_dir), f"{tmp_path}/store").collect()
     for row in rows:
-        own = np.array([x for x, _ in stored_examples(medium_dir, f"split = 'train' AND dataset_id = {row.dataset_id}")])
-        assert (row.n_train, row.norm_mean, row.norm_std) == pytest.approx((len(own), own.mean(), own.std()), 1e-11)
-        assert ModelStore(spark, f"{tmp_path}/store").load(row.dataset_id).normalizer.mean == row.norm_mean
+        own = np.array(
+            [
+                x
+                for x, _ in stored_examples(
+                    medium_dir, f"split = 'train' AND dataset_id = {row.dataset_id}"
+                )
+            ]
+        )
+        assert (row.n_train, row.norm_mean, row.norm_std) == pytest.approx(
+            (len(own), own.mean(), own.std()), 1e-11
+        )
+        saved = ModelStore(spark, f"{tmp_path}/store").load(row.dataset_id)
+        assert saved.normalizer.mean == row.norm_mean
     largest = max(rows, key=lambda row: row.n_train)
     assert largest.n_correct >= 0.7 * largest.n_test
 
 
 def test_a_large_group_trains_in_parts_and_no_group_affects_another(spark):
     def fit(rows):
-        return fit_per_group(small_table(spark, rows, SCHEMA), "dataset_id", "file_no", epochs=6, part_examples=300)
+        return fit_per_group(
+            small_table(spark, rows, SCHEMA), "dataset_id", "file_no", epochs=6, part_examples=300
+        )
 
     large, small = charts(1, "train", range(890)), charts(2, "train", range(50))
-    fitted = fit(large + small + charts(3, "train", range(400)) + charts(4, "train", range(1))).cache()
+    fitted = fit(
+        large + small + charts(3, "train", range(400)) + charts(4, "train", range(1))
+    ).cache()
     weights = {row.dataset_id: row.weights for row in fitted.collect()}
     assert len(weights) == 4
     assert all(row.weights == weights[row.dataset_id] for row in fit(small + large[::-1]).collect())
     held_out = small_table(spark, charts(1, "test", range(1990, 2110)), SCHEMA)
-    ((_, n_examples, n_correct),) = count_correct_per_group(held_out, fitted, "dataset_id", "file_no").collect()
+    ((_, n_examples, n_correct),) = count_correct_per_group(
+        held_out, fitted, "dataset_id", "file_no"
+    ).collect()
     assert n_examples == 120 and n_correct >= 70
 
 
@@ -207,10 +245,13 @@ def test_the_workflow_lands_a_good_answer_for_every_test_line(spark, medium_dir)
     rows = training.prepare_train_serve(spark, medium_dir).collect()
     assert [(len(rows),)] == sql_rows(medium_dir, f"WITH {sql.LINES} SELECT count(*) FROM accepted")
     assert all((row.class_name is None) == (row.split != "test") for row in rows)
-    assert np.mean([CLASS_NAMES[row.label] == row.class_name for row in rows if row.class_name]) >= 0.7
+    hits = [CLASS_NAMES[row.label] == row.class_name for row in rows if row.class_name]
+    assert np.mean(hits) >= 0.7
 
 
-@pytest.mark.parametrize("job", [training.train_classifier, training.resume_training, training.tune_hyperparameters])
+@pytest.mark.parametrize(
+    "job", [training.train_classifier, training.resume_training, training.tune_hyperparameters]
+)
 def test_training_fails_without_examples(spark, empty_dir, job):
     with pytest.raises(NoExamples):
         job(spark, empty_dir)
@@ -219,13 +260,17 @@ def test_training_fails_without_examples(spark, empty_dir, job):
 def test_reports_are_empty_without_examples(spark, empty_dir):
     for job in (training.loss_gradient, training.full_batch_descent, training.train_per_dataset):
         assert job(spark, empty_dir).isEmpty()
-    assert_same_rows(training.cross_validate(spark, empty_dir), [(k, 0, 0, None, None, None) for k in range(5)])
+    assert_same_rows(
+        training.cross_validate(spark, empty_dir), [(k, 0, 0, None, None, None) for k in range(5)]
+    )
 
 
 def test_the_estimator_fits_saves_and_transforms(spark, tmp_path):
     rows = [(n, n % 2 * 2.0, made_up.chart(n % 2 * 2, n)) for n in range(200)] + [(200, 1.0, [1.0])]
     table = small_table(spark, rows, "id INT, label DOUBLE, features ARRAY<DOUBLE>")
-    fitted = SeriesClassifier(keyCols=["id"], maxIter=4, predictionCol="guess").fit(table.where("id >= 50"))
+    fitted = SeriesClassifier(
+        keyCols=["id"], maxIter=4, predictionCol="guess"
+    ).fit(table.where("id >= 50"))
     fitted.save(f"{tmp_path}/stage")
     predicted = SeriesClassifierModel.load(f"{tmp_path}/stage").transform(table)
     assert predicted.columns == ["id", "label", "features", "probability", "guess"]

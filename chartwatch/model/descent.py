@@ -1,19 +1,28 @@
-"""Mini-batch descent with Nadam (Dozat 2016), as one task runs it on its shards.
+"""Mini-batch descent with Nadam (Dozat 2016), as one task runs it on its own examples.
 
 An optimizer state is one flat vector: the weights, both moment estimates and the number of updates.
-Averaging the states of parallel shards is then a plain weighted sum.
+Averaging the states of parallel replicas is then a plain weighted sum.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
+from chartwatch.domain import N_CLASSES
 from chartwatch.model.network import Backpropagation, unit_count
 
 # Nadam's decay rates and stabilizer.
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
 
+# With fewer examples between two averages, a replica learns too little in an epoch.
+MIN_REPLICA_EXAMPLES = 400
+# More replicas than this in lock-step no longer make the arithmetic any faster.
+MAX_REPLICAS = 16
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -53,39 +62,76 @@ def nadam_step(state: np.ndarray, gradient: np.ndarray, settings: Settings) -> N
     weights -= settings.learning_rate / (1 - BETA1**updates) * direction
 
 
-def descend(
-    states: np.ndarray,
+class Epoch(NamedTuple):
+    """A state after a pass over some examples.
+
+    ``losses`` has a row for every iteration: the sum of its mini-batch losses, and their number.
+    """
+
+    state: np.ndarray
+    losses: np.ndarray
+
+
+def run_epoch(
+    states: Sequence[np.ndarray],
     series: Sequence[np.ndarray],
     labels: Sequence[np.ndarray],
     settings: Settings,
-    epochs: int = 1,
+) -> list[Epoch]:
+    """Take ``states[k]`` once through the standardized ``series[k]``, for every k independently.
+
+    Many examples are cut into replicas that each start from the same state and end in their mean,
+    weighted by their examples.
+    """
+    replicas = [
+        (k, part) for k, own in enumerate(labels) for part in _cut(len(own), settings.batch_size)
+    ]
+    replicas.sort(key=lambda replica: replica[1].start - replica[1].stop)
+    means, logs = [np.zeros_like(state) for state in states], {}
+    for together in batched(replicas, MAX_REPLICAS):
+        own_labels = [labels[k][part] for k, part in together]
+        starts = np.stack([states[k] for k, _ in together])
+        ends, losses = _descend(starts, [series[k][p] for k, p in together], own_labels, settings)
+        for (k, _), own, end, loss in zip(together, own_labels, ends, losses):
+            means[k] += len(own) / len(labels[k]) * end
+            log = logs.setdefault(k, np.zeros((len(loss), 2)))
+            log[: len(loss)] += np.column_stack([loss, np.ones(len(loss))])
+    return [
+        Epoch(means[k], logs[k]) if k in logs else Epoch(state, np.zeros((0, 2)))
+        for k, state in enumerate(states)
+    ]
+
+
+def _cut(n_examples: int, batch_size: int) -> list[slice]:
+    """Nearly equal stretches of whole mini-batches; only the very last batch may be short."""
+    n_batches = math.ceil(n_examples / batch_size)
+    n_replicas = min(max(n_examples // MIN_REPLICA_EXAMPLES, 1), MAX_REPLICAS)
+    starts = [n_batches * replica // n_replicas * batch_size for replica in range(n_replicas)]
+    return [slice(start, end) for start, end in pairwise([*starts, n_examples]) if start < end]
+
+
+def _descend(
+    states: np.ndarray, series: list[np.ndarray], labels: list[np.ndarray], settings: Settings
 ) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Train ``states[k]`` on the standardized ``series[k]``, in their order, for every k.
+    """Update replicas, the longest first, batch by batch. Returns their states and losses.
 
-    The runs advance in lock-step, which shares NumPy's cost per call, but never influence each
-    other. Gradients are single precision and states double. Returns the new states and each run's
-    mini-batch losses in the last epoch.
+    They advance in lock-step, which shares NumPy's cost per call, but never influence each other.
+    Gradients are single precision and states double.
     """
-    order = np.argsort([-len(part) for part in labels], kind="stable")
-    states, size = states[order], settings.batch_size
-    batches = _minibatches([series[k] for k in order], size, np.float32)
-    targets = _minibatches([labels[k] for k in order], size, np.int64)
-    present = _minibatches([np.ones(len(labels[k])) for k in order], size, np.float64)
+    size = settings.batch_size
+    batches, targets = _minibatches(series, size, np.float32), _minibatches(labels, size, np.int64)
+    present = _minibatches([np.ones(len(own)) for own in labels], size, np.float64)
     shares = present / np.maximum(present.sum(axis=2, keepdims=True), 1)
-    running = present.any(axis=2)
-    losses = np.zeros(running.shape)
+    running, log_p = present.any(axis=2), np.zeros((*targets.shape, N_CLASSES))
     n_units, width = unit_count(state_weights(states).shape[-1]), 0
-    for _ in range(epochs):
-        for step, active in enumerate(running.sum(axis=1)):
-            batch, target, share = (array[step, :active] for array in (batches, targets, shares))
-            if active != width:
-                backpropagate, width = Backpropagation(n_units, batch.shape, np.float32), active
-            gradient, log_p = backpropagate(state_weights(states[:active]), batch, target, share)
-            nadam_step(states[:active], gradient, settings)
-            log_p_true = np.take_along_axis(log_p, target[..., None], axis=2)[..., 0]
-            losses[step, :active] = -(log_p_true * share).sum(axis=1)
-    places = np.argsort(order)
-    return states[places], [losses[running[:, place], place] for place in places]
+    for step, active in enumerate(running.sum(axis=1).tolist()):
+        batch = batches[step, :active], targets[step, :active], shares[step, :active]
+        if active != width:
+            backpropagate, width = Backpropagation(n_units, batch[0].shape, np.float32), active
+        gradient, log_p[step, :active] = backpropagate(state_weights(states[:active]), *batch)
+        nadam_step(states[:active], gradient, settings)
+    losses = -(np.take_along_axis(log_p, targets[..., None], axis=3)[..., 0] * shares).sum(axis=2)
+    return states, [own[ran] for own, ran in zip(losses.T, running.T)]
 
 
 def _minibatches(parts: Sequence[np.ndarray], size: int, dtype: type) -> np.ndarray:

@@ -4,6 +4,7 @@ A commit is written under a hidden name and then renamed to ``commit=<number>-<t
 Spark's own streaming checkpoints, this needs atomic renames and one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -16,6 +17,7 @@ from chartwatch.sources.tables import empty_table
 DELETED = "is_deleted"
 
 _SNAPSHOT = "snapshot"
+_DEFINITION = "_definition.json"
 
 
 class AppendTable:
@@ -77,8 +79,16 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema)
         self.key, self.compact_after = list(key), compact_after
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table that some job has written, with the schema and key stored beside it."""
+        return cls(spark, path, **json.loads(Folder(spark, path).read_text(_DEFINITION)))
+
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Delete, then insert or replace. ``rows`` holds at most one new row for each key."""
+        if not self.folder.last_name(_DEFINITION):
+            definition = {"schema": self.schema, "key": self.key}
+            self.folder.write_text(_DEFINITION, json.dumps(definition))
         super().write(rows, token)
         if self.compact_after and len(self._live_commits()) > self.compact_after:
             self.compact()

@@ -6,7 +6,7 @@ task. The parts of a larger group train side by side and are averaged after ever
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from chartwatch.domain import SERIES_LENGTH
 from chartwatch.model.classifier import Classifier, Normalizer, unpack_series
-from chartwatch.model.descent import Settings, descend
+from chartwatch.model.descent import MAX_REPLICAS, Settings, run_epoch
 from chartwatch.model.network import weight_count
 from chartwatch.operators.partitioning import look_up
 from chartwatch.operators.scaling import fit_normalizer
 from chartwatch.session import cached, cut_lineage
 from chartwatch.training.fitting import EPOCHS
-from chartwatch.training.runs import MAX_REPLICAS_PER_TASK, Run
+from chartwatch.training.runs import Run
+from chartwatch.training.shards import MAX_SHARD_EXAMPLES
 from chartwatch.training.summation import merge_parts
 
-PART_EXAMPLES = 2048
+# About 4 MB of series, packed into one row.
+PART_EXAMPLES = 8192
 
 _STATE_SCHEMA = "id BIGINT, n_parts BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
 
@@ -52,7 +54,7 @@ def fit_per_group(
     groups = cut_lineage(groups)
     most_parts, n_examples = groups.selectExpr("max(n_parts)", "sum(n_train)").first()
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, (n_examples or 0) // (4 * MAX_REPLICAS_PER_TASK * part_examples))
+    n_tasks = max(cores, (n_examples or 0) // MAX_SHARD_EXAMPLES)
     placed = look_up(rows, groups, ["id"], "position")
 
     small = _pack(placed.where("n_parts = 1"), n_tasks)
@@ -120,8 +122,7 @@ def _train_parts(parts: DataFrame, settings: Settings, epochs: int) -> DataFrame
     """Each part's state after ``epochs``, from its ``vector`` if any, times its share of rows."""
 
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _rows(batches)
-        while together := list(islice(rows, MAX_REPLICAS_PER_TASK)):
+        for together in batched(_rows(batches), MAX_REPLICAS):
             yield _train_together(together, settings, epochs)
 
     return parts.mapInArrow(train_partition, _STATE_SCHEMA)
@@ -130,17 +131,18 @@ def _train_parts(parts: DataFrame, settings: Settings, epochs: int) -> DataFrame
 def _train_together(
     parts: Sequence[pa.StructScalar], settings: Settings, epochs: int
 ) -> pa.RecordBatch:
-    starts, series, labels, shares = [], [], [], []
+    states, series, labels, shares = [], [], [], []
     for part in parts:
         run = Run.fresh(settings, _normalizer(part))
         values, lengths = unpack_series(part["series_text"].values)
-        starts.append(np.asarray(part["vector"].values) if "vector" in part else run.state)
+        states.append(np.asarray(part["vector"].values) if "vector" in part else run.state)
         series.append(run.normalizer.apply(values).reshape(len(lengths), -1))
         labels.append(np.asarray(part["label"].values))
         shares.append([len(lengths) / part["n_train"].as_py()])
-    states, _ = descend(np.stack(starts), series, labels, settings, epochs)
+    for _ in range(epochs):
+        states = [epoch.state for epoch in run_epoch(states, series, labels, settings)]
     keys = {name: [part[name].as_py() for part in parts] for name in ("id", "n_parts", "part")}
-    return pa.record_batch(keys | {"vector": list(states * shares)})
+    return pa.record_batch(keys | {"vector": list(np.multiply(states, shares))})
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

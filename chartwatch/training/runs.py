@@ -6,21 +6,17 @@ optimizer moments, weighted by their examples. Only vectors of the model's size
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 
 from chartwatch.domain import N_CLASSES
 from chartwatch.model.classifier import PROBABILITY_FLOOR, Classifier, Normalizer
-from chartwatch.model.descent import Settings, descend, fresh_state, state_weights
+from chartwatch.model.descent import Settings, fresh_state, run_epoch, state_weights
 from chartwatch.model.network import initial_weights
-from chartwatch.training.shards import MIN_REPLICA_EXAMPLES, Shard, Shards
-
-# More replicas than this in one task no longer make its arithmetic any faster.
-MAX_REPLICAS_PER_TASK = 16
+from chartwatch.training.shards import Shard, Shards
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,14 +78,6 @@ class Evaluation:
         return int(self.confusion.trace()) / self.n_examples if self.n_examples else None
 
 
-class _Outcome(NamedTuple):
-    """What one replica brings back from an epoch."""
-
-    n_examples: int
-    state: np.ndarray
-    losses: np.ndarray
-
-
 def steadied(normalizer: Normalizer) -> Normalizer:
     """Drop the last bits of fitted statistics, which vary with the order of the rows.
 
@@ -123,42 +111,18 @@ def evaluate(shards: Shards, runs: Sequence[Run]) -> list[Evaluation]:
 
 
 def _train_on_shard(shard: Shard, runs: Sequence[Run]) -> list[np.ndarray]:
-    """For each run: its examples, its weighted states, then loss and batches of every iteration."""
-    replicas = defaultdict(list)
-    for number, run in enumerate(runs):
-        own = shard if run.held_out is None else shard.where(shard.folds != run.held_out)
-        series = run.normalizer.apply(own.series).astype(np.float32)
-        for part in _replica_slices(len(series), run.settings.batch_size):
-            replicas[run.settings].append((number, series[part], own.labels[part]))
-
-    outcomes = [[] for _ in runs]
-    for settings, alike in replicas.items():
-        for first in range(0, len(alike), MAX_REPLICAS_PER_TASK):
-            numbers, series, labels = zip(*alike[first : first + MAX_REPLICAS_PER_TASK])
-            starts = np.stack([runs[number].state for number in numbers])
-            states, losses = descend(starts, series, labels, settings)
-            for number, outcome in zip(numbers, map(_Outcome, map(len, labels), states, losses)):
-                outcomes[number].append(outcome)
-    return [_summarize(run, outcome) for run, outcome in zip(runs, outcomes)]
-
-
-def _replica_slices(n_examples: int, batch_size: int) -> list[slice]:
-    """Nearly equal stretches of whole mini-batches; only the shard's last batch may be short."""
-    n_batches = math.ceil(n_examples / batch_size)
-    n_replicas = min(max(n_examples // MIN_REPLICA_EXAMPLES, 1), MAX_REPLICAS_PER_TASK)
-    cuts = [n_batches * replica // n_replicas * batch_size for replica in range(n_replicas + 1)]
-    return [slice(start, end) for start, end in zip(cuts, cuts[1:]) if start < end]
-
-
-def _summarize(run: Run, outcomes: list[_Outcome]) -> np.ndarray:
-    n_examples, states = 0, np.zeros_like(run.state)
-    log = np.zeros((max((len(outcome.losses) for outcome in outcomes), default=0), 2))
-    for size, state, losses in outcomes:
-        n_examples += size
-        states += size * state
-        log[: len(losses), 0] += losses
-        log[: len(losses), 1] += 1
-    return np.concatenate([[n_examples], states, log.ravel()])
+    """For each run: its number of examples, its state times that, and its log of losses."""
+    vectors = []
+    for settings, alike in groupby(runs, lambda run: run.settings):
+        states, series, labels = [], [], []
+        for run in alike:
+            own = shard if run.held_out is None else shard.where(shard.folds != run.held_out)
+            states.append(run.state)
+            series.append(run.normalizer.apply(own.series).astype(np.float32))
+            labels.append(own.labels)
+        for n, epoch in zip(map(len, labels), run_epoch(states, series, labels, settings)):
+            vectors.append(np.concatenate([[n], n * epoch.state, epoch.losses.ravel()]))
+    return vectors
 
 
 def _mix(run: Run, total: np.ndarray) -> Run:

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.model.classifier import unpack_series
+from chartwatch.model.descent import MIN_REPLICA_EXAMPLES
 from chartwatch.session import cached, cut_lineage
 from chartwatch.training.summation import FAN_IN, merge_parts
 
 # About 120 MB of readings: the most that a task holds.
 MAX_SHARD_EXAMPLES = 250_000
-# With fewer examples between two averages, a replica learns too little in an epoch.
-MIN_REPLICA_EXAMPLES = 400
 
 _VECTOR_SCHEMA = "item BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
 

@@ -5,7 +5,7 @@ import pytest
 
 from chartwatch.model import network
 from chartwatch.model.classifier import Classifier, Normalizer
-from chartwatch.model.descent import Settings, descend, fresh_state, nadam_step, state_weights
+from chartwatch.model.descent import Settings, fresh_state, nadam_step, run_epoch, state_weights
 from tests import plain
 
 WEIGHTS = np.random.default_rng(0).normal(0, 0.4, 546)
@@ -60,23 +60,31 @@ def test_nadam_follows_its_equations():
     np.testing.assert_allclose(state_weights(state), weights, 1e-12, 1e-15)
 
 
-def test_descent_is_a_loop_over_mini_batches_of_ten():
+def test_an_epoch_is_a_loop_over_mini_batches_of_ten():
     (series, labels), state = batch(33), fresh_state(WEIGHTS)
-    (trained,), (losses,) = descend(state[None], [series], [labels], Settings())
-    for first in range(0, 33, 10):
+    (epoch,) = run_epoch([state], [series], [labels], Settings())
+    for first, logged in zip(range(0, 33, 10), epoch.losses, strict=True):
         x, y = series[first : first + 10], labels[first : first + 10]
-        assert losses[first // 10] == pytest.approx(plain.mean_loss(state[:546], zip(x, y)), 1e-4)
+        assert logged == pytest.approx([plain.mean_loss(state[:546], zip(x, y)), 1], 1e-4)
         nadam_step(state, gradient(state_weights(state), x, y), Settings())
-    np.testing.assert_allclose(trained, state, atol=1e-4)
+    np.testing.assert_allclose(epoch.state, state, atol=1e-4)
+
+
+def test_many_examples_end_in_the_weighted_mean_of_their_replicas():
+    (series, labels), state = batch(803), fresh_state(WEIGHTS)
+    (whole,) = run_epoch([state], [series], [labels], Settings())
+    halves = run_epoch([state] * 2, np.split(series, [400]), np.split(labels, [400]), Settings())
+    np.testing.assert_allclose(whole.state, (400 * halves[0].state + 403 * halves[1].state) / 803)
+    assert whole.losses[:, 1].tolist() == [2] * 40 + [1]
 
 
 def test_runs_in_lock_step_equal_runs_alone_bit_for_bit():
-    series, labels = zip(*(batch(size, size) for size in (7, 45, 20, 45, 1, *range(21, 32))))
-    starts = np.stack([fresh_state(network.initial_weights(10, seed)) for seed in range(16)])
-    together, _ = descend(starts, series, labels, Settings(), epochs=2)
-    for k, state in enumerate(together):
-        (alone,), _ = descend(starts[k : k + 1], [series[k]], [labels[k]], Settings(), epochs=2)
-        np.testing.assert_array_equal(state, alone)
+    sizes = 7, 45, 20, 0, 1234, 45, 1, 405, *range(21, 32)
+    series, labels = zip(*(batch(size, size) for size in sizes))
+    starts = [fresh_state(network.initial_weights(10, seed)) for seed in range(len(sizes))]
+    for k, together in enumerate(run_epoch(starts, series, labels, Settings())):
+        (alone,) = run_epoch([starts[k]], [series[k]], [labels[k]], Settings())
+        np.testing.assert_array_equal(together.state, alone.state)
 
 
 def test_layer_size_follows_from_the_weights():

@@ -41,7 +41,7 @@ def test_the_latest_change_of_a_key_wins(spark, tmp_path, compact_after):
     ):
         table.write(small_table(spark, changes, "k INT, v STRING, is_deleted BOOLEAN"))
     expected = [(1, "e"), (3, "f"), (4, "h"), (None, "g")]
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected)
     table.compact()
     assert_same_rows(table.read(), expected)
     assert "Exchange" not in final_plan(table.read())

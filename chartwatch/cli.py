@@ -50,6 +50,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": SHUFFLE_SEED, "help": "seed of the shuffle"},
     "--block-size": {"type": int, "default": DEFAULT_BLOCK_SIZE, "help": "lines per class"},
     "--counts": {"type": int, "nargs": 2, "help": "fixed train and validate sizes, not 75/15/10"},
+    "--strict": {"action": "store_true", "help": "fail if a file is missing or malformed"},
     "--epochs": {"type": int, "default": EPOCHS},
     "--units": {"type": int, "default": Settings.n_units, "help": "size of the LSTM layer"},
     "--learning-rate": {"type": float, "default": Settings.learning_rate},
@@ -94,11 +95,13 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
     prepare_corpora(*corpora, args.output, args.seed, sizes)
 
 
-@_command("--input", "--output")
+@_command("--input", "--output", "--strict")
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Pair numbered feature and label files into a data set, and export it as text."""
-    examples = import_examples(open_numbered_files(spark, args.input), args.output)
-    write_series_text(examples, FILE_ORDER, args.output)
+    files = open_numbered_files(spark, args.input)
+    if args.strict:
+        files.require_complete()
+    write_series_text(import_examples(files, args.output), FILE_ORDER, args.output)
 
 
 @_command("--input", "--output")

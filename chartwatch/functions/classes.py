@@ -19,8 +19,8 @@ def label_by_block(line_no: str, block_size: str | int = DEFAULT_BLOCK_SIZE) ->
 
 def parse_label(text: str) -> Column:
     """The label in a text that holds one class digit and nothing but padding, else null."""
-    pattern = rf"\A[{BLANKS}]*+([0-{N_CLASSES - 1}])[{BLANKS}]*+\z"
-    return F.expr(f"try_cast(regexp_extract({text}, r'{pattern}') AS INT)")
+    digits = tuple(str(label) for label in range(N_CLASSES))
+    return F.expr(f"int(nullif(array_position(array{digits}, btrim({text}, '{BLANKS}')), 0) - 1)")
 
 
 def one_hot(label: str) -> Column:

@@ -71,8 +71,9 @@ def checked_series_sql(
         return f"struct('{status}' AS status, {count} AS n_fields, {series_text} AS series_text)"
 
     def with_commas(source: str) -> str:
-        replace = "regexp_replace" if layout.repeats else "replace"
-        return source if gap == "," else f"{replace}({source}, '{gap}', ',')"
+        if layout.repeats:
+            return f"array_join(array_remove(split({source}, '{layout.separator}'), ''), ',')"
+        return source if gap == "," else f"replace({source}, '{gap}', ',')"
 
     unpadded = f"regexp_replace({with_commas(body)}, '[{BLANKS}]', '')"
     return rf"""CASE

@@ -53,6 +53,12 @@ class NumberedFiles:
         END AS verdict"""
         return mark_range(files, self.ranges).selectExpr("dataset_id", "kind", "file_path", verdict)
 
+    def require_complete(self) -> None:
+        """Fail unless every number of every range gives an example."""
+        for gap in self.counts().where("n_examples < n_expected").take(1):
+            found = f"{gap.n_examples} of {gap.n_expected} {gap.split} examples"
+            raise FileNotFoundError(f"data set {gap.dataset_id} has only {found}")
+
     def counts(self) -> DataFrame:
         """For every range, the size it announces and the examples it has, in all and by label."""
         by_label = [f"n{label}" for label in range(N_CLASSES)]

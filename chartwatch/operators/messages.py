@@ -1,6 +1,7 @@
 """Turning lines into messages and messages into answers, on tables and streams alike."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartwatch.domain import SERIES_LENGTH
 from chartwatch.functions.messages import decode_text, strip_white_space, time_key
@@ -33,6 +34,13 @@ def valid_messages(messages: DataFrame, length: int | None = SERIES_LENGTH) -> D
     return check_messages(messages, length).where("status = 'valid'")
 
 
-def classify_messages(messages: DataFrame, model: Classifier) -> DataFrame:
-    """Check and score every message. One that is not valid keeps its row, without a class."""
-    return score(check_messages(messages), model)
+def classify_messages(messages: DataFrame, model: Classifier, strict: bool = False) -> DataFrame:
+    """Check and score every message.
+
+    One that is not valid keeps its row, without a class. With ``strict`` it fails the query.
+    """
+    checked = check_messages(messages)
+    if strict:
+        error = "raise_error('a message is not a valid series: ' || status)"
+        checked = checked.withColumn("series_text", F.expr(f"coalesce(series_text, {error})"))
+    return score(checked, model)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwatch.session import cut_lineage
+from chartwatch.session import cut_lineage, stash
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -33,12 +33,13 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 def number_as_read(rows: DataFrame, group: Sequence[str], slice_by: Sequence[str]) -> DataFrame:
     """Like `number_rows`, for rows whose slices each lie in one partition, in order already.
 
-    The rows are stored once, because computing them again might cut the slices elsewhere.
+    The rows are stored once, because computing them again might cut the slices elsewhere. The
+    summaries are stored so that their size is known: if they are few, no row is shuffled again.
     """
     keys = [*group, *slice_by]
     stored = cut_lineage(rows.withColumn("_serial", F.monotonically_increasing_id()))
     sizes = stored.groupBy(*keys).agg(F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first"))
-    placed = stored.join(_place_slices(sizes, group, slice_by), keys)
+    placed = stored.join(stash(_place_slices(sizes, group, slice_by)), keys)
     placed = placed.withColumn("position", F.expr("_start + _serial - _first"))
     return placed.select(*rows.columns, "position", "group_size")
 

@@ -17,6 +17,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and training repeat more distinct plans than the default cache holds compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

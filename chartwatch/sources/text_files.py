@@ -10,6 +10,7 @@ from chartwatch.sources.folder import Folder
 from chartwatch.sources.outputs import replacing_writer
 from chartwatch.sources.tables import require_input
 
+_CORPUS_NAMES = (r"\Acorpus_id=(-?\d+)/", r"\A(0|-?[1-9]\d*)\.txt\z")
 _FILE_PIECE = ("file", "first_byte")
 
 
@@ -19,8 +20,8 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
     A file named ``17.txt`` or ``corpus_id=17/...`` is corpus 17; any other gets a hash of its path.
     Large files are read in pieces by many tasks, and numbered the same however they are cut.
     """
-    named = r"regexp_extract(file, r'\A(?:corpus_id=)?(0|-?[1-9]\d*)(?:\.txt\z|(?<==.{1,20})/)')"
-    corpus_id = F.expr(f"coalesce(try_cast({named} AS BIGINT), xxhash64(file))")
+    named = [f"try_cast(regexp_extract(file, r'{name}') AS BIGINT)" for name in _CORPUS_NAMES]
+    corpus_id = F.expr(f"coalesce({', '.join(named)}, xxhash64(file))")
     lines = _read_pieces(spark, path).withColumn("corpus_id", corpus_id)
     numbered = number_as_read(lines, ["corpus_id"], _FILE_PIECE)
     return numbered.selectExpr("corpus_id", "position AS line_no", "value AS line_text")

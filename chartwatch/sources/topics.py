@@ -4,6 +4,7 @@ Both are read as `MESSAGE_SCHEMA` and written from ``msg_key`` and ``msg_value``
 """
 
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: dict[str, str] = field(default_factory=dict, repr=False)
+    may_repeat_offsets: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
@@ -72,7 +74,8 @@ class FolderTopic:
     """
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int | None = field(default=None, repr=False)
+    may_repeat_offsets: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""

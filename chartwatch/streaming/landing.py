@@ -9,6 +9,11 @@ from chartwatch.streaming.repeats import drop_repeats
 
 
 def land_results(spark: SparkSession, topic: Topic, folder: str) -> StreamJob:
-    """Land each offset once, decoded but otherwise as it came, starting from the earliest."""
+    """Land each offset once, decoded but otherwise as it came, starting from the earliest.
+
+    Spark reads a broker's offsets exactly once, so only an archive of deliveries needs any state.
+    """
     messages = topic.follow(spark, checkpoint_path(folder), EARLIEST)
-    return StreamJob.appending(decode_messages(drop_repeats(messages, MESSAGE_KEY)), folder)
+    if topic.may_repeat_offsets:
+        messages = drop_repeats(messages, MESSAGE_KEY)
+    return StreamJob.appending(decode_messages(messages), folder)

@@ -57,7 +57,7 @@ def serve_each_request_once(
     folder: str,
     start: str = LATEST,
 ) -> StreamJob:
-    """Like `serve`, but valid messages with equal key and value bytes get a single answer.
+    """Give valid messages with equal key and value bytes a single answer, and skip all others.
 
     Scoring comes first, so the shuffle and the state hold a SHA-256 digest instead of the series.
     """

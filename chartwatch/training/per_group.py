@@ -19,14 +19,15 @@ from chartwatch.model.descent import MAX_REPLICAS, Settings, run_epoch
 from chartwatch.model.network import weight_count
 from chartwatch.operators.partitioning import look_up
 from chartwatch.operators.scaling import fit_normalizer
-from chartwatch.session import cached, cut_lineage
+from chartwatch.session import cached, cut_lineage, stash
 from chartwatch.training.fitting import EPOCHS
 from chartwatch.training.runs import Run
-from chartwatch.training.shards import MAX_SHARD_EXAMPLES
 from chartwatch.training.summation import merge_parts
 
-# About 4 MB of series, packed into one row.
-PART_EXAMPLES = 8192
+# A group of up to this many examples, about 4 MB, stays in one part.
+WHOLE_EXAMPLES = 8192
+# A larger one is cut into parts of about this size.
+PART_EXAMPLES = 2048
 
 _STATE_SCHEMA = "id BIGINT, n_parts BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
 
@@ -37,6 +38,7 @@ def fit_per_group(
     position: str,
     settings: Settings = Settings(),
     epochs: int = EPOCHS,
+    whole_examples: int = WHOLE_EXAMPLES,
     part_examples: int = PART_EXAMPLES,
 ) -> DataFrame:
     """One row per ``group``, with ``n_train``, ``norm_mean``, ``norm_std`` and ``weights``.
@@ -46,15 +48,12 @@ def fit_per_group(
     """
     key = f"{group} AS id", f"{position} AS position"
     rows = cut_lineage(examples.selectExpr(*key, "label", "series_text"))
-    groups = fit_normalizer(rows, ["id"]).selectExpr(
-        "* EXCEPT (n_values)",
-        f"n_values DIV {SERIES_LENGTH} AS n_train",
-        f"ceil(n_values / {SERIES_LENGTH * part_examples}) AS n_parts",
-    )
-    groups = cut_lineage(groups)
+    n_parts = f"IF(n_train <= {whole_examples}, 1, ceil(n_train / {part_examples})) AS n_parts"
+    sized = fit_normalizer(rows, ["id"]).selectExpr("*", f"n_values DIV {SERIES_LENGTH} AS n_train")
+    groups = stash(sized.selectExpr("* EXCEPT (n_values)", n_parts))
     most_parts, n_examples = groups.selectExpr("max(n_parts)", "sum(n_train)").first()
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, (n_examples or 0) // MAX_SHARD_EXAMPLES)
+    n_tasks = max(cores, (n_examples or 0) // (MAX_REPLICAS * part_examples))
     placed = look_up(rows, groups, ["id"], "position")
 
     small = _pack(placed.where("n_parts = 1"), n_tasks)

@@ -83,6 +83,8 @@ def steadied(normalizer: Normalizer) -> Normalizer:
 
     Both move by less than a billionth of the deviation.
     """
+    if not math.isfinite(normalizer.mean + normalizer.std):
+        return normalizer
     grain = math.ldexp(1, math.frexp(normalizer.std)[1] - 30)
     return Normalizer(*(x - math.remainder(x, grain) for x in (normalizer.mean, normalizer.std)))
 

@@ -10,13 +10,14 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that retries a failed task, in a time zone that no result may depend on."""
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
     }
-    session = build_session("local[*]", config)
+    session = build_session("local[*, 2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -92,6 +92,11 @@ def test_missing_input_and_models_are_reported_before_any_work(in_tmp, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_strict_import_refuses_an_incomplete_range(in_tmp, odd_dir, tmp_path, caplog):
+    assert in_tmp(f"import-files --input {odd_dir} --output @/out --strict") == 1
+    assert "has only" in caplog.text and not list(tmp_path.iterdir())
+
+
 def test_a_failed_delivery_is_reported(in_tmp, tmp_path, caplog):
     (tmp_path / "feed.csv").write_text("1,2\n")
     assert in_tmp("publish --input @/feed.csv --topic @/feed.csv/topic") == 1

@@ -223,9 +223,8 @@ def test_every_data_set_gets_its_own_saved_model(spark, medium_dir, tmp_path):
 
 def test_a_large_group_trains_in_parts_and_no_group_affects_another(spark):
     def fit(rows):
-        return fit_per_group(
-            small_table(spark, rows, SCHEMA), "dataset_id", "file_no", epochs=6, part_examples=300
-        )
+        table, sizes = small_table(spark, rows, SCHEMA), dict(whole_examples=300, part_examples=300)
+        return fit_per_group(table, "dataset_id", "file_no", epochs=6, **sizes)
 
     large, small = charts(1, "train", range(890)), charts(2, "train", range(50))
     fitted = fit(

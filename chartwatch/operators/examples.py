@@ -23,19 +23,29 @@ class NumberedFiles:
     labels: DataFrame
     ranges: DataFrame
 
-    def examples(self, *splits: str) -> DataFrame:
-        """The valid pairs within their range, with ``label`` and ``series_text``.
-
-        Naming splits prunes the scans. The range is checked on the narrow label side only, and the
-        pairing key is unique, so no data set can skew the join.
+    def only(self, *splits: str) -> "NumberedFiles":
+        """The files of some splits. The condition reaches the scans."""
+        in_splits = " OR ".join(f"startswith(file_path, '{split}/')" for split in splits)
+        features, labels = self.features.where(in_splits), self.labels.where(in_splits)
+        return NumberedFiles(features, labels, self.ranges.where(F.col("split").isin(*splits)))
+
+    def examples(self) -> DataFrame:
+        """The valid pairs within their range, with ``label`` and ``series_text``."""
+        return self.attach_labels(self.series())
+
+    def series(self) -> DataFrame:
+        """The valid, numbered feature files, with their ``series_text``."""
+        valid = check_features(self.features).where("is_valid AND split IS NOT NULL")
+        return valid.select(*EXAMPLE_KEY, "series_text")
+
+    def attach_labels(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that stand for examples, and add their ``label``.
+
+        ``rows`` derive from `series`. Reducing them first, say to scores, keeps the text out of the
+        shuffle. The pairing key is unique, so no data set can skew the join.
         """
-        features, labels = self.features, self.labels
-        if splits:
-            in_splits = " OR ".join(f"startswith(file_path, '{split}/')" for split in splits)
-            features, labels = features.where(in_splits), labels.where(in_splits)
-        series = check_features(features).where("is_valid").select(*EXAMPLE_KEY, "series_text")
-        labels = mark_range(check_labels(labels).where("is_valid"), self.ranges).where("in_range")
-        return labels.select(*EXAMPLE_KEY, "label").join(series, list(EXAMPLE_KEY))
+        labels = mark_range(check_labels(self.labels).where("is_valid"), self.ranges)
+        return labels.where("in_range").select(*EXAMPLE_KEY, "label").join(rows, list(EXAMPLE_KEY))
 
     def audit(self) -> DataFrame:
         """Every file's ``verdict``: ``used``, or the first reason why it gives no example."""

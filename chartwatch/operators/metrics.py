@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.domain import CLASS_NAMES, N_CLASSES
+from chartwatch.functions.classes import cross_entropy
 
 # Scores and losses that agree to this many decimals count as tied.
 TIE_DECIMALS = 9
@@ -17,6 +18,12 @@ TIE_DECIMALS = 9
 _CLASSES = f"sequence(0, {N_CLASSES - 1})"
 
 
+def grade(scored: DataFrame) -> DataFrame:
+    """Add each row's ``loss`` and ``is_correct``, which the measures below expect."""
+    loss, is_correct = cross_entropy("probabilities", "label"), F.expr("prediction = label")
+    return scored.withColumns({"loss": loss, "is_correct": is_correct})
+
+
 def quality() -> list[Column]:
     """The aggregates ``n_examples``, ``accuracy`` and ``mean_loss``."""
     return [
@@ -118,10 +125,9 @@ def worst_mistakes(scored: DataFrame, key: Sequence[str], per_label: int = 10) -
     return ranked.where(f"error_rank <= {per_label}")
 
 
-def step_accuracy(scored_steps: DataFrame) -> DataFrame:
+def step_accuracy(predicted: DataFrame) -> DataFrame:
     """Per label and step, how many series are predicted right, and how many stay so."""
-    hits = "transform(step_probabilities, p -> array_position(p, array_max(p)) - 1 = label)"
-    series = scored_steps.selectExpr("label", f"{hits} AS hits")
+    series = predicted.selectExpr("label", "transform(step_predictions, p -> p = label) AS hits")
     final_streak = "array_position(array_append(reverse(hits), false), false) - 1"
     series = series.withColumn("stable_from", F.expr(f"size(hits) - ({final_streak})"))
     steps = series.selectExpr("label", "stable_from", "posexplode_outer(hits) AS (step_no, hit)")

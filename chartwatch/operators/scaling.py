@@ -2,21 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartwatch.functions.series import series_steps
+from chartwatch.domain import SERIES_LENGTH
+from chartwatch.functions.series import series_values
 
 # Constant training data would otherwise be divided by zero.
 SMALLEST_STD = 1e-5
 
 
 def fit_normalizer(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_values``, ``norm_mean`` and ``norm_std``: one row, or one for each group."""
-    floored = f"IF(count(*) > 0, greatest(stddev_pop(reading), {SMALLEST_STD}D), NULL)"
-    readings = series.select(*by, series_steps("series_text"))
-    return readings.groupBy(*by).agg(
-        F.expr("count(*) AS n_values"),
-        F.expr("avg(reading) AS norm_mean"),
-        F.expr(f"{floored} AS norm_std"),
+    """``n_values``, ``norm_mean`` and ``norm_std`` of valid series: one row, or one per group."""
+    return pool_moments(series_moments(series), by)
+
+
+def series_moments(series: DataFrame) -> DataFrame:
+    """Replace ``series_text`` by its ``mean`` and ``variance``, which are all a shuffle needs."""
+
+    def average(term: str) -> Column:
+        return F.expr(f"aggregate(readings, 0D, (total, x) -> total + {term}) / {SERIES_LENGTH}")
+
+    # Generating the mean keeps the optimizer from working it out again for every reading.
+    return (
+        series.withColumn("readings", series_values("series_text"))
+        .withColumn("mean", F.explode(F.array(average("x"))))
+        .withColumn("variance", average("(x - mean) * (x - mean)"))
+        .drop("series_text", "readings")
+    )
+
+
+def pool_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The normalizer from `series_moments`: variance within the series plus that between them."""
+    std = f"greatest(sqrt(avg(variance) + var_pop(mean)), {SMALLEST_STD}D)"
+    return moments.groupBy(*by).agg(
+        F.expr(f"count(mean) * {SERIES_LENGTH} AS n_values"),
+        F.expr("avg(mean) AS norm_mean"),
+        F.expr(f"IF(count(mean) > 0, {std}, NULL) AS norm_std"),
     )

@@ -12,21 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch.domain import CLASS_NAMES, N_CLASSES
-from chartwatch.functions.classes import argmax, class_name, cross_entropy
+from chartwatch.functions.classes import argmax, class_name
 from chartwatch.functions.series import checked_series_sql
 from chartwatch.model.classifier import Classifier, unpack_series
 
 
 def score(rows: DataFrame, model: Classifier, series: str = "series_text") -> DataFrame:
-    """Add ``probabilities``, ``prediction``, ``confidence`` and ``class_name``.
-
-    Rows with a ``label`` also get their ``loss`` and ``is_correct``.
-    """
+    """Add ``probabilities``, ``prediction``, ``confidence`` and ``class_name``."""
 
     def probabilities(column: pa.Array) -> pa.Array:
         return _lists(np.exp(model.log_probabilities(*unpack_series(column.drop_null()))), column)
 
-    return _judge(rows.withColumn("probabilities", _udf(probabilities, "ARRAY<DOUBLE>")(series)))
+    return _decide(rows.withColumn("probabilities", _udf(probabilities, "ARRAY<DOUBLE>")(series)))
 
 
 def score_logarithms(rows: DataFrame, model: Classifier, series: str = "series_text") -> DataFrame:
@@ -50,12 +47,24 @@ def score_steps(rows: DataFrame, model: Classifier, series: str = "series_text")
     return rows.withColumn("step_probabilities", scores)
 
 
+def predict_steps(rows: DataFrame, model: Classifier, series: str = "series_text") -> DataFrame:
+    """Add ``step_predictions``: like `score_steps`, but only a byte for each step."""
+
+    def step_predictions(column: pa.Array) -> pa.Array:
+        values, lengths = unpack_series(column.drop_null())
+        scores = model.log_probabilities(values, lengths, every_step=True)
+        return _nest(pa.array(scores.argmax(axis=1), pa.int8()), lengths, column)
+
+    return rows.withColumn("step_predictions", _udf(step_predictions, "ARRAY<TINYINT>")(series))
+
+
 def score_with_each(
     rows: DataFrame, models: Sequence[Classifier], series: str = "series_text"
 ) -> DataFrame:
     """Like `score`, with a row per ``model_id``, in one pass over the data.
 
     Every row also has ``last_prediction``, that of the last of the models, to compare with.
+    A null series gives no rows.
     """
 
     def all_probabilities(column: pa.Array) -> pa.Array:
@@ -68,7 +77,7 @@ def score_with_each(
     scored = rows.withColumn("_scores", _udf(all_probabilities, "ARRAY<ARRAY<DOUBLE>>")(series))
     scored = scored.withColumn("last_prediction", argmax("try_element_at(_scores, -1)"))
     scored = scored.selectExpr("*", "posexplode(_scores) AS (_place, probabilities)")
-    return _judge(_name_models(scored.drop("_scores"), models))
+    return _decide(_name_models(scored.drop("_scores"), models))
 
 
 def score_as_of(
@@ -92,7 +101,7 @@ def score_as_of(
     placed = rows.withColumn("_place", F.expr(f"size({released}) - 1"))
     covered = F.expr(f"IF(_place >= 0, {series}, NULL)")
     scores = _udf(probabilities, "ARRAY<DOUBLE>")(covered, "_place")
-    return _judge(_name_models(placed.withColumn("probabilities", scores), history))
+    return _decide(_name_models(placed.withColumn("probabilities", scores), history))
 
 
 def register_classifier(
@@ -119,11 +128,8 @@ def _udf(function, result_type: str):
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
-def _judge(scored: DataFrame) -> DataFrame:
+def _decide(scored: DataFrame) -> DataFrame:
     columns = {"confidence": F.array_max("probabilities"), "class_name": class_name("prediction")}
-    if "label" in scored.columns:
-        columns["loss"] = cross_entropy("probabilities", "label")
-        columns["is_correct"] = F.expr("prediction = label")
     return scored.withColumn("prediction", argmax("probabilities")).withColumns(columns)
 
 

@@ -13,7 +13,8 @@ from chartwatch.domain import TEST, TRAIN, VALIDATE
 from chartwatch.functions.messages import utc_time
 from chartwatch.model.classifier import Classifier
 from chartwatch.model.descent import Settings
-from chartwatch.operators.metrics import class_scores, confusion_counts, rank_models
+from chartwatch.operators.examples import NumberedFiles
+from chartwatch.operators.metrics import class_scores, confusion_counts, grade, rank_models
 from chartwatch.operators.scoring import score, score_with_each
 from chartwatch.session import cut_lineage, side_by_side
 from chartwatch.sources.model_store import ModelStore
@@ -126,11 +127,12 @@ def tune(
     return small_table(store.spark, rows, schema)
 
 
-def promote_best(examples: DataFrame, candidates: ModelStore, serving: ModelStore) -> DataFrame:
+def promote_best(files: NumberedFiles, candidates: ModelStore, serving: ModelStore) -> DataFrame:
     """Rank the candidates on the validation split, and make the best current in ``serving``."""
     models = {model.model_id: model for model in candidates.history()}
-    scored = score_with_each(_split(examples, VALIDATE), list(models.values()))
-    ranking = cut_lineage(rank_models(scored, candidates.usable()))
+    validation = files.only(VALIDATE)
+    scored = validation.attach_labels(score_with_each(validation.series(), list(models.values())))
+    ranking = cut_lineage(rank_models(grade(scored), candidates.usable()))
     for best in ranking.where("model_rank = 1").collect():
         saved = serving.save(models[best.model_id], model_id=best.model_id)
         log.info("model %d now serves as version %d", best.model_id, saved.model_id)

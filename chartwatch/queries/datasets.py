@@ -13,11 +13,11 @@ from chartwatch.operators.examples import (
     locate,
     mark_range,
 )
-from chartwatch.operators.scaling import fit_normalizer
+from chartwatch.operators.scaling import pool_moments, series_moments
 from chartwatch.operators.splits import align_targets, form_minibatches
 from chartwatch.plans.datasets import import_examples
 from chartwatch.queries import sql_parts as sql
-from chartwatch.queries.inputs import examples
+from chartwatch.queries.inputs import examples, numbered_files
 from chartwatch.session import scratch_folder
 from chartwatch.sources.numbered_files import read_file_tables, stream_file_tables
 from chartwatch.sources.outputs import write_table
@@ -116,8 +116,7 @@ FROM (SELECT dataset_id, split, file_no, {_POSITION} AS split_idx FROM examples)
 
 def fit_standardizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalizer of the train split, saved for later jobs and read back."""
-    normalizer = fit_normalizer(examples(spark, data_dir, TRAIN))
-    return write_table(normalizer, f"{scratch_folder(spark)}/normalizer")
+    return write_table(_train_normalizer(spark, data_dir), f"{scratch_folder(spark)}/normalizer")
 
 
 _NORMALIZER = f"""
@@ -129,7 +128,7 @@ FIT_STANDARDIZER_SQL = f"WITH {sql.EXAMPLES} {_NORMALIZER}"
 
 def standardize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of all three splits, standardized by the statistics of the train split."""
-    _, mean, std = fit_normalizer(examples(spark, data_dir, TRAIN)).collect()[0]
+    _, mean, std = _train_normalizer(spark, data_dir).first()
     steps = examples(spark, data_dir).select(*EXAMPLE_KEY, series_steps("series_text"))
     return steps.select(*EXAMPLE_KEY, "step_no", standardize("reading", mean, std).alias("z"))
 
@@ -166,3 +165,8 @@ WITH {sql.EXAMPLES}
 SELECT dataset_id, split, file_no, step_no, reading, (step_no = 59)::INT AS label_mask,
     {", ".join(f"(step_no = 59 AND label = {k})::INT AS y{k}" for k in range(6))}
 FROM {sql.steps("examples")}"""
+
+
+def _train_normalizer(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = numbered_files(spark, data_dir, TRAIN)
+    return pool_moments(files.attach_labels(series_moments(files.series())))

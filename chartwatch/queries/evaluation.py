@@ -9,9 +9,9 @@ from chartwatch.operators.bootstrap import bootstrap_intervals
 from chartwatch.operators.calibration import best_temperature, reliability_bins
 from chartwatch.operators.corpus import check_lines
 from chartwatch.operators.examples import FILE_ORDER
-from chartwatch.operators.scoring import score, score_logarithms, score_steps, score_with_each
+from chartwatch.operators.scoring import predict_steps, score, score_logarithms, score_with_each
 from chartwatch.queries import sql_parts as sql
-from chartwatch.queries.inputs import corpus_tables, current_model, examples, saved_models
+from chartwatch.queries.inputs import corpus_tables, current_model, numbered_files, saved_models
 
 _TEST = "examples WHERE split = 'test'"
 _SCORED_TEST = f"WITH RECURSIVE {sql.EXAMPLES}, {sql.scored(_TEST)}"
@@ -19,7 +19,7 @@ _SCORED_TEST = f"WITH RECURSIVE {sql.EXAMPLES}, {sql.scored(_TEST)}"
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted class on the test split, for the current model."""
-    return metrics.confusion_counts(_scored(spark, data_dir, TEST))
+    return metrics.confusion_counts(_graded(spark, data_dir, TEST))
 
 
 CONFUSION_MATRIX_SQL = f"""
@@ -31,8 +31,8 @@ LEFT JOIN scored USING (label, prediction) GROUP BY ALL"""
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy on the test split, for every usable model."""
-    store = saved_models(spark, data_dir)
-    scored = score_with_each(examples(spark, data_dir, TEST), store.history())
+    store, files = saved_models(spark, data_dir), numbered_files(spark, data_dir, TEST)
+    scored = files.attach_labels(score_with_each(files.series(), store.history()))
     counts = metrics.confusion_counts(scored, store.usable().select("model_id"))
     return metrics.class_scores(counts, ["model_id"])
 
@@ -59,7 +59,7 @@ FROM classes GROUP BY model_id"""
 
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's loss in each split, class by class."""
-    return metrics.loss_by_label(_scored(spark, data_dir))
+    return metrics.loss_by_label(_graded(spark, data_dir))
 
 
 CROSS_ENTROPY_SQL = f"""
@@ -76,7 +76,7 @@ def evaluate_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = check_lines(lines, corpora).selectExpr(
         "corpus_id", "label", "IF(verdict = 'accepted', series_text, NULL) AS series_text"
     )
-    scored = score(checked, current_model(spark, data_dir))
+    scored = metrics.grade(score(checked, current_model(spark, data_dir)))
     measured = scored.groupBy("corpus_id").agg(F.expr("count(*) AS n_lines"), *metrics.quality())
     return measured.join(corpora, "corpus_id", "left").selectExpr(
         "corpus_id", "source_url", "n_lines", "n_examples AS n_accepted", "accuracy", "mean_loss"
@@ -94,7 +94,7 @@ GROUP BY ALL"""
 
 def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each class's probability sets it apart on the test split, at any threshold."""
-    return metrics.roc_auc(_scored(spark, data_dir, TEST))
+    return metrics.roc_auc(_graded(spark, data_dir, TEST))
 
 
 CLASS_ROC_AUC_SQL = f"""
@@ -114,7 +114,7 @@ FROM (
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether confidence matches accuracy on the validation split, and what a threshold costs."""
-    return reliability_bins(_scored(spark, data_dir, VALIDATE))
+    return reliability_bins(_graded(spark, data_dir, VALIDATE))
 
 
 CONFIDENCE_CALIBRATION_SQL = f"""
@@ -131,13 +131,13 @@ GROUP BY bins.bin_no"""
 
 def fit_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature that best calibrates the current model on the validation split."""
-    validation = examples(spark, data_dir, VALIDATE)
-    return best_temperature(score_logarithms(validation, current_model(spark, data_dir)))
+    model, files = current_model(spark, data_dir), numbered_files(spark, data_dir, VALIDATE)
+    return best_temperature(files.attach_labels(score_logarithms(files.series(), model)))
 
 
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's ten worst misclassified test series, for inspection."""
-    return metrics.worst_mistakes(_scored(spark, data_dir, TEST), FILE_ORDER)
+    return metrics.worst_mistakes(_graded(spark, data_dir, TEST), FILE_ORDER)
 
 
 WORST_ERRORS_SQL = f"""
@@ -151,8 +151,8 @@ QUALIFY error_rank <= 10"""
 
 def accuracy_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many steps the current model needs before it recognizes each class of the test split."""
-    scored = score_steps(examples(spark, data_dir, TEST), current_model(spark, data_dir))
-    return metrics.step_accuracy(scored)
+    model, files = current_model(spark, data_dir), numbered_files(spark, data_dir, TEST)
+    return metrics.step_accuracy(files.attach_labels(predict_steps(files.series(), model)))
 
 
 ACCURACY_BY_STEP_SQL = f"""
@@ -168,8 +168,9 @@ GROUP BY ALL"""
 
 def bootstrap_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals on the current model's test accuracy, macro F1 and loss."""
-    return bootstrap_intervals(_scored(spark, data_dir, TEST), FILE_ORDER)
+    return bootstrap_intervals(_graded(spark, data_dir, TEST), FILE_ORDER)
 
 
-def _scored(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
-    return score(examples(spark, data_dir, *splits), current_model(spark, data_dir))
+def _graded(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    model, files = current_model(spark, data_dir), numbered_files(spark, data_dir, *splits)
+    return metrics.grade(files.attach_labels(score(files.series(), model)))

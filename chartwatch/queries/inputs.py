@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartwatch.functions.series import parse_series
 from chartwatch.model.classifier import Classifier
 from chartwatch.operators.corpus import accepted_lines, check_lines
+from chartwatch.operators.examples import NumberedFiles
 from chartwatch.session import scratch_folder
 from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.numbered_files import read_file_tables
@@ -22,9 +23,15 @@ def corpus_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_lines(check_lines(*corpus_tables(spark, data_dir)))
 
 
+def numbered_files(spark: SparkSession, data_dir: str, *splits: str) -> NumberedFiles:
+    """The files of all data sets, in the named splits or else in all."""
+    files = read_file_tables(spark, data_dir)
+    return files.only(*splits) if splits else files
+
+
 def examples(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     """The examples of all data sets, in the named splits or else in all."""
-    return read_file_tables(spark, data_dir).examples(*splits)
+    return numbered_files(spark, data_dir, *splits).examples()
 
 
 def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwatch.domain import VALIDATE
 from chartwatch.operators.scoring import score, score_with_each
 from chartwatch.plans.models import promote_best
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import (
     current_model,
-    examples,
+    numbered_files,
     saved_models,
     scratch_store,
     valid_feed,
@@ -61,7 +60,7 @@ LOAD_MODEL_SQL = f"""WITH RECURSIVE {sql.FEED}, {sql.scored(_VALID_FEED, "true")
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable models ranked on the validation split; the best is saved for serving."""
     serving = scratch_store(spark)
-    return promote_best(examples(spark, data_dir, VALIDATE), saved_models(spark, data_dir), serving)
+    return promote_best(numbered_files(spark, data_dir), saved_models(spark, data_dir), serving)
 
 
 SELECT_BEST_MODEL_SQL = f"""

@@ -85,7 +85,7 @@ settled AS (
     QUALIFY row_number() OVER (
         PARTITION BY series_id, step_no ORDER BY received_at DESC, reading DESC) = 1),
 windows AS (
-    SELECT series_id, floor(step_no / 60)::BIGINT AS window_no,
+    SELECT series_id, (step_no - if(step_no < 0, 59, 0)) // 60 AS window_no,
         list(reading ORDER BY step_no) AS series, max(received_at) AS ready_at
     FROM settled GROUP BY ALL HAVING count(*) = 60)"""
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartwatch.domain import TEST, TRAIN, VALIDATE
 from chartwatch.model.descent import Settings
 from chartwatch.operators.examples import EXAMPLE_KEY, FILE_ORDER
+from chartwatch.operators.metrics import grade
 from chartwatch.operators.scoring import score
 from chartwatch.plans.datasets import import_examples
 from chartwatch.plans.models import (
@@ -86,7 +87,7 @@ def fine_tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = examples(spark, data_dir, TEST).drop("split")
     for age, model in (("old", old), ("new", new)):
         outcome = f"prediction AS {age}_prediction", f"loss AS {age}_loss"
-        rows = score(rows, model).selectExpr(*rows.columns, *outcome)
+        rows = grade(score(rows, model)).selectExpr(*rows.columns, *outcome)
     return rows.drop("series_text")
 
 

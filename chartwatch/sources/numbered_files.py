@@ -36,10 +36,11 @@ def read_file_tree(
     """
     require_input(spark, root)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    dataset = r"r'\A(0|[1-9]\d{0,17})/'"
-    files = found.withColumn("path", Folder(spark, root).relative("path")).select(
-        F.expr(f"coalesce(try_cast(regexp_extract(path, {dataset}) AS BIGINT), 0) AS dataset_id"),
-        F.expr(f"regexp_replace(path, {dataset}, '') AS file_path"),
+    found = found.withColumn("path", Folder(spark, root).relative("path"))
+    number = r"try_cast(regexp_extract(path, r'\A(0|-?[1-9]\d*)/') AS BIGINT) AS number"
+    files = found.selectExpr("*", number).select(
+        F.expr("coalesce(number, 0) AS dataset_id"),
+        F.expr("IF(number IS NULL, path, substr(path, instr(path, '/') + 1)) AS file_path"),
         decode_text("content").alias("file_text"),
         utc_time("modificationTime").alias("modified_at"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartwatch.domain import SERIES_LENGTH
 from chartwatch.model.classifier import Normalizer
 from chartwatch.model.descent import Settings
-from chartwatch.operators.scaling import fit_normalizer
+from chartwatch.operators.scaling import pool_moments, series_moments
 from chartwatch.sources.tables import small_table
 from chartwatch.training.fitting import NoExamples, start_run
 from chartwatch.training.runs import Evaluation, Run, evaluate, train
@@ -49,7 +49,7 @@ def validate_folds(
     A fold that is empty, or holds all the examples, has its sizes but no model.
     """
     others = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), int(fold)))")
-    fitted = fit_normalizer(examples.rows.withColumn("held_out", others), ["held_out"])
+    fitted = pool_moments(series_moments(examples.rows).withColumn("fold", others), ["fold"])
     n_fit, normalizers = [0] * n_folds, {}
     for fold, n_values, mean, std in fitted.collect():
         n_fit[fold] = n_values // SERIES_LENGTH

@@ -53,6 +53,13 @@ def test_wide_columns_are_not_read_needlessly(spark, small_dir, query, unread):
     assert unread not in final_plan(query(spark, small_dir))
 
 
+@pytest.mark.parametrize("query", [evaluation.cross_entropy, evaluation.accuracy_by_step])
+def test_series_are_scored_before_they_are_shuffled(spark, small_dir, configure, query):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    after_scoring, _ = final_plan(query(spark, small_dir)).split("ArrowEvalPython")
+    assert "SortMergeJoin" in after_scoring and "series_text" not in after_scoring
+
+
 def test_each_task_keeps_only_its_worst_errors(spark, small_dir):
     assert re.search(
         r"WindowGroupLimit .*Partial", final_plan(evaluation.worst_errors(spark, small_dir))

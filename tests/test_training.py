@@ -9,7 +9,7 @@ from chartwatch.operators.examples import FILE_ORDER
 from chartwatch.plans import models
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries import training
-from chartwatch.queries.inputs import examples, saved_models
+from chartwatch.queries.inputs import examples, numbered_files, saved_models
 from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.tables import small_table
 from chartwatch.training.estimator import SeriesClassifier, SeriesClassifierModel
@@ -170,8 +170,8 @@ def test_the_chosen_model_is_saved_for_serving(spark, odd_dir, tmp_path):
     store, labelled = ModelStore(spark, str(tmp_path)), examples(spark, odd_dir)
     trials = models.tune(labelled, FILE_ORDER, store, [Settings(3), Settings(4)], epochs=1)
     assert store.load().n_units == trials.where("is_best").first().n_units
-    candidates = saved_models(spark, odd_dir)
-    best = models.promote_best(labelled, candidates, store).where("model_rank = 1").first()
+    files, candidates = numbered_files(spark, odd_dir), saved_models(spark, odd_dir)
+    best = models.promote_best(files, candidates, store).where("model_rank = 1").first()
     np.testing.assert_array_equal(store.load().weights, candidates.load(best.model_id).weights)
 
 

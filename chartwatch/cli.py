@@ -22,6 +22,7 @@ from chartwatch.plans.workflow import run_workflow
 from chartwatch.queries.catalog import all_queries
 from chartwatch.queries.inputs import corpus_tables
 from chartwatch.session import build_session
+from chartwatch.sources.commits import KeyedTable
 from chartwatch.sources.folder import Folder
 from chartwatch.sources.inputs import open_corpora, open_feed, open_numbered_files
 from chartwatch.sources.model_store import ModelStore, NoUsableModel
@@ -64,6 +65,7 @@ _OPTIONS = {
     "--interval": {"help": "least time from one batch to the next, such as '5 seconds'"},
     "--drain": {"action": "store_true", "help": "stop when no input is left"},
     "--lines-per-batch": {"type": int, "required": True},
+    "table": {"help": "the folder of a keyed table"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--save-to": {"help": "a new Parquet folder for the result, which is otherwise shown"},
 }
@@ -239,6 +241,12 @@ def learn(spark: SparkSession, args: Namespace) -> StreamJob:
     return train_online(examples, FILE_ORDER, _store(spark, args), args.state)
 
 
+@_command("table")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Make a keyed table fast to read again. Its writer must be stopped."""
+    KeyedTable.open(spark, args.table).compact()
+
+
 @_command("name", "--input", "--save-to")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a data folder."""

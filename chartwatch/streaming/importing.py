@@ -13,7 +13,7 @@ from chartwatch.operators.examples import (
 from chartwatch.session import cached
 from chartwatch.sources.commits import DELETED, AppendTable, KeyedTable
 from chartwatch.sources.tables import stream_parquet
-from chartwatch.streaming.job import STATE_COMMITS, Batch, StreamJob, output_path
+from chartwatch.streaming.job import COMPACT_AFTER, Batch, StreamJob, output_path
 
 _CONTENT = ("label", "series_text", "ready_at")
 _COLUMNS = (*EXAMPLE_KEY, *_CONTENT)
@@ -31,7 +31,7 @@ def import_arriving_files(files: NumberedFiles, folder: str) -> StreamJob:
     """
     spark = files.ranges.sparkSession
     examples = AppendTable(spark, output_path(folder), _SCHEMA, ["split"])
-    waiting = KeyedTable(spark, f"{folder}/waiting", _SCHEMA, EXAMPLE_KEY, STATE_COMMITS)
+    waiting = KeyedTable(spark, f"{folder}/waiting", _SCHEMA, EXAMPLE_KEY, COMPACT_AFTER)
 
     def pair(batch: Batch) -> None:
         if waiting.has(batch.token):

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chartwatch.sources.commits import AppendTable, KeyedTable
 from chartwatch.sources.topics import Topic
 
-# A table of state is read by every batch, so it is compacted after this many commits.
-STATE_COMMITS = 16
+# Tables that stay small beside their stream are compacted after this many commits.
+COMPACT_AFTER = 32
 
 # State without a watermark outgrows the heap, so by default it is kept on disk.
 _STATE_DEFAULTS = {
@@ -58,9 +58,16 @@ class StreamJob:
         return cls(stream, _writer(table), table.read, folder)
 
     @classmethod
-    def upserting(cls, stream: DataFrame, key: Sequence[str], folder: str) -> "StreamJob":
+    def upserting(
+        cls,
+        stream: DataFrame,
+        key: Sequence[str],
+        folder: str,
+        compact_after: int | None = COMPACT_AFTER,
+    ) -> "StreamJob":
         """A job that keeps in its table the latest row of an aggregation for every key."""
-        table = KeyedTable(stream.sparkSession, output_path(folder), stream.schema.toDDL(), key)
+        schema = stream.schema.toDDL()
+        table = KeyedTable(stream.sparkSession, output_path(folder), schema, key, compact_after)
         return cls(stream, _writer(table), table.read, folder, "update")
 
     @classmethod
@@ -78,9 +85,7 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        is_local = spark.sparkContext.master.startswith("local")
-        with _where_unset(spark, _STATE_DEFAULTS | (partitions if is_local else {})):
+        with _where_unset(spark, _state_settings(spark)):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint_path(self.folder))
 
     def drain(self, interval: str | None = None) -> DataFrame:
@@ -100,6 +105,14 @@ def _writer(sink: AppendTable | Topic) -> Callable[[Batch], None]:
     return lambda batch: sink.write(batch.rows, batch.token)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a state store, so one machine gets no more than its cores."""
+    if not spark.sparkContext.master.startswith("local"):
+        return _STATE_DEFAULTS
+    cores = spark.sparkContext.defaultParallelism
+    return _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _where_unset(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so these need not outlast the start."""

@@ -7,7 +7,7 @@ from chartwatch.operators.messages import MESSAGE_KEY
 from chartwatch.operators.ordering import max_before
 from chartwatch.session import cached
 from chartwatch.sources.commits import AppendTable, KeyedTable
-from chartwatch.streaming.job import STATE_COMMITS, Batch, StreamJob, output_path
+from chartwatch.streaming.job import COMPACT_AFTER, Batch, StreamJob, output_path
 
 _ARRIVAL = "partition_id BIGINT, msg_offset BIGINT, created_at TIMESTAMP_NTZ"
 
@@ -21,7 +21,7 @@ def flag_late_messages(messages: DataFrame, folder: str, allowance_minutes: int
     """
     spark = messages.sparkSession
     late = AppendTable(spark, output_path(folder), f"{_ARRIVAL}, newest_before TIMESTAMP_NTZ")
-    marks = KeyedTable(spark, f"{folder}/marks", _ARRIVAL, ["partition_id"], STATE_COMMITS)
+    marks = KeyedTable(spark, f"{folder}/marks", _ARRIVAL, ["partition_id"], COMPACT_AFTER)
     is_late = f"created_at < newest_before - INTERVAL {int(allowance_minutes)} MINUTES"
 
     def flag(batch: Batch) -> None:

@@ -1,8 +1,9 @@
 """Which inputs were answered in time, from the input and the result topic together.
 
 A stream-to-stream join would pair every input of a stuck key with every result near it, and needs a
-watermark to report the unanswered. Instead the keys and times seen so far are kept in a table, and
-each batch settles again only the stretches of time that it touches.
+watermark to report the unanswered. Instead the keys and times seen so far are stored by day, and a
+batch settles again only the keys and stretches of time that it touches. Storing an event twice
+changes nothing, so a batch may be repeated.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 
 from chartwatch.operators.messages import MESSAGE_KEY, valid_messages
 from chartwatch.session import cached
-from chartwatch.sources.commits import AppendTable, KeyedTable
+from chartwatch.sources.commits import KeyedTable
+from chartwatch.sources.folder import Folder
 from chartwatch.streaming.job import Batch, StreamJob, output_path
 
-_MESSAGE = "partition_id BIGINT, msg_offset BIGINT"
-_EVENT_SCHEMA = f"{_MESSAGE}, msg_key BINARY, created_at TIMESTAMP_NTZ, is_result BOOLEAN"
-_MATCH_SCHEMA = f"{_MESSAGE}, answered_at TIMESTAMP_NTZ"
+_MATCH_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, answered_at TIMESTAMP_NTZ"
 _INSTANT = ["msg_key", "created_at"]
 
 
@@ -24,18 +24,16 @@ def match_results(
 ) -> StreamJob:
     """Keep ``answered_at`` for every valid input: its key's first result within the patience."""
     spark, patience = inputs.sparkSession, f"INTERVAL {int(patience_minutes)} MINUTES"
-    seen = AppendTable(spark, f"{folder}/seen", _EVENT_SCHEMA)
+    seen = Folder(spark, f"{folder}/seen")
     table = KeyedTable(spark, output_path(folder), _MATCH_SCHEMA, MESSAGE_KEY)
 
     def settle(batch: Batch) -> None:
-        if seen.has(batch.token):
-            return
         with cached(batch.rows) as new:
-            events = new
-            if seen.next_number():
-                events = _near(seen.read(), new, patience).unionByName(new)
+            events = _with_neighbours(new, seen, patience) if seen.exists() else new
             table.write(_first_answers(events, patience), batch.token)
-            seen.write(new.sortWithinPartitions("created_at"), batch.token)
+            dated = new.dropna(subset="msg_key").selectExpr("*", "date(created_at) AS day")
+            writer = dated.sortWithinPartitions("day", "created_at").write.partitionBy("day")
+            writer.mode("append").parquet(seen.path)
 
     asked = valid_messages(inputs).selectExpr(*MESSAGE_KEY, *_INSTANT, "false AS is_result")
     answered = results.dropna(subset="msg_key").selectExpr(*_INSTANT, "true AS is_result")
@@ -45,7 +43,7 @@ def match_results(
 
 def _cell(patience: str) -> str:
     """Time in cells as long as the patience: an answer lies in its input's cell or the next."""
-    return f"(created_at - TIMESTAMP_NTZ'1970-01-01') DIV {patience}"
+    return f"(created_at - TIMESTAMP_NTZ'0001-01-01') DIV {patience}"
 
 
 def _first_answers(events: DataFrame, patience: str) -> DataFrame:
@@ -64,12 +62,16 @@ def _first_answers(events: DataFrame, patience: str) -> DataFrame:
     return matched.select(*MESSAGE_KEY, "answered_at")
 
 
-def _near(earlier: DataFrame, new: DataFrame, patience: str) -> DataFrame:
-    """The earlier inputs that new events may affect, and the earlier results they depend on."""
-    first, last = new.selectExpr(
-        f"string(min(created_at) - 4 * {patience})", f"string(max(created_at) + 4 * {patience})"
-    ).first()
-    in_reach = F.col("created_at").between(*(F.lit(t).cast("TIMESTAMP_NTZ") for t in (first, last)))
+def _with_neighbours(new: DataFrame, seen: Folder, patience: str) -> DataFrame:
+    """New events, the earlier inputs that they may affect, and the results those all depend on."""
+    reach = f"sequence(date(created_at - 2 * {patience}), date(created_at + 2 * {patience}))"
+    days = new.selectExpr(f"explode({reach}) AS day").distinct().selectExpr("'day=' || day")
+    stored = {name for (name,) in days.collect()} & set(seen.names_descending("day=*"))
+    if not stored:
+        return new
+    earlier = new.sparkSession.read.schema(new.schema).parquet(
+        *(f"{seen.path}/{name}" for name in stored)
+    )
     touched = (
         new.selectExpr("msg_key", f"{_cell(patience)} AS own_cell")
         .distinct()
@@ -77,6 +79,6 @@ def _near(earlier: DataFrame, new: DataFrame, patience: str) -> DataFrame:
         .groupBy("msg_key", "cell")
         .agg(F.expr("bool_or(cell <= own_cell) AS inputs_affected"))
     )
-    nearby = earlier.where(in_reach).selectExpr("*", f"{_cell(patience)} AS cell")
+    nearby = earlier.selectExpr("*", f"{_cell(patience)} AS cell")
     needed = nearby.join(touched, ["msg_key", "cell"]).where("is_result OR inputs_affected")
-    return needed.select(earlier.columns)
+    return needed.select(new.columns).unionByName(new).distinct()

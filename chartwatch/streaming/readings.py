@@ -20,7 +20,8 @@ def classify_windows(steps: DataFrame, model: Classifier, folder: str) -> Stream
     key = ["series_id", "window_no"]
     windows = _latest_steps(steps.withColumn("window_no", floor_div("step_no", SERIES_LENGTH)), key)
     scored = score(windows.where(f"n_recent = {SERIES_LENGTH}"), model, "series")
-    return StreamJob.upserting(scored.select(*key, "class_name", "confidence"), key, folder)
+    answers = scored.select(*key, "class_name", "confidence")
+    return StreamJob.upserting(answers, key, folder, compact_after=None)
 
 
 def track_series_status(steps: DataFrame, model: Classifier, folder: str) -> StreamJob:

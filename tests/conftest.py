@@ -15,7 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.unix.domain.socket.enabled": "true",
     }
     session = build_session("local[*, 2]", config)
     session.sparkContext.setLogLevel("OFF")

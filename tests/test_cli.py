@@ -16,6 +16,7 @@ from pyspark.sql.datasource import (
 
 from chartwatch.cli import main
 from chartwatch.domain import CLASS_NAMES
+from chartwatch.sources.model_store import ModelStore
 from tests import made_up
 
 
@@ -73,7 +74,6 @@ def test_from_a_raw_file_to_landed_answers(spark, in_tmp, tmp_path):
         "watch-answers --input-topic {inputs} --output-topic {results} --output @/out --drain",
         "watch-windows --input {data} --model {models} --output @/out --drain",
         "watch-series --input {data} --model {models} --output @/out --drain",
-        "watch-files --input {data} --output @/out --drain",
         "query split_counts --input {data} --save-to @/out",
     ],
     ids=lambda command: command.split()[0],
@@ -92,6 +92,16 @@ def test_missing_input_and_models_are_reported_before_any_work(in_tmp, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_learning_from_watched_files_adds_a_version(spark, in_tmp, odd_dir, model, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/store")
+    store.save(model)
+    assert in_tmp(f"watch-files --input {odd_dir} --output @/files --drain") == 0
+    assert in_tmp("learn --input @/files --model @/store --state @/state --drain") == 0
+    assert store.load().model_id == 2
+    assert in_tmp("compact @/files/waiting") == 0
+    assert list(tmp_path.glob("files/waiting/*-snapshot"))
+
+
 def test_a_strict_import_refuses_an_incomplete_range(in_tmp, odd_dir, tmp_path, caplog):
     assert in_tmp(f"import-files --input {odd_dir} --output @/out --strict") == 1
     assert "has only" in caplog.text and not list(tmp_path.iterdir())

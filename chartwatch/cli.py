@@ -56,7 +56,13 @@ _OPTIONS = {
     "--units": {"type": int, "default": Settings.n_units, "help": "size of the LSTM layer"},
     "--learning-rate": {"type": float, "default": Settings.learning_rate},
     "--servers": {"help": "Kafka bootstrap servers; without them, topics are folders"},
-    "--kafka-option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")},
+    "--topic-option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("KEY", "VALUE"),
+        "help": "for Spark's Kafka connector or file source, such as maxOffsetsPerTrigger 100000",
+    },
     "--topic": {"required": True},
     "--input-topic": {"required": True},
     "--output-topic": {"required": True},
@@ -72,7 +78,7 @@ _OPTIONS = {
 _TRAINING = "--epochs", "--units", "--learning-rate"
 _MODEL = "--model", "--model-id"
 _TOPICS = "--input-topic", "--output-topic"
-_KAFKA = "--servers", "--kafka-option"
+_KAFKA = "--servers", "--topic-option"
 _STREAM = "--interval", "--drain"
 
 Command = Callable[[SparkSession, Namespace], StreamJob | None]
@@ -304,7 +310,7 @@ def _model(spark: SparkSession, args: Namespace) -> Classifier:
 
 
 def _topic(args: Namespace, name: str) -> Topic:
-    return open_topic(args.servers, name, dict(args.kafka_option))
+    return open_topic(args.servers, name, dict(args.topic_option))
 
 
 def _follow(spark: SparkSession, args: Namespace, name: str) -> DataFrame:

@@ -48,13 +48,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow all Parquet files below ``path`` as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    """Follow all Parquet files below ``path`` as a stream, with the file source's ``options``."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     return reader.parquet(path)
 
 

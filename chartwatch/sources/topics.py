@@ -17,6 +17,7 @@ from chartwatch.sources.tables import MESSAGE_SCHEMA, empty_table, stream_parque
 KAFKA_FORMAT = "kafka"
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
+_BATCH_BYTES_PER_CORE = 1 << 30
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -70,11 +71,12 @@ class FolderTopic:
     """A stored topic: an archive, or a hand-over between jobs that have no broker.
 
     Every writing task is a partition. Offsets rise from write to write, with gaps, and a write
-    that carries a token happens exactly once.
+    that carries a token happens exactly once. A backlog is followed in bounded batches, so that a
+    failure repeats little; ``options`` for Spark's file source replace that default.
     """
 
     path: str
-    files_per_batch: int | None = field(default=None, repr=False)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
     may_repeat_offsets: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -88,7 +90,9 @@ class FolderTopic:
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
         Folder(spark, self.path).create()
-        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options = self.options or {"maxBytesPerTrigger": batch_bytes}
+        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, **options)
         skipped = AppendTable(spark, f"{checkpoint}/skipped", "partition_id BIGINT, up_to BIGINT")
         if start == LATEST and not Folder(spark, f"{checkpoint}/metadata").exists():
             ends = self.read(spark).groupBy("partition_id").agg(F.expr("max(msg_offset) AS up_to"))
@@ -117,4 +121,5 @@ Topic = KafkaTopic | FolderTopic
 
 def open_topic(servers: str | None, name: str, options: dict[str, str] | None = None) -> Topic:
     """The Kafka topic ``name`` on ``servers``; without servers, the folder of that name."""
-    return KafkaTopic(servers, name, options or {}) if servers else FolderTopic(name)
+    options = options or {}
+    return KafkaTopic(servers, name, options) if servers else FolderTopic(name, options)

@@ -62,9 +62,7 @@ def import_arriving_files(files: NumberedFiles, folder: str) -> StreamJob:
     return StreamJob(arrivals, pair, lambda: examples.read().select(*_COLUMNS), folder)
 
 
-def follow_examples(
-    spark: SparkSession, folder: str, split: str, files_per_batch: int | None = None
-) -> DataFrame:
+def follow_examples(spark: SparkSession, folder: str, split: str) -> DataFrame:
     """One split of what the import job in ``folder`` writes, as a stream."""
     path = f"{output_path(folder)}/commit=*/split={split}"
-    return stream_parquet(spark, path, _FILE_SCHEMA, files_per_batch)
+    return stream_parquet(spark, path, _FILE_SCHEMA)

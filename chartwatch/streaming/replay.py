@@ -14,7 +14,8 @@ from chartwatch.sources.folder import Folder
 from chartwatch.sources.tables import stream_parquet
 from chartwatch.streaming.job import Batch, StreamJob, checkpoint_path, output_path
 
-LINES_PER_FILE = 10_000
+# About 120 MB.
+_MAX_LINES_PER_FILE = 250_000
 
 _LINE_SCHEMA = "feed_id BIGINT, line_no BIGINT, msg_key STRING"
 _ANSWER_SCHEMA = f"{_LINE_SCHEMA}, class_name STRING, batch_no BIGINT"
@@ -25,19 +26,18 @@ def replay_lines(
     model: Classifier,
     lines_per_batch: int,
     folder: str,
-    lines_per_file: int = LINES_PER_FILE,
+    files_per_batch: int | None = None,
 ) -> StreamJob:
     """Classify feed lines in their feeds' order, at most ``lines_per_batch`` at a time.
 
-    The lines are queued once as ordered files, so many to a batch that it is shared by many tasks.
-    A restart continues with that queue. Starting the job with an interval turns the
-    limit into a rate.
+    The lines are queued once as ordered files, several to a batch, so that many tasks share it. A
+    restart continues with that queue. Running the job with an interval turns the limit into a rate.
     """
     if lines_per_batch < 1:
         raise ValueError("a batch must hold at least one line")
     spark = lines.sparkSession
     queue = AppendTable(spark, f"{folder}/queue", f"{_LINE_SCHEMA}, msg_value STRING", ["file"])
-    files_per_batch = math.ceil(lines_per_batch / lines_per_file)
+    files_per_batch = min(files_per_batch or _file_count(lines_per_batch), lines_per_batch)
     layout = f"{lines_per_batch}-lines-in-{files_per_batch}-files"
     if not queue.next_number():
         queue.write(_file_lines(lines, lines_per_batch, files_per_batch), layout)
@@ -45,7 +45,9 @@ def replay_lines(
         raise ValueError(f"{folder} holds a replay with another batch size")
     if not Folder(spark, checkpoint_path(folder)).exists():
         queue.folder.date_in_name_order("commit=*/file=*/part-*")
-    queued = stream_parquet(spark, queue.folder.path, queue.schema, files_per_batch)
+    queued = stream_parquet(
+        spark, queue.folder.path, queue.schema, maxFilesPerTrigger=files_per_batch
+    )
     answers = classify_messages(queued, model).select("feed_id", "line_no", "msg_key", "class_name")
     table = AppendTable(spark, output_path(folder), _ANSWER_SCHEMA)
 
@@ -55,6 +57,11 @@ def replay_lines(
     return StreamJob(answers, record, table.read, folder)
 
 
+def _file_count(lines_per_batch: int) -> int:
+    """The number of files and their size grow alike with the batch, up to a bound on the size."""
+    return math.ceil(max(math.sqrt(lines_per_batch / 1000), lines_per_batch / _MAX_LINES_PER_FILE))
+
+
 def _file_lines(lines: DataFrame, lines_per_batch: int, files_per_batch: int) -> DataFrame:
     key, value = time_key("queued_at").alias("msg_key"), F.col("line_text").alias("msg_value")
     messages = lines.select("feed_id", "line_no", key, value)

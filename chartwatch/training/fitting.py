@@ -2,7 +2,6 @@
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 from pyspark import inheritable_thread_target
 
@@ -51,9 +50,11 @@ def fit(
         for iteration, loss in enumerate(run.losses, run.iteration - len(run.losses)):
             if iteration % LOSS_LOG_INTERVAL == 0:
                 log.info("iteration %d: loss %.6f", iteration, loss)
-        splits = [validation, training] if measure_train_loss else [validation]
-        scores = side_by_side(spark, *(partial(evaluate, split, [run]) for split in splits))
-        held_out, train_loss = scores[0][0], scores[1][0].loss if measure_train_loss else None
+        (held_out,), train_loss = side_by_side(
+            spark,
+            lambda: evaluate(validation, [run]),
+            lambda: evaluate(training, [run])[0].loss if measure_train_loss else None,
+        )
         journal.record(run, training.fingerprint, training.n_examples, train_loss, held_out)
         log.info("epoch %d: validation accuracy %s", run.epoch, held_out.accuracy)
 

@@ -161,7 +161,7 @@ def test_kafka_gets_the_right_options_and_records(spark, in_tmp, odd_dir, tmp_pa
     spark.dataSource.register(Connector)
     monkeypatch.setattr("chartwatch.sources.topics.KAFKA_FORMAT", "stand_in")
     # The host name is made up; nothing connects to it.
-    kafka = "--servers broker.example:9092 --kafka-option kafka.client.id test --drain"
+    kafka = "--servers broker.example:9092 --topic-option kafka.client.id test --drain"
     model = f"--model {odd_dir}/saved_models.parquet"
     assert in_tmp(f"serve --input-topic in --output-topic out --state @/state {model} {kafka}") == 0
     shared = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.client.id": "test"}

@@ -144,6 +144,14 @@ def test_serving_starts_at_the_latest_message_and_keeps_key_bytes(scene):
     )
 
 
+def test_a_backlog_is_served_in_bounded_batches(scene, odd_dir):
+    topic = FolderTopic(table_path(odd_dir, INPUTS), {"maxFilesPerTrigger": "1"})
+    job = serving.serve(scene.spark, scene.model, topic, scene.answers, scene.job, EARLIEST)
+    answers = decode_messages(job.drain()).select("msg_key", "msg_value")
+    assert_matches_sql(answers, odd_dir, serving_queries.STREAM_CLASSIFY_SQL)
+    assert len(list(Path(scene.answers.path).glob("commit=*"))) == 3
+
+
 def test_a_restart_writes_only_new_messages(scene, odd_tables):
     first, second = odd_tables[INPUTS][:-5], odd_tables[INPUTS][-5:]
     for rows in (first, second, []):
@@ -201,9 +209,9 @@ def test_lateness_carries_over_batches_and_insists_on_offset_order(scene, odd_ta
 
 def test_replay_keeps_its_limit_and_order_with_several_files_to_a_batch(scene, odd_dir):
     lines = read_table(scene.spark, odd_dir, "feed_lines")
-    replay_lines(lines, scene.model, 25, scene.job, lines_per_file=7).drain()
+    replay_lines(lines, scene.model, 25, scene.job, files_per_batch=4).drain()
     scene.lose_last_commit()
-    table = replay_lines(lines, scene.model, 25, scene.job, lines_per_file=7).drain()
+    table = replay_lines(lines, scene.model, 25, scene.job, files_per_batch=4).drain()
     assert [row.batch_no for row in sorted(table.collect())] == [
         n // 25 for n in range(lines.count())
     ]

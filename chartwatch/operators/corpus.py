@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartwatch.functions.classes import label_by_block
 from chartwatch.functions.series import SPACE_SEPARATED, parse_series, series_steps
-from chartwatch.operators.partitioning import look_up
+from chartwatch.operators.lookup import look_up
 
 LINE_KEY = ("corpus_id", "line_no")
 

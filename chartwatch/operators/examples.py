@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartwatch.domain import N_CLASSES, SPLITS
 from chartwatch.functions.classes import parse_label
 from chartwatch.functions.series import ONE_PER_LINE, parse_series
-from chartwatch.operators.partitioning import look_up
+from chartwatch.operators.lookup import look_up
 
 EXAMPLE_KEY = ("dataset_id", "split", "file_no")
 FILE_ORDER = ("dataset_id", "file_no")
@@ -61,7 +61,8 @@ class NumberedFiles:
             WHEN NOT min(is_valid) {pair} THEN 'partner_malformed'
             ELSE 'used'
         END AS verdict"""
-        return mark_range(files, self.ranges).selectExpr("dataset_id", "kind", "file_path", verdict)
+        marked = mark_range(files, self.ranges, position="coalesce(file_no, hash(file_path))")
+        return marked.selectExpr("dataset_id", "kind", "file_path", verdict)
 
     def require_complete(self) -> None:
         """Fail unless every number of every range gives an example."""
@@ -108,9 +109,8 @@ def locate(files: DataFrame, kind: str) -> DataFrame:
     return files.selectExpr("*", f"'{kind}' AS kind", f"inline(array({parts}))")
 
 
-def mark_range(located: DataFrame, ranges: DataFrame) -> DataFrame:
+def mark_range(located: DataFrame, ranges: DataFrame, position: str = "file_no") -> DataFrame:
     """Add ``in_range``: whether the file's split has an index range that includes its number."""
-    position = "coalesce(file_no, hash(file_path))"
     bounded = look_up(located, ranges, ["dataset_id", "split"], position)
     in_range = F.expr("(file_no BETWEEN min_index AND max_index) IS TRUE")
     return bounded.withColumn("in_range", in_range).drop("min_index", "max_index")

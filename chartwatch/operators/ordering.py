@@ -18,16 +18,9 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
-    Slices are the partitions of a range shuffle, so they are even however the keys are distributed.
-    Rows that tie are told apart by the partition they came from, which cuts up a flood of copies
-    and stays the same when a task is repeated. Group columns must not be null.
+    Group columns must not be null.
     """
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        *group, *order, "_origin"
-    )
-    ordered = ranges.sortWithinPartitions(*group, *order).drop("_origin")
-    sliced = ordered.withColumn("_slice", F.spark_partition_id())
-    return number_as_read(sliced, group, ["_slice"]).drop("_slice")
+    return number_as_read(_range_slices(rows, [*group, *order]), group, ["_slice"]).drop("_slice")
 
 
 def number_as_read(rows: DataFrame, group: Sequence[str], slice_by: Sequence[str]) -> DataFrame:
@@ -62,21 +55,33 @@ def shuffle_rows(
     return placed.selectExpr(*rows.columns, "_start + _rank - 1 AS position", "group_size")
 
 
-def max_before(
-    rows: DataFrame, group: Sequence[str], order: str, value: str, name: str, slice_bits: int = 16
+def running_max(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add as ``name`` the greatest ``value`` among the earlier rows of the group, or null.
+    """Add as ``name`` the greatest ``value`` in the group up to and including each row.
+
+    Tagged with its group, a value beats all those of earlier groups. So one maximum per slice is
+    all that has to be carried over, however many groups there are.
+    """
+    order, tagged = [*group, *order], f"struct({', '.join([*group, value])} AS _value)"
+    stored = cut_lineage(_range_slices(rows, order))
+    peaks = stored.groupBy("_slice").agg(F.expr(f"max({tagged}) AS _peak"))
+    earlier_slices = _over([], ["_slice"], _EARLIER)
+    one_per_partition = peaks.selectExpr("_slice", f"max(_peak) {earlier_slices} AS _carried")
+    local = stored.selectExpr("*", f"max({tagged}) {_over(['_slice'], order)} AS _local")
+    joined = local.join(F.broadcast(one_per_partition), "_slice")
+    return joined.selectExpr(*rows.columns, f"greatest(_carried, _local)._value AS {name}")
+
+
+def _range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows into the partitions of a range shuffle, which are even whatever the keys.
 
-    ``order`` is an integer that is unique in its group, so a slice has at most 2**slice_bits rows.
+    Rows that tie are told apart by the partition they came from. That cuts up a flood of copies,
+    and stays the same when a task is repeated.
     """
-    keys = [*group, "_slice"]
-    sliced = rows.withColumn("_slice", F.shiftright(order, slice_bits))
-    peaks = sliced.groupBy(*keys).agg(F.expr(f"max({value}) AS _peak"))
-    earlier_slices = _over(group, ["_slice"], _EARLIER)
-    carried = peaks.selectExpr(*keys, f"max(_peak) {earlier_slices} AS _carried")
-    local = sliced.withColumn("_local", F.expr(f"max({value}) {_over(keys, [order], _EARLIER)}"))
-    joined = local.join(carried, keys)
-    return joined.selectExpr(*rows.columns, f"greatest(_carried, _local) AS {name}")
+    ranges = rows.withColumn("_from", F.spark_partition_id()).repartitionByRange(*order, "_from")
+    ordered = ranges.sortWithinPartitions(*order).drop("_from")
+    return ordered.withColumn("_slice", F.spark_partition_id())
 
 
 def _place_slices(sizes: DataFrame, group: Sequence[str], slice_by: Sequence[str]) -> DataFrame:

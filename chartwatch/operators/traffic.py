@@ -37,7 +37,7 @@ def reconcile(inputs: DataFrame, results: DataFrame) -> DataFrame:
     return counts.withColumn("verdict", F.expr(verdict))
 
 
-def audit_offsets(messages: DataFrame, by: Sequence[str] = (), block_bits: int = 14) -> DataFrame:
+def audit_offsets(messages: DataFrame, by: Sequence[str] = (), block_bits: int = 12) -> DataFrame:
     """Gaps and repeated deliveries in the offsets of every partition.
 
     Gaps are found within bounded blocks of offsets, and then between the blocks' summaries.

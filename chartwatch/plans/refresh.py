@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch.operators.corpus import check_lines
-from chartwatch.operators.partitioning import look_up
+from chartwatch.operators.lookup import look_up
 from chartwatch.session import stash
 from chartwatch.sources.commits import DELETED, KeyedTable
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.operators.messages import MESSAGE_KEY
-from chartwatch.operators.ordering import max_before
+from chartwatch.operators.ordering import running_max
 from chartwatch.session import cached
 from chartwatch.sources.commits import AppendTable, KeyedTable
 from chartwatch.streaming.job import COMPACT_AFTER, Batch, StreamJob, output_path
@@ -32,8 +32,8 @@ def flag_late_messages(messages: DataFrame, folder: str, allowance_minutes: int
             if marks.next_number():
                 _require_order(new, marks.read())
                 arrivals = new.unionByName(marks.read())
-            compared = max_before(
-                arrivals, ["partition_id"], "msg_offset", "created_at", "newest_before"
+            compared = running_max(
+                arrivals, ["partition_id"], ["msg_offset"], "created_at", "newest_before"
             )
             late.write(compared.where(is_late), batch.token)
             peaks = (F.max(name).alias(name) for name in ("msg_offset", "created_at"))

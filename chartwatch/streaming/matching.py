@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.operators.messages import MESSAGE_KEY, valid_messages
+from chartwatch.operators.ordering import running_max
 from chartwatch.session import cached
 from chartwatch.sources.commits import KeyedTable
 from chartwatch.sources.folder import Folder
@@ -17,6 +18,7 @@ from chartwatch.streaming.job import Batch, StreamJob, output_path
 
 _MATCH_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, answered_at TIMESTAMP_NTZ"
 _INSTANT = ["msg_key", "created_at"]
+_ORIGIN = "TIMESTAMP_NTZ'0001-01-01'"
 
 
 def match_results(
@@ -41,29 +43,21 @@ def match_results(
     return StreamJob(both, settle, table.read, folder)
 
 
-def _cell(patience: str) -> str:
-    """Time in cells as long as the patience: an answer lies in its input's cell or the next."""
-    return f"(created_at - TIMESTAMP_NTZ'0001-01-01') DIV {patience}"
-
-
 def _first_answers(events: DataFrame, patience: str) -> DataFrame:
-    """A forward as-of join by a running minimum over each key's distinct instants in a cell."""
-    instants = events.dropna(subset="msg_key").select(*_INSTANT, "is_result").distinct()
-    cells = f"explode(sequence({_cell(patience)} - int(is_result), {_cell(patience)})) AS cell"
-    next_result = """min(IF(is_result, created_at, NULL))
-        OVER (PARTITION BY msg_key, cell ORDER BY created_at DESC) AS answered_at"""
-    answers = (
-        instants.selectExpr("*", cells)
-        .selectExpr("*", next_result)
-        .where(f"NOT is_result AND answered_at <= created_at + {patience}")
-        .select(*_INSTANT, "answered_at")
-    )
-    matched = events.where("NOT is_result").join(answers, _INSTANT, "left")
-    return matched.select(*MESSAGE_KEY, "answered_at")
+    """A forward as-of join: going back through a key's events, remember the last result passed."""
+    aged = events.selectExpr("*", f"{_ORIGIN} - created_at AS age", "NOT is_result AS is_input")
+    result_age = "IF(is_result, age, NULL)"
+    passed = running_max(aged, ["msg_key"], ["age", "is_input"], result_age, "result_age")
+    answered_at = f"IF(age - result_age <= {patience}, {_ORIGIN} - result_age, NULL) AS answered_at"
+    return passed.where("is_input").selectExpr(*MESSAGE_KEY, answered_at)
 
 
 def _with_neighbours(new: DataFrame, seen: Folder, patience: str) -> DataFrame:
-    """New events, the earlier inputs that they may affect, and the results those all depend on."""
+    """New events, the earlier inputs that they may affect, and the results those all depend on.
+
+    Time is cut into cells as long as the patience: an answer lies in its input's cell or the next.
+    """
+    cell = f"(created_at - {_ORIGIN}) DIV {patience}"
     reach = f"sequence(date(created_at - 2 * {patience}), date(created_at + 2 * {patience}))"
     days = new.selectExpr(f"explode({reach}) AS day").distinct().selectExpr("'day=' || day")
     stored = {name for (name,) in days.collect()} & set(seen.names_descending("day=*"))
@@ -73,12 +67,12 @@ def _with_neighbours(new: DataFrame, seen: Folder, patience: str) -> DataFrame:
         *(f"{seen.path}/{name}" for name in stored)
     )
     touched = (
-        new.selectExpr("msg_key", f"{_cell(patience)} AS own_cell")
+        new.selectExpr("msg_key", f"{cell} AS own_cell")
         .distinct()
         .selectExpr("*", "explode(sequence(own_cell - 1, own_cell + 1)) AS cell")
         .groupBy("msg_key", "cell")
         .agg(F.expr("bool_or(cell <= own_cell) AS inputs_affected"))
     )
-    nearby = earlier.selectExpr("*", f"{_cell(patience)} AS cell")
+    nearby = earlier.selectExpr("*", f"{cell} AS cell")
     needed = nearby.join(touched, ["msg_key", "cell"]).where("is_result OR inputs_affected")
     return needed.select(new.columns).unionByName(new).distinct()

@@ -17,7 +17,7 @@ from chartwatch.domain import SERIES_LENGTH
 from chartwatch.model.classifier import Classifier, Normalizer, unpack_series
 from chartwatch.model.descent import MAX_REPLICAS, Settings, run_epoch
 from chartwatch.model.network import weight_count
-from chartwatch.operators.partitioning import look_up
+from chartwatch.operators.lookup import look_up
 from chartwatch.operators.scaling import fit_normalizer
 from chartwatch.session import cached, cut_lineage, stash
 from chartwatch.training.fitting import EPOCHS

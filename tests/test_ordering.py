@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from chartwatch.operators.ordering import max_before, number_rows, shuffle_rows
-from chartwatch.operators.partitioning import look_up
+from chartwatch.operators.lookup import look_up
+from chartwatch.operators.ordering import number_rows, running_max, shuffle_rows
 from chartwatch.operators.splits import Counts, Percentages, cut_splits
 from chartwatch.sources.tables import small_table
 from tests.compare import assert_same_rows, final_plan
@@ -45,9 +45,9 @@ def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(spark, configure):
 
 
 def test_running_maxima_equal_a_plain_window(skewed):
-    earlier = "PARTITION BY g ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    expected = skewed.selectExpr("*", f"max(v) OVER ({earlier})")
-    assert_same_rows(max_before(skewed, ["g"], "n", "v", "peak", slice_bits=5), expected)
+    value = "IF(v % 9 = 0, v, NULL)"
+    expected = skewed.selectExpr("*", f"max({value}) OVER (PARTITION BY g ORDER BY n)")
+    assert_same_rows(running_max(skewed, ["g"], ["n"], value, "peak"), expected)
 
 
 def test_a_shuffle_depends_on_the_seed_alone(skewed, configure):
@@ -90,8 +90,9 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, configure):
         "IF(id % 3 > 0, 0, nullif(id % 50, 7)) AS k", "id * 5000 AS n"
     )
     table = spark.range(40).selectExpr("id AS k", "id * 2 AS v")
-    salted = look_up(rows, table, ["k"], "n", broadcast_limit=0)
+    salted = look_up(rows, table, ["k"], "n")
     assert_same_rows(salted, rows.join(table, "k", "left"))
     assert "Broadcast" not in final_plan(salted)
     assert max(Counter(salted.select(F.spark_partition_id(), "v").collect()).values()) < 600
-    assert "Broadcast" in final_plan(look_up(rows, table, ["k"], "n"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    assert "_salt" not in final_plan(look_up(rows, table, ["k"], "n"))

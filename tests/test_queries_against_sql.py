@@ -27,3 +27,18 @@ STATEMENTS = SHARED_STATEMENTS | {
 def test_query_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_numbered_files",
+        "evaluate_corpora",
+        "export_series_csv",
+        "merge_refetched_corpora",
+        "stream_import_files",
+    ],
+)
+def test_query_matches_when_no_table_may_be_broadcast(spark, odd_dir, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, STATEMENTS[name])

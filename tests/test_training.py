@@ -221,7 +221,7 @@ def test_every_data_set_gets_its_own_saved_model(spark, medium_dir, tmp_path):
     assert largest.n_correct >= 0.7 * largest.n_test
 
 
-def test_a_large_group_trains_in_parts_and_no_group_affects_another(spark):
+def test_a_large_group_trains_in_parts_and_no_group_affects_another(spark, configure):
     def fit(rows):
         table, sizes = small_table(spark, rows, SCHEMA), dict(whole_examples=300, part_examples=300)
         return fit_per_group(table, "dataset_id", "file_no", epochs=6, **sizes)
@@ -232,6 +232,7 @@ def test_a_large_group_trains_in_parts_and_no_group_affects_another(spark):
     ).cache()
     weights = {row.dataset_id: row.weights for row in fitted.collect()}
     assert len(weights) == 4
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert all(row.weights == weights[row.dataset_id] for row in fit(small + large[::-1]).collect())
     held_out = small_table(spark, charts(1, "test", range(1990, 2110)), SCHEMA)
     ((_, n_examples, n_correct),) = count_correct_per_group(

@@ -1,10 +1,12 @@
 """Training is exact where it can be, accurate on held-out series, and repeatable bit for bit."""
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 
 from chartwatch.domain import CLASS_NAMES
-from chartwatch.model.descent import Settings, fresh_state, nadam_step, state_weights
+from chartwatch.model.descent import Settings, fresh_state, nadam_step, run_epoch, state_weights
 from chartwatch.operators.examples import FILE_ORDER
 from chartwatch.plans import models
 from chartwatch.queries import sql_parts as sql
@@ -16,6 +18,7 @@ from chartwatch.training.estimator import SeriesClassifier, SeriesClassifierMode
 from chartwatch.training.fitting import NoExamples
 from chartwatch.training.gradient import measure_slope
 from chartwatch.training.per_group import count_correct_per_group, fit_per_group
+from chartwatch.training.runs import Run, train_epoch
 from chartwatch.training.selection import validate_folds
 from chartwatch.training.shards import MAX_SHARD_EXAMPLES, Shards, shard_count
 from chartwatch.training.summation import FAN_IN, merge_parts
@@ -67,6 +70,21 @@ def test_the_gradient_is_exact_with_few_and_with_many_shards(spark, odd_dir, mod
     np.testing.assert_allclose(measure_slope(many, model).gradient, found, 1e-9, 1e-14)
 
 
+def test_an_epoch_over_many_shards_is_the_weighted_mean_of_their_own_runs(spark, model):
+    rows = small_table(spark, charts(1, "train", range(700)), SCHEMA)
+    shards, start = Shards.deal(rows, FILE_ORDER, FAN_IN + 6), Run.continuing(model, Settings())
+    expected, longest = 0, 0
+    for _, shard in groupby(shards.rows.collect(), lambda row: row.part):
+        series, labels = zip(*((row.series_text.split(","), row.label) for row in shard))
+        series = model.normalizer.apply(np.array(series, float))
+        (epoch,) = run_epoch([start.state], [series], [np.array(labels)], Settings())
+        expected += len(labels) / 700 * epoch.state
+        longest = max(longest, len(epoch.losses))
+    (mixed,) = train_epoch(shards, [start])
+    np.testing.assert_allclose(mixed.state, expected, 1e-9, 1e-15)
+    assert mixed.iteration == longest == 2
+
+
 def test_full_batch_descent_equals_a_local_loop(spark, odd_dir, model):
     series, labels = map(np.array, zip(*stored_examples(odd_dir, "split = 'train'")))
     series, state, expected = model.normalizer.apply(series), fresh_state(model.weights), []

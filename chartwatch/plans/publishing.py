@@ -4,8 +4,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chartwatch.operators.messages import encode_lines
 from chartwatch.sources.topics import Topic
@@ -17,18 +16,15 @@ class DeliveryError(RuntimeError):
     """Not every message reached its topic."""
 
 
-def publish_lines(lines: DataFrame, topic: Topic) -> int:
+def publish_lines(lines: DataFrame, topic: Topic) -> None:
     """Send every ``line_text`` that is not null, unparsed, keyed by its ``queued_at``."""
-    return publish(encode_lines(lines), topic)
+    publish(encode_lines(lines), topic)
 
 
-def publish(messages: DataFrame, topic: Topic, token: str | None = None) -> int:
-    """Send ``msg_key`` and ``msg_value``. Returns their number once all are delivered."""
-    sent = Observation()
+def publish(messages: DataFrame, topic: Topic) -> None:
+    """Send ``msg_key`` and ``msg_value``, and return only when all are delivered."""
     try:
-        topic.write(messages.observe(sent, F.expr("count(*) AS n")), token)
+        topic.write(messages)
     except (Py4JJavaError, PySparkException, OSError) as error:
-        log.error("delivery to %s failed: %s", topic, error)
-        raise DeliveryError(f"could not deliver all messages to {topic}") from error
-    log.info("delivered %d messages to %s", sent.get["n"], topic)
-    return sent.get["n"]
+        raise DeliveryError(f"could not deliver all messages to {topic}: {error}") from error
+    log.info("delivered all messages to %s", topic)

@@ -16,6 +16,7 @@ from chartwatch.sources.tables import empty_table
 
 DELETED = "is_deleted"
 
+_DIGITS = 10
 _SNAPSHOT = "snapshot"
 _DEFINITION = "_definition.json"
 
@@ -32,11 +33,11 @@ class AppendTable:
     def next_number(self) -> int:
         """The number that the next commit will get; they count from 0."""
         last = self.folder.last_name("commit=*")
-        return int(last.removeprefix("commit=").split("-")[0]) + 1 if last else 0
+        return int(last.removeprefix("commit=")[:_DIGITS]) + 1 if last else 0
 
     def has(self, token: str) -> bool:
         """Whether a write with this token has been committed."""
-        return self.folder.last_name(f"commit=*-{token}") is not None
+        return self.folder.last_name(f"commit={'?' * _DIGITS}-{token}") is not None
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Add all of ``rows`` or none. A second write with the same token adds nothing."""
@@ -46,7 +47,7 @@ class AppendTable:
             return
         attempt = uuid.uuid4().hex
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/_draft-{attempt}")
-        name = f"commit={self.next_number():010d}-{token or attempt}"
+        name = f"commit={self.next_number():0{_DIGITS}d}-{token or attempt}"
         self.folder.rename(f"_draft-{attempt}", name)
 
     def read(self) -> DataFrame:

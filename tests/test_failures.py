@@ -49,9 +49,10 @@ def test_retried_tasks_change_neither_the_data_set_nor_the_model(spark, odd_dir,
 
 def test_retried_tasks_publish_each_line_once(spark, odd_dir, tmp_path):
     lines, topic = read_table(spark, odd_dir, "feed_lines"), FolderTopic(str(tmp_path))
-    sent = publish_lines(flaky(lines), topic) + publish_lines(lines, topic)
+    publish_lines(flaky(lines), topic)
+    publish_lines(lines, topic)
     offsets = topic.read(spark).select("partition_id", "msg_offset").collect()
-    assert sent == len(offsets) == len(set(offsets)) == 2 * lines.dropna().count()
+    assert len(offsets) == len(set(offsets)) == 2 * lines.dropna().count()
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ import pytest
 
 from chartwatch.queries import datasets, messages, scores
 from chartwatch.queries.catalog import all_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_rows
 
 SHARED_STATEMENTS = {
     "pair_series_labels": datasets.EXAMPLES_SQL,
@@ -29,6 +29,11 @@ def test_query_matches_its_statement(spark, request, name, tables):
     assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_the_odd_tables_give_every_statement_rows_to_compare(odd_dir, name):
+    assert sql_rows(odd_dir, STATEMENTS[name])
+
+
 @pytest.mark.parametrize(
     "name",
     [

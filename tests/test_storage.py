@@ -21,13 +21,13 @@ from tests.compare import assert_same_rows, final_plan
 def test_a_repeated_or_failed_write_adds_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id BIGINT")
     assert table.read().count() == 0
-    for token in ("a-1", "a-1", "a-11"):
+    for token in ("a-1", "a-1", "a-11", "1"):
         table.write(spark.range(2), token)
     with pytest.raises(Exception, match="lost"):
         table.write(spark.range(80).selectExpr("IF(id < 79, id, raise_error('lost')) AS id"), "b")
     assert not table.has("b")
-    assert_same_rows(table.read(), [(0,), (1,)] * 2)
-    assert spark.read.parquet(str(tmp_path)).count() == 4
+    assert_same_rows(table.read(), [(0,), (1,)] * 3)
+    assert spark.read.parquet(str(tmp_path)).count() == 6
 
 
 @pytest.mark.parametrize("compact_after", [None, 2])

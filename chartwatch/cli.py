@@ -38,7 +38,8 @@ from chartwatch.streaming.lateness import flag_late_messages
 from chartwatch.streaming.matching import match_results
 from chartwatch.streaming.online_training import train_online
 from chartwatch.streaming.replay import replay_lines
-from chartwatch.training.fitting import EPOCHS, NoExamples
+from chartwatch.training.fitting import EPOCHS
+from chartwatch.training.shards import NoExamples
 
 log = logging.getLogger("chartwatch")
 

@@ -56,6 +56,7 @@ class ModelFolder:
     ) -> tuple[Classifier, Journal]:
         """Fit a model to the train split, save it, and return it as loaded from the store."""
         training, validation = _deal_both(examples, key)
+        training.require_examples("training")
         name = hashlib.sha256(f"{training.fingerprint} {settings}".encode()).hexdigest()[:16]
         journal = Journal(self.spark, f"{self.path}/journals/{name}")
         model = fit(training, validation, journal, settings, epochs, measure_train_loss)
@@ -73,6 +74,20 @@ class ModelFolder:
         return predictions
 
 
+def trace_learning(
+    examples: DataFrame,
+    key: Sequence[str],
+    path: str,
+    settings: Settings = Settings(),
+    epochs: int = EPOCHS,
+    measure_train_loss: bool = True,
+) -> Journal:
+    """Train only to see how it goes: the journal at ``path`` is all that is kept."""
+    journal = Journal(examples.sparkSession, path)
+    fit(*_deal_both(examples, key), journal, settings, epochs, measure_train_loss)
+    return journal
+
+
 def fine_tune(
     examples: DataFrame,
     key: Sequence[str],

@@ -12,6 +12,7 @@ from chartwatch.plans.models import (
     ModelFolder,
     descend_full_batch,
     fine_tune,
+    trace_learning,
     train_each_dataset,
     tune,
 )
@@ -44,16 +45,15 @@ def prepare_train_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve: training loss and validation metrics after every epoch."""
-    folder = ModelFolder(spark, scratch_folder(spark))
     labelled = examples(spark, data_dir, TRAIN, VALIDATE)
-    _, journal = folder.train(labelled, FILE_ORDER, measure_train_loss=True)
+    journal = trace_learning(labelled, FILE_ORDER, scratch_folder(spark))
     return journal.epochs().drop("run_no", "iteration")
 
 
 def training_loss_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mini-batch loss of a training run at every 20th iteration, averaged over its replicas."""
-    folder = ModelFolder(spark, scratch_folder(spark))
-    _, journal = folder.train(examples(spark, data_dir, TRAIN), FILE_ORDER)
+    training = examples(spark, data_dir, TRAIN)
+    journal = trace_learning(training, FILE_ORDER, scratch_folder(spark), measure_train_loss=False)
     return journal.loss_log()
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Jobs that start from several threads must not see each other's passing settings.
+_STARTING = Lock()
 
 
 class Batch(NamedTuple):
@@ -85,7 +88,7 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        with _where_unset(spark, _state_settings(spark)):
+        with _STARTING, _where_unset(spark, _state_settings(spark)):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint_path(self.folder))
 
     def drain(self, interval: str | None = None) -> DataFrame:

@@ -70,6 +70,7 @@ class SeriesClassifier(Estimator, _Stage, HasLabelCol, HasMaxIter, HasStepSize,
         )
         usable = examples.where(f"series_text IS NOT NULL AND label BETWEEN 0 AND {N_CLASSES - 1}")
         shards = Shards.deal(usable, ["key"])
+        shards.require_examples("training")
         settings = Settings(
             self.getOrDefault(self.numUnits), self.getStepSize(), seed=self.getSeed()
         )

@@ -18,14 +18,10 @@ log = logging.getLogger(__name__)
 EPOCHS = 30
 
 
-class NoExamples(ValueError):
-    """A split that a job cannot do without is empty."""
-
-
 def start_run(training: Shards, settings: Settings = Settings()) -> Run:
-    """Fit the normalizer to the training examples and draw fresh weights."""
+    """Fit the normalizer to the training examples, if there are any, and draw fresh weights."""
     if not training.n_examples:
-        raise NoExamples("there are no training examples")
+        return Run.fresh(settings, Normalizer(0.0, 1.0))
     fitted = fit_normalizer(training.rows).first()
     return Run.fresh(settings, Normalizer(fitted.norm_mean, fitted.norm_std))
 

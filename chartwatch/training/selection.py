@@ -10,7 +10,7 @@ from chartwatch.model.classifier import Normalizer
 from chartwatch.model.descent import Settings
 from chartwatch.operators.scaling import pool_moments, series_moments
 from chartwatch.sources.tables import small_table
-from chartwatch.training.fitting import NoExamples, start_run
+from chartwatch.training.fitting import start_run
 from chartwatch.training.runs import Evaluation, Run, evaluate, train
 from chartwatch.training.shards import Shards
 
@@ -34,8 +34,8 @@ def try_settings(
     epochs: int = TRIAL_EPOCHS,
 ) -> list[tuple[Run, Evaluation]]:
     """Train a model for each of the settings, and score it on the validation examples."""
-    if not validation.n_examples:
-        raise NoExamples("there are no validation examples to choose by")
+    training.require_examples("training")
+    validation.require_examples("validation")
     normalizer = start_run(training).normalizer
     runs = train(training, [Run.fresh(settings, normalizer) for settings in grid], epochs)
     return list(zip(runs, evaluate(validation, runs)))

@@ -21,6 +21,10 @@ MAX_SHARD_EXAMPLES = 250_000
 _VECTOR_SCHEMA = "item BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
 
 
+class NoExamples(ValueError):
+    """A split that a job cannot do without is empty."""
+
+
 class Shard(NamedTuple):
     """One task's examples, in their shuffled order. ``series`` is (examples, steps)."""
 
@@ -78,6 +82,11 @@ class Shards:
             dealt = parted.repartitionById(count, "part").sortWithinPartitions(drawn.columns)
             return cls(cut_lineage(dealt.drop("draw")), count, n_examples, f"{n_examples}:{digest}")
 
+    def require_examples(self, purpose: str) -> None:
+        """Fail if there are none."""
+        if not self.n_examples:
+            raise NoExamples(f"there are no examples for {purpose}")
+
     def total(self, measure: Callable[[Shard], Sequence[np.ndarray]]) -> list[np.ndarray]:
         """Make one pass, and sum each of the vectors that ``measure`` gives over all shards.
 

@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the rows of its DuckDB statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,13 +23,25 @@ STATEMENTS = SHARED_STATEMENTS | {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, data_dir: str, name: str) -> None:
     assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one data folder. Each leaves most cores idle, so they overlap."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = {test.callspec.params["name"] for test in selected}
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, spark, data_dir, name) for name in sorted(names)}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_the_odd_tables_give_every_statement_rows_to_compare(odd_dir, name):
     assert sql_rows(odd_dir, STATEMENTS[name])
@@ -46,4 +59,4 @@ def test_the_odd_tables_give_every_statement_rows_to_compare(odd_dir, name):
 )
 def test_query_matches_when_no_table_may_be_broadcast(spark, odd_dir, configure, name):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+    compare(spark, odd_dir, name)

@@ -15,12 +15,11 @@ from chartwatch.queries.inputs import examples, numbered_files, saved_models
 from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.tables import small_table
 from chartwatch.training.estimator import SeriesClassifier, SeriesClassifierModel
-from chartwatch.training.fitting import NoExamples
 from chartwatch.training.gradient import measure_slope
 from chartwatch.training.per_group import count_correct_per_group, fit_per_group
 from chartwatch.training.runs import Run, train_epoch
 from chartwatch.training.selection import validate_folds
-from chartwatch.training.shards import MAX_SHARD_EXAMPLES, Shards, shard_count
+from chartwatch.training.shards import MAX_SHARD_EXAMPLES, NoExamples, Shards, shard_count
 from chartwatch.training.summation import FAN_IN, merge_parts
 from tests import made_up, plain
 from tests.compare import assert_same_rows, sql_rows
@@ -283,6 +282,18 @@ def test_reports_are_empty_without_examples(spark, empty_dir):
     )
 
 
+def test_the_learning_curve_of_empty_splits_is_null(spark, empty_dir):
+    expected = [(epoch, 0, 0, None, None, None) for epoch in range(1, 31)]
+    assert_same_rows(training.training_history(spark, empty_dir), expected)
+
+
+def test_a_journal_refuses_to_continue_on_other_examples(spark, tmp_path):
+    rows = small_table(spark, charts(1, "train", range(12)), SCHEMA)
+    models.trace_learning(rows, FILE_ORDER, str(tmp_path), epochs=1)
+    with pytest.raises(ValueError, match="other examples"):
+        models.trace_learning(rows.where("file_no > 0"), FILE_ORDER, str(tmp_path), epochs=2)
+
+
 def test_the_estimator_fits_saves_and_transforms(spark, tmp_path):
     rows = [(n, n % 2 * 2.0, made_up.chart(n % 2 * 2, n)) for n in range(200)] + [(200, 1.0, [1.0])]
     table = small_table(spark, rows, "id INT, label DOUBLE, features ARRAY<DOUBLE>")

@@ -13,15 +13,15 @@ from chartwatch.model.descent import Settings
 from chartwatch.operators.corpus import LINE_KEY
 from chartwatch.operators.examples import FILE_ORDER
 from chartwatch.operators.splits import SHUFFLE_SEED, Counts, Percentages
+from chartwatch.plans import models
 from chartwatch.plans.datasets import import_examples, prepare_corpora
-from chartwatch.plans.models import ModelFolder
 from chartwatch.plans.publishing import DeliveryError, publish_lines
 from chartwatch.plans.refresh import LatestSeries
 from chartwatch.plans.rescoring import merge_predictions, prediction_table
 from chartwatch.plans.workflow import run_workflow
 from chartwatch.queries.catalog import all_queries
 from chartwatch.queries.inputs import corpus_tables
-from chartwatch.session import build_session
+from chartwatch.session import build_session, scratch_folder
 from chartwatch.sources.commits import KeyedTable
 from chartwatch.sources.folder import Folder
 from chartwatch.sources.inputs import open_corpora, open_feed, open_numbered_files
@@ -122,16 +122,39 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 @_command("--input", "--output", *_TRAINING)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit, test and save a classifier, from a stored data set or from numbered files."""
-    if Folder(spark, f"{args.input}/series").exists():
-        examples = spark.read.parquet(f"{args.input}/series")
-    else:
-        examples = import_examples(open_numbered_files(spark, args.input), f"{args.output}/dataset")
-    key = LINE_KEY if "corpus_id" in examples.columns else FILE_ORDER
-    folder = ModelFolder(spark, args.output)
+    examples, key = _examples(spark, args.input, f"{args.output}/dataset")
+    folder = models.ModelFolder(spark, args.output)
     model, _ = folder.train(examples, key, _settings(args), args.epochs)
     folder.test(examples, key, model)
 
 
+@_command("--input", "--output", *_TRAINING)
+def train_each(spark: SparkSession, args: Namespace) -> None:
+    """Fit a classifier to each data set of numbered files, saved under the data set's id."""
+    examples = open_numbered_files(spark, args.input).examples()
+    models.train_each_dataset(examples, args.output, _settings(args), args.epochs).show()
+
+
+@_command("--input", "--output")
+def tune(spark: SparkSession, args: Namespace) -> None:
+    """Try layer sizes and learning rates, and save the best model."""
+    models.tune(*_examples(spark, args.input), _store(spark, args.output)).show()
+
+
+@_command("--input", "--model")
+def fine_tune(spark: SparkSession, args: Namespace) -> None:
+    """Train the current model further, and add it to its store as a new version."""
+    old, new = models.fine_tune(*_examples(spark, args.input), _store(spark, args.model))
+    log.info("version %d continues version %d", new.model_id, old.model_id)
+
+
+@_command("--input", "--model", "--output")
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Rank a store's models on numbered files, and make the best one current in OUTPUT."""
+    stores = _store(spark, args.model), _store(spark, args.output)
+    models.promote_best(open_numbered_files(spark, args.input), *stores).show()
+
+
 @_command("--input", "--output", "--seed", "--block-size", *_TRAINING)
 def workflow(spark: SparkSession, args: Namespace) -> None:
     """Prepare, train, publish the test split, serve it and land the answers."""
@@ -164,7 +187,7 @@ def serve_table(spark: SparkSession, args: Namespace) -> StreamJob:
 @_command("--topic", "--output", "--start", "--model", *_KAFKA, *_STREAM)
 def serve_releases(spark: SparkSession, args: Namespace) -> StreamJob:
     """Answer into a table with the model of each message's time, taking up new versions."""
-    store, topic = _store(spark, args), _topic(args, args.topic)
+    store, topic = _store(spark, args.model), _topic(args, args.topic)
     return serving.serve_across_releases(spark, store, topic, args.output, args.start)
 
 
@@ -245,7 +268,7 @@ def watch_files(spark: SparkSession, args: Namespace) -> StreamJob:
 def learn(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep training the current model on the output of 'watch-files', saving new versions."""
     examples = follow_examples(spark, args.input, TRAIN)
-    return train_online(examples, FILE_ORDER, _store(spark, args), args.state)
+    return train_online(examples, FILE_ORDER, _store(spark, args.model), args.state)
 
 
 @_command("table")
@@ -301,13 +324,24 @@ def _settings(args: Namespace) -> Settings:
     return Settings(n_units=args.units, learning_rate=args.learning_rate)
 
 
-def _store(spark: SparkSession, args: Namespace) -> ModelStore:
-    trained = ModelFolder(spark, args.model).store
-    return trained if Folder(spark, trained.path).exists() else ModelStore(spark, args.model)
+def _examples(
+    spark: SparkSession, path: str, import_to: str | None = None
+) -> tuple[DataFrame, Sequence[str]]:
+    """A stored data set and its key. Numbered files are imported first."""
+    if not Folder(spark, f"{path}/series").exists():
+        files = open_numbered_files(spark, path)
+        return import_examples(files, import_to or scratch_folder(spark)), FILE_ORDER
+    examples = spark.read.parquet(f"{path}/series")
+    return examples, LINE_KEY if "corpus_id" in examples.columns else FILE_ORDER
+
+
+def _store(spark: SparkSession, path: str) -> ModelStore:
+    trained = models.ModelFolder(spark, path).store
+    return trained if Folder(spark, trained.path).exists() else ModelStore(spark, path)
 
 
 def _model(spark: SparkSession, args: Namespace) -> Classifier:
-    return _store(spark, args).load(args.model_id)
+    return _store(spark, args.model).load(args.model_id)
 
 
 def _topic(args: Namespace, name: str) -> Topic:

@@ -19,7 +19,7 @@ from chartwatch.plans.datasets import import_examples
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import examples, numbered_files
 from chartwatch.session import scratch_folder
-from chartwatch.sources.numbered_files import read_file_tables, stream_file_tables
+from chartwatch.sources.numbered_files import stream_file_tables
 from chartwatch.sources.outputs import write_table
 from chartwatch.sources.tables import read_table
 from chartwatch.sources.text_files import read_series_text, write_series_text
@@ -28,7 +28,7 @@ from chartwatch.streaming.importing import import_arriving_files
 
 def select_split_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature files whose numbers lie within their split's range. No content is read."""
-    files = read_file_tables(spark, data_dir)
+    files = numbered_files(spark, data_dir)
     marked = mark_range(locate(files.features, FEATURES), files.ranges)
     return marked.where("in_range").select(*EXAMPLE_KEY, "file_path")
 
@@ -44,7 +44,7 @@ def pair_series_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_numbered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The import job: store the examples by split, and quarantine every file that gives none."""
-    return import_examples(read_file_tables(spark, data_dir), scratch_folder(spark))
+    return import_examples(numbered_files(spark, data_dir), scratch_folder(spark))
 
 
 EXAMPLES_SQL = f"WITH {sql.EXAMPLES} SELECT * EXCLUDE (series, ready_at) FROM examples"
@@ -60,7 +60,7 @@ STREAM_IMPORT_FILES_SQL = f"WITH {sql.EXAMPLES} SELECT * EXCLUDE (series) FROM e
 
 def audit_numbered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feature and label file, whether training will use it and if not, why."""
-    return read_file_tables(spark, data_dir).audit()
+    return numbered_files(spark, data_dir).audit()
 
 
 AUDIT_NUMBERED_FILES_SQL = f"""
@@ -79,7 +79,7 @@ FROM files f LEFT JOIN files p
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's examples by class, against the size that its index range announces."""
-    return read_file_tables(spark, data_dir).counts()
+    return numbered_files(spark, data_dir).counts()
 
 
 SPLIT_COUNTS_SQL = f"""

@@ -49,9 +49,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
-    """Follow all Parquet files below ``path`` as a stream, with the file source's ``options``."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(path)
+    """Follow all Parquet files below ``path`` as a stream, with the file source's ``options``.
+
+    No file is too old. By default, Spark skips one that lands dated a week behind the others.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.options(**options).parquet(path)
 
 
 def require_input(spark: SparkSession, path: str) -> None:

@@ -63,6 +63,8 @@ def test_from_a_raw_file_to_landed_answers(spark, in_tmp, tmp_path):
         "import-files --input {data} --output @/out",
         "refresh --input {data} --output @/out",
         "train --input {data} --output @/out --epochs 1 --units 3",
+        "train-each --input {data} --output @/out --epochs 1",
+        "tune --input {data} --output @/out",
         "workflow --input {data} --output @/out --epochs 1",
         "rescore --topic {inputs} --model {models} --model-id 9 --output @/out",
         "serve-table --topic {inputs} --model {models} --start earliest --output @/out --drain",
@@ -102,6 +104,14 @@ def test_learning_from_watched_files_adds_a_version(spark, in_tmp, odd_dir, mode
     assert list(tmp_path.glob("files/waiting/*-snapshot"))
 
 
+def test_a_promoted_model_can_be_fine_tuned(spark, in_tmp, odd_dir, tmp_path):
+    candidates = f"{odd_dir}/saved_models.parquet"
+    assert in_tmp(f"promote --input {odd_dir} --model {candidates} --output @/store") == 0
+    assert in_tmp(f"fine-tune --input {odd_dir} --model @/store") == 0
+    promoted, tuned = ModelStore(spark, f"{tmp_path}/store").history()
+    assert (tuned.model_id, tuned.normalizer) == (promoted.model_id + 1, promoted.normalizer)
+
+
 def test_a_strict_import_refuses_an_incomplete_range(in_tmp, odd_dir, tmp_path, caplog):
     assert in_tmp(f"import-files --input {odd_dir} --output @/out --strict") == 1
     assert "has only" in caplog.text and not list(tmp_path.iterdir())

@@ -1,5 +1,6 @@
 """Streaming jobs reach the same outcome despite restarts, repeated batches and disorder."""
 
+import os
 import random
 import time
 from pathlib import Path
@@ -152,6 +153,16 @@ def test_a_backlog_is_served_in_bounded_batches(scene, odd_dir):
     assert len(list(Path(scene.answers.path).glob("commit=*"))) == 3
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(scene):
+    for offset in range(2):
+        scene.arrive(result_messages=[(0, offset, None, b"Normal", at())])
+        if offset:
+            newest = max(Path(scene.topic(RESULTS).path).iterdir(), key=os.path.getmtime)
+            os.utime(newest, (86400, 86400))
+        landed = land_results(scene.spark, scene.topic(RESULTS), scene.job).drain()
+    assert landed.count() == 2
+
+
 def test_a_restart_writes_only_new_messages(scene, odd_tables):
     first, second = odd_tables[INPUTS][:-5], odd_tables[INPUTS][-5:]
     for rows in (first, second, []):

@@ -24,10 +24,10 @@ def time_key(time: str) -> Column:
     """A TIMESTAMP_NTZ in `KEY_FORMAT`.
 
     ``date_format`` would pass through the session's zone and move the times that daylight saving
-    skips, so the ISO text is rearranged instead.
+    skips. The CSV formatter does not.
     """
-    iso = r"\A(\d+)-(\d\d)-(\d\d) (\d\d:\d\d:\d\d).*"
-    return F.expr(f"regexp_replace(CAST({time} AS STRING), r'{iso}', '$3-$2-$1 $4')")
+    formatted = f"to_csv(struct({time}), map('timestampNTZFormat', '{KEY_FORMAT}'))"
+    return F.expr(f"IF({time} IS NULL, NULL, {formatted})")
 
 
 def key_time(key: str) -> Column:

@@ -14,7 +14,6 @@ from chartwatch.sources.outputs import write_table
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and training repeat more distinct plans than the default cache holds compiled.

@@ -44,7 +44,7 @@ def text(label: int, seed: int, separator: str = ",", length: int = 60) -> str:
 
 
 def odd_texts(separator: str) -> list[str | None]:
-    """Unusual and broken series."""
+    """Unusual and deliberately corrupted series, made up for the tests."""
     good, rest = text(1, 0, separator), text(2, 0, separator, 59)
     fields = "+5 5. .5 2.4e1 2E-3 1e-999 -0 "
     fields += "1e999 -1e999 NaN Infinity n/a 1_0 0x10 1d 1e . - ３ −1 1;5"

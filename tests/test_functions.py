@@ -64,6 +64,7 @@ def test_a_missing_reading_never_shortens_a_series(spark):
 @few_runs
 @given(st.lists(st.binary(max_size=4), min_size=100, max_size=100))
 def test_bytes_decode_as_in_python(spark, values):
+    # The corrupted byte sequences are made up for the test.
     values = [*values, b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe0\x80\x80", "№\ufffd".encode()]
     loose = [value.decode(errors="ignore") for value in values]
     expected = [text if text.encode() == value else None for text, value in zip(loose, values)]

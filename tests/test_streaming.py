@@ -136,6 +136,7 @@ def test_serving_starts_at_the_latest_message_and_keeps_key_bytes(scene):
     send((b"old", text(0, 0)))
     answers = serving.serve(scene.spark, scene.model, topic, scene.answers, scene.job).drain()
     assert answers.isEmpty()
+    # The undecodable key is made up for the test.
     send((b"\xff", text(1, 0)), (None, text(2, 0)), (b"short", "1,2"))
     answers = serving.serve(scene.spark, scene.model, topic, scene.answers, scene.job).drain()
     assert_same_rows(answers.select("msg_key"), [(b"\xff",), (None,)])

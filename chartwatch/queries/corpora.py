@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwatch.functions.series import series_steps
-from chartwatch.operators.corpus import LINE_KEY, check_lines, label_lines, profile_classes
+from chartwatch.operators.corpus import LINE_KEY, check_lines, profile_classes
 from chartwatch.operators.ordering import shuffle_rows
 from chartwatch.operators.splits import SHUFFLE_SEED, Counts, align_targets, cut_splits
 from chartwatch.plans.datasets import prepare_corpora, store_series
 from chartwatch.plans.refresh import LatestSeries
 from chartwatch.queries import sql_parts as sql
-from chartwatch.queries.inputs import corpus_series, corpus_tables
+from chartwatch.queries.inputs import corpus_series, corpus_tables, line_labels
 from chartwatch.session import cut_lineage, scratch_folder
 from chartwatch.sources.text_files import read_series_text, write_series_text
 
@@ -21,7 +21,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that its position gives each line. No text is read."""
-    return label_lines(*corpus_tables(spark, data_dir)).select(*LINE_KEY, "label")
+    return line_labels(spark, data_dir).select(*LINE_KEY, "label")
 
 
 LABEL_BY_BLOCK_SQL = f"WITH {sql.LINES} SELECT corpus_id, line_no, label FROM labelled"

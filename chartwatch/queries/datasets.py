@@ -19,7 +19,7 @@ from chartwatch.plans.datasets import import_examples
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import examples, numbered_files
 from chartwatch.session import scratch_folder
-from chartwatch.sources.numbered_files import stream_file_tables
+from chartwatch.sources.numbered_files import read_file_tables, stream_file_tables
 from chartwatch.sources.outputs import write_table
 from chartwatch.sources.tables import read_table
 from chartwatch.sources.text_files import read_series_text, write_series_text
@@ -28,7 +28,7 @@ from chartwatch.streaming.importing import import_arriving_files
 
 def select_split_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature files whose numbers lie within their split's range. No content is read."""
-    files = numbered_files(spark, data_dir)
+    files = read_file_tables(spark, data_dir, spread=False)
     marked = mark_range(locate(files.features, FEATURES), files.ranges)
     return marked.where("in_range").select(*EXAMPLE_KEY, "file_path")
 

@@ -2,20 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartwatch.domain import TRAIN
 from chartwatch.functions.series import parse_series
 from chartwatch.model.classifier import Classifier
-from chartwatch.operators.corpus import accepted_lines, check_lines
+from chartwatch.operators.corpus import accepted_lines, check_lines, label_lines
 from chartwatch.operators.examples import NumberedFiles
 from chartwatch.session import scratch_folder
 from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.numbered_files import read_file_tables
-from chartwatch.sources.tables import read_table, require_input, table_path
+from chartwatch.sources.tables import read_spread, read_table, require_input, table_path
 from chartwatch.sources.topics import FolderTopic
 
 
 def corpus_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw lines and the corpora they belong to."""
-    return read_table(spark, data_dir, "corpus_lines"), read_table(spark, data_dir, "corpus_files")
+    return read_spread(spark, data_dir, "corpus_lines"), read_table(spark, data_dir, "corpus_files")
+
+
+def line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines with their labels, unchecked."""
+    names = "corpus_lines", "corpus_files"
+    return label_lines(*(read_table(spark, data_dir, name) for name in names))
 
 
 def corpus_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +32,7 @@ def corpus_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_files(spark: SparkSession, data_dir: str, *splits: str) -> NumberedFiles:
     """The files of all data sets, in the named splits or else in all."""
-    files = read_file_tables(spark, data_dir)
+    files = read_file_tables(spark, data_dir, spread=not splits or TRAIN in splits)
     return files.only(*splits) if splits else files
 
 
@@ -36,7 +43,7 @@ def examples(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
 
 def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines that hold a series."""
-    lines = read_table(spark, data_dir, "feed_lines")
+    lines = read_spread(spark, data_dir, "feed_lines")
     return lines.select("feed_id", "line_no", parse_series("line_text")).where("status = 'valid'")
 
 

@@ -16,7 +16,13 @@ from chartwatch.plans.publishing import publish_lines
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import current_model, stored_topic, valid_feed
 from chartwatch.session import scratch_folder
-from chartwatch.sources.tables import read_table, require_input, stream_table, table_path
+from chartwatch.sources.tables import (
+    read_spread,
+    read_table,
+    require_input,
+    stream_table,
+    table_path,
+)
 from chartwatch.sources.topics import FolderTopic
 from chartwatch.streaming.job import StreamJob
 from chartwatch.streaming.landing import land_results
@@ -84,7 +90,7 @@ LAND_PREDICTIONS_SQL = f"WITH {sql.RESULTS} SELECT * REPLACE ({_DECODED}) FROM r
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input message's key and key time, and whether the classifier can take its value."""
-    return check_messages(read_table(spark, data_dir, "input_messages")).select(
+    return check_messages(read_spread(spark, data_dir, "input_messages")).select(
         *MESSAGE_KEY,
         decode_text("msg_key").alias("msg_key"),
         key_time("msg_key").alias("key_time"),
@@ -113,7 +119,7 @@ SELECT feed_id, line_no, step_no, reading FROM {sql.steps("feed WHERE status = '
 def standardize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message's readings as the current model sees them, behind its normalizer."""
     normalizer = current_model(spark, data_dir).normalizer
-    messages = valid_messages(read_table(spark, data_dir, "input_messages"))
+    messages = valid_messages(read_spread(spark, data_dir, "input_messages"))
     steps = messages.select(*MESSAGE_KEY, series_steps("series_text"))
     z = standardize("reading", normalizer.mean, normalizer.std)
     return steps.select(*MESSAGE_KEY, "step_no", z.alias("z"))
@@ -127,7 +133,7 @@ FROM {sql.steps("valid")} JOIN usable ON age = 1"""
 
 def mask_last_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of numeric messages of any length, with a mask on the one whose output counts."""
-    messages = valid_messages(read_table(spark, data_dir, "input_messages"), length=None)
+    messages = valid_messages(read_spread(spark, data_dir, "input_messages"), length=None)
     steps = messages.select(*MESSAGE_KEY, "n_fields", series_steps("series_text"))
     return steps.withColumn("label_mask", last_step_mask("step_no", "n_fields")).drop("n_fields")
 

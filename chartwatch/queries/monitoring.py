@@ -8,7 +8,7 @@ from chartwatch.operators.scoring import score, score_with_each
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import current_model, saved_models
 from chartwatch.session import scratch_folder
-from chartwatch.sources.tables import read_table, stream_table
+from chartwatch.sources.tables import read_spread, read_table, stream_table
 from chartwatch.streaming.lateness import flag_late_messages
 from chartwatch.streaming.matching import match_results
 from chartwatch.streaming.monitors import count_classes, track_abnormal_rate, track_input_drift
@@ -20,7 +20,7 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the answers to live traffic differ between the current model and each earlier one."""
     store = saved_models(spark, data_dir)
     models = store.history() or [store.load()]
-    scored = score_with_each(valid_messages(read_table(spark, data_dir, _INPUTS)), models)
+    scored = score_with_each(valid_messages(read_spread(spark, data_dir, _INPUTS)), models)
     return traffic.disagreement(scored, models[-1].model_id)
 
 
@@ -33,7 +33,7 @@ WHERE e.age > 1 AND c.age = 1 GROUP BY ALL"""
 
 def class_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's mix of predicted classes departs from that of the days before."""
-    messages = valid_messages(read_table(spark, data_dir, _INPUTS))
+    messages = valid_messages(read_spread(spark, data_dir, _INPUTS))
     return traffic.class_stability(score(messages, current_model(spark, data_dir)))
 
 
@@ -53,7 +53,8 @@ FROM shares GROUP BY ALL"""
 
 def reconcile_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key by key, whether the output topic holds one answer for every valid input."""
-    return traffic.reconcile(*(read_table(spark, data_dir, name) for name in (_INPUTS, _RESULTS)))
+    inputs, results = read_spread(spark, data_dir, _INPUTS), read_table(spark, data_dir, _RESULTS)
+    return traffic.reconcile(inputs, results)
 
 
 RECONCILE_TOPICS_SQL = f"""
@@ -91,7 +92,7 @@ GROUP BY topic, partition_id"""
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile bands of live readings at every step: control limits that spikes do not move."""
-    return traffic.value_percentiles(read_table(spark, data_dir, _INPUTS))
+    return traffic.value_percentiles(read_spread(spark, data_dir, _INPUTS))
 
 
 def approx_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:

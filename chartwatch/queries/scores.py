@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch.functions.classes import argmax, class_name, per_class, take_step
-from chartwatch.operators.corpus import LINE_KEY, label_lines
+from chartwatch.operators.corpus import LINE_KEY
 from chartwatch.operators.messages import (
     MESSAGE_KEY,
     classify_messages,
@@ -14,14 +14,14 @@ from chartwatch.operators.messages import (
 from chartwatch.operators.scoring import register_classifier, score, score_steps
 from chartwatch.plans.rescoring import merge_predictions, prediction_table
 from chartwatch.queries import sql_parts as sql
-from chartwatch.queries.inputs import corpus_tables, current_model, saved_models, valid_feed
+from chartwatch.queries.inputs import current_model, line_labels, saved_models, valid_feed
 from chartwatch.session import scratch_folder
-from chartwatch.sources.tables import read_table
+from chartwatch.sources.tables import read_spread
 
 
 def classify_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored message with its class, or with the status that kept it from having one."""
-    messages = read_table(spark, data_dir, "input_messages")
+    messages = read_spread(spark, data_dir, "input_messages")
     classified = decode_messages(classify_messages(messages, current_model(spark, data_dir)))
     return classified.select(*MESSAGE_KEY, "msg_key", "status", "class_name", "confidence")
 
@@ -38,7 +38,7 @@ def classify_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     register_classifier(spark, current_model(spark, data_dir))
     return spark.sql(
         "SELECT feed_id, line_no, classify_series(line_text) AS class_name FROM {lines}",
-        lines=read_table(spark, data_dir, "feed_lines"),
+        lines=read_spread(spark, data_dir, "feed_lines"),
     )
 
 
@@ -51,7 +51,7 @@ SELECT feed_id, line_no, class_name FROM feed_lines LEFT JOIN scored USING (feed
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message with the probability of each class."""
     columns = *MESSAGE_KEY, *per_class("probabilities", "p"), "prediction", "class_name"
-    messages = valid_messages(read_table(spark, data_dir, "input_messages"))
+    messages = valid_messages(read_spread(spark, data_dir, "input_messages"))
     return score(messages, current_model(spark, data_dir)).select(*columns)
 
 
@@ -62,7 +62,7 @@ SELECT partition_id, msg_offset, {sql.PROBABILITIES}, prediction, class_name FRO
 
 def score_any_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that holds only numbers, however many, classified at its own last step."""
-    messages = valid_messages(read_table(spark, data_dir, "input_messages"), length=None)
+    messages = valid_messages(read_spread(spark, data_dir, "input_messages"), length=None)
     scored = score(messages, current_model(spark, data_dir))
     return scored.selectExpr(*MESSAGE_KEY, "n_fields AS n_steps", "class_name", "confidence")
 
@@ -105,7 +105,7 @@ LIKELIEST_CLASS_SQL = f"{_SCORED_FEED} SELECT feed_id, line_no, prediction, conf
 
 def name_line_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of the class that each corpus line stands for; null beyond the last block."""
-    labelled = label_lines(*corpus_tables(spark, data_dir))
+    labelled = line_labels(spark, data_dir)
     return labelled.select(*LINE_KEY, class_name("label").alias("class_name"))
 
 
@@ -118,7 +118,7 @@ def rescore_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = saved_models(spark, data_dir)
     newest = store.newest(2) or [store.load()]
     current, previous = newest[0], newest[-1]
-    messages = read_table(spark, data_dir, "input_messages")
+    messages = read_spread(spark, data_dir, "input_messages")
     table = prediction_table(spark, scratch_folder(spark))
     released = F.lit(str(current.saved_at)).cast("TIMESTAMP_NTZ")
     merge_predictions(table, messages.where(F.col("created_at") < released), previous)

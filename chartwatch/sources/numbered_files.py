@@ -7,16 +7,20 @@ from chartwatch.domain import TEST, TRAIN, VALIDATE
 from chartwatch.functions.messages import decode_text, utc_time
 from chartwatch.operators.examples import LABELS, NumberedFiles
 from chartwatch.sources.folder import Folder
-from chartwatch.sources.tables import read_table, require_input, stream_table
+from chartwatch.sources.tables import read_spread, read_table, require_input, stream_table
 
 # The first and last file number of each split in a standard data set of 600 series.
 STANDARD_RANGES = ((TRAIN, 0, 449), (VALIDATE, 0, 89), (TEST, 0, 59))
 
 
-def read_file_tables(spark: SparkSession, data_dir: str) -> NumberedFiles:
-    """The tables ``feature_files``, ``label_files`` and ``split_ranges`` of a data folder."""
-    names = "feature_files", "label_files", "split_ranges"
-    return NumberedFiles(*(read_table(spark, data_dir, name) for name in names))
+def read_file_tables(spark: SparkSession, data_dir: str, spread: bool = True) -> NumberedFiles:
+    """The tables ``feature_files``, ``label_files`` and ``split_ranges`` of a data folder.
+
+    Turn ``spread`` off if only a small part of the features' text will be parsed.
+    """
+    features = (read_spread if spread else read_table)(spark, data_dir, "feature_files")
+    others = (read_table(spark, data_dir, name) for name in ("label_files", "split_ranges"))
+    return NumberedFiles(features, *others)
 
 
 def stream_file_tables(spark: SparkSession, data_dir: str) -> NumberedFiles:

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, with their declared schemas."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ SCHEMAS = {
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, value DOUBLE",
 }
 
+# One core checks and scores fewer series than this sooner than a shuffle could share them out.
+_ROWS_WORTH_SPREADING = 5000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -43,6 +47,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process, using all cores even if its scan cannot.
+
+    A scan has at most one task per row group. Only a single file with too few of them is shuffled;
+    a folder of files never is.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    row_groups = list(islice(Folder(spark, table_path(data_dir, name)).row_groups(), cores))
+    is_starved = 2 * len(row_groups) < cores and sum(row_groups) > _ROWS_WORTH_SPREADING
+    return rows.repartition(cores) if is_starved else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream, from its first file."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])

@@ -2,9 +2,12 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chartwatch.queries import corpora, datasets, evaluation, monitoring, readings, scores
+from chartwatch.sources.tables import read_spread
 from tests.compare import final_plan
 
 
@@ -26,6 +29,14 @@ def test_the_sql_function_is_one_arrow_pass_and_may_stand_in_aggregates(spark, s
     assert spark.sql(named).first()[0] == 1
 
 
+@pytest.mark.parametrize(("row_group_size", "is_spread"), [(6000, True), (10, False)])
+def test_only_a_file_that_cannot_be_split_is_spread(spark, tmp_path, row_group_size, is_spread):
+    lines = pa.table({"line_no": range(6000)})
+    pq.write_table(lines, tmp_path / "feed_lines.parquet", row_group_size=row_group_size)
+    plan = final_plan(read_spread(spark, str(tmp_path), "feed_lines"))
+    assert ("Exchange" in plan) == (is_spread and spark.sparkContext.defaultParallelism > 2)
+
+
 def test_all_models_share_one_scan(spark, small_dir):
     plan = final_plan(monitoring.model_disagreement(spark, small_dir))
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1

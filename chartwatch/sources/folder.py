@@ -79,12 +79,12 @@ class Folder:
         for position, status in enumerate(statuses):
             self._files.setTimes(status.getPath(), first + position, -1)
 
-    def row_groups(self) -> Iterator[int]:
-        """If the path is a single Parquet file, the number of rows in each of its row groups."""
+    def row_group_bytes(self) -> Iterator[int]:
+        """If the path is a single Parquet file, the uncompressed size of each of its row groups."""
         if self._files.isFile(self._root):
             reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
             for group in reader.readFooter(self._files.getConf(), self._root).getBlocks().toArray():
-                yield group.getRowCount()
+                yield group.getTotalByteSize()
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -33,8 +33,8 @@ SCHEMAS = {
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, value DOUBLE",
 }
 
-# One core checks and scores fewer series than this sooner than a shuffle could share them out.
-_ROWS_WORTH_SPREADING = 5000
+# One core works through less than this sooner than a shuffle could share it out.
+_BYTES_WORTH_SPREADING = 2 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,15 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, using all cores even if its scan cannot.
-
-    A scan has at most one task per row group. Only a single file with too few of them is shuffled;
-    a folder of files never is.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    row_groups = list(islice(Folder(spark, table_path(data_dir, name)).row_groups(), cores))
-    is_starved = 2 * len(row_groups) < cores and sum(row_groups) > _ROWS_WORTH_SPREADING
-    return rows.repartition(cores) if is_starved else rows
+    """Read a table whose rows are costly to process, using all cores even if its scan cannot."""
+    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,7 +63,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> Da
     No file is too old. By default, Spark skips one that lands dated a week behind the others.
     """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.options(**options).parquet(path)
+    return _spread(reader.options(**options).parquet(path), path)
 
 
 def require_input(spark: SparkSession, path: str) -> None:
@@ -89,3 +82,14 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """A scan has at most a task per row group, so a single file with too few of them is shuffled.
+
+    A folder of files never is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(Folder(rows.sparkSession, path).row_group_bytes(), cores))
+    is_starved = 2 * len(sizes) < cores and sum(sizes) > _BYTES_WORTH_SPREADING
+    return rows.repartition(cores) if is_starved else rows

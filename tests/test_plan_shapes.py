@@ -31,7 +31,7 @@ def test_the_sql_function_is_one_arrow_pass_and_may_stand_in_aggregates(spark, s
 
 @pytest.mark.parametrize(("row_group_size", "is_spread"), [(6000, True), (10, False)])
 def test_only_a_file_that_cannot_be_split_is_spread(spark, tmp_path, row_group_size, is_spread):
-    lines = pa.table({"line_no": range(6000)})
+    lines = pa.table({"line_text": [f"{n:0500d}" for n in range(6000)]})
     pq.write_table(lines, tmp_path / "feed_lines.parquet", row_group_size=row_group_size)
     plan = final_plan(read_spread(spark, str(tmp_path), "feed_lines"))
     assert ("Exchange" in plan) == (is_spread and spark.sparkContext.defaultParallelism > 2)

@@ -31,6 +31,11 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return builder.config(map=_SESSION_DEFAULTS | (config or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

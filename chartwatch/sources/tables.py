@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to process, using all cores even if its scan cannot."""
-    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> Da
     No file is too old. By default, Spark skips one that lands dated a week behind the others.
     """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return _spread(reader.options(**options).parquet(path), path)
+    return spread(reader.options(**options).parquet(path), path)
 
 
 def require_input(spark: SparkSession, path: str) -> None:
@@ -84,7 +84,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread(rows: DataFrame, path: str) -> DataFrame:
     """A scan has at most a task per row group, so a single file with too few of them is shuffled.
 
     A folder of files never is.

@@ -2,21 +2,22 @@
 
 import argparse
 import logging
+import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartwatch.domain import DEFAULT_BLOCK_SIZE, TRAIN
+from chartwatch.domain import DEFAULT_BLOCK_SIZE, SPLITS, TRAIN
 from chartwatch.model.classifier import Classifier
 from chartwatch.model.descent import Settings
 from chartwatch.operators.corpus import LINE_KEY
-from chartwatch.operators.examples import FILE_ORDER
+from chartwatch.operators.examples import FILE_ORDER, NumberedFiles, keep_ranges
 from chartwatch.operators.splits import SHUFFLE_SEED, Counts, Percentages
-from chartwatch.plans import models
+from chartwatch.plans import models, publishing
 from chartwatch.plans.datasets import import_examples, prepare_corpora
-from chartwatch.plans.publishing import DeliveryError, publish_lines
 from chartwatch.plans.refresh import LatestSeries
+from chartwatch.plans.repair import repair_answers
 from chartwatch.plans.rescoring import merge_predictions, prediction_table
 from chartwatch.plans.workflow import run_workflow
 from chartwatch.queries.catalog import all_queries
@@ -31,6 +32,7 @@ from chartwatch.sources.tables import stream_table
 from chartwatch.sources.text_files import write_series_text
 from chartwatch.sources.topics import LATEST, START_POSITIONS, Topic, open_topic
 from chartwatch.streaming import monitors, readings, serving
+from chartwatch.streaming.accuracy import track_live_accuracy
 from chartwatch.streaming.importing import follow_examples, import_arriving_files
 from chartwatch.streaming.job import StreamJob, checkpoint_path
 from chartwatch.streaming.landing import land_results
@@ -43,6 +45,13 @@ from chartwatch.training.shards import NoExamples
 
 log = logging.getLogger("chartwatch")
 
+
+def _index_range(text: str) -> tuple[str, tuple[int, int]]:
+    if match := re.fullmatch(rf"({'|'.join(SPLITS)})=(\d+)-(\d+)", text):
+        return match[1], (int(match[2]), int(match[3]))
+    raise argparse.ArgumentTypeError(f"expected a range such as train=0-449, not {text!r}")
+
+
 _OPTIONS = {
     "--input": {"required": True, "help": "a data folder of Parquet tables, or the plain files"},
     "--output": {"required": True, "help": "folder for what the job writes"},
@@ -53,9 +62,27 @@ _OPTIONS = {
     "--block-size": {"type": int, "default": DEFAULT_BLOCK_SIZE, "help": "lines per class"},
     "--counts": {"type": int, "nargs": 2, "help": "fixed train and validate sizes, not 75/15/10"},
     "--strict": {"action": "store_true", "help": "fail if a file is missing or malformed"},
+    "--range": {
+        "type": _index_range,
+        "action": "append",
+        "default": [],
+        "metavar": "SPLIT=FIRST-LAST",
+        "help": "use only these numbers of a split, both ends included; may be given per split",
+    },
     "--epochs": {"type": int, "default": EPOCHS},
     "--units": {"type": int, "default": Settings.n_units, "help": "size of the LSTM layer"},
     "--learning-rate": {"type": float, "default": Settings.learning_rate},
+    "--replica-size": {
+        "type": int,
+        "default": Settings.replica_size,
+        "help": "examples learnt from in sequence before parallel models are averaged",
+    },
+    "--receipts": {"help": "folder for a receipt of every message, then keyed by its send time"},
+    "--max-value-bytes": {
+        "type": int,
+        "default": publishing.MAX_VALUE_BYTES,
+        "help": "with receipts, a larger value fails without stopping the others",
+    },
     "--servers": {"help": "Kafka bootstrap servers; without them, topics are folders"},
     "--topic-option": {
         "nargs": 2,
@@ -76,7 +103,7 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--save-to": {"help": "a new Parquet folder for the result, which is otherwise shown"},
 }
-_TRAINING = "--epochs", "--units", "--learning-rate"
+_TRAINING = "--epochs", "--units", "--learning-rate", "--replica-size"
 _MODEL = "--model", "--model-id"
 _TOPICS = "--input-topic", "--output-topic"
 _KAFKA = "--servers", "--topic-option"
@@ -104,10 +131,10 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
     prepare_corpora(*corpora, args.output, args.seed, sizes)
 
 
-@_command("--input", "--output", "--strict")
+@_command("--input", "--output", "--range", "--strict")
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Pair numbered feature and label files into a data set, and export it as text."""
-    files = open_numbered_files(spark, args.input)
+    files = _files(spark, args)
     if args.strict:
         files.require_complete()
     write_series_text(import_examples(files, args.output), FILE_ORDER, args.output)
@@ -119,40 +146,40 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     LatestSeries(spark, args.output).merge(*corpus_tables(spark, args.input))
 
 
-@_command("--input", "--output", *_TRAINING)
+@_command("--input", "--output", "--range", *_TRAINING)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit, test and save a classifier, from a stored data set or from numbered files."""
-    examples, key = _examples(spark, args.input, f"{args.output}/dataset")
+    examples, key = _examples(spark, args, f"{args.output}/dataset")
     folder = models.ModelFolder(spark, args.output)
     model, _ = folder.train(examples, key, _settings(args), args.epochs)
     folder.test(examples, key, model)
 
 
-@_command("--input", "--output", *_TRAINING)
+@_command("--input", "--output", "--range", *_TRAINING)
 def train_each(spark: SparkSession, args: Namespace) -> None:
     """Fit a classifier to each data set of numbered files, saved under the data set's id."""
-    examples = open_numbered_files(spark, args.input).examples()
+    examples = import_examples(_files(spark, args), scratch_folder(spark))
     models.train_each_dataset(examples, args.output, _settings(args), args.epochs).show()
 
 
-@_command("--input", "--output")
+@_command("--input", "--output", "--range")
 def tune(spark: SparkSession, args: Namespace) -> None:
     """Try layer sizes and learning rates, and save the best model."""
-    models.tune(*_examples(spark, args.input), _store(spark, args.output)).show()
+    models.tune(*_examples(spark, args), _store(spark, args.output)).show()
 
 
-@_command("--input", "--model")
+@_command("--input", "--model", "--range")
 def fine_tune(spark: SparkSession, args: Namespace) -> None:
     """Train the current model further, and add it to its store as a new version."""
-    old, new = models.fine_tune(*_examples(spark, args.input), _store(spark, args.model))
+    old, new = models.fine_tune(*_examples(spark, args), _store(spark, args.model))
     log.info("version %d continues version %d", new.model_id, old.model_id)
 
 
-@_command("--input", "--model", "--output")
+@_command("--input", "--model", "--output", "--range")
 def promote(spark: SparkSession, args: Namespace) -> None:
     """Rank a store's models on numbered files, and make the best one current in OUTPUT."""
     stores = _store(spark, args.model), _store(spark, args.output)
-    models.promote_best(open_numbered_files(spark, args.input), *stores).show()
+    models.promote_best(_files(spark, args), *stores).show()
 
 
 @_command("--input", "--output", "--seed", "--block-size", *_TRAINING)
@@ -163,10 +190,25 @@ def workflow(spark: SparkSession, args: Namespace) -> None:
     lines.dropna().groupBy("label", "class_name").count().orderBy("label", "class_name").show(36)
 
 
-@_command("--input", "--topic", *_KAFKA)
+@_command("--input", "--topic", "--receipts", "--max-value-bytes", *_KAFKA)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send lines of comma-separated series to a topic, keyed by the time."""
-    publish_lines(open_feed(spark, args.input), _topic(args, args.topic))
+    lines = open_feed(spark, args.input, numbered=bool(args.receipts))
+    topic = _topic(args, args.topic)
+    if args.receipts:
+        limit = args.max_value_bytes
+        receipts = publishing.publish_with_receipts(lines, topic, args.receipts, limit)
+        publishing.delivery_report(lines, receipts).show()
+    else:
+        publishing.publish_lines(lines, topic)
+
+
+@_command(*_TOPICS, "--output", *_MODEL, *_KAFKA)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Answer the inputs that the output topic lacks an answer for, and record them in OUTPUT."""
+    inputs, outputs = _topic(args, args.input_topic), _topic(args, args.output_topic)
+    model = _model(spark, args)
+    repair_answers(inputs.read(spark), outputs.read(spark), model, outputs, args.output)
 
 
 @_command(*_TOPICS, "--state", "--start", "--drop-resends", *_MODEL, *_KAFKA, *_STREAM)
@@ -264,6 +306,13 @@ def watch_files(spark: SparkSession, args: Namespace) -> StreamJob:
     return import_arriving_files(stream_file_tables(spark, args.input), args.output)
 
 
+@_command("--input", "--output", *_MODEL, *_STREAM)
+def watch_accuracy(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Answer feature files as they land, and keep the daily accuracy as their labels do."""
+    files = stream_file_tables(spark, args.input)
+    return track_live_accuracy(files, _model(spark, args), args.output)
+
+
 @_command("--input", "--model", "--state", *_STREAM)
 def learn(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep training the current model on the output of 'watch-files', saving new versions."""
@@ -273,7 +322,7 @@ def learn(spark: SparkSession, args: Namespace) -> StreamJob:
 
 @_command("table")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Make a keyed table fast to read again. Its writer must be stopped."""
+    """Merge all changes of a keyed table, for the fastest reading. Its writer must be stopped."""
     KeyedTable.open(spark, args.table).compact()
 
 
@@ -311,7 +360,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             job.drain(args.interval)
         elif job:
             job.start(args.interval or "0 seconds").awaitTermination()
-    except (OSError, NoUsableModel, NoExamples, DeliveryError) as error:
+    except (OSError, NoUsableModel, NoExamples, publishing.DeliveryError) as error:
         log.error("%s", error)
         return 1
     except KeyboardInterrupt:
@@ -321,18 +370,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _settings(args: Namespace) -> Settings:
-    return Settings(n_units=args.units, learning_rate=args.learning_rate)
+    return Settings(args.units, args.learning_rate, replica_size=args.replica_size)
+
+
+def _files(spark: SparkSession, args: Namespace) -> NumberedFiles:
+    return open_numbered_files(spark, args.input).within(dict(args.range))
 
 
 def _examples(
-    spark: SparkSession, path: str, import_to: str | None = None
+    spark: SparkSession, args: Namespace, import_to: str | None = None
 ) -> tuple[DataFrame, Sequence[str]]:
     """A stored data set and its key. Numbered files are imported first."""
-    if not Folder(spark, f"{path}/series").exists():
-        files = open_numbered_files(spark, path)
-        return import_examples(files, import_to or scratch_folder(spark)), FILE_ORDER
-    examples = spark.read.parquet(f"{path}/series")
-    return examples, LINE_KEY if "corpus_id" in examples.columns else FILE_ORDER
+    if not Folder(spark, f"{args.input}/series").exists():
+        return import_examples(_files(spark, args), import_to or scratch_folder(spark)), FILE_ORDER
+    stored = spark.read.parquet(f"{args.input}/series")
+    is_prepared = "split_idx" in stored.columns
+    key, index = (LINE_KEY, "split_idx") if is_prepared else (FILE_ORDER, "file_no")
+    return keep_ranges(stored, index, dict(args.range)), key
 
 
 def _store(spark: SparkSession, path: str) -> ModelStore:

@@ -37,6 +37,12 @@ def key_time(key: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{shape}', try_cast({iso} AS TIMESTAMP_NTZ), NULL)")
 
 
+def local_clock() -> Column:
+    """The local time at which each row is handled, whereas ``localtimestamp()`` stands still."""
+    millis = "bigint(reflect('java.lang.System', 'currentTimeMillis'))"
+    return F.expr(f"CAST(timestamp_millis({millis}) AS TIMESTAMP_NTZ)")
+
+
 def utc_time(instant: str) -> Column:
     """A TIMESTAMP as the TIMESTAMP_NTZ that a clock in UTC shows."""
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01')")

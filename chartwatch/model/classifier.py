@@ -1,5 +1,6 @@
 """A fitted classifier: the network's weights with the normalizer they were trained behind."""
 
+import sys
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,9 +13,6 @@ from chartwatch.model.network import forward, unit_count
 # A true class is never charged a probability below this, which keeps every loss finite.
 PROBABILITY_FLOOR = 1e-10
 
-# Gates saturate long before this; it only keeps absurd spikes finite in single precision.
-_LARGEST_INPUT = 1e30
-
 
 @dataclass(frozen=True)
 class Normalizer:
@@ -24,9 +22,9 @@ class Normalizer:
     std: float
 
     def apply(self, values: np.ndarray) -> np.ndarray:
-        """Standardize raw readings."""
+        """Standardize raw readings. One that overflows becomes the largest finite number."""
         with np.errstate(over="ignore"):
-            return ((values - self.mean) / self.std).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
+            return ((values - self.mean) / self.std).clip(-sys.float_info.max, sys.float_info.max)
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,7 +45,8 @@ class Classifier:
         self, values: np.ndarray, lengths: np.ndarray, every_step: bool = False
     ) -> np.ndarray:
         """Score raw series that lie end to end in ``values``."""
-        return forward(self.weights, self.normalizer.apply(values), lengths, every_step)
+        with np.errstate(over="ignore"):
+            return forward(self.weights, self.normalizer.apply(values), lengths, every_step)
 
 
 def unpack_series(series: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

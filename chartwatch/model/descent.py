@@ -4,10 +4,9 @@ An optimizer state is one flat vector: the weights, both moment estimates and th
 Averaging the states of parallel replicas is then a plain weighted sum.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,24 +17,31 @@ from chartwatch.model.network import Backpropagation, unit_count
 # Nadam's decay rates and stabilizer.
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
 
-# With fewer examples between two averages, a replica learns too little in an epoch.
-MIN_REPLICA_EXAMPLES = 400
-# More replicas than this in lock-step no longer make the arithmetic any faster.
-MAX_REPLICAS = 16
+# Replicas advanced together. More no longer make the arithmetic faster; no result depends on it.
+LOCK_STEP = 16
+# Gates saturate long before this; it only keeps absurd spikes finite in single precision.
+_LARGEST_INPUT = 1e30
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Hyperparameters of a training run."""
+    """Hyperparameters of a training run.
+
+    In every epoch, each ``replica_size`` examples are learnt from in sequence by a replica of the
+    model, and the replicas are then averaged. Larger replicas learn more per epoch, and smaller
+    ones can use more cores. A size beyond the number of examples gives plain sequential descent.
+    """
 
     n_units: int = 10
     learning_rate: float = 0.007
     batch_size: int = 10
     gradient_clip: float = 0.5
     seed: int = 123
+    replica_size: int = 500
 
     def __post_init__(self):
-        if min(self.n_units, self.learning_rate, self.batch_size, self.gradient_clip) <= 0:
+        sizes = self.n_units, self.batch_size, self.replica_size
+        if min(*sizes, self.learning_rate, self.gradient_clip) <= 0:
             raise ValueError(f"sizes, rate and clip must be positive: {self}")
 
 
@@ -63,10 +69,7 @@ def nadam_step(state: np.ndarray, gradient: np.ndarray, settings: Settings) -> N
 
 
 class Epoch(NamedTuple):
-    """A state after a pass over some examples.
-
-    ``losses`` has a row for every iteration: the sum of its mini-batch losses, and their number.
-    """
+    """A state after a pass over some examples, and the loss of each mini-batch on the way."""
 
     state: np.ndarray
     losses: np.ndarray
@@ -78,36 +81,16 @@ def run_epoch(
     labels: Sequence[np.ndarray],
     settings: Settings,
 ) -> list[Epoch]:
-    """Take ``states[k]`` once through the standardized ``series[k]``, for every k independently.
-
-    Many examples are cut into replicas that each start from the same state and end in their mean,
-    weighted by their examples.
-    """
-    replicas = [
-        (k, part) for k, own in enumerate(labels) for part in _cut(len(own), settings.batch_size)
-    ]
-    replicas.sort(key=lambda replica: replica[1].start - replica[1].stop)
-    means, logs = [np.zeros_like(state) for state in states], {}
-    for together in batched(replicas, MAX_REPLICAS):
-        own_labels = [labels[k][part] for k, part in together]
-        starts = np.stack([states[k] for k, _ in together])
-        ends, losses = _descend(starts, [series[k][p] for k, p in together], own_labels, settings)
-        for (k, _), own, end, loss in zip(together, own_labels, ends, losses):
-            means[k] += len(own) / len(labels[k]) * end
-            log = logs.setdefault(k, np.zeros((len(loss), 2)))
-            log[: len(loss)] += np.column_stack([loss, np.ones(len(loss))])
-    return [
-        Epoch(means[k], logs[k]) if k in logs else Epoch(state, np.zeros((0, 2)))
-        for k, state in enumerate(states)
-    ]
-
-
-def _cut(n_examples: int, batch_size: int) -> list[slice]:
-    """Nearly equal stretches of whole mini-batches; only the very last batch may be short."""
-    n_batches = math.ceil(n_examples / batch_size)
-    n_replicas = min(max(n_examples // MIN_REPLICA_EXAMPLES, 1), MAX_REPLICAS)
-    starts = [n_batches * replica // n_replicas * batch_size for replica in range(n_replicas)]
-    return [slice(start, end) for start, end in pairwise([*starts, n_examples]) if start < end]
+    """Take ``states[k]`` once through the standardized ``series[k]``, for each k independently."""
+    epochs = [Epoch(state, np.zeros(0)) for state in states]
+    longest_first = sorted(range(len(states)), key=lambda k: -len(labels[k]))
+    for together in batched((k for k in longest_first if len(labels[k])), LOCK_STEP):
+        inputs = [series[k].clip(-_LARGEST_INPUT, _LARGEST_INPUT) for k in together]
+        starts = np.stack([states[k] for k in together])
+        ends, losses = _descend(starts, inputs, [labels[k] for k in together], settings)
+        for k, end, own in zip(together, ends, losses):
+            epochs[k] = Epoch(end, own)
+    return epochs
 
 
 def _descend(

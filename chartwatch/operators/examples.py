@@ -1,6 +1,7 @@
 """Examples from numbered files: ``SPLIT/features/N.csv`` paired with ``SPLIT/labels/N.csv``."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ EXAMPLE_KEY = ("dataset_id", "split", "file_no")
 FILE_ORDER = ("dataset_id", "file_no")
 FEATURES, LABELS = "features", "labels"
 
+# The first and last number to use, for some of the splits.
+IndexRanges = Mapping[str, tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class NumberedFiles:
@@ -29,6 +33,18 @@ class NumberedFiles:
         features, labels = self.features.where(in_splits), self.labels.where(in_splits)
         return NumberedFiles(features, labels, self.ranges.where(F.col("split").isin(*splits)))
 
+    def within(self, limits: IndexRanges) -> "NumberedFiles":
+        """The same files, with the ranges of some splits narrowed in every data set."""
+        ranges = self.ranges
+        for split, (first, last) in limits.items():
+            applies = F.col("split") == split
+            bounds = {
+                "min_index": F.greatest("min_index", F.when(applies, first)),
+                "max_index": F.least("max_index", F.when(applies, last)),
+            }
+            ranges = ranges.withColumns(bounds)
+        return replace(self, ranges=ranges)
+
     def examples(self) -> DataFrame:
         """The valid pairs within their range, with ``label`` and ``series_text``."""
         return self.attach_labels(self.series())
@@ -47,22 +63,22 @@ class NumberedFiles:
         labels = mark_range(check_labels(self.labels).where("is_valid"), self.ranges)
         return labels.where("in_range").select(*EXAMPLE_KEY, "label").join(rows, list(EXAMPLE_KEY))
 
+    def pairs(self) -> DataFrame:
+        """Each file beside its partner, if any. Both `used_pairs` and `file_verdicts` read this."""
+
+        def side(checked: DataFrame, kind: str, content: str) -> DataFrame:
+            marked = mark_range(checked, self.ranges, "coalesce(file_no, hash(file_path))")
+            place = "IF(split IS NULL, kind || ':' || file_path, split || file_no) AS place"
+            file = f"struct(file_path, split, file_no, in_range, is_valid) AS {kind}"
+            return marked.selectExpr("dataset_id", place, file, content)
+
+        features = side(check_features(self.features), FEATURES, "series_text")
+        labels = side(check_labels(self.labels), LABELS, "label")
+        return features.join(labels, ["dataset_id", "place"], "full").drop("place")
+
     def audit(self) -> DataFrame:
         """Every file's ``verdict``: ``used``, or the first reason why it gives no example."""
-        columns = *EXAMPLE_KEY, "kind", "file_path", "is_valid"
-        files = check_features(self.features).select(*columns)
-        files = files.unionByName(check_labels(self.labels).select(*columns))
-        pair = "OVER (PARTITION BY dataset_id, split, file_no, IF(split IS NULL, file_path, NULL))"
-        verdict = f"""CASE
-            WHEN split IS NULL THEN 'stray'
-            WHEN NOT in_range THEN 'out_of_range'
-            WHEN NOT is_valid THEN 'malformed'
-            WHEN count(*) {pair} = 1 THEN 'unpaired'
-            WHEN NOT min(is_valid) {pair} THEN 'partner_malformed'
-            ELSE 'used'
-        END AS verdict"""
-        marked = mark_range(files, self.ranges, position="coalesce(file_no, hash(file_path))")
-        return marked.selectExpr("dataset_id", "kind", "file_path", verdict)
+        return file_verdicts(self.pairs())
 
     def require_complete(self) -> None:
         """Fail unless every number of every range gives an example."""
@@ -85,6 +101,36 @@ class NumberedFiles:
         )
 
 
+def used_pairs(pairs: DataFrame) -> DataFrame:
+    """The examples among `NumberedFiles.pairs`."""
+    used = pairs.where("features.in_range AND features.is_valid AND labels.is_valid")
+    return used.select("dataset_id", "features.split", "features.file_no", "label", "series_text")
+
+
+def file_verdicts(pairs: DataFrame) -> DataFrame:
+    """The verdict on each of the files in `NumberedFiles.pairs`."""
+
+    def judged(own: str, partner: str) -> str:
+        return f"""struct('{own}' AS kind, {own}.file_path, CASE
+            WHEN {own}.split IS NULL THEN 'stray'
+            WHEN NOT {own}.in_range THEN 'out_of_range'
+            WHEN NOT {own}.is_valid THEN 'malformed'
+            WHEN {partner} IS NULL THEN 'unpaired'
+            WHEN NOT {partner}.is_valid THEN 'partner_malformed'
+            ELSE 'used'
+        END AS verdict)"""
+
+    both = f"inline(array({judged(FEATURES, LABELS)}, {judged(LABELS, FEATURES)}))"
+    return pairs.selectExpr("dataset_id", both).dropna(subset="file_path")
+
+
+def keep_ranges(examples: DataFrame, index: str, limits: IndexRanges) -> DataFrame:
+    """The stored examples whose ``index`` lies within the limits of their split, if it has any."""
+    for split, (first, last) in limits.items():
+        examples = examples.where((F.col("split") != split) | F.col(index).between(first, last))
+    return examples
+
+
 def check_features(files: DataFrame) -> DataFrame:
     """Add to feature files their place, ``status``, ``is_valid`` and ``series_text``."""
     parsed = locate(files, FEATURES).select("*", parse_series("file_text", ONE_PER_LINE))

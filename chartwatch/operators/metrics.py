@@ -76,9 +76,8 @@ def loss_by_label(scored: DataFrame) -> DataFrame:
     return labels.withColumn("split_loss", split_loss)
 
 
-def rank_models(scored: DataFrame, models: DataFrame) -> DataFrame:
-    """Each model's `quality` and ``model_rank``: the most accurate first, then the newest."""
-    measured = scored.groupBy("model_id").agg(*quality())
+def rank_models(measured: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``model_rank`` to each model's `quality`: the most accurate first, then the newest."""
     return models.join(measured, "model_id", "left").selectExpr(
         "model_id",
         "coalesce(n_examples, 0) AS n_examples",

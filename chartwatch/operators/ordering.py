@@ -5,14 +5,18 @@ order. Each slice is handled by itself, and only one summary row per slice passe
 over the group.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwatch.session import cut_lineage, stash
+from chartwatch.operators.lookup import look_up
+from chartwatch.session import cut_lineage, shuffle_partitions, stash
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# A shuffled group is not cut into slices smaller than this.
+_LEAST_SLICE_ROWS = 2048
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,19 +24,20 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
     Group columns must not be null.
     """
-    return number_as_read(_range_slices(rows, [*group, *order]), group, ["_slice"]).drop("_slice")
+    stored = cut_lineage(_range_slices(rows, [*group, *order]))
+    return number_as_read(stored, group, ["_slice"]).drop("_slice")
 
 
 def number_as_read(rows: DataFrame, group: Sequence[str], slice_by: Sequence[str]) -> DataFrame:
     """Like `number_rows`, for rows whose slices each lie in one partition, in order already.
 
-    The rows are stored once, because computing them again might cut the slices elsewhere. The
-    summaries are stored so that their size is known: if they are few, no row is shuffled again.
+    The rows are read twice, and must be partitioned alike both times. The summaries are stored so
+    that their size is known: if they are few, no row is shuffled.
     """
     keys = [*group, *slice_by]
-    stored = cut_lineage(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    sizes = stored.groupBy(*keys).agg(F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first"))
-    placed = stored.join(stash(_place_slices(sizes, group, slice_by)), keys)
+    serial = rows.withColumn("_serial", F.monotonically_increasing_id())
+    sizes = serial.groupBy(*keys).agg(F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first"))
+    placed = serial.join(stash(_place_slices(sizes, group, slice_by)), keys)
     placed = placed.withColumn("position", F.expr("_start + _serial - _first"))
     return placed.select(*rows.columns, "position", "group_size")
 
@@ -43,18 +48,60 @@ def shuffle_rows(
     """Add each row's ``position`` in a seeded permutation of its group, and the ``group_size``.
 
     The order is that of a hash of the seed and the row's unique ``key``, so it depends neither on
-    row order nor on the cluster. The hash's leading bits give even slices without sampling.
+    row order nor on the cluster. Without groups, the result's partitions follow that order too.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw, keys = f"xxhash64({int(seed)}L, {', '.join(key)})", [*group, "_slice"]
-    slice_bits = partitions.bit_length() + 2
-    sliced = rows.withColumn("_slice", F.expr(f"shiftright({draw}, {64 - slice_bits})"))
+    sliced, n_tasks = draw_slices(rows, draw, group)
     sizes = sliced.groupBy(*keys).agg(F.expr("count(*) AS _size"))
+    places = _place_slices(sizes, group, ["_slice"])
+    if not group:
+        sliced, places = sliced.repartitionById(n_tasks, "_slice"), F.broadcast(places)
     ranked = sliced.withColumn("_rank", F.expr(f"row_number() {_over(keys, [draw, *key])}"))
-    placed = ranked.join(_place_slices(sizes, group, ["_slice"]), keys)
+    placed = ranked.join(places, keys)
     return placed.selectExpr(*rows.columns, "_start + _rank - 1 AS position", "group_size")
 
 
+def draw_slices(rows: DataFrame, draw: str, group: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add ``_slice``, an equal range of the 64-bit hash ``draw``. Also gives the most slices.
+
+    A group gets slices in proportion to its size, but no more than the shuffle has partitions.
+    """
+
+    def slice_of(n_slices: object):
+        return F.expr(f"int(shiftright((shiftright({draw}, 32) + {1 << 31}) * {n_slices}, 32))")
+
+    most = shuffle_partitions(rows.sparkSession)
+    if not group:
+        most = min(math.ceil(rows.count() / _LEAST_SLICE_ROWS) or 1, most)
+        return rows.withColumn("_slice", slice_of(most)), most
+    n_slices = F.expr(f"least(ceil(count(*) / {_LEAST_SLICE_ROWS}), {most}) AS _n_slices")
+    large = stash(rows.groupBy(*group).agg(n_slices).where("_n_slices > 1"))
+    sized = look_up(rows, large, group, f"pmod({draw}, {most} * 4096L)")
+    return sized.withColumn("_slice", slice_of("nvl(_n_slices, 1)")).drop("_n_slices"), most
+
+
+def running_counts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], conditions: Mapping[str, str]
+) -> DataFrame:
+    """Add, under each name, how many rows of the group up to this one meet its condition.
+
+    Group columns must not be null.
+    """
+    stored, keys = cut_lineage(_range_slices(rows, [*group, *order])), [*group, "_slice"]
+    so_far = _over(keys, order, "ROWS UNBOUNDED PRECEDING")
+    counts = (f"count_if({condition}) {so_far} AS {name}" for name, condition in conditions.items())
+    local = stored.selectExpr("*", *counts)
+    last_row = F.max(F.struct(*group, *conditions)).alias("_last")
+    ends = local.groupBy("_slice").agg(last_row).select("_slice", "_last.*")
+    one_per_partition = ends.selectExpr(
+        *group,
+        f"lead(_slice) {_over([], ['_slice'])} AS _slice",
+        *(f"sum({name}) {_over(group, ['_slice'])} AS _{name}" for name in conditions),
+    )
+    joined = local.join(F.broadcast(one_per_partition), keys, "left")
+    return joined.selectExpr(*rows.columns, *(f"{n} + nvl(_{n}, 0) AS {n}" for n in conditions))
+
+
 def running_max(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

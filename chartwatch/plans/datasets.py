@@ -5,18 +5,19 @@
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from chartwatch.domain import SPLITS
 from chartwatch.operators.corpus import LINE_KEY, accepted_lines, check_lines
-from chartwatch.operators.examples import NumberedFiles
+from chartwatch.operators.examples import NumberedFiles, file_verdicts, used_pairs
 from chartwatch.operators.ordering import shuffle_rows
 from chartwatch.operators.splits import SHUFFLE_SEED, Counts, Percentages, cut_splits
-from chartwatch.session import side_by_side, stash
+from chartwatch.session import cached, side_by_side, stash
 from chartwatch.sources.outputs import replace_table
-from chartwatch.sources.text_files import write_series_text
+from chartwatch.sources.text_files import write_ordered_text
 
 log = logging.getLogger(__name__)
 
@@ -28,19 +29,22 @@ def prepare_corpora(
     seed: int = SHUFFLE_SEED,
     sizes: Percentages | Counts = Percentages(),
 ) -> DataFrame:
-    """Label, shuffle and split the lines of raw corpora. Returns the stored series."""
+    """Label, shuffle and split the lines of raw corpora. Returns the stored series.
+
+    The text is parsed once and shuffled once. That shuffle orders both outputs.
+    """
     refused_text = "IF(verdict = 'accepted', NULL, line_text) AS line_text"
     checked = stash(check_lines(lines, corpora).selectExpr("* EXCEPT (line_text)", refused_text))
     refused = checked.where("verdict != 'accepted'").select(*LINE_KEY, "verdict", "line_text")
-    splits = cut_splits(shuffle_rows(accepted_lines(checked), LINE_KEY, seed), sizes)
-    series = _store(splits, refused, output)
-    write_series_text(series, ["split_idx"], output)
-    return series
+    with cached(cut_splits(shuffle_rows(accepted_lines(checked), LINE_KEY, seed), sizes)) as splits:
+        write_text = partial(write_ordered_text, splits, ["split_idx"], output)
+        return _store(splits, refused, output, write_text)
 
 
 def import_examples(files: NumberedFiles, output: str) -> DataFrame:
-    """Pair numbered files once, so later jobs read one table. Returns the stored examples."""
-    return _store(files.examples(), files.audit().where("verdict != 'used'"), output)
+    """Parse and pair numbered files once, for later jobs to read. Returns the stored examples."""
+    with cached(files.pairs()) as pairs:
+        return _store(used_pairs(pairs), file_verdicts(pairs).where("verdict != 'used'"), output)
 
 
 def store_series(series: DataFrame, output: str) -> DataFrame:
@@ -59,7 +63,6 @@ def quarantine(refused: DataFrame, output: str) -> None:
         log.info("%d left out as %s, see %s/quarantine", count, reason, output)
 
 
-def _store(series: DataFrame, refused: DataFrame, output: str) -> DataFrame:
-    writes = partial(store_series, series, output), partial(quarantine, refused, output)
-    stored, _ = side_by_side(series.sparkSession, *writes)
-    return stored
+def _store(series: DataFrame, refused: DataFrame, output: str, *also: Callable) -> DataFrame:
+    writes = partial(store_series, series, output), partial(quarantine, refused, output), *also
+    return side_by_side(series.sparkSession, *writes)[0]

@@ -14,10 +14,10 @@ from chartwatch.functions.messages import utc_time
 from chartwatch.model.classifier import Classifier
 from chartwatch.model.descent import Settings
 from chartwatch.operators.examples import NumberedFiles
-from chartwatch.operators.metrics import class_scores, confusion_counts, grade, rank_models
+from chartwatch.operators.metrics import class_scores, confusion_counts, grade, quality, rank_models
 from chartwatch.operators.scoring import score, score_with_each
 from chartwatch.session import cut_lineage, side_by_side
-from chartwatch.sources.model_store import ModelStore
+from chartwatch.sources.model_store import ModelStore, by_groups
 from chartwatch.sources.outputs import write_table
 from chartwatch.sources.tables import small_table
 from chartwatch.training.fitting import EPOCHS, fit
@@ -55,7 +55,7 @@ class ModelFolder:
         measure_train_loss: bool = False,
     ) -> tuple[Classifier, Journal]:
         """Fit a model to the train split, save it, and return it as loaded from the store."""
-        training, validation = _deal_both(examples, key)
+        training, validation = _deal_both(examples, key, settings)
         training.require_examples("training")
         name = hashlib.sha256(f"{training.fingerprint} {settings}".encode()).hexdigest()[:16]
         journal = Journal(self.spark, f"{self.path}/journals/{name}")
@@ -84,7 +84,7 @@ def trace_learning(
 ) -> Journal:
     """Train only to see how it goes: the journal at ``path`` is all that is kept."""
     journal = Journal(examples.sparkSession, path)
-    fit(*_deal_both(examples, key), journal, settings, epochs, measure_train_loss)
+    fit(*_deal_both(examples, key, settings), journal, settings, epochs, measure_train_loss)
     return journal
 
 
@@ -97,7 +97,7 @@ def fine_tune(
 ) -> tuple[Classifier, Classifier]:
     """Train the current model further and save it as a new version. Returns the old and the new."""
     old = store.load()
-    (run,) = train(_deal(examples, key, TRAIN), [Run.continuing(old, settings)], epochs)
+    (run,) = train(_deal(examples, key, TRAIN, settings), [Run.continuing(old, settings)], epochs)
     return old, store.save(run.model, run.settings)
 
 
@@ -110,7 +110,7 @@ def descend_full_batch(
 ) -> DataFrame:
     """Update the current model by whole-split gradients and save it. Returns the loss curve."""
     start = Run.continuing(store.load(), settings)
-    path = list(follow_gradient(_deal(examples, key, TRAIN), start, updates))
+    path = list(follow_gradient(_deal(examples, key, TRAIN, settings), start, updates))
     if path:
         last, _ = path[-1]
         store.save(last.model, last.settings)
@@ -127,7 +127,7 @@ def tune(
     epochs: int = TRIAL_EPOCHS,
 ) -> DataFrame:
     """Try the settings of a grid and save the first model with the best validation accuracy."""
-    trials = try_settings(*_deal_both(examples, key), grid, epochs)
+    trials = try_settings(*_deal_both(examples, key, grid[0]), grid, epochs)
     best, _ = max(trials, key=lambda trial: trial[1].accuracy)
     store.save(best.model, best.settings)
     rows = [
@@ -144,12 +144,16 @@ def tune(
 
 def promote_best(files: NumberedFiles, candidates: ModelStore, serving: ModelStore) -> DataFrame:
     """Rank the candidates on the validation split, and make the best current in ``serving``."""
-    models = {model.model_id: model for model in candidates.history()}
     validation = files.only(VALIDATE)
-    scored = validation.attach_labels(score_with_each(validation.series(), list(models.values())))
-    ranking = cut_lineage(rank_models(grade(scored), candidates.usable()))
+
+    def measure(models: list[Classifier]) -> DataFrame:
+        scored = validation.attach_labels(score_with_each(validation.series(), models))
+        return grade(scored).groupBy("model_id").agg(*quality())
+
+    measured = by_groups(candidates.history(), measure)
+    ranking = cut_lineage(rank_models(measured, candidates.usable()))
     for best in ranking.where("model_rank = 1").collect():
-        saved = serving.save(models[best.model_id], model_id=best.model_id)
+        saved = serving.save(candidates.load(best.model_id), model_id=best.model_id)
         log.info("model %d now serves as version %d", best.model_id, saved.model_id)
     return ranking
 
@@ -183,10 +187,10 @@ def _split(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(f"split = '{split}'")
 
 
-def _deal(examples: DataFrame, key: Sequence[str], split: str) -> Shards:
-    return Shards.deal(_split(examples, split), key)
+def _deal(examples: DataFrame, key: Sequence[str], split: str, settings: Settings) -> Shards:
+    return Shards.deal(_split(examples, split), key, settings.replica_size)
 
 
-def _deal_both(examples: DataFrame, key: Sequence[str]) -> list[Shards]:
-    deals = (partial(_deal, examples, key, split) for split in (TRAIN, VALIDATE))
+def _deal_both(examples: DataFrame, key: Sequence[str], settings: Settings) -> list[Shards]:
+    deals = (partial(_deal, examples, key, split, settings) for split in (TRAIN, VALIDATE))
     return side_by_side(examples.sparkSession, *deals)

@@ -4,27 +4,83 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from chartwatch.functions.messages import local_clock
 from chartwatch.operators.messages import encode_lines
+from chartwatch.sources.commits import AppendTable
 from chartwatch.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+# The largest message that a Kafka broker accepts unless it is told otherwise, rounded down.
+MAX_VALUE_BYTES = 1_000_000
+
+_RECEIPT_SCHEMA = (
+    "feed_id BIGINT, line_no BIGINT, topic STRING, msg_key STRING, msg_value STRING, failure STRING"
+)
+
 
 class DeliveryError(RuntimeError):
     """Not every message reached its topic."""
 
 
-def publish_lines(lines: DataFrame, topic: Topic) -> None:
+def publish_lines(lines: DataFrame, topic: Topic) -> int:
     """Send every ``line_text`` that is not null, unparsed, keyed by its ``queued_at``."""
-    publish(encode_lines(lines), topic)
+    return publish(encode_lines(lines), topic)
 
 
-def publish(messages: DataFrame, topic: Topic) -> None:
-    """Send ``msg_key`` and ``msg_value``, and return only when all are delivered."""
+def publish(messages: DataFrame, topic: Topic, token: str | None = None) -> int:
+    """Send ``msg_key`` and ``msg_value``. Returns their number, once all are delivered."""
+    sent = Observation()
     try:
-        topic.write(messages)
+        topic.write(messages.observe(sent, F.count("*").alias("n")), token)
     except (Py4JJavaError, PySparkException, OSError) as error:
         raise DeliveryError(f"could not deliver all messages to {topic}: {error}") from error
-    log.info("delivered all messages to %s", topic)
+    n_delivered = sent.get.get("n", 0)
+    log.info("delivered %d messages to %s", n_delivered, topic)
+    return n_delivered
+
+
+def publish_with_receipts(
+    lines: DataFrame, topic: Topic, path: str, max_value_bytes: int = MAX_VALUE_BYTES
+) -> DataFrame:
+    """Send numbered lines keyed by their own send time, and return the receipt of each.
+
+    A value over the topic's limit fails by itself. Messages are stamped as they enter an outbox,
+    and sent from there, so even a repeated task sends the key that the receipt shows. The outbox
+    joins the `receipt_table` at ``path`` only when everything in it is delivered or has failed.
+    """
+    receipts = receipt_table(lines.sparkSession, path)
+    is_too_large = F.octet_length("msg_value") > max_value_bytes
+    stamped = encode_lines(lines.withColumn("queued_at", local_clock())).select(
+        "feed_id",
+        "line_no",
+        F.lit(topic.name).alias("topic"),
+        "msg_key",
+        F.when(~is_too_large, F.col("msg_value")).alias("msg_value"),
+        F.when(is_too_large, f"value is larger than {max_value_bytes} bytes").alias("failure"),
+    )
+    number = receipts.next_number()
+    with receipts.pending(stamped) as outbox:
+        n_delivered = publish(outbox.where("failure IS NULL"), topic)
+        log.info("%d messages failed, see %s", outbox.count() - n_delivered, path)
+    return receipts.read_part(number)
+
+
+def receipt_table(spark: SparkSession, path: str) -> AppendTable:
+    """For every message of every run, its topic, key and value, or the ``failure``."""
+    return AppendTable(spark, path, _RECEIPT_SCHEMA)
+
+
+def delivery_report(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """For each feed: its lines, the messages delivered and failed, and the bytes delivered."""
+    outcomes = receipts.selectExpr("feed_id", "failure", "octet_length(msg_value) AS n_bytes")
+    both = outcomes.unionByName(lines.selectExpr("feed_id", "1 AS line"), allowMissingColumns=True)
+    return both.groupBy("feed_id").agg(
+        F.expr("count(line) AS n_lines"),
+        F.expr("count(n_bytes) AS n_delivered"),
+        F.expr("count(failure) AS n_failed"),
+        F.expr("coalesce(sum(n_bytes), 0) AS bytes_delivered"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartwatch.operators.corpus import check_lines
 from chartwatch.operators.lookup import look_up
 from chartwatch.session import stash
-from chartwatch.sources.commits import DELETED, KeyedTable
+from chartwatch.sources.commits import DELETED, N_BUCKETS, KeyedTable
 
 _KEY = ("source_url", "line_no")
 _SCHEMA = (
@@ -19,11 +19,12 @@ class LatestSeries:
     """The stored series, keyed by source and line.
 
     Each source also has a row without a line number that names its present fetch. It is committed
-    together with the lines, and remembers a fetch even if none of its lines was accepted.
+    together with the lines, and remembers a fetch even if none of its lines was accepted. The
+    table is bucketed by source, so a load reads only the buckets of the sources that it brings.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, _KEY)
+        self.table = KeyedTable(spark, path, _SCHEMA, _KEY, N_BUCKETS)
 
     def read(self) -> DataFrame:
         """The accepted lines of every source's latest corpus."""
@@ -35,7 +36,7 @@ class LatestSeries:
         Only a fetch newer than the stored one replaces a source's rows, so loads may come in any
         order, twice, or again after a failure.
         """
-        stored = self.table.read()
+        stored = self.table.matching(corpora.select("source_url"))
         present = stored.where("line_no IS NULL").selectExpr(
             "source_url", "struct(fetched_at, corpus_id) AS present"
         )

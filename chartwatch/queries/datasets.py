@@ -26,6 +26,28 @@ from chartwatch.sources.text_files import read_series_text, write_series_text
 from chartwatch.streaming.importing import import_arriving_files
 
 
+def scan_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series in every valid, numbered feature file, whether or not it is in range."""
+    return numbered_files(spark, data_dir).series()
+
+
+SCAN_SEQUENCE_FILES_SQL = f"""
+WITH {sql.EXAMPLES}
+SELECT dataset_id, split, file_no, series_text FROM features
+WHERE status = 'valid' AND split IS NOT NULL"""
+
+
+def scan_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class in every valid, numbered label file, whether or not it is in range."""
+    labels = check_labels(read_table(spark, data_dir, "label_files"))
+    return labels.where("is_valid AND split IS NOT NULL").select(*EXAMPLE_KEY, "label")
+
+
+SCAN_LABEL_FILES_SQL = f"""
+WITH {sql.EXAMPLES}
+SELECT dataset_id, split, file_no, label FROM marks WHERE label IS NOT NULL AND split IS NOT NULL"""
+
+
 def select_split_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature files whose numbers lie within their split's range. No content is read."""
     files = read_file_tables(spark, data_dir, spread=False)
@@ -142,8 +164,7 @@ FROM {sql.steps("examples")}"""
 
 def one_hot_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid, numbered label file as an indicator for each of the six classes."""
-    labels = check_labels(read_table(spark, data_dir, "label_files"))
-    encoded = labels.where("is_valid AND split IS NOT NULL").withColumn("target", one_hot("label"))
+    encoded = scan_label_files(spark, data_dir).withColumn("target", one_hot("label"))
     return encoded.select(*EXAMPLE_KEY, "label", *per_class("target", "y"))
 
 

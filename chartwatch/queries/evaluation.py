@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch.domain import TEST, VALIDATE
+from chartwatch.model.classifier import Classifier
 from chartwatch.operators import metrics
 from chartwatch.operators.bootstrap import bootstrap_intervals
 from chartwatch.operators.calibration import best_temperature, reliability_bins
@@ -12,6 +13,8 @@ from chartwatch.operators.examples import FILE_ORDER
 from chartwatch.operators.scoring import predict_steps, score, score_logarithms, score_with_each
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import corpus_tables, current_model, numbered_files, saved_models
+from chartwatch.sources.model_store import by_groups
+from chartwatch.sources.tables import small_table
 
 _TEST = "examples WHERE split = 'test'"
 _SCORED_TEST = f"WITH RECURSIVE {sql.EXAMPLES}, {sql.scored(_TEST)}"
@@ -32,9 +35,13 @@ LEFT JOIN scored USING (label, prediction) GROUP BY ALL"""
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy on the test split, for every usable model."""
     store, files = saved_models(spark, data_dir), numbered_files(spark, data_dir, TEST)
-    scored = files.attach_labels(score_with_each(files.series(), store.history()))
-    counts = metrics.confusion_counts(scored, store.usable().select("model_id"))
-    return metrics.class_scores(counts, ["model_id"])
+
+    def count(models: list[Classifier]) -> DataFrame:
+        ids = small_table(spark, [(model.model_id,) for model in models], "model_id BIGINT")
+        scored = files.attach_labels(score_with_each(files.series(), models))
+        return metrics.confusion_counts(scored, ids)
+
+    return metrics.class_scores(by_groups(store.history(), count), ["model_id"])
 
 
 CLASSIFICATION_REPORT_SQL = f"""

@@ -1,5 +1,7 @@
 """Messages: making, sending, receiving and checking them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwatch.functions.classes import last_step_mask
@@ -12,7 +14,7 @@ from chartwatch.operators.messages import (
     encode_lines,
     valid_messages,
 )
-from chartwatch.plans.publishing import publish_lines
+from chartwatch.plans.publishing import delivery_report, publish_lines, publish_with_receipts
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import current_model, stored_topic, valid_feed
 from chartwatch.session import scratch_folder
@@ -60,6 +62,20 @@ def write_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISHED_MESSAGES_SQL = f"SELECT msg_key, msg_value FROM ({ENCODE_MESSAGE_SQL})"
 
 
+def report_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed got delivered, by its receipts, to a topic that takes up to 1,024 bytes."""
+    lines, folder = read_table(spark, data_dir, "feed_lines"), scratch_folder(spark)
+    topic = FolderTopic(f"{folder}/topic")
+    return delivery_report(lines, publish_with_receipts(lines, topic, f"{folder}/receipts", 1024))
+
+
+REPORT_DELIVERIES_SQL = f"""
+SELECT feed_id, count(*) AS n_lines, count(*) FILTER (strlen(msg_value) <= 1024) AS n_delivered,
+    count(msg_value) - n_delivered AS n_failed,
+    sum(if(strlen(msg_value) <= 1024, strlen(msg_value), 0))::BIGINT AS bytes_delivered
+FROM feed_lines LEFT JOIN ({ENCODE_MESSAGE_SQL}) USING (feed_id, line_no) GROUP BY feed_id"""
+
+
 def decode_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and value of every input message as text."""
     decoded = decode_messages(read_table(spark, data_dir, "input_messages"))
@@ -72,7 +88,7 @@ DECODE_MESSAGE_SQL = f"SELECT {_DECODED} FROM input_messages"
 
 def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input topic, followed from its earliest offset into a readable archive."""
-    topic = stored_topic(spark, data_dir, "input_messages")
+    topic = replace(stored_topic(spark, data_dir, "input_messages"), may_repeat_offsets=False)
     return land_results(spark, topic, scratch_folder(spark)).drain()
 
 

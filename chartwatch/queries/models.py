@@ -13,6 +13,7 @@ from chartwatch.queries.inputs import (
     scratch_store,
     valid_feed,
 )
+from chartwatch.sources.model_store import by_groups
 
 _ANSWER = ("class_name", "confidence")
 
@@ -50,8 +51,9 @@ SAVE_MODEL_SQL = f"WITH RECURSIVE {sql.FEED}, {sql.scored(_VALID_FEED)} {_ANSWER
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that each loadable version, behind its own normalizer, gives to the feed."""
-    scored = score_with_each(valid_feed(spark, data_dir), saved_models(spark, data_dir).history())
-    return scored.select("feed_id", "line_no", "model_id", *_ANSWER)
+    feed, store = valid_feed(spark, data_dir), saved_models(spark, data_dir)
+    columns = "feed_id", "line_no", "model_id", *_ANSWER
+    return by_groups(store.history(), lambda models: score_with_each(feed, models).select(*columns))
 
 
 LOAD_MODEL_SQL = f"""WITH RECURSIVE {sql.FEED}, {sql.scored(_VALID_FEED, "true")} {_ANSWERS}"""

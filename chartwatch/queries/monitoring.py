@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartwatch.model.classifier import Classifier
 from chartwatch.operators import traffic
 from chartwatch.operators.messages import valid_messages
 from chartwatch.operators.scoring import score, score_with_each
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import current_model, saved_models
 from chartwatch.session import scratch_folder
+from chartwatch.sources.model_store import by_groups
+from chartwatch.sources.numbered_files import stream_file_tables
 from chartwatch.sources.tables import read_spread, read_table, stream_table
+from chartwatch.streaming.accuracy import track_live_accuracy
 from chartwatch.streaming.lateness import flag_late_messages
 from chartwatch.streaming.matching import match_results
 from chartwatch.streaming.monitors import count_classes, track_abnormal_rate, track_input_drift
@@ -19,9 +23,13 @@ _INPUTS, _RESULTS = "input_messages", "result_messages"
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the answers to live traffic differ between the current model and each earlier one."""
     store = saved_models(spark, data_dir)
-    models = store.history() or [store.load()]
-    scored = score_with_each(valid_messages(read_spread(spark, data_dir, _INPUTS)), models)
-    return traffic.disagreement(scored, models[-1].model_id)
+    current, messages = store.load(), valid_messages(read_spread(spark, data_dir, _INPUTS))
+
+    def compare(earlier: list[Classifier]) -> DataFrame:
+        scored = score_with_each(messages, [*earlier, current])
+        return traffic.disagreement(scored, current.model_id)
+
+    return by_groups((m for m in store.history() if m.model_id != current.model_id), compare)
 
 
 MODEL_DISAGREEMENT_SQL = f"""
@@ -177,3 +185,20 @@ STREAM_LATE_MESSAGES_SQL = """
 SELECT partition_id, msg_offset, created_at,
     max(created_at) OVER (PARTITION BY partition_id ORDER BY msg_offset) AS newest_before
 FROM input_messages QUALIFY newest_before > created_at + INTERVAL 10 MINUTES"""
+
+
+def stream_live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model's real accuracy by day, from series and labels that land in any order."""
+    files, model = stream_file_tables(spark, data_dir), current_model(spark, data_dir)
+    return track_live_accuracy(files, model, scratch_folder(spark)).drain()
+
+
+_LANDED = """(
+    SELECT f.series, f.modified_at, m.label
+    FROM features f LEFT JOIN marks m USING (dataset_id, split, file_no)
+    WHERE f.in_range AND status = 'valid')"""
+STREAM_LIVE_ACCURACY_SQL = f"""
+WITH RECURSIVE {sql.EXAMPLES}, {sql.scored(_LANDED)}
+SELECT modified_at::DATE AS landed_on, count(*) AS n_answered, count(label) AS n_labelled,
+    {sql.ACCURACY} AS accuracy, avg({sql.LOSS}) FILTER (label IS NOT NULL) AS mean_loss
+FROM scored GROUP BY ALL"""

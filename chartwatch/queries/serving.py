@@ -4,7 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartwatch.functions.messages import decode_text
 from chartwatch.operators.messages import decode_messages
+from chartwatch.plans.repair import repair_answers
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import current_model, saved_models, stored_topic
 from chartwatch.session import scratch_folder
@@ -62,6 +64,36 @@ SELECT feed_id, line_no, strftime(f.queued_at, {sql.KEY_FORMAT}) AS msg_key, cla
 FROM feed_lines f LEFT JOIN scored USING (feed_id, line_no)"""
 
 
+def backfill_missing_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repair job: the answers sent for valid inputs that the output topic never answered."""
+    stored = (read_table(spark, data_dir, name) for name in ("input_messages", "result_messages"))
+    model, folder = current_model(spark, data_dir), scratch_folder(spark)
+    sent = repair_answers(*stored, model, FolderTopic(f"{folder}/answers"), f"{folder}/repaired")
+    return sent.withColumn("msg_key", decode_text("msg_key"))
+
+
+BACKFILL_MISSING_ANSWERS_SQL = f"""
+WITH RECURSIVE {sql.MESSAGES}, {sql.RESULTS},
+asked AS MATERIALIZED (
+    SELECT *, row_number() OVER (
+        PARTITION BY msg_key ORDER BY created_at, partition_id, msg_offset) AS place
+    FROM valid),
+told AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY msg_key ORDER BY created_at) AS place FROM results),
+queue(msg_key, n_results, n_answered) AS (
+    SELECT DISTINCT msg_key, 0, 0 FROM asked
+    UNION ALL
+    SELECT q.msg_key, n_results + 1, n_answered + coalesce(a.created_at <= t.created_at, false)::INT
+    FROM queue q
+    JOIN told t ON t.msg_key IS NOT DISTINCT FROM q.msg_key AND t.place = n_results + 1
+    LEFT JOIN asked a ON a.msg_key IS NOT DISTINCT FROM q.msg_key AND a.place = n_answered + 1),
+left_over AS (
+    SELECT * FROM asked a WHERE place > (
+        SELECT max(n_answered) FROM queue q WHERE q.msg_key IS NOT DISTINCT FROM a.msg_key)),
+{sql.scored("left_over")}
+SELECT partition_id, msg_offset, {sql.KEY} AS msg_key, class_name FROM scored"""
+
+
 def _answers(job, spark: SparkSession, data_dir: str) -> DataFrame:
     model, folder = current_model(spark, data_dir), scratch_folder(spark)
     inputs = stored_topic(spark, data_dir, "input_messages")

@@ -50,6 +50,13 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.epochs().drop("run_no", "iteration")
 
 
+def epoch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation precision, recall and F1, per class and macro-averaged, after every epoch."""
+    labelled = examples(spark, data_dir, TRAIN, VALIDATE)
+    journal = trace_learning(labelled, FILE_ORDER, scratch_folder(spark), measure_train_loss=False)
+    return journal.validation_report()
+
+
 def training_loss_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mini-batch loss of a training run at every 20th iteration, averaged over its replicas."""
     training = examples(spark, data_dir, TRAIN)

@@ -62,6 +62,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """The same rows, cut the same way in every job that reads them. Nothing is stored.
+
+    Spark otherwise cuts files anew for each job, by the number of cores that it has at the time.
+    """
+    session, plan = rows.sparkSession, rows._jdf
+    return DataFrame(session._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), session)
+
+
 def stash(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which has a known size and prunes its columns."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")

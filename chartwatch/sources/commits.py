@@ -1,24 +1,29 @@
 """Parquet tables that grow by whole commits, so that a repeated or stopped write does no harm.
 
-A commit is written under a hidden name and then renamed to ``commit=<number>-<token>``. Like
-Spark's own streaming checkpoints, this needs atomic renames and one writer at a time.
+A commit is written under a hidden name and then renamed to ``commit=<number>``. Like Spark's own
+streaming checkpoints, this needs atomic renames and one writer at a time. Writing only ever looks
+up names that it knows, so it costs the same however long the history is.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch.sources.folder import Folder
 from chartwatch.sources.tables import empty_table
 
 DELETED = "is_deleted"
+# Buckets for a keyed table that grows with its input and is read by key.
+N_BUCKETS = 16
 
-_DIGITS = 10
-_SNAPSHOT = "snapshot"
-_DEFINITION = "_definition.json"
+_DEFINITION, _LIVE_RUNS = "_definition.json", "_live.json"
+# Up to this many wanted values are handed to the scan, which then skips what holds none of them.
+_MOST_PUSHED_VALUES = 1000
 
 
 class AppendTable:
@@ -29,26 +34,42 @@ class AppendTable:
     ):
         self.spark, self.schema, self.partition_by = spark, schema, partition_by
         self.folder = Folder(spark, path)
+        self._n_known = 0
 
     def next_number(self) -> int:
-        """The number that the next commit will get; they count from 0."""
-        last = self.folder.last_name("commit=*")
-        return int(last.removeprefix("commit=")[:_DIGITS]) + 1 if last else 0
+        """The number that the next commit will get. They count from 0, without gaps."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.has(_commit(number))
+
+        stride = 1
+        while not is_free(self._n_known + stride - 1):
+            self._n_known, stride = self._n_known + stride, 2 * stride
+        unknown = range(self._n_known, self._n_known + stride - 1)
+        self._n_known += bisect_left(unknown, True, key=is_free)
+        return self._n_known
 
     def has(self, token: str) -> bool:
-        """Whether a write with this token has been committed."""
-        return self.folder.last_name(f"commit={'?' * _DIGITS}-{token}") is not None
+        """Whether a write with this token has been committed.
+
+        Such a write first claims a commit's name, and then proves it by a mark within the commit.
+        """
+        claimed = self.folder.names_descending(f"_claims/{token}/commit=*")
+        return any(self.folder.has(f"{name}/_token-{token}") for name in claimed)
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Add all of ``rows`` or none. A second write with the same token adds nothing."""
         if token and self.has(token):
             # A stream saves its state only while its batch is computed.
             rows.write.format("noop").mode("append").save()
-            return
-        attempt = uuid.uuid4().hex
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/_draft-{attempt}")
-        name = f"commit={self.next_number():0{_DIGITS}d}-{token or attempt}"
-        self.folder.rename(f"_draft-{attempt}", name)
+        else:
+            self._add(rows, token)
+
+    @contextmanager
+    def pending(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Store ``rows`` and lend them read back. They are added if the block ends well."""
+        with self._draft(rows) as draft:
+            yield self.spark.read.schema(self.schema).parquet(draft.path)
 
     def read(self) -> DataFrame:
         """The rows committed so far."""
@@ -56,17 +77,39 @@ class AppendTable:
             return empty_table(self.spark, self.schema)
         return self._scan(self.schema, [self.folder.path]).drop("commit")
 
+    def read_part(self, number: int, partition: str = "") -> DataFrame:
+        """The rows of one commit, or of one partition folder in it. Nothing else is listed."""
+        path = f"{self.folder.path}/{_commit(number)}/{partition}"
+        return self._scan(self.schema, [path]).drop("commit")
+
+    def _add(self, rows: DataFrame, token: str | None) -> None:
+        with self._draft(rows, token):
+            pass
+
+    @contextmanager
+    def _draft(self, rows: DataFrame, token: str | None = None) -> Iterator[Folder]:
+        hidden = f"_drafts/{uuid.uuid4().hex}"
+        draft = Folder(self.spark, f"{self.folder.path}/{hidden}")
+        rows.write.partitionBy(*self.partition_by).parquet(draft.path)
+        yield draft
+        name = _commit(self.next_number())
+        if token:
+            draft.touch(f"_token-{token}")
+            self.folder.touch(f"_claims/{token}/{name}")
+        self.folder.rename(hidden, name)
+
     def _scan(self, schema: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema}, commit STRING")
+        reader = self.spark.read.schema(f"{schema}, commit BIGINT")
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key. A write stores only its changes, and the latest one wins.
 
-    A written row whose optional column `DELETED` is true removes its key. Reading resolves the
-    commits since the last snapshot, which is taken by `compact` or after ``compact_after`` commits.
-    Commits before a snapshot are never read again and may be expired.
+    A written row whose optional column `DELETED` is true removes its key. Rows lie in buckets by
+    the first key column, and what a commit holds of a bucket is a *run*. When a bucket has more
+    than ``max_runs``, its newest are merged, along with any older run that they outweigh. So a row
+    is rewritten a logarithmic number of times. The last commit names the runs that still count.
     """
 
     def __init__(
@@ -75,45 +118,104 @@ class KeyedTable(AppendTable):
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_after: int | None = None,
+        n_buckets: int = 1,
+        max_runs: int = 16,
     ):
-        super().__init__(spark, path, schema)
-        self.key, self.compact_after = list(key), compact_after
+        super().__init__(spark, path, schema, ["bucket"])
+        self.key, self.n_buckets, self.max_runs = list(key), n_buckets, max_runs
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """A table that some job has written, with the schema and key stored beside it."""
+        """A table that some job has written, with the definition stored beside it."""
         return cls(spark, path, **json.loads(Folder(spark, path).read_text(_DEFINITION)))
 
-    def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Delete, then insert or replace. ``rows`` holds at most one new row for each key."""
-        if not self.folder.last_name(_DEFINITION):
-            definition = {"schema": self.schema, "key": self.key}
-            self.folder.write_text(_DEFINITION, json.dumps(definition))
-        super().write(rows, token)
-        if self.compact_after and len(self._live_commits()) > self.compact_after:
-            self.compact()
-
     def read(self) -> DataFrame:
         """The current row of every key."""
-        commits = self._live_commits()
-        if not commits:
-            return empty_table(self.spark, self.schema)
-        rows = self._scan(f"{self.schema}, {DELETED} BOOLEAN", commits)
-        if len(commits) > 1:
-            order = f"PARTITION BY {', '.join(self.key)} ORDER BY commit DESC, {DELETED}"
-            age = f"row_number() OVER ({order})"
-            rows = rows.withColumn("_age", F.expr(age)).where("_age = 1")
-        return rows.where(f"{DELETED} IS NOT TRUE").drop("commit", "_age", DELETED)
+        return _present(self._latest(self._live_runs()))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a ``wanted`` row in its columns, some leading key columns.
+
+        Only the buckets concerned are opened, and other keys are dropped before any is resolved.
+        """
+        runs, lead = self._live_runs(), F.col(self.key[0])
+        if not runs:
+            return self.read()
+        leads = wanted.select(lead, self._bucket()).distinct().take(_MOST_PUSHED_VALUES + 1)
+        if len(leads) > _MOST_PUSHED_VALUES:
+            return _present(self._latest(runs, wanted))
+        touched = runs.keys() & {f"bucket={bucket}" for _, bucket in leads}
+        latest = self._latest({bucket: runs[bucket] for bucket in touched}, wanted)
+        return _present(latest).where(lead.isin([value for value, _ in leads]))
 
     def compact(self) -> None:
-        """Store the current rows as a snapshot, so that reading needs no shuffle."""
-        super().write(self.read(), f"{uuid.uuid4().hex}-{_SNAPSHOT}")
-
-    def _live_commits(self) -> list[str]:
-        paths = []
-        for name in self.folder.names_descending("commit=*"):
-            paths.append(f"{self.folder.path}/{name}")
-            if name.endswith(_SNAPSHOT):
-                break
-        return paths
+        """Merge each bucket into one run, so that reading needs no shuffle."""
+        self._merge({bucket: runs for bucket, runs in self._live_runs().items() if len(runs) > 1})
+
+    def _add(self, rows: DataFrame, token: str | None) -> None:
+        """Delete, then insert or replace. ``rows`` holds at most one new row for each key."""
+        definition = {"schema": self.schema, "key": self.key, "n_buckets": self.n_buckets}
+        if not self.folder.has(_DEFINITION):
+            self.folder.write_text(_DEFINITION, json.dumps(definition))
+        live = self._add_runs(rows, self._live_runs(), token).items()
+        self._merge({bucket: _lightest(runs) for bucket, runs in live if len(runs) > self.max_runs})
+
+    def _merge(self, newest: dict[str, list]) -> None:
+        """Replace the newest runs of some buckets by one each. Deletions stay if runs precede."""
+        if newest:
+            live = self._live_runs()
+            older = live | {bucket: live[bucket][: -len(runs)] for bucket, runs in newest.items()}
+            whole = [int(bucket.removeprefix("bucket=")) for bucket in newest if not older[bucket]]
+            is_spent = F.expr(f"{DELETED} IS TRUE") & self._bucket().isin(whole)
+            self._add_runs(self._latest(newest).where(~is_spent), older)
+
+    def _add_runs(self, rows: DataFrame, live: dict[str, list], token: str | None = None) -> dict:
+        bucketed = rows.withColumn("bucket", self._bucket())
+        if self.n_buckets > 1:
+            bucketed = bucketed.hint("rebalance", "bucket")
+            bucketed = bucketed.sortWithinPartitions("bucket", *self.key)
+        with self._draft(bucketed, token) as draft:
+            for bucket in draft.names_descending("bucket=*"):
+                live.setdefault(bucket, []).append([self.next_number(), draft.size(bucket)])
+            draft.write_text(_LIVE_RUNS, json.dumps(live))
+        return live
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(self.n_buckets))
+
+    def _live_runs(self) -> dict[str, list]:
+        """The commit number and the bytes of each bucket's runs, the oldest first."""
+        number = self.next_number()
+        if not number:
+            return {}
+        return json.loads(self.folder.read_text(f"{_commit(number - 1)}/{_LIVE_RUNS}"))
+
+    def _latest(self, runs: dict[str, list], wanted: DataFrame | None = None) -> DataFrame:
+        """The last change that some runs hold for each key, or for each wanted one."""
+        schema, root = f"{self.schema}, {DELETED} BOOLEAN", self.folder.path
+        paths = [f"{root}/{_commit(n)}/{bucket}" for bucket, own in runs.items() for n, _ in own]
+        if not paths:
+            return empty_table(self.spark, schema)
+        rows = self._scan(schema, paths)
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+        if max(map(len, runs.values())) > 1:
+            order = f"PARTITION BY {', '.join(self.key)} ORDER BY commit DESC, {DELETED}"
+            rows = rows.withColumn("_age", F.expr(f"row_number() OVER ({order})")).where("_age = 1")
+        return rows.drop("commit", "bucket", "_age")
+
+
+def _commit(number: int) -> str:
+    return f"commit={number:010d}"
+
+
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+
+def _lightest(runs: list) -> list:
+    """The last two runs, and each earlier one that is no larger than those after it together."""
+    first = len(runs) - 2
+    while first and runs[first - 1][1] <= sum(size for _, size in runs[first:]):
+        first -= 1
+    return runs[first:]

@@ -17,14 +17,26 @@ class Folder:
         self._root = self._path_class(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         """Whether the path, which may be a glob, names anything."""
         return bool(self._files.globStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of exactly this name. Nothing is listed."""
+        return self._files.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of an entry and all that it holds."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def relative(self, file_path: str) -> Column:
         """The part below this folder of the absolute paths in a column."""
-        uri = self._files.makeQualified(self._root).toString()
-        depth = len([part for part in uri.split("/") if part])
+        depth = len([part for part in self.uri.split("/") if part])
         return F.regexp_replace(file_path, rf"\A(?:[^/]+/+){{{depth}}}", "")
 
     def create(self) -> None:
@@ -54,6 +66,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(old), target):
             raise OSError(f"could not move {old} to {new} in {self.path}")
 
+    def touch(self, name: str) -> None:
+        """Leave an empty file as a mark."""
+        self._files.createNewFile(self._child(name))
+
     def write_text(self, name: str, text: str) -> None:
         """Add a small file, which appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -72,13 +88,6 @@ class Folder:
         finally:
             stream.close()
 
-    def date_in_name_order(self, pattern: str) -> None:
-        """Give the matching files rising modification times, the order a file stream takes."""
-        statuses = self._files.globStatus(self._child(pattern)) or []
-        first = statuses[0].getModificationTime() if statuses else 0
-        for position, status in enumerate(statuses):
-            self._files.setTimes(status.getPath(), first + position, -1)
-
     def row_group_bytes(self) -> Iterator[int]:
         """If the path is a single Parquet file, the uncompressed size of each of its row groups."""
         if self._files.isFile(self._root):

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwatch.domain import DEFAULT_BLOCK_SIZE
+from chartwatch.functions.messages import local_clock
 from chartwatch.operators.examples import NumberedFiles
 from chartwatch.session import stash
 from chartwatch.sources.folder import Folder
 from chartwatch.sources.numbered_files import read_file_tables, read_file_tree
 from chartwatch.sources.tables import read_table, table_path
-from chartwatch.sources.text_files import read_corpus_folder, read_feed_files
+from chartwatch.sources.text_files import list_corpora, read_corpus_folder, read_feed_files
 
 
 def open_corpora(
@@ -17,9 +18,8 @@ def open_corpora(
     """Lines and corpora from a data folder, or from text files of the given block size."""
     if _has_table(spark, path, "corpus_lines"):
         return read_table(spark, path, "corpus_lines"), read_table(spark, path, "corpus_files")
-    lines = read_corpus_folder(spark, path)
-    corpora = lines.where("line_no = 0").selectExpr("corpus_id", f"{int(block_size)} AS block_size")
-    return lines, stash(corpora)
+    corpora = list_corpora(spark, path).selectExpr("corpus_id", f"{int(block_size)} AS block_size")
+    return read_corpus_folder(spark, path), stash(corpora)
 
 
 def open_numbered_files(spark: SparkSession, path: str) -> NumberedFiles:
@@ -38,7 +38,7 @@ def open_feed(spark: SparkSession, path: str, numbered: bool = False) -> DataFra
     if not numbered:
         return read_feed_files(spark, path)
     lines = read_corpus_folder(spark, path).withColumnRenamed("corpus_id", "feed_id")
-    return lines.selectExpr("*", "localtimestamp() AS queued_at")
+    return lines.withColumn("queued_at", local_clock())
 
 
 def _has_table(spark: SparkSession, path: str, name: str) -> bool:

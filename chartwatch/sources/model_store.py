@@ -2,8 +2,11 @@
 
 import json
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from chartwatch.model.classifier import Classifier, Normalizer
 from chartwatch.model.descent import Settings
 from chartwatch.model.network import weight_count
+from chartwatch.operators.ordering import running_max
+from chartwatch.session import cut_lineage
 from chartwatch.sources.commits import AppendTable
 from chartwatch.sources.tables import SCHEMAS, empty_table, small_table
 
@@ -19,8 +24,8 @@ log = logging.getLogger(__name__)
 
 MODEL_SCHEMA = SCHEMAS["saved_models"] + ", n_units INT, settings STRING"
 
-# Jobs that use all versions send them with every task: under 5 MB for the default network.
-MAX_VERSIONS_IN_USE = 1000
+# Versions that share a pass over the data, and travel with each of its tasks: about a megabyte.
+GROUP_SIZE = 250
 
 
 class NoUsableModel(LookupError):
@@ -55,12 +60,26 @@ class ModelStore:
         ordered = self.usable().orderBy("saved_at", "model_id", ascending=False)
         return [_classifier(row) for row in ordered.take(count)]
 
-    def history(self) -> list[Classifier]:
-        """All usable versions, the current one last."""
-        models = self.newest(MAX_VERSIONS_IN_USE + 1)
-        if len(models) > MAX_VERSIONS_IN_USE:
-            raise ValueError(f"{self.path} holds over {MAX_VERSIONS_IN_USE} models; archive some")
-        return models[::-1]
+    def history(self) -> Iterator[Classifier]:
+        """All usable versions, the current one last. They are fetched a few at a time."""
+        few = self.newest(GROUP_SIZE + 1)
+        return reversed(few) if len(few) <= GROUP_SIZE else _in_order(self.usable())
+
+    def in_force(self, times: DataFrame) -> Iterator[Classifier]:
+        """Like `history`, without versions that were current at none of a column of ``times``.
+
+        A store that is one group anyway is returned whole, which saves finding them.
+        """
+        few = self.newest(GROUP_SIZE + 1)
+        if len(few) <= GROUP_SIZE:
+            return reversed(few)
+        usable = self.usable()
+        saves = usable.selectExpr("saved_at AS time", "struct(saved_at, model_id) AS version")
+        events = saves.unionByName(times.toDF("time").distinct(), allowMissingColumns=True)
+        marked = events.selectExpr("*", "version IS NULL AS is_use")
+        passed = running_max(marked, [], ["time", "is_use"], "version", "current")
+        wanted = passed.where("is_use").select("current.model_id").distinct()
+        return _in_order(usable.join(wanted, "model_id", "left_semi"))
 
     def load(self, model_id: int | None = None) -> Classifier:
         """The named version, or else the current one."""
@@ -106,6 +125,23 @@ class ModelStore:
         self._table.write(source.usable().join(self.rows(), "model_id", "left_anti"))
 
 
+def by_groups[T](models: Iterator[T], apply: Callable[[list[T]], DataFrame]) -> DataFrame:
+    """The rows that ``apply`` gives for any number of versions, `GROUP_SIZE` at a time.
+
+    Each group's rows but the last's are stored, so its weights can be let go.
+    """
+    results = []
+    for group in batched(models, GROUP_SIZE):
+        results[-1:] = *map(cut_lineage, results[-1:]), apply(list(group))
+    return reduce(DataFrame.unionByName, results or [apply([])])
+
+
+def _in_order(versions: DataFrame) -> Iterator[Classifier]:
+    order = "saved_at", "model_id"
+    ranges = versions.repartitionByRange(versions.count() // GROUP_SIZE + 1, *order)
+    return map(_classifier, ranges.sortWithinPartitions(*order).toLocalIterator())
+
+
 def _defect() -> Column:
     expected_size = weight_count(F.expr(f"coalesce(n_units, {Settings.n_units})"))
     sound_normalizer = "greatest(abs(norm_mean), norm_std) < double('inf') AND norm_std > 0"

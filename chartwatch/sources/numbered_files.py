@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwatch.domain import TEST, TRAIN, VALIDATE
 from chartwatch.functions.messages import decode_text, utc_time
-from chartwatch.operators.examples import LABELS, NumberedFiles
-from chartwatch.sources.folder import Folder
-from chartwatch.sources.tables import read_spread, read_table, require_input, stream_table
-
-# The first and last file number of each split in a standard data set of 600 series.
-STANDARD_RANGES = ((TRAIN, 0, 449), (VALIDATE, 0, 89), (TEST, 0, 59))
+from chartwatch.operators.examples import FEATURES, LABELS, NumberedFiles, locate
+from chartwatch.session import stash
+from chartwatch.sources.file_tree import read_whole_files
+from chartwatch.sources.tables import read_spread, read_table, stream_table
 
 
 def read_file_tables(spark: SparkSession, data_dir: str, spread: bool = True) -> NumberedFiles:
@@ -35,21 +32,21 @@ def read_file_tree(
     """The files below ``root``, laid out as ``DATASET_ID/SPLIT/features/N.csv``.
 
     Files that are not within a numbered folder form data set 0, so ``root`` may also be a single
-    data set. Without ``ranges``, every data set has the standard ones. Spark does not list empty or
-    hidden files, so these count as absent.
+    data set. Without ``ranges``, every split runs from 0 to its highest number, so all its files
+    count. Empty and hidden files are read like any other.
     """
-    require_input(spark, root)
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    found = found.withColumn("path", Folder(spark, root).relative("path"))
+    found = read_whole_files(spark, root, skip=["split_ranges.parquet"])
     number = r"try_cast(regexp_extract(path, r'\A(0|-?[1-9]\d*)/') AS BIGINT) AS number"
     files = found.selectExpr("*", number).select(
         F.expr("coalesce(number, 0) AS dataset_id"),
         F.expr("IF(number IS NULL, path, substr(path, instr(path, '/') + 1)) AS file_path"),
         decode_text("content").alias("file_text"),
-        utc_time("modificationTime").alias("modified_at"),
+        utc_time("timestamp_micros(modified_micros)").alias("modified_at"),
     )
-    if ranges is None:
-        standard = f"inline(array{STANDARD_RANGES}) AS (split, min_index, max_index)"
-        ranges = files.select("dataset_id").distinct().selectExpr("dataset_id", standard)
     is_label = F.col("file_path").contains(f"{LABELS}/")
-    return NumberedFiles(files.where(~is_label), files.where(is_label), ranges)
+    features, labels = files.where(~is_label), files.where(is_label)
+    if ranges is None:
+        numbered = locate(features, FEATURES).union(locate(labels, LABELS)).dropna(subset="split")
+        bounds = F.expr("0L AS min_index"), F.expr("max(file_no) AS max_index")
+        ranges = stash(numbered.groupBy("dataset_id", "split").agg(*bounds))
+    return NumberedFiles(features, labels, ranges)

@@ -23,10 +23,10 @@ def replacing_writer(rows: DataFrame, output: str, name: str) -> DataFrameWriter
     The first write leaves a mark beside the folder. Without the mark, an existing one is refused.
     """
     folder, mark = Folder(rows.sparkSession, output), f"_wrote-{name}"
-    if not folder.last_name(mark):
-        if folder.last_name(name):
+    if not folder.has(mark):
+        if folder.has(name):
             raise FileExistsError(f"{output}/{name} was not written by this job and stays as it is")
-        folder.write_text(mark, "")
+        folder.touch(mark)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

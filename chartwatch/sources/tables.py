@@ -1,10 +1,12 @@
 """The Parquet tables of a data folder, with their declared schemas."""
 
+import re
 from collections.abc import Sequence
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +38,9 @@ SCHEMAS = {
 # One core works through less than this sooner than a shuffle could share it out.
 _BYTES_WORTH_SPREADING = 2 << 20
 
+# A backlog is streamed in batches of this size, so that a failure repeats little.
+BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -57,13 +62,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, skip: Sequence[str] = (), **options
+) -> DataFrame:
     """Follow all Parquet files below ``path`` as a stream, with the file source's ``options``.
 
-    No file is too old. By default, Spark skips one that lands dated a week behind the others.
+    Batches are bounded by bytes unless the options bound them. The files in ``skip`` are never
+    opened. No file is too old, whereas Spark by default skips one dated a week behind the others.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return spread(reader.options(**options).parquet(path), path)
+    defaults = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if "maxfilespertrigger" not in map(str.lower, options):
+        cores = spark.sparkContext.defaultParallelism
+        defaults["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * cores
+    rows = spark.readStream.schema(schema).options(**defaults).options(**options).parquet(path)
+    if skip:
+        scheme = r"^\w+:/+"
+        name = F.regexp_replace("_metadata.file_path", scheme, "")
+        rows = rows.where(~name.isin([re.sub(scheme, "", file) for file in skip]))
+    return spread(rows, path)
 
 
 def require_input(spark: SparkSession, path: str) -> None:

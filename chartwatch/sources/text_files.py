@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwatch.functions.messages import local_clock
 from chartwatch.operators.ordering import number_as_read
+from chartwatch.session import pin_partitions
 from chartwatch.sources.folder import Folder
 from chartwatch.sources.outputs import replacing_writer
 from chartwatch.sources.tables import require_input
@@ -19,19 +21,25 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
 
     A file named ``17.txt`` or ``corpus_id=17/...`` is corpus 17; any other gets a hash of its path.
     Large files are read in pieces by many tasks, and numbered the same however they are cut.
+    A first scan counts the lines of each piece, so no text is stored or shuffled.
     """
-    named = [f"try_cast(regexp_extract(file, r'{name}') AS BIGINT)" for name in _CORPUS_NAMES]
-    corpus_id = F.expr(f"coalesce({', '.join(named)}, xxhash64(file))")
-    lines = _read_pieces(spark, path).withColumn("corpus_id", corpus_id)
+    lines = _read_pieces(spark, path).withColumn("corpus_id", _corpus_id())
     numbered = number_as_read(lines, ["corpus_id"], _FILE_PIECE)
     return numbered.selectExpr("corpus_id", "position AS line_no", "value AS line_text")
 
 
+def list_corpora(spark: SparkSession, path: str) -> DataFrame:
+    """The ``corpus_id`` of every corpus that `read_corpus_folder` finds. No content is read."""
+    require_input(spark, path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.select(_file_name(spark, path)).select(_corpus_id().alias("corpus_id")).distinct()
+
+
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``line_text``, with the local time as ``queued_at``."""
+    """The lines of text files as ``line_text``, each with the time it is taken as ``queued_at``."""
     require_input(spark, path)
     lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.selectExpr("value AS line_text", "localtimestamp() AS queued_at")
+    return lines.select(F.col("value").alias("line_text"), local_clock().alias("queued_at"))
 
 
 def write_series_text(series: DataFrame, order: Sequence[str], output: str) -> None:
@@ -39,7 +47,12 @@ def write_series_text(series: DataFrame, order: Sequence[str], output: str) -> N
 
     A range shuffle gives every task a stretch of the order, so the files' names sort in it too.
     """
-    ordered = series.repartitionByRange("split", *order).sortWithinPartitions("split", *order)
+    write_ordered_text(series.repartitionByRange("split", *order), order, output)
+
+
+def write_ordered_text(series: DataFrame, order: Sequence[str], output: str) -> None:
+    """Like `write_series_text`, for series whose partitions follow the order already."""
+    ordered = series.sortWithinPartitions("split", *order)
     writer = replacing_writer(ordered.select("split", "series_text"), output, "text")
     writer.partitionBy("split").option("maxRecordsPerFile", 0).text(f"{output}/text")
 
@@ -53,9 +66,20 @@ def read_series_text(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Lines pass the pinning as bytes, which keeps those that are not UTF-8 as they are."""
     require_input(spark, path)
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        Folder(spark, path).relative("_metadata.file_path").alias("file"),
+    pieces = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        _file_name(spark, path),
         F.expr("_metadata.file_block_start AS first_byte"),
-        "value",
+        F.col("value").cast("binary"),
     )
+    return pin_partitions(pieces).withColumn("value", F.col("value").cast("string"))
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    return Folder(spark, path).relative("_metadata.file_path").alias("file")
+
+
+def _corpus_id() -> Column:
+    named = [f"try_cast(regexp_extract(file, r'{name}') AS BIGINT)" for name in _CORPUS_NAMES]
+    return F.expr(f"coalesce({', '.join(named)}, xxhash64(file))")

@@ -3,6 +3,7 @@
 Both are read as `MESSAGE_SCHEMA` and written from ``msg_key`` and ``msg_value``, as text or bytes.
 """
 
+import json
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -17,7 +18,9 @@ from chartwatch.sources.tables import MESSAGE_SCHEMA, empty_table, stream_parque
 KAFKA_FORMAT = "kafka"
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
-_BATCH_BYTES_PER_CORE = 1 << 30
+# About a gigabyte of series.
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+_SKIPPED = "skipped-files.json"
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -26,8 +29,9 @@ _ROW_BITS = 33
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector, and is written at least once.
 
-    ``options`` go to the connector unchanged: credentials, ``maxOffsetsPerTrigger`` to bound a
-    batch, or ``minPartitions`` to cut a busy partition into more tasks than the default.
+    Keys are times that many messages share, so records are spread without regard to them. A
+    backlog is followed in bounded batches. ``options`` go to the connector and override these
+    defaults: credentials, ``maxOffsetsPerTrigger``, or ``minPartitions`` for a busy partition.
     """
 
     servers: str
@@ -41,11 +45,17 @@ class KafkaTopic:
 
     def follow(self, spark: SparkSession, checkpoint: str, start: str = EARLIEST) -> DataFrame:
         """The messages as a stream. ``start`` applies until ``checkpoint`` holds progress."""
-        return self._load(spark, spark.readStream, start)
+        bound = _BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return self._load(spark, spark.readStream.option("maxOffsetsPerTrigger", bound), start)
 
     def write(self, messages: DataFrame, token: str | None = None) -> None:
         """Send the messages, returning once all in-sync replicas have each of them."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "topic": self.name,
+            "kafka.acks": "all",
+            "kafka.partitioner.ignore.keys": "true",
+        }
         records = messages.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
         records.write.format(KAFKA_FORMAT).options(**options | self.options).mode("append").save()
 
@@ -71,13 +81,18 @@ class FolderTopic:
     """A stored topic: an archive, or a hand-over between jobs that have no broker.
 
     Every writing task is a partition. Offsets rise from write to write, with gaps, and a write
-    that carries a token happens exactly once. A backlog is followed in bounded batches, so that a
-    failure repeats little; ``options`` for Spark's file source replace that default.
+    that carries a token happens exactly once. ``options`` go to Spark's file source. An archive of
+    deliveries ``may_repeat_offsets``; saying that it does not spares its consumers their state.
     """
 
     path: str
     options: dict[str, str] = field(default_factory=dict, repr=False)
-    may_repeat_offsets: ClassVar[bool] = True
+    may_repeat_offsets: bool = field(default=True, repr=False)
+
+    @property
+    def name(self) -> str:
+        """What the topic is called in receipts and logs."""
+        return self.path
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
@@ -90,17 +105,11 @@ class FolderTopic:
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
         Folder(spark, self.path).create()
-        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        options = self.options or {"maxBytesPerTrigger": batch_bytes}
-        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, **options)
-        skipped = AppendTable(spark, f"{checkpoint}/skipped", "partition_id BIGINT, up_to BIGINT")
-        if start == LATEST and not Folder(spark, f"{checkpoint}/metadata").exists():
-            ends = self.read(spark).groupBy("partition_id").agg(F.expr("max(msg_offset) AS up_to"))
-            skipped.write(ends, "start")
-        if not skipped.has("start"):
-            return messages
-        messages = messages.join(skipped.read(), "partition_id", "left")
-        return messages.where("up_to IS NULL OR msg_offset > up_to").drop("up_to")
+        progress = Folder(spark, checkpoint)
+        if start == LATEST and not progress.has("metadata") and not progress.has(_SKIPPED):
+            progress.write_text(_SKIPPED, json.dumps(self.read(spark).inputFiles()))
+        skip = json.loads(progress.read_text(_SKIPPED)) if progress.has(_SKIPPED) else ()
+        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, skip, **self.options)
 
     def write(self, messages: DataFrame, token: str | None = None) -> None:
         """Add all of the messages or none."""

@@ -1,56 +1,29 @@
 """Growing the table of examples while feature and label files land, in either order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chartwatch.operators.examples import (
-    EXAMPLE_KEY,
-    NumberedFiles,
-    check_features,
-    check_labels,
-    mark_range,
-)
-from chartwatch.session import cached
-from chartwatch.sources.commits import DELETED, AppendTable, KeyedTable
+from chartwatch.operators.examples import EXAMPLE_KEY, NumberedFiles, check_features, check_labels
+from chartwatch.sources.commits import AppendTable
 from chartwatch.sources.tables import stream_parquet
-from chartwatch.streaming.job import COMPACT_AFTER, Batch, StreamJob, output_path
+from chartwatch.streaming.job import StreamJob, output_path
+from chartwatch.streaming.pairing import pair_arrivals
 
-_CONTENT = ("label", "series_text", "ready_at")
-_COLUMNS = (*EXAMPLE_KEY, *_CONTENT)
+_COLUMNS = (*EXAMPLE_KEY, "label", "series_text", "ready_at")
 _FILE_SCHEMA = (
     "dataset_id BIGINT, file_no BIGINT, label INT, series_text STRING, ready_at TIMESTAMP_NTZ"
 )
-_SCHEMA = f"{_FILE_SCHEMA}, split STRING"
 
 
 def import_arriving_files(files: NumberedFiles, folder: str) -> StreamJob:
     """Append each example, by split, in the batch that brings the second of its files.
 
-    The features and labels of ``files`` are streams. A stream-to-stream join without a watermark
-    would hold every file for ever; here a file is kept only while it waits for its partner.
+    The features and labels of ``files`` are streams.
     """
     spark = files.ranges.sparkSession
-    examples = AppendTable(spark, output_path(folder), _SCHEMA, ["split"])
-    waiting = KeyedTable(spark, f"{folder}/waiting", _SCHEMA, EXAMPLE_KEY, COMPACT_AFTER)
+    examples = AppendTable(spark, output_path(folder), f"{_FILE_SCHEMA}, split STRING", ["split"])
 
-    def pair(batch: Batch) -> None:
-        if waiting.has(batch.token):
-            return
-        new = mark_range(batch.rows, files.ranges).where("in_range")
-        halves = new.selectExpr(*_COLUMNS, "true AS is_new").unionByName(
-            waiting.read().selectExpr("*", "false AS is_new")
-        )
-        merged = halves.groupBy(*EXAMPLE_KEY).agg(
-            *(F.max(name).alias(name) for name in _CONTENT),
-            F.expr("count(label) > 0 AND count(series_text) > 0 AS is_whole"),
-            F.expr("bool_or(is_new) AS has_changed"),
-            F.expr("bool_or(NOT is_new) AS has_waited"),
-        )
-        with cached(merged.where("has_changed")) as pairs:
-            whole, single = pairs.where("is_whole"), pairs.where("NOT is_whole").select(*_COLUMNS)
-            examples.write(whole.select(*_COLUMNS), batch.token)
-            released = whole.where("has_waited").selectExpr(*EXAMPLE_KEY, f"true AS {DELETED}")
-            waiting.write(single.unionByName(released, allowMissingColumns=True), batch.token)
+    def store(pairs: DataFrame, token: str) -> None:
+        examples.write(pairs.where("is_whole").select(*_COLUMNS), token)
 
     arrivals = (
         check_features(files.features)
@@ -59,6 +32,7 @@ def import_arriving_files(files: NumberedFiles, folder: str) -> StreamJob:
         .withColumnRenamed("modified_at", "ready_at")
         .select(*_COLUMNS)
     )
+    pair = pair_arrivals(arrivals, files.ranges, folder, store)
     return StreamJob(arrivals, pair, lambda: examples.read().select(*_COLUMNS), folder)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import SparkSession
 from chartwatch.operators.messages import MESSAGE_KEY, decode_messages
 from chartwatch.sources.topics import EARLIEST, Topic
 from chartwatch.streaming.job import StreamJob, checkpoint_path
-from chartwatch.streaming.repeats import drop_repeats
 
 
 def land_results(spark: SparkSession, topic: Topic, folder: str) -> StreamJob:
@@ -15,5 +14,5 @@ def land_results(spark: SparkSession, topic: Topic, folder: str) -> StreamJob:
     """
     messages = topic.follow(spark, checkpoint_path(folder), EARLIEST)
     if topic.may_repeat_offsets:
-        messages = drop_repeats(messages, MESSAGE_KEY)
+        messages = messages.dropDuplicates(list(MESSAGE_KEY))
     return StreamJob.appending(decode_messages(messages), folder)

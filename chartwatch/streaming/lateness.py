@@ -1,49 +1,79 @@
-"""Flagging messages that were sent long before others which reached their partition first."""
+"""Flagging messages that were sent long before others which reached their partition first.
+
+A partition's offsets are cut into *stretches*. The offset and time of every message are kept by
+stretch, and so is each stretch's newest time. A batch judges again only the stretches it adds to,
+and later ones whose past it changes. So offsets may come in any order, and a busy partition is
+shared by many tasks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.operators.messages import MESSAGE_KEY
-from chartwatch.operators.ordering import running_max
 from chartwatch.session import cached
-from chartwatch.sources.commits import AppendTable, KeyedTable
-from chartwatch.streaming.job import COMPACT_AFTER, Batch, StreamJob, output_path
+from chartwatch.sources.commits import N_BUCKETS, KeyedTable
+from chartwatch.streaming.job import Batch, StreamJob, output_path
 
+_STRETCH_BITS = 14
+_STRETCH = ["stretch", "partition_id"]
 _ARRIVAL = "partition_id BIGINT, msg_offset BIGINT, created_at TIMESTAMP_NTZ"
+_PEAK = "partition_id BIGINT, stretch BIGINT, peak TIMESTAMP_NTZ"
 
 
 def flag_late_messages(messages: DataFrame, folder: str, allowance_minutes: int = 10) -> StreamJob:
-    """Append the messages that are older than an earlier offset's by more than the allowance.
+    """Keep the messages that are older than an earlier offset's by more than the allowance.
 
-    The state is one mark per partition, with its last offset and newest time, which joins the next
-    batch as if it were a message. A stateful operator would put a whole partition in one task; this
-    way a busy one is shared by many. Each partition must arrive in offset order, or the job fails.
+    While offsets come in order, rows are only added. An offset that comes out of order may also
+    raise the ``newest_before`` of rows that are there.
     """
-    spark = messages.sparkSession
-    late = AppendTable(spark, output_path(folder), f"{_ARRIVAL}, newest_before TIMESTAMP_NTZ")
-    marks = KeyedTable(spark, f"{folder}/marks", _ARRIVAL, ["partition_id"], COMPACT_AFTER)
+    spark, late_schema = messages.sparkSession, f"{_ARRIVAL}, newest_before TIMESTAMP_NTZ"
+    late = KeyedTable(spark, output_path(folder), late_schema, MESSAGE_KEY)
+    peaks = KeyedTable(spark, f"{folder}/peaks", _PEAK, ["partition_id", "stretch"])
+    seen = KeyedTable(
+        spark, f"{folder}/seen", f"{_ARRIVAL}, stretch BIGINT", [*_STRETCH, "msg_offset"], N_BUCKETS
+    )
     is_late = f"created_at < newest_before - INTERVAL {int(allowance_minutes)} MINUTES"
 
     def flag(batch: Batch) -> None:
-        if marks.has(batch.token):
+        if peaks.has(batch.token):
             return
-        with cached(batch.rows) as new:
-            arrivals = new
-            if marks.next_number():
-                _require_order(new, marks.read())
-                arrivals = new.unionByName(marks.read())
-            compared = running_max(
-                arrivals, ["partition_id"], ["msg_offset"], "created_at", "newest_before"
-            )
-            late.write(compared.where(is_late), batch.token)
-            peaks = (F.max(name).alias(name) for name in ("msg_offset", "created_at"))
-            marks.write(arrivals.groupBy("partition_id").agg(*peaks), batch.token)
-
-    return StreamJob(messages.select(*MESSAGE_KEY, "created_at"), flag, late.read, folder)
-
-
-def _require_order(new: DataFrame, marks: DataFrame) -> None:
-    firsts = new.groupBy("partition_id").agg(F.expr("min(msg_offset) AS first"))
-    for row in firsts.join(marks, "partition_id").where("first <= msg_offset").take(1):
-        problem = f"offset {row.first} came after {row.msg_offset}"
-        raise ValueError(f"partition {row.partition_id} is out of order: {problem}")
+        with cached(batch.rows) as new, cached(_affected_stretches(new, peaks.read())) as stretches:
+            judged = _judge(new, seen.matching(stretches.select(*_STRETCH)), stretches)
+            late.write(judged.where(is_late), batch.token)
+            seen.write(new.distinct(), batch.token)
+            peaks.write(stretches.select(*_STRETCH, "peak"), batch.token)
+
+    stretch = f"shiftright(msg_offset, {_STRETCH_BITS}) AS stretch"
+    arrivals = messages.selectExpr(*MESSAGE_KEY, "created_at", stretch)
+    return StreamJob(arrivals, flag, late.read, folder)
+
+
+def _affected_stretches(new: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Each with its ``peak``, and the newest time before it: ``carried``, and ``once_carried``."""
+    times = new.selectExpr(*_STRETCH, "created_at AS new").unionByName(
+        peaks.selectExpr(*_STRETCH, "peak AS old"), allowMissingColumns=True
+    )
+    stretches = times.groupBy(*_STRETCH).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    earlier = """OVER (PARTITION BY partition_id ORDER BY stretch
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return stretches.selectExpr(
+        "*",
+        "greatest(new, old) AS peak",
+        f"max(greatest(new, old)) {earlier} AS carried",
+        f"max(old) {earlier} AS once_carried",
+    ).where("new IS NOT NULL OR carried IS DISTINCT FROM once_carried")
+
+
+def _judge(new: DataFrame, seen: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The ``newest_before`` of the new messages, and of the seen ones for which it has changed."""
+    earlier = seen.selectExpr("*", "false AS is_new")
+    both = new.selectExpr("*", "true AS is_new").unionByName(earlier)
+    messages = both.groupBy(new.columns).agg(F.max("is_new").alias("is_new"))
+    so_far = "OVER (PARTITION BY stretch, partition_id ORDER BY msg_offset)"
+    compared = messages.join(stretches, _STRETCH).selectExpr(
+        "*",
+        f"greatest(carried, max(created_at) {so_far}) AS newest_before",
+        f"greatest(once_carried, max(IF(is_new, NULL, created_at)) {so_far}) AS once_newest",
+    )
+    changed = compared.where("is_new OR newest_before != once_newest")
+    return changed.select(*MESSAGE_KEY, "created_at", "newest_before")

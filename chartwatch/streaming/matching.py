@@ -1,8 +1,9 @@
 """Which inputs were answered in time, from the input and the result topic together.
 
 A stream-to-stream join would pair every input of a stuck key with every result near it, and needs a
-watermark to report the unanswered. Instead the keys and times seen so far are stored by day, and a
-batch settles again only the keys and stretches of time that it touches. Storing an event twice
+watermark to report the unanswered. Instead time is cut into cells as long as the patience, so that
+an answer lies in its input's cell or the next. The keys and times seen so far are stored by cell,
+and a batch reads and settles again only the keys and cells that it touches. Storing an event twice
 changes nothing, so a batch may be repeated.
 """
 
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from chartwatch.operators.messages import MESSAGE_KEY, valid_messages
 from chartwatch.operators.ordering import running_max
 from chartwatch.session import cached
-from chartwatch.sources.commits import KeyedTable
-from chartwatch.sources.folder import Folder
+from chartwatch.sources.commits import N_BUCKETS, KeyedTable
 from chartwatch.streaming.job import Batch, StreamJob, output_path
 
 _MATCH_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, answered_at TIMESTAMP_NTZ"
@@ -26,21 +26,21 @@ def match_results(
 ) -> StreamJob:
     """Keep ``answered_at`` for every valid input: its key's first result within the patience."""
     spark, patience = inputs.sparkSession, f"INTERVAL {int(patience_minutes)} MINUTES"
-    seen = Folder(spark, f"{folder}/seen")
+    asked = valid_messages(inputs).selectExpr(*MESSAGE_KEY, *_INSTANT, "false AS is_result")
+    answered = results.dropna(subset="msg_key").selectExpr(*_INSTANT, "true AS is_result")
+    cell = F.expr(f"(created_at - {_ORIGIN}) DIV {patience}")
+    events = asked.unionByName(answered, allowMissingColumns=True).withColumn("cell", cell)
+    event_key = "cell", *_INSTANT, *MESSAGE_KEY
+    seen = KeyedTable(spark, f"{folder}/seen", events.schema.toDDL(), event_key, N_BUCKETS)
     table = KeyedTable(spark, output_path(folder), _MATCH_SCHEMA, MESSAGE_KEY)
 
     def settle(batch: Batch) -> None:
         with cached(batch.rows) as new:
-            events = _with_neighbours(new, seen, patience) if seen.exists() else new
-            table.write(_first_answers(events, patience), batch.token)
-            dated = new.dropna(subset="msg_key").selectExpr("*", "date(created_at) AS day")
-            writer = dated.sortWithinPartitions("day", "created_at").write.partitionBy("day")
-            writer.mode("append").parquet(seen.path)
+            nearby = _with_neighbours(new, seen) if seen.next_number() else new
+            table.write(_first_answers(nearby, patience), batch.token)
+            seen.write(new.dropna(subset="msg_key").distinct(), batch.token)
 
-    asked = valid_messages(inputs).selectExpr(*MESSAGE_KEY, *_INSTANT, "false AS is_result")
-    answered = results.dropna(subset="msg_key").selectExpr(*_INSTANT, "true AS is_result")
-    both = asked.unionByName(answered, allowMissingColumns=True)
-    return StreamJob(both, settle, table.read, folder)
+    return StreamJob(events, settle, table.read, folder)
 
 
 def _first_answers(events: DataFrame, patience: str) -> DataFrame:
@@ -52,27 +52,14 @@ def _first_answers(events: DataFrame, patience: str) -> DataFrame:
     return passed.where("is_input").selectExpr(*MESSAGE_KEY, answered_at)
 
 
-def _with_neighbours(new: DataFrame, seen: Folder, patience: str) -> DataFrame:
-    """New events, the earlier inputs that they may affect, and the results those all depend on.
-
-    Time is cut into cells as long as the patience: an answer lies in its input's cell or the next.
-    """
-    cell = f"(created_at - {_ORIGIN}) DIV {patience}"
-    reach = f"sequence(date(created_at - 2 * {patience}), date(created_at + 2 * {patience}))"
-    days = new.selectExpr(f"explode({reach}) AS day").distinct().selectExpr("'day=' || day")
-    stored = {name for (name,) in days.collect()} & set(seen.names_descending("day=*"))
-    if not stored:
-        return new
-    earlier = new.sparkSession.read.schema(new.schema).parquet(
-        *(f"{seen.path}/{name}" for name in stored)
-    )
+def _with_neighbours(new: DataFrame, seen: KeyedTable) -> DataFrame:
+    """New events, the earlier inputs that they may affect, and the results those all depend on."""
     touched = (
-        new.selectExpr("msg_key", f"{cell} AS own_cell")
-        .distinct()
-        .selectExpr("*", "explode(sequence(own_cell - 1, own_cell + 1)) AS cell")
-        .groupBy("msg_key", "cell")
-        .agg(F.expr("bool_or(cell <= own_cell) AS inputs_affected"))
+        new.selectExpr("msg_key", "cell AS own_cell")
+        .selectExpr("*", "explode(sequence(own_cell - 1, own_cell + 1)) AS near")
+        .groupBy(F.col("near").alias("cell"), "msg_key")
+        .agg(F.expr("bool_or(near <= own_cell) AS inputs_affected"))
     )
-    nearby = earlier.selectExpr("*", f"{cell} AS cell")
-    needed = nearby.join(touched, ["msg_key", "cell"]).where("is_result OR inputs_affected")
-    return needed.select(new.columns).unionByName(new).distinct()
+    nearby = seen.matching(touched.drop("inputs_affected")).join(touched, ["cell", "msg_key"])
+    needed = nearby.where("is_result OR inputs_affected")
+    return new.unionByName(needed.select(new.columns)).distinct()

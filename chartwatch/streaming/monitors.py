@@ -14,7 +14,6 @@ from chartwatch.operators.messages import (
 )
 from chartwatch.operators.traffic import CREATED_ON
 from chartwatch.streaming.job import StreamJob
-from chartwatch.streaming.repeats import drop_repeats
 
 
 def count_classes(messages: DataFrame, model: Classifier, folder: str) -> StreamJob:
@@ -47,7 +46,8 @@ def track_abnormal_rate(
     """The share of abnormal answers in sliding periods. A repeated delivery counts once."""
     is_normal = f"IF(msg_value IN {CLASS_NAMES}, msg_value = '{NORMAL}', NULL) AS is_normal"
     named = decode_messages(results).selectExpr(*MESSAGE_KEY, "created_at", is_normal)
-    periods = drop_repeats(named, MESSAGE_KEY).groupBy(F.window("created_at", period, every)).agg(
+    once = named.dropDuplicates(list(MESSAGE_KEY))
+    periods = once.groupBy(F.window("created_at", period, every)).agg(
         F.expr("count_if(is_normal) AS n_normal"),
         F.expr("count_if(NOT is_normal) AS n_abnormal"),
         F.expr("count_if(is_normal IS NULL) AS n_unknown"),

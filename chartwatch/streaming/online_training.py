@@ -34,12 +34,12 @@ def train_online(
     """
     spark, first_model = examples.sparkSession, store.load()
     versions = AppendTable(spark, output_path(folder), _SCHEMA)
+    journal = Journal(spark, f"{folder}/journal")
 
     def learn(batch: Batch) -> None:
-        journal = Journal(spark, f"{folder}/journal")
         run = journal.last_run() or Run.continuing(first_model, settings)
         if journal.fingerprint != batch.token:
-            shards = Shards.deal(batch.rows, key)
+            shards = Shards.deal(batch.rows, key, run.settings.replica_size)
             if not shards.n_examples:
                 return
             (trained,) = train(shards, [run], passes)

@@ -2,9 +2,14 @@
 
 The state of a series or window is a ring of 60 slots. A reading competes for the slot of its step
 number modulo 60, and the greatest (step, time received, value) keeps it. Taking maxima can be done
-in any order and within each task, so the state is bounded and a hot series is no burden.
+in any order, so each task first reduces its readings to one ring per key, and only rings are
+shuffled and merged into the state. The state is bounded, and a hot series is no burden.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,10 @@ from chartwatch.model.classifier import Classifier
 from chartwatch.operators.scoring import score
 from chartwatch.streaming.job import StreamJob
 
+_ENTRY = ["step_no", "received_at", "reading"]
+# The readings that a task reduces at a time, and the rings that it hands back at a time.
+_READINGS_AT_ONCE, _RINGS_AT_ONCE = 1 << 20, 4096
+
 
 def classify_windows(steps: DataFrame, model: Classifier, folder: str) -> StreamJob:
     """Answer each window in the batch that completes it, and again after a correction."""
@@ -21,7 +30,7 @@ def classify_windows(steps: DataFrame, model: Classifier, folder: str) -> Stream
     windows = _latest_steps(steps.withColumn("window_no", floor_div("step_no", SERIES_LENGTH)), key)
     scored = score(windows.where(f"n_recent = {SERIES_LENGTH}"), model, "series")
     answers = scored.select(*key, "class_name", "confidence")
-    return StreamJob.upserting(answers, key, folder, compact_after=None)
+    return StreamJob.upserting(answers, key, folder)
 
 
 def track_series_status(steps: DataFrame, model: Classifier, folder: str) -> StreamJob:
@@ -33,13 +42,8 @@ def track_series_status(steps: DataFrame, model: Classifier, folder: str) -> Str
 
 def _latest_steps(steps: DataFrame, key: list[str]) -> DataFrame:
     """Per key: ``last_step``, how many of the 60 up to it are there and, if all, the ``series``."""
-    entries = steps.where(is_finite("reading")).selectExpr(
-        *key,
-        f"pmod(step_no, {SERIES_LENGTH}) AS slot",
-        "struct(step_no, received_at, reading) AS entry",
-    )
-    slots = ", ".join(f"max(IF(slot = {slot}, entry, NULL))" for slot in range(SERIES_LENGTH))
-    rings = entries.groupBy(*key).agg(F.expr(f"array({slots}) AS ring"))
+    slots = ", ".join(f"max(ring[{slot}])" for slot in range(SERIES_LENGTH))
+    rings = _task_rings(steps, key).groupBy(*key).agg(F.expr(f"array({slots}) AS ring"))
     recent = f"sort_array(filter(ring, entry -> entry.step_no > last_step - {SERIES_LENGTH}))"
     return (
         rings.selectExpr("*", "array_max(ring).step_no AS last_step")
@@ -51,3 +55,40 @@ def _latest_steps(steps: DataFrame, key: list[str]) -> DataFrame:
             f"IF(size(recent) = {SERIES_LENGTH}, recent, NULL) AS series",
         )
     )
+
+
+def _task_rings(steps: DataFrame, key: list[str]) -> DataFrame:
+    """A ``ring`` for each key among the finite readings of a task."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _READINGS_AT_ONCE:
+                yield from _rings(pa.concat_batches(held), key)
+                held = []
+        if held:
+            yield from _rings(pa.concat_batches(held), key)
+
+    readings = steps.where(is_finite("reading")).select(*key, *_ENTRY)
+    ring = F.array(F.struct(*_ENTRY)).alias("ring")
+    return readings.mapInArrow(reduce, readings.select(*key, ring).schema.toNullable())
+
+
+def _rings(readings: pa.RecordBatch, key: list[str]) -> Iterator[pa.RecordBatch]:
+    slots = readings["step_no"].to_numpy() % SERIES_LENGTH
+    keys, entries = ([readings[name].to_numpy() for name in names] for names in (key, _ENTRY))
+    order = np.lexsort([*keys, slots, *entries][::-1])
+    ends_ring = np.append(np.any([np.diff(column[order]) for column in keys], axis=0), True)
+    cells = (np.cumsum(ends_ring) - ends_ring) * SERIES_LENGTH + slots[order]
+    is_winner = np.append(np.diff(cells) != 0, True)
+    cells, winners, owners = cells[is_winner], order[is_winner], order[ends_ring]
+    structs = readings.select(_ENTRY).to_struct_array()
+    for first in range(0, len(owners), _RINGS_AT_ONCE):
+        some = readings.select(key).take(owners[first : first + _RINGS_AT_ONCE])
+        own = slice(*np.searchsorted(cells, np.array([first, first + len(some)]) * SERIES_LENGTH))
+        rows = np.ma.masked_all(len(some) * SERIES_LENGTH, np.int64)
+        rows[cells[own] - first * SERIES_LENGTH] = winners[own]
+        offsets = np.arange(len(some) + 1, dtype=np.int32) * SERIES_LENGTH
+        rings = pa.ListArray.from_arrays(offsets, structs.take(pa.array(rows)))
+        yield some.append_column("ring", rings)

@@ -10,63 +10,61 @@ from chartwatch.model.classifier import Classifier
 from chartwatch.operators.messages import classify_messages
 from chartwatch.operators.ordering import number_rows
 from chartwatch.sources.commits import AppendTable
-from chartwatch.sources.folder import Folder
 from chartwatch.sources.tables import stream_parquet
-from chartwatch.streaming.job import Batch, StreamJob, checkpoint_path, output_path
-
-# About 120 MB.
-_MAX_LINES_PER_FILE = 250_000
+from chartwatch.streaming.job import Batch, StreamJob, output_path
 
 _LINE_SCHEMA = "feed_id BIGINT, line_no BIGINT, msg_key STRING"
+_QUEUE_SCHEMA = f"{_LINE_SCHEMA}, msg_value STRING, batch_no BIGINT"
 _ANSWER_SCHEMA = f"{_LINE_SCHEMA}, class_name STRING, batch_no BIGINT"
+_BLOCK = "shiftright(line_no, 14) AS block"
 
 
 def replay_lines(
-    lines: DataFrame,
-    model: Classifier,
-    lines_per_batch: int,
-    folder: str,
-    files_per_batch: int | None = None,
+    lines: DataFrame, model: Classifier, lines_per_batch: int, folder: str
 ) -> StreamJob:
     """Classify feed lines in their feeds' order, at most ``lines_per_batch`` at a time.
 
-    The lines are queued once as ordered files, several to a batch, so that many tasks share it. A
-    restart continues with that queue. Running the job with an interval turns the limit into a rate.
+    The lines are queued once, in a folder for each batch, and a restart continues with that queue.
+    The stream draws one ticket per batch, and its n-th batch works off the n-th folder. Tickets are
+    all alike, so no order rests on file times. An interval turns the limit into a rate.
     """
     if lines_per_batch < 1:
         raise ValueError("a batch must hold at least one line")
-    spark = lines.sparkSession
-    queue = AppendTable(spark, f"{folder}/queue", f"{_LINE_SCHEMA}, msg_value STRING", ["file"])
-    files_per_batch = min(files_per_batch or _file_count(lines_per_batch), lines_per_batch)
-    layout = f"{lines_per_batch}-lines-in-{files_per_batch}-files"
+    spark, layout = lines.sparkSession, f"{lines_per_batch}-lines"
+    queue = AppendTable(spark, f"{folder}/queue", _QUEUE_SCHEMA, ["batch_no"])
+    tickets = AppendTable(spark, f"{folder}/tickets", "id BIGINT", ["ticket"])
+    table = AppendTable(spark, output_path(folder), _ANSWER_SCHEMA)
     if not queue.next_number():
-        queue.write(_file_lines(lines, lines_per_batch, files_per_batch), layout)
+        queue.write(_queued(lines, lines_per_batch), layout)
     elif not queue.has(layout):
         raise ValueError(f"{folder} holds a replay with another batch size")
-    if not Folder(spark, checkpoint_path(folder)).exists():
-        queue.folder.date_in_name_order("commit=*/file=*/part-*")
-    queued = stream_parquet(
-        spark, queue.folder.path, queue.schema, maxFilesPerTrigger=files_per_batch
-    )
-    answers = classify_messages(queued, model).select("feed_id", "line_no", "msg_key", "class_name")
-    table = AppendTable(spark, output_path(folder), _ANSWER_SCHEMA)
+    if not tickets.next_number():
+        n_batches = math.ceil(queue.read().count() / lines_per_batch)
+        tickets.write(spark.range(n_batches).selectExpr("id", "id AS ticket"))
 
-    def record(batch: Batch) -> None:
-        table.write(batch.rows.selectExpr("*", f"{batch.number}L AS batch_no"), batch.token)
+    def answer(batch: Batch) -> None:
+        classified = classify_messages(queue.read_part(0, f"batch_no={batch.number}"), model)
+        answers = classified.select("feed_id", "line_no", "msg_key", "class_name", "batch_no")
+        table.write(answers, batch.token)
 
-    return StreamJob(answers, record, table.read, folder)
+    turns = stream_parquet(spark, tickets.folder.path, tickets.schema, maxFilesPerTrigger=1)
+    return StreamJob(turns, answer, table.read, folder)
 
 
-def _file_count(lines_per_batch: int) -> int:
-    """The number of files and their size grow alike with the batch, up to a bound on the size."""
-    return math.ceil(max(math.sqrt(lines_per_batch / 1000), lines_per_batch / _MAX_LINES_PER_FILE))
-
-
-def _file_lines(lines: DataFrame, lines_per_batch: int, files_per_batch: int) -> DataFrame:
-    key, value = time_key("queued_at").alias("msg_key"), F.col("line_text").alias("msg_value")
-    messages = lines.select("feed_id", "line_no", key, value)
-    file_no = f"CAST(position AS DECIMAL(19)) * {files_per_batch} DIV {lines_per_batch}"
-    filed = number_rows(messages, [], ["feed_id", "line_no"]).selectExpr(
-        *messages.columns, f"lpad({file_no}, 12, '0') AS file"
+def _queued(lines: DataFrame, lines_per_batch: int) -> DataFrame:
+    """Only the keys are numbered. The text moves at most once, to learn where its block is cut."""
+    numbered = number_rows(lines.select("feed_id", "line_no"), [], ["feed_id", "line_no"])
+    cuts = (
+        numbered.selectExpr("*", _BLOCK, f"position DIV {lines_per_batch} AS number")
+        .groupBy("feed_id", "block", "number")
+        .agg(F.expr("min(line_no) AS first"))
+        .groupBy("feed_id", "block")
+        .agg(F.expr("min(number) AS first_batch"), F.expr("collect_list(first) AS firsts"))
+    )
+    return lines.selectExpr("*", _BLOCK).join(cuts, ["feed_id", "block"]).select(
+        "feed_id",
+        "line_no",
+        time_key("queued_at").alias("msg_key"),
+        F.col("line_text").alias("msg_value"),
+        F.expr("first_batch + size(filter(firsts, first -> first <= line_no)) - 1 AS batch_no"),
     )
-    return filed.repartition("file")

@@ -1,5 +1,8 @@
 """Serving: classify every series that arrives on a topic. A bad message never stops a job."""
 
+from functools import partial
+from itertools import chain, pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from chartwatch.operators.scoring import score, score_as_of
 from chartwatch.session import cached
 from chartwatch.sources.commits import AppendTable
 from chartwatch.sources.folder import Folder
-from chartwatch.sources.model_store import ModelStore
+from chartwatch.sources.model_store import ModelStore, by_groups
 from chartwatch.sources.tables import MESSAGE_SCHEMA
 from chartwatch.sources.topics import EARLIEST, LATEST, Topic
 from chartwatch.streaming.job import Batch, StreamJob, checkpoint_path, output_path
@@ -39,7 +42,9 @@ def serve(
     def deliver(batch: Batch) -> None:
         with cached(batch.rows) as rows:
             outputs.write(_as_answers(rows.where("status = 'valid'")), batch.token)
-            rejects.write(rows.where("status != 'valid'").drop("class_name"), batch.token)
+            rejected = rows.where("status != 'valid'").drop("class_name")
+            if not rejected.isEmpty():
+                rejects.write(rejected, batch.token)
 
     return StreamJob(narrow, deliver, lambda: outputs.read(spark), folder)
 
@@ -90,19 +95,31 @@ def serve_across_releases(
 ) -> StreamJob:
     """Answer each valid message with the model that was current when it was sent.
 
-    The store is read again for every batch, so a new version takes over without a restart.
+    The store is read again for every batch, so a new version takes over without a restart. Of a
+    large store, a batch loads only the versions that were in force for its messages.
     """
     schema = "partition_id BIGINT, msg_offset BIGINT, model_id BIGINT, class_name STRING"
     table = AppendTable(spark, output_path(folder), schema)
 
     def answer(batch: Batch) -> None:
-        scored = score_as_of(batch.rows, store.history(), "created_at")
-        table.write(scored.select(*MESSAGE_KEY, "model_id", "class_name"), batch.token)
+        with cached(batch.rows) as rows:
+            reigns = pairwise(chain([None], store.in_force(rows.select("created_at")), [None]))
+            table.write(by_groups(reigns, partial(_answers_during, rows)), batch.token)
 
     messages = valid_messages(inputs.follow(spark, checkpoint_path(folder), start))
     narrow = messages.select(*MESSAGE_KEY, "created_at", "series_text")
     return StreamJob(narrow, answer, table.read, folder)
 
 
+def _answers_during(messages: DataFrame, reigns: list[tuple]) -> DataFrame:
+    """Answer the messages of consecutive reigns. Each is a model and its successor, or none."""
+    (first, _), (_, successor) = reigns[0], reigns[-1]
+    for model, comparison in ((first, ">="), (successor, "<")):
+        if model:
+            messages = messages.where(f"created_at {comparison} TIMESTAMP_NTZ'{model.saved_at}'")
+    scored = score_as_of(messages, [model for model, _ in reigns if model], "created_at")
+    return scored.select(*MESSAGE_KEY, "model_id", "class_name")
+
+
 def _as_answers(classified: DataFrame) -> DataFrame:
     return classified.select("msg_key", F.col("class_name").alias("msg_value"))

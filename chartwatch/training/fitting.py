@@ -1,29 +1,58 @@
 """Fitting one classifier from fresh weights, with a journal to follow it and to resume from."""
 
 import logging
+import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import inheritable_thread_target
 
 from chartwatch.model.classifier import Classifier, Normalizer
 from chartwatch.model.descent import Settings
-from chartwatch.operators.scaling import fit_normalizer
+from chartwatch.operators.scaling import SMALLEST_STD
 from chartwatch.session import side_by_side
 from chartwatch.training.journal import LOSS_LOG_INTERVAL, Journal
 from chartwatch.training.runs import Run, evaluate, train_epoch
-from chartwatch.training.shards import Shards
+from chartwatch.training.shards import Replica, Shards
 
 log = logging.getLogger(__name__)
 
 EPOCHS = 30
 
 
+def fit_normalizers(
+    examples: Shards, held_out: Sequence[int | None] = (None,)
+) -> list[tuple[int, Normalizer]]:
+    """For each fold to leave out, the number of the other examples and their normalizer.
+
+    A first pass finds the means, and a second the deviations from them.
+    """
+
+    def moments(replica: Replica, centre: float) -> np.ndarray:
+        gaps = replica.series - centre
+        return np.array([len(gaps), gaps.mean(axis=1).sum(), np.square(gaps).mean(axis=1).sum()])
+
+    def around(centres: Sequence[float]) -> list[np.ndarray]:
+        totals = examples.total(
+            lambda replicas: [
+                [moments(replica.without(fold), centre) for replica in replicas]
+                for fold, centre in zip(held_out, centres)
+            ]
+        )
+        return totals or [np.zeros(3)] * len(held_out)
+
+    means = [float(total / (n or 1)) for n, total, _ in around([0.0] * len(held_out))]
+    return [
+        (int(n), Normalizer(mean, max(math.sqrt(squares / (n or 1)), SMALLEST_STD)))
+        for mean, (n, _, squares) in zip(means, around(means))
+    ]
+
+
 def start_run(training: Shards, settings: Settings = Settings()) -> Run:
-    """Fit the normalizer to the training examples, if there are any, and draw fresh weights."""
-    if not training.n_examples:
-        return Run.fresh(settings, Normalizer(0.0, 1.0))
-    fitted = fit_normalizer(training.rows).first()
-    return Run.fresh(settings, Normalizer(fitted.norm_mean, fitted.norm_std))
+    """Fit the normalizer to the training examples, and draw fresh weights."""
+    ((_, normalizer),) = fit_normalizers(training)
+    return Run.fresh(settings, normalizer)
 
 
 def fit(
@@ -52,7 +81,8 @@ def fit(
             lambda: evaluate(training, [run])[0].loss if measure_train_loss else None,
         )
         journal.record(run, training.fingerprint, training.n_examples, train_loss, held_out)
-        log.info("epoch %d: validation accuracy %s", run.epoch, held_out.accuracy)
+        macro = held_out.class_scores()[-1]
+        log.info("epoch %d: validation accuracy %s, %s", run.epoch, held_out.accuracy, macro)
 
     run = journal.last_run(epochs) or start_run(training, settings)
     if run.epoch and (run.settings, journal.fingerprint) != (settings, training.fingerprint):

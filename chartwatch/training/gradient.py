@@ -10,7 +10,7 @@ from chartwatch.model.classifier import PROBABILITY_FLOOR, Classifier
 from chartwatch.model.descent import nadam_step
 from chartwatch.model.network import Backpropagation
 from chartwatch.training.runs import Run
-from chartwatch.training.shards import Shard, Shards
+from chartwatch.training.shards import Replica, Shards
 
 # Series per backward pass, which keeps every step's activations in memory.
 _CHUNK = 128
@@ -27,7 +27,7 @@ class Slope:
 
 def measure_slope(shards: Shards, model: Classifier) -> Slope | None:
     """One pass in double precision. There is no slope without examples."""
-    for total in shards.total(lambda shard: [_sum_over_shard(shard, model)]):
+    for total in shards.total(lambda replicas: [[_sum_over(own, model) for own in replicas]]):
         loss, accuracy = total[1:3] / total[0]
         return Slope(total[3:] / total[0], float(loss), float(accuracy))
     return None
@@ -44,12 +44,12 @@ def follow_gradient(shards: Shards, run: Run, updates: int) -> Iterator[tuple[Ru
         nadam_step(run.state, slope.gradient, run.settings)
 
 
-def _sum_over_shard(shard: Shard, model: Classifier) -> np.ndarray:
+def _sum_over(replica: Replica, model: Classifier) -> np.ndarray:
     """Examples, loss, right predictions and gradient, each summed."""
     total, shape = np.zeros(3 + len(model.weights)), None
-    for first in range(0, len(shard.labels), _CHUNK):
-        series = model.normalizer.apply(shard.series[None, first : first + _CHUNK])
-        labels = shard.labels[None, first : first + _CHUNK]
+    for first in range(0, len(replica.labels), _CHUNK):
+        series = model.normalizer.apply(replica.series[None, first : first + _CHUNK])
+        labels = replica.labels[None, first : first + _CHUNK]
         if series.shape != shape:
             backpropagate, shape = Backpropagation(model.n_units, series.shape), series.shape
         gradient, log_p = backpropagate(model.weights[None], series, labels, np.ones(labels.shape))

@@ -10,10 +10,8 @@ from dataclasses import asdict
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from chartwatch.domain import N_CLASSES
 from chartwatch.model.classifier import Normalizer
 from chartwatch.model.descent import Settings
-from chartwatch.operators.metrics import class_scores
 from chartwatch.sources.folder import Folder
 from chartwatch.training.runs import Evaluation, Run
 
@@ -22,8 +20,9 @@ LOSS_LOG_INTERVAL = 20
 
 _SCHEMA = (
     "epoch INT, run_no INT, iteration BIGINT, n_train BIGINT, n_validate BIGINT, train_loss DOUBLE,"
-    " validate_loss DOUBLE, validate_accuracy DOUBLE, validate_confusion ARRAY<BIGINT>,"
-    " losses ARRAY<DOUBLE>"
+    " validate_loss DOUBLE, validate_accuracy DOUBLE, losses ARRAY<DOUBLE>,"
+    " validate_report ARRAY<STRUCT<class_name STRING, support BIGINT, n_predicted BIGINT,"
+    " n_correct BIGINT, precision_score DOUBLE, recall_score DOUBLE, f1_score DOUBLE>>"
 )
 
 
@@ -76,6 +75,7 @@ class Journal:
             "validate_loss": validation.loss,
             "validate_accuracy": validation.accuracy,
             "validate_confusion": validation.confusion.ravel().tolist(),
+            "validate_report": validation.class_scores(),
             "losses": run.losses.tolist(),
             "fingerprint": fingerprint,
             "settings": asdict(run.settings),
@@ -87,7 +87,7 @@ class Journal:
 
     def epochs(self, only: int | None = None) -> DataFrame:
         """The learning curve, with one row per epoch, or ``only`` one epoch of it."""
-        return self._read(_file_name(only) if only else "").drop("validate_confusion", "losses")
+        return self._read(_file_name(only) if only else "").drop("validate_report", "losses")
 
     def loss_log(self, interval: int = LOSS_LOG_INTERVAL) -> DataFrame:
         """The mini-batch ``loss`` at iteration 0 and at every ``interval``-th after it."""
@@ -99,10 +99,7 @@ class Journal:
 
     def validation_report(self) -> DataFrame:
         """Precision, recall and F1 on the validation split after every epoch."""
-        cells = "posexplode(validate_confusion) AS (cell, n_examples)"
-        place = f"cell DIV {N_CLASSES} AS label", f"cell % {N_CLASSES} AS prediction"
-        counts = self._read().selectExpr("epoch", cells).selectExpr("*", *place)
-        return class_scores(counts, ["epoch"])
+        return self._read().selectExpr("epoch", "inline(validate_report)")
 
     def _read(self, name: str = "") -> DataFrame:
         return self._spark.read.schema(_SCHEMA).json(f"{self._folder.path}/{name}", mode="FAILFAST")

@@ -1,11 +1,12 @@
 """A classifier for each of any number of groups, however unequal they are in size.
 
-A group is cut into bounded parts. One that fits a single part goes through all its epochs in one
-task. The parts of a larger group train side by side and are averaged after every epoch, as in
-`chartwatch.training.runs`. Here the states are a table too, so no model is ever collected.
+Every group is trained exactly as `chartwatch.training.runs` would train it alone. Its replicas are
+packed into bounded parts, and its state is a row of a table, so no model is ever collected. Where a
+group is one part, its replicas are averaged within the task, which gives the same numbers sooner.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from itertools import batched
 
 import numpy as np
@@ -15,20 +16,17 @@ from pyspark.sql import functions as F
 
 from chartwatch.domain import SERIES_LENGTH
 from chartwatch.model.classifier import Classifier, Normalizer, unpack_series
-from chartwatch.model.descent import MAX_REPLICAS, Settings, run_epoch
+from chartwatch.model.descent import LOCK_STEP, Settings
 from chartwatch.model.network import weight_count
 from chartwatch.operators.lookup import look_up
 from chartwatch.operators.scaling import fit_normalizer
 from chartwatch.session import cached, cut_lineage, stash
 from chartwatch.training.fitting import EPOCHS
-from chartwatch.training.runs import Run
-from chartwatch.training.summation import merge_parts
-
-# A group of up to this many examples, about 4 MB, stays in one part.
-WHOLE_EXAMPLES = 8192
-# A larger one is cut into parts of about this size.
-PART_EXAMPLES = 2048
+from chartwatch.training.runs import Run, mix, train_replicas
+from chartwatch.training.shards import each_row, number_parts, pack_parts, unpack_replicas
+from chartwatch.training.summation import add_pairwise, merge_parts
 
+_BUNDLE_EXAMPLES = 2048
 _STATE_SCHEMA = "id BIGINT, n_parts BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
 
 
@@ -38,30 +36,32 @@ def fit_per_group(
     position: str,
     settings: Settings = Settings(),
     epochs: int = EPOCHS,
-    whole_examples: int = WHOLE_EXAMPLES,
-    part_examples: int = PART_EXAMPLES,
+    part_replicas: int = LOCK_STEP,
 ) -> DataFrame:
     """One row per ``group``, with ``n_train``, ``norm_mean``, ``norm_std`` and ``weights``.
 
     The group is an integer id, and ``position`` an integer that is unique within it. A group's
-    model depends on its own examples only.
+    model depends on its own examples only, and not on ``part_replicas``, a power of two.
     """
-    key = f"{group} AS id", f"{position} AS position"
+    if part_replicas.bit_count() != 1:
+        raise ValueError(f"not a power of two: {part_replicas}")
+    part_examples = part_replicas * settings.replica_size
+    key = f"{group} AS id", f"{position} AS number"
     rows = cut_lineage(examples.selectExpr(*key, "label", "series_text"))
-    n_parts = f"IF(n_train <= {whole_examples}, 1, ceil(n_train / {part_examples})) AS n_parts"
     sized = fit_normalizer(rows, ["id"]).selectExpr("*", f"n_values DIV {SERIES_LENGTH} AS n_train")
-    groups = stash(sized.selectExpr("* EXCEPT (n_values)", n_parts))
+    groups = stash(sized.selectExpr("*", f"ceil(n_train / {part_examples}) AS n_parts"))
     most_parts, n_examples = groups.selectExpr("max(n_parts)", "sum(n_train)").first()
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, (n_examples or 0) // (MAX_REPLICAS * part_examples))
-    placed = look_up(rows, groups, ["id"], "position")
+    n_tasks = max(cores, (n_examples or 0) // (LOCK_STEP * settings.replica_size))
 
-    small = _pack(placed.where("n_parts = 1"), n_tasks)
-    states = _train_parts(small, settings, epochs).select("id", "vector")
+    numbered = number_parts(rows, ["id", "number"], part_examples, ["id"])
+    dealt = look_up(numbered, groups, ["id"], "position").repartition(n_tasks, "id", "part")
+    parts = cut_lineage(pack_parts(dealt, ["id", "part", "n_parts", "norm_mean", "norm_std"]))
+    states = _states(_train_parts(parts.where("n_parts = 1"), settings, epochs), settings)
     if (most_parts or 0) > 1:
-        large = _pack(placed.where("n_parts > 1"), n_tasks)
-        states = states.unionByName(_train_and_mix(large, most_parts, settings, epochs))
-    weights = f"slice(vector, 1, {weight_count(settings.n_units)}) AS weights"
+        large = _train_and_mix(parts.where("n_parts > 1"), most_parts, settings, epochs)
+        states = states.unionByName(large)
+    weights = f"slice(state, 1, {weight_count(settings.n_units)}) AS weights"
     return groups.join(states.hint("merge"), "id").selectExpr(
         f"id AS {group}", "n_train", "norm_mean", "norm_std", weights
     )
@@ -76,14 +76,14 @@ def count_correct_per_group(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in _rows(batches):
+        for bundle in each_row(batches):
             model = Classifier(_normalizer(bundle), np.asarray(bundle["weights"].values))
             labels, texts = bundle["examples"].values.flatten()
             predictions = model.log_probabilities(*unpack_series(texts)).argmax(axis=1)
             hits = predictions == np.asarray(labels)
             yield pa.record_batch({group: [bundle[group]], "n": [len(hits)], "hits": [hits.sum()]})
 
-    start = F.expr(f"{position} - pmod({position}, {PART_EXAMPLES}) AS start")
+    start = F.expr(f"{position} - pmod({position}, {_BUNDLE_EXAMPLES}) AS start")
     bundles = examples.groupBy(F.expr(f"bigint({group}) AS {group}"), start).agg(
         F.expr("collect_list(struct(label, series_text)) AS examples")
     )
@@ -93,35 +93,30 @@ def count_correct_per_group(
     return counted.agg(F.expr("sum(n) AS n_examples"), F.expr("sum(hits) AS n_correct"))
 
 
-def _pack(placed: DataFrame, n_tasks: int) -> DataFrame:
-    """One row per part, with its examples in shuffled order."""
-    shuffled = "sort_array(collect_list(struct(xxhash64(position), position, label, series_text)))"
-    return (
-        placed.withColumn("part", F.expr("pmod(xxhash64(position), n_parts)"))
-        .repartition(n_tasks, "id", "part")
-        .groupBy("id", "part", "n_parts", "n_train", "norm_mean", "norm_std")
-        .agg(F.expr(f"{shuffled} AS examples"))
-        .selectExpr("* EXCEPT (examples)", "examples.label", "examples.series_text")
-    )
-
-
 def _train_and_mix(parts: DataFrame, most_parts: int, settings: Settings, epochs: int) -> DataFrame:
     """The parts stay where they are cached; only the states are shuffled to them and back."""
-    with cached(parts):
+    with cached(parts.repartition(parts.count(), "id", "part")) as parts:
         work = parts
         for _ in range(epochs):
-            mixed = merge_parts(_train_parts(work, settings, 1), ["id", "n_parts"], most_parts)
-            states = cut_lineage(mixed)
-            starts = states.selectExpr("id", "explode(sequence(0, n_parts - 1)) AS part", "vector")
+            totals = merge_parts(_train_parts(work, settings, 1), ["id", "n_parts"], most_parts)
+            states = cut_lineage(_states(totals, settings))
+            part = "explode(sequence(0, int(n_parts) - 1)) AS part"
+            starts = states.selectExpr("id", part, "state")
             work = parts.join(starts.hint("shuffle_hash"), ["id", "part"])
-        return states.select("id", "vector")
+        return states
+
+
+def _states(totals: DataFrame, settings: Settings) -> DataFrame:
+    """The mean ``state`` that `mix` takes from a sum over all of a group's replicas."""
+    weighted = f"slice(vector, 2, {3 * weight_count(settings.n_units) + 1})"
+    return totals.selectExpr("id", "n_parts", f"transform({weighted}, x -> x / vector[0]) AS state")
 
 
 def _train_parts(parts: DataFrame, settings: Settings, epochs: int) -> DataFrame:
-    """Each part's state after ``epochs``, from its ``vector`` if any, times its share of rows."""
+    """The sum over each part's replicas in the last of ``epochs``, from its ``state`` if any."""
 
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for together in batched(_rows(batches), MAX_REPLICAS):
+        for together in batched(each_row(batches), LOCK_STEP):
             yield _train_together(together, settings, epochs)
 
     return parts.mapInArrow(train_partition, _STATE_SCHEMA)
@@ -130,22 +125,15 @@ def _train_parts(parts: DataFrame, settings: Settings, epochs: int) -> DataFrame
 def _train_together(
     parts: Sequence[pa.StructScalar], settings: Settings, epochs: int
 ) -> pa.RecordBatch:
-    states, series, labels, shares = [], [], [], []
-    for part in parts:
-        run = Run.fresh(settings, _normalizer(part))
-        values, lengths = unpack_series(part["series_text"].values)
-        states.append(np.asarray(part["vector"].values) if "vector" in part else run.state)
-        series.append(run.normalizer.apply(values).reshape(len(lengths), -1))
-        labels.append(np.asarray(part["label"].values))
-        shares.append([len(lengths) / part["n_train"].as_py()])
+    runs = [Run.fresh(settings, _normalizer(part)) for part in parts]
+    if "state" in parts[0]:
+        runs = [replace(run, state=np.asarray(p["state"].values)) for run, p in zip(runs, parts)]
+    replicas, totals = [unpack_replicas(part, settings.replica_size) for part in parts], []
     for _ in range(epochs):
-        states = [epoch.state for epoch in run_epoch(states, series, labels, settings)]
+        runs = list(map(mix, runs, totals)) or runs
+        totals = [add_pairwise(enumerate(own)) for own in train_replicas(list(zip(runs, replicas)))]
     keys = {name: [part[name].as_py() for part in parts] for name in ("id", "n_parts", "part")}
-    return pa.record_batch(keys | {"vector": list(np.multiply(states, shares))})
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return (row for batch in batches for row in batch.to_struct_array())
+    return pa.record_batch(keys | {"vector": totals})
 
 
 def _normalizer(row: pa.StructScalar) -> Normalizer:

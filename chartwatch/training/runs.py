@@ -1,22 +1,22 @@
 """Training by iterative parameter mixing (McDonald et al. 2010): one Spark job per epoch.
 
-Every shard starts from the same state and is cut into replicas. Each replica makes ordinary
-mini-batch updates over its own examples. The epoch ends with the mean of all replicas' weights and
-optimizer moments, weighted by their examples. Only vectors of the model's size leave a task.
+Every replica starts from the same state and makes ordinary mini-batch updates over its own
+examples. The epoch ends with the mean of all replicas' weights and optimizer moments, weighted by
+their examples. Only vectors of the model's size leave a task.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 
-from chartwatch.domain import N_CLASSES
+from chartwatch.domain import CLASS_NAMES, N_CLASSES
 from chartwatch.model.classifier import PROBABILITY_FLOOR, Classifier, Normalizer
 from chartwatch.model.descent import Settings, fresh_state, run_epoch, state_weights
 from chartwatch.model.network import initial_weights
-from chartwatch.training.shards import Shard, Shards
+from chartwatch.training.shards import Replica, Shards
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,6 +77,23 @@ class Evaluation:
         """The share predicted right, if there are examples."""
         return int(self.confusion.trace()) / self.n_examples if self.n_examples else None
 
+    def class_scores(self) -> list[dict]:
+        """Counts, precision, recall and F1 of each class, and a last row of their ``macro`` means.
+
+        A ratio 0/0 is null and stays out of the mean.
+        """
+        actual, predicted = self.confusion.sum(axis=1), self.confusion.sum(axis=0)
+        hits = self.confusion.diagonal()
+        counts = {"support": actual, "n_predicted": predicted, "n_correct": hits}
+        columns = {name: [*own.tolist(), int(own.sum())] for name, own in counts.items()}
+        bases = {"precision": predicted, "recall": actual, "f1": (actual + predicted) / 2}
+        for name, base in bases.items():
+            ratios = np.ma.divide(hits, base)
+            macro = float(ratios.mean()) if base.any() else None
+            columns[f"{name}_score"] = [*ratios.tolist(), macro]
+        columns = {"class_name": [*CLASS_NAMES, "macro"]} | columns
+        return [dict(zip(columns, row)) for row in zip(*columns.values())]
+
 
 def steadied(normalizer: Normalizer) -> Normalizer:
     """Drop the last bits of fitted statistics, which vary with the order of the rows.
@@ -91,8 +108,14 @@ def steadied(normalizer: Normalizer) -> Normalizer:
 
 def train_epoch(shards: Shards, runs: Sequence[Run]) -> list[Run]:
     """Take any number of runs through one epoch, in a single pass over the shards."""
-    totals = shards.total(lambda shard: _train_on_shard(shard, runs))
-    return [_mix(run, total) for run, total in zip(runs, totals or [np.zeros(1)] * len(runs))]
+    if any(run.settings.replica_size != shards.replica_size for run in runs):
+        raise ValueError("the shards were dealt for another replica size")
+    totals = shards.total(lambda replicas: train_replicas([(run, replicas) for run in runs]))
+    runs = list(map(mix, runs, totals or [np.zeros(1)] * len(runs)))
+    for run in runs:
+        if not np.isfinite(run.state).all():
+            raise ArithmeticError(f"training diverged in epoch {run.epoch} with {run.settings}")
+    return runs
 
 
 def train(shards: Shards, runs: Sequence[Run], epochs: int) -> list[Run]:
@@ -105,40 +128,43 @@ def train(shards: Shards, runs: Sequence[Run], epochs: int) -> list[Run]:
 def evaluate(shards: Shards, runs: Sequence[Run]) -> list[Evaluation]:
     """Score each run, in a single pass, on its held-out fold or else on all the examples."""
     models = [(run.model, run.held_out) for run in runs]
-    totals = shards.total(lambda shard: [_score_shard(shard, *model) for model in models])
+    totals = shards.total(
+        lambda replicas: [[_score(replica, *model) for replica in replicas] for model in models]
+    )
     return [
         Evaluation(total[1:].astype(np.int64).reshape(N_CLASSES, N_CLASSES), float(total[0]))
         for total in totals or [np.zeros(1 + N_CLASSES**2)] * len(runs)
     ]
 
 
-def _train_on_shard(shard: Shard, runs: Sequence[Run]) -> list[np.ndarray]:
-    """For each run: its number of examples, its state times that, and its log of losses."""
+def train_replicas(work: Sequence[tuple[Run, list[Replica]]]) -> list[list[np.ndarray]]:
+    """Take runs through their replicas. Each replica gives a vector, whose sum `mix` takes.
+
+    It holds the number of examples, the state times that, and each iteration's loss beside a 1.
+    """
     vectors = []
-    for settings, alike in groupby(runs, lambda run: run.settings):
-        states, series, labels = [], [], []
-        for run in alike:
-            own = shard if run.held_out is None else shard.where(shard.folds != run.held_out)
-            states.append(run.state)
-            series.append(run.normalizer.apply(own.series).astype(np.float32))
-            labels.append(own.labels)
+    for settings, alike in groupby(work, lambda item: item[0].settings):
+        pairs = [(run, own.without(run.held_out)) for run, replicas in alike for own in replicas]
+        states, labels = [run.state for run, _ in pairs], [own.labels for _, own in pairs]
+        series = [run.normalizer.apply(own.series) for run, own in pairs]
         for n, epoch in zip(map(len, labels), run_epoch(states, series, labels, settings)):
-            vectors.append(np.concatenate([[n], n * epoch.state, epoch.losses.ravel()]))
-    return vectors
+            log = np.column_stack([epoch.losses, np.ones(len(epoch.losses))])
+            vectors.append(np.concatenate([[n], n * epoch.state, log.ravel()]))
+    remaining = iter(vectors)
+    return [list(islice(remaining, len(replicas))) for _, replicas in work]
 
 
-def _mix(run: Run, total: np.ndarray) -> Run:
+def mix(run: Run, total: np.ndarray) -> Run:
+    """The run after an epoch, from the sum of all its replicas' vectors."""
     (n_examples,), states, log = np.split(total, [1, 1 + len(run.state)])
     losses = log[::2] / log[1::2]
     state = states / n_examples if n_examples else run.state
-    if not np.isfinite(state).all():
-        raise ArithmeticError(f"training diverged in epoch {run.epoch + 1} with {run.settings}")
     iteration = run.iteration + len(losses)
     return replace(run, state=state, epoch=run.epoch + 1, iteration=iteration, losses=losses)
 
 
-def _score_shard(shard: Shard, model: Classifier, fold: int | None) -> np.ndarray:
-    series, labels, _ = shard if fold is None else shard.where(shard.folds == fold)
+def _score(replica: Replica, model: Classifier, fold: int | None) -> np.ndarray:
+    series, labels, _ = replica if fold is None else replica.where(replica.folds == fold)
     log_p = model.log_probabilities(series.ravel(), np.full(*series.shape))
     losses = -log_p[np.arange(len(labels)), labels].clip(math.log(PROBABILITY_FLOOR))
     confusion = np.bincount(labels * N_CLASSES + log_p.argmax(axis=1), minlength=N_CLASSES**2)

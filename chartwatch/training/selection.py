@@ -3,14 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chartwatch.domain import SERIES_LENGTH
-from chartwatch.model.classifier import Normalizer
 from chartwatch.model.descent import Settings
-from chartwatch.operators.scaling import pool_moments, series_moments
 from chartwatch.sources.tables import small_table
-from chartwatch.training.fitting import start_run
+from chartwatch.training.fitting import fit_normalizers, start_run
 from chartwatch.training.runs import Evaluation, Run, evaluate, train
 from chartwatch.training.shards import Shards
 
@@ -48,14 +44,9 @@ def validate_folds(
 
     A fold that is empty, or holds all the examples, has its sizes but no model.
     """
-    others = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), int(fold)))")
-    fitted = pool_moments(series_moments(examples.rows).withColumn("fold", others), ["fold"])
-    n_fit, normalizers = [0] * n_folds, {}
-    for fold, n_values, mean, std in fitted.collect():
-        n_fit[fold] = n_values // SERIES_LENGTH
-        if n_fit[fold] < examples.n_examples:
-            normalizers[fold] = Normalizer(mean, std)
-
+    n_fit, fitted = zip(*fit_normalizers(examples, range(n_folds)))
+    usable = [fold for fold, n in enumerate(n_fit) if 0 < n < examples.n_examples]
+    normalizers = {fold: fitted[fold] for fold in usable}
     runs = [Run.fresh(settings, normalizer, fold) for fold, normalizer in normalizers.items()]
     scores = evaluate(examples, train(examples, runs, epochs)) if runs else []
     outcomes = {

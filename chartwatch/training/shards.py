@@ -1,4 +1,9 @@
-"""Labelled series, dealt out once into bounded shards that every later pass reads in place."""
+"""Labelled series, dealt out once as numbers into shards that every later pass reads in place.
+
+Examples are put in the order of a hash of their key and cut into *replicas* of a fixed size. That
+depends on the data alone. A *shard* is as many replicas as one task works on, which depends on the
+cluster but changes no result.
+"""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
@@ -7,17 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.model.classifier import unpack_series
-from chartwatch.model.descent import MIN_REPLICA_EXAMPLES
+from chartwatch.model.descent import Settings
+from chartwatch.operators.ordering import shuffle_rows
 from chartwatch.session import cached, cut_lineage
-from chartwatch.training.summation import FAN_IN, merge_parts
+from chartwatch.training.summation import FAN_IN, add_pairwise, add_parts, merge_parts
 
-# About 120 MB of readings: the most that a task holds.
-MAX_SHARD_EXAMPLES = 250_000
+# About 16 MB of readings. A shard holds no more, unless a single replica does.
+MAX_SHARD_EXAMPLES = 1 << 15
 
+_PACKED = "series BINARY, labels BINARY, folds BINARY"
 _VECTOR_SCHEMA = "item BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
 
 
@@ -25,33 +33,65 @@ class NoExamples(ValueError):
     """A split that a job cannot do without is empty."""
 
 
-class Shard(NamedTuple):
-    """One task's examples, in their shuffled order. ``series`` is (examples, steps)."""
+class Replica(NamedTuple):
+    """Some examples in their shuffled order. ``series`` is (examples, steps)."""
 
     series: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
 
-    @classmethod
-    def unpack(cls, rows: pa.Table) -> "Shard":
-        """From the rows of a partition."""
-        values, _ = unpack_series(rows["series_text"])
-        labels, folds = np.asarray(rows["label"]), np.asarray(rows["fold"])
-        return cls(values.reshape(len(rows), -1), labels, folds)
-
-    def where(self, chosen: np.ndarray) -> "Shard":
+    def where(self, chosen: np.ndarray | slice) -> "Replica":
         """Some of the examples."""
-        return Shard(*(array[chosen] for array in self))
+        return Replica(*(array[chosen] for array in self))
 
+    def without(self, fold: int | None) -> "Replica":
+        """The examples outside a fold, if one is named."""
+        return self if fold is None else self.where(self.folds != fold)
 
-def shard_count(n_examples: int) -> int:
-    """How many shards a data set gets. It never depends on the cluster, so neither do results.
 
-    Small sets get up to eight. Beyond that, the number of shards and their size both grow with the
-    square root of the data, until the size reaches its bound.
-    """
-    wanted = max(min(n_examples / MIN_REPLICA_EXAMPLES, 8), math.sqrt(n_examples) / 25, 1)
-    return max(2 ** int(math.log2(wanted)), math.ceil(n_examples / MAX_SHARD_EXAMPLES))
+def replicas_per_shard(n_examples: int, replica_size: int, cores: int) -> int:
+    """The least power of two that gives no core a second task, within the bound on a shard."""
+    wanted = 1 << max(math.ceil(n_examples / replica_size / cores) - 1, 0).bit_length()
+    return min(wanted, 1 << (max(MAX_SHARD_EXAMPLES // replica_size, 1).bit_length() - 1))
+
+
+def number_parts(
+    examples: DataFrame, key: Sequence[str], part_examples: int, group: Sequence[str] = ()
+) -> DataFrame:
+    """Shuffle each group's examples, and add the ``part`` of the order that each falls in."""
+    shuffled = shuffle_rows(examples, key, 0, group)
+    return shuffled.withColumn("part", F.expr(f"int(position DIV {part_examples})"))
+
+
+def pack_parts(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of the ``keys``, with its examples as arrays of numbers."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("position")
+        folds = rows["fold"] if "fold" in rows.column_names else np.zeros(len(rows))
+        arrays = {
+            "series": unpack_series(rows["series_text"])[0],
+            "labels": np.asarray(rows["label"], np.int32),
+            "folds": np.asarray(folds, np.int32),
+        }
+        packed = {name: [array.tobytes()] for name, array in arrays.items()}
+        return pa.table({key: rows[key][:1] for key in keys} | packed)
+
+    schema = f"{numbered.select(*keys).schema.toNullable().toDDL()}, {_PACKED}"
+    return numbered.groupBy(*keys).applyInArrow(pack, schema)
+
+
+def unpack_replicas(part: pa.StructScalar, size: int) -> list[Replica]:
+    """The examples in a row of `pack_parts`, cut into replicas."""
+    series, *others = (part[name].as_buffer() for name in Replica._fields)
+    labels, folds = (np.frombuffer(buffer, np.int32) for buffer in others)
+    whole = Replica(np.frombuffer(series).reshape(len(labels), -1), labels, folds)
+    return [whole.where(slice(first, first + size)) for first in range(0, len(labels), size)]
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of a task's batches."""
+    return (row for batch in batches for row in batch.to_struct_array())
 
 
 @dataclass(frozen=True)
@@ -63,50 +103,58 @@ class Shards:
 
     rows: DataFrame
     count: int
+    replica_size: int
     n_examples: int
     fingerprint: str
 
     @classmethod
-    def deal(cls, examples: DataFrame, key: Sequence[str], count: int | None = None) -> "Shards":
+    def deal(
+        cls,
+        examples: DataFrame,
+        key: Sequence[str],
+        replica_size: int = Settings.replica_size,
+        cores: int | None = None,
+    ) -> "Shards":
         """Shuffle examples with ``label``, ``series_text`` and perhaps a ``fold`` into shards.
 
-        Shard and order follow a hash of the unique ``key``. So shards are even, and each is a fair
-        sample, even where the input is sorted by class or comes mostly from one source.
+        The order follows a hash of the unique ``key``, so every replica is a fair sample, even
+        where the input is sorted by class or comes mostly from one source.
         """
+        cores = cores or examples.sparkSession.sparkContext.defaultParallelism
         fold = "fold" if "fold" in examples.columns else "0 AS fold"
-        draw = f"xxhash64({', '.join(key)}) AS draw"
-        with cached(examples.selectExpr(draw, "label", fold, "series_text")) as drawn:
-            n_examples, digest = drawn.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
-            count = count or shard_count(n_examples)
-            parted = drawn.withColumn("part", F.expr(f"int(pmod(draw, {count}))"))
-            dealt = parted.repartitionById(count, "part").sortWithinPartitions(drawn.columns)
-            return cls(cut_lineage(dealt.drop("draw")), count, n_examples, f"{n_examples}:{digest}")
+        with cached(examples.selectExpr(*key, "label", fold, "series_text")) as rows:
+            n_examples, digest = rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+            shard_examples = replica_size * replicas_per_shard(n_examples, replica_size, cores)
+            count = math.ceil(n_examples / shard_examples)
+            dealt = number_parts(rows, key, shard_examples).repartitionById(count or 1, "part")
+            packed = cut_lineage(pack_parts(dealt, ["part"]))
+        return cls(packed, count, replica_size, n_examples, f"{n_examples}:{digest}")
 
     def require_examples(self, purpose: str) -> None:
         """Fail if there are none."""
         if not self.n_examples:
             raise NoExamples(f"there are no examples for {purpose}")
 
-    def total(self, measure: Callable[[Shard], Sequence[np.ndarray]]) -> list[np.ndarray]:
-        """Make one pass, and sum each of the vectors that ``measure`` gives over all shards.
+    def total(
+        self, measure: Callable[[list[Replica]], Sequence[Sequence[np.ndarray]]]
+    ) -> list[np.ndarray]:
+        """Make one pass. For each of several sums, ``measure`` gives a vector for every replica.
 
         However many shards there are, Spark reduces them to `FAN_IN` before any is collected. The
         list is empty if there are no examples.
         """
         if not self.n_examples:
             return []
-
-        def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                rows = pa.Table.from_batches(batches)
-                vectors = measure(Shard.unpack(rows))
-                items, parts = range(len(vectors)), [rows["part"][0].as_py()] * len(vectors)
-                yield pa.record_batch({"item": items, "part": parts, "vector": vectors})
-
-        parts = self.rows.mapInArrow(measure_partition, _VECTOR_SCHEMA)
-        few = merge_parts(parts, ["item"], self.count, down_to=FAN_IN).toArrow().sort_by("part")
-        totals: dict[int, np.ndarray] = {}
-        for item, vector in zip(few["item"].to_pylist(), few["vector"].to_numpy()):
-            shorter, longer = sorted([totals.get(item, np.zeros(0)), vector], key=len)
-            totals[item] = longer + np.pad(shorter, (0, len(longer) - len(shorter)))
-        return [totals[item] for item in sorted(totals)]
+        replica_size = self.replica_size
+
+        def measure_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in each_row(batches):
+                measured = measure(unpack_replicas(shard, replica_size))
+                sums = [add_pairwise(enumerate(vectors)) for vectors in measured]
+                parts = [shard["part"].as_py()] * len(sums)
+                yield pa.record_batch({"item": range(len(sums)), "part": parts, "vector": sums})
+
+        parts = self.rows.mapInArrow(measure_shards, _VECTOR_SCHEMA)
+        few = merge_parts(parts, ["item"], self.count, down_to=FAN_IN).toArrow()
+        items = sorted(few["item"].unique().to_pylist())
+        return [add_parts(few.filter(pc.equal(few["item"], item))) for item in items]

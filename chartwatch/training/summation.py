@@ -1,32 +1,51 @@
-"""Sums of vectors that come out the same, bit for bit, however the rows are partitioned.
+"""Sums of vectors that come out the same, bit for bit, however the work is divided.
 
-Floating-point addition is not associative, and training magnifies the difference. So vectors are
-added in a fixed tree over their ``part`` numbers, which also bounds what any one task receives.
+Floating-point addition is not associative, and training magnifies the difference. So numbered
+vectors are added in one fixed binary tree. A task that holds an aligned power of two of them works
+out a whole subtree, which also bounds what any one task receives.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FAN_IN = 64
 
-_SUM_IN_ORDER = """aggregate(
-    sort_array(collect_list(struct(part, vector))).vector,
-    CAST(array() AS ARRAY<DOUBLE>),
-    (total, vector) -> zip_with(total, vector, (a, b) -> coalesce(a, 0) + coalesce(b, 0))
-) AS vector"""
+
+def add_pairwise(numbered: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+    """The sum of some numbered vectors. A shorter one counts as padded with zeros."""
+    level = dict(numbered)
+    while len(level) > 1:
+        parents = {}
+        for number, vector in level.items():
+            shorter, longer = sorted([parents.get(number // 2, vector[:0]), vector], key=len)
+            parents[number // 2] = total = longer.copy()
+            total[: len(shorter)] += shorter
+        level = parents
+    return level.popitem()[1]
+
+
+def add_parts(rows: pa.Table) -> np.ndarray:
+    """`add_pairwise` for rows of ``part`` and ``vector``."""
+    return add_pairwise(zip(rows["part"].to_pylist(), rows["vector"].to_numpy()))
 
 
 def merge_parts(
     vectors: DataFrame, keys: Sequence[str], n_parts: int, down_to: int = 1, fan_in: int = FAN_IN
 ) -> DataFrame:
-    """Add up each key's ``vector`` over parts 0 to ``n_parts - 1`` until ``down_to`` parts remain.
+    """Add up each key's ``vector`` over its ``n_parts`` parts until ``down_to`` parts remain."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        first = rows.slice(0, 1)
+        merged = {"part": first["parent"], "vector": [add_parts(rows)]}
+        return pa.table({key: first[key] for key in keys} | merged)
 
-    A shorter vector counts as padded with zeros.
-    """
     while n_parts > down_to:
-        merged = vectors.groupBy(*keys, F.expr(f"part DIV {fan_in} AS parent"))
-        vectors = merged.agg(F.expr(_SUM_IN_ORDER)).withColumnRenamed("parent", "part")
+        parent = F.expr(f"part DIV {fan_in}")
+        siblings = vectors.withColumn("parent", parent).groupBy(*keys, "parent")
+        vectors = siblings.applyInArrow(merge, vectors.schema)
         n_parts = -(-n_parts // fan_in)
     return vectors

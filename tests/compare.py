@@ -51,3 +51,20 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was executed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def nodes(plan, name: str) -> list:
+    """The nodes of an executed physical plan whose names start with ``name``."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return nodes(plan.executedPlan(), name)
+    if plan.nodeName().endswith("QueryStage"):
+        return nodes(plan.plan(), name)
+    children = (plan.children().apply(n) for n in range(plan.children().size()))
+    return [plan] * plan.nodeName().startswith(name) + [n for c in children for n in nodes(c, name)]
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows computing a result reads from files."""
+    result.collect()
+    scans = nodes(result._jdf.queryExecution().executedPlan(), "Scan parquet")
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -6,6 +6,7 @@ import pytest
 from chartwatch.queries.inputs import current_model
 from chartwatch.session import build_session
 from tests import made_up
+from tests.scene import Scene
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +74,9 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def scene(spark, model, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    return Scene(spark, model, tmp_path)

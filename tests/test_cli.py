@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from pyspark.sql.datasource import (
 
 from chartwatch.cli import main
 from chartwatch.domain import CLASS_NAMES
+from chartwatch.sources.commits import KeyedTable
 from chartwatch.sources.model_store import ModelStore
 from tests import made_up
 
@@ -54,7 +56,30 @@ def test_from_a_raw_file_to_landed_answers(spark, in_tmp, tmp_path):
     assert sorted(row.msg_value for row in landed) == expected
     assert sorted(row.class_name for row in replayed) == expected
     assert all(re.fullmatch(r"\d\d-\d\d-\d{4} \d\d:\d\d:\d\d", row.msg_key) for row in landed)
-    assert spark.read.parquet(f"{tmp_path}/model/tests/*/report").count() == 7
+
+    cells = Counter((row.label, row.prediction) for row in tested)
+    confusion = spark.read.parquet(f"{tmp_path}/model/tests/*/confusion").collect()
+    assert sorted(confusion) == [(a, b, cells[a, b]) for a in range(6) for b in range(6)]
+    report = spark.read.parquet(f"{tmp_path}/model/tests/*/report").collect()
+    rows = {row.class_name: row for row in report}
+    assert len(rows) == 7 and rows["macro"].accuracy == sum(cells[k, k] for k in range(6)) / 60
+    for k, name in enumerate(CLASS_NAMES):
+        actual, predicted = (sum(n for cell, n in cells.items() if cell[i] == k) for i in (0, 1))
+        assert rows[name].recall_score == cells[k, k] / actual
+        assert rows[name].f1_score == 2 * cells[k, k] / (actual + predicted)
+
+
+def test_a_tree_is_used_whole_unless_a_range_narrows_it(spark, in_tmp, tmp_path):
+    for kind, content in (("features", made_up.text(4, 0, "\n")), ("labels", "4")):
+        (tmp_path / "tree/train" / kind).mkdir(parents=True)
+        for number in range(600):
+            (tmp_path / f"tree/train/{kind}/{number}.csv").write_text(content)
+    for option, expected in (("--range train=10-29", (20, 10)), ("", (600, 0))):
+        assert in_tmp(f"import-files --input @/tree --output @/out --strict {option}") == 0
+        stored = spark.read.parquet(f"{tmp_path}/out/series")
+        assert stored.selectExpr("count(*)", "min(file_no)").first() == expected
+    assert in_tmp("train --input @/out --output @/model --epochs 1 --range train=0-6") == 0
+    assert spark.read.json(f"{tmp_path}/model/journals/*").first().n_train == 7
 
 
 @pytest.mark.parametrize(
@@ -67,6 +92,9 @@ def test_from_a_raw_file_to_landed_answers(spark, in_tmp, tmp_path):
         "tune --input {data} --output @/out",
         "workflow --input {data} --output @/out --epochs 1",
         "rescore --topic {inputs} --model {models} --model-id 9 --output @/out",
+        "publish --input {data} --topic @/topic --receipts @/out --max-value-bytes 500",
+        "repair --input-topic {inputs} --output-topic @/topic --model {models} --output @/out",
+        "watch-accuracy --input {data} --model {models} --output @/out --drain",
         "serve-table --topic {inputs} --model {models} --start earliest --output @/out --drain",
         "serve-releases --topic {inputs} --model {models} --start earliest --output @/out --drain",
         "watch-classes --topic {inputs} --model {models} --output @/out --drain",
@@ -101,7 +129,7 @@ def test_learning_from_watched_files_adds_a_version(spark, in_tmp, odd_dir, mode
     assert in_tmp("learn --input @/files --model @/store --state @/state --drain") == 0
     assert store.load().model_id == 2
     assert in_tmp("compact @/files/waiting") == 0
-    assert list(tmp_path.glob("files/waiting/*-snapshot"))
+    assert not KeyedTable.open(spark, f"{tmp_path}/files/waiting").read().isEmpty()
 
 
 def test_a_promoted_model_can_be_fine_tuned(spark, in_tmp, odd_dir, tmp_path):
@@ -177,7 +205,9 @@ def test_kafka_gets_the_right_options_and_records(spark, in_tmp, odd_dir, tmp_pa
     shared = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.client.id": "test"}
     reading = shared | {"subscribe": "in", "startingoffsets": "latest"}
     assert notes("reader")[0].items() >= reading.items()
-    assert notes("writer")[0].items() >= (shared | {"topic": "out", "kafka.acks": "all"}).items()
+    assert int(notes("reader")[0]["maxoffsetspertrigger"]) > 0
+    writing = {"topic": "out", "kafka.acks": "all", "kafka.partitioner.ignore.keys": "true"}
+    assert notes("writer")[0].items() >= (shared | writing).items()
     ((key, answer),) = notes("record")
     assert key == b"\xffkey".hex() and answer in CLASS_NAMES
     reject = spark.read.parquet(f"{tmp_path}/state/rejects").first()

@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import Counter
+from dataclasses import replace
 from itertools import chain
 from pathlib import Path
 
@@ -14,7 +15,8 @@ from chartwatch.plans.refresh import LatestSeries
 from chartwatch.queries import corpora, datasets
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries.inputs import corpus_tables
-from chartwatch.sources.numbered_files import read_file_tables, read_file_tree
+from chartwatch.sources.inputs import open_numbered_files
+from chartwatch.sources.numbered_files import read_file_tables
 from chartwatch.sources.tables import small_table
 from chartwatch.sources.text_files import read_corpus_folder
 from tests import made_up
@@ -104,14 +106,19 @@ def test_each_corpus_is_cut_by_itself(spark, medium_dir, query, sizes):
 
 
 @pytest.mark.parametrize("piece_bytes", ["97", "128m"])
-def test_line_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path, configure, piece_bytes):
+def test_lines_are_numbered_without_a_copy_however_files_are_cut(
+    spark, tmp_path, configure, monkeypatch, piece_bytes
+):
     configure("spark.sql.files.maxPartitionBytes", piece_bytes)
     lines = ["", "1 2\r", "same", "same", "", "", "ü" * 300, *map(str, range(400)), ""]
     root = tmp_path / "raw files"
     (root / "corpus_id=-4").mkdir(parents=True)
     for name in ("17.txt", "corpus_id=-4/part-0.txt", "charts.data", "17.data"):
         (root / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
-    rows = read_corpus_folder(spark, str(root)).collect()
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    numbered = read_corpus_folder(spark, str(root))
+    configure("spark.sql.files.maxPartitionBytes", "211")
+    rows = numbered.collect()
     ids = {row.corpus_id for row in rows}
     assert len(ids) == 4 and {17, -4} < ids
     assert_same_rows(rows, [(corpus, *line) for corpus in ids for line in enumerate(lines)])
@@ -138,17 +145,51 @@ def test_import_quarantines_every_unused_file_and_replaces_its_table(
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), sql_rows(odd_dir, unused))
 
 
-def test_a_folder_tree_gives_the_examples_within_the_standard_ranges(spark, tmp_path):
-    root = tmp_path / "data sets"
-    for path in ("test/{}/59.csv", "test/{}/60.csv", "8/train/{}/2.csv", "8/train/{}/02.csv"):
-        for kind, content in (("features", made_up.text(4, 0, "\r\n")), ("labels", "4")):
-            (root / path.format(kind)).parent.mkdir(parents=True, exist_ok=True)
-            (root / path.format(kind)).write_bytes(content.encode())
-    files, series = read_file_tree(spark, str(root)), made_up.text(4, 0)
-    assert_same_rows(files.examples(), [(0, "test", 59, 4, series), (8, "train", 2, 4, series)])
-    assert Counter(row.verdict for row in files.audit().collect()) == dict(
-        used=4, stray=2, out_of_range=2
-    )
+def test_a_dirty_tree_is_imported_like_the_same_files_in_tables(spark, odd_tables, tmp_path):
+    # Deliberately broken: an empty file and hidden ones.
+    names = "validate/features/3.csv", "train/features/_7.csv", ".old/notes"
+    features = odd_tables["feature_files"] + [(4, name, "", made_up.at()) for name in names]
+    labels = [row for row in odd_tables["label_files"] if "labels/" in row[1]]
+    labels.append((4, "validate/labels/3.csv", "1", made_up.at()))
+    ranges = {"split_ranges": [*odd_tables["split_ranges"], (4, "validate", 0, 9)]}
+    tree = made_up.write_tables(tmp_path / "data sets", ranges)
+    for dataset, path, content, _ in features + labels:
+        Path(tree, str(dataset), path).parent.mkdir(parents=True, exist_ok=True)
+        Path(tree, str(dataset), path).write_bytes((content or "").encode())
+    tables = {"feature_files": features, "label_files": labels} | ranges
+
+    outcomes = []
+    for source in (tree, made_up.write_tables(tmp_path / "tables", tables)):
+        examples = import_examples(open_numbered_files(spark, source), f"{source}-out")
+        outcomes.append((examples, spark.read.parquet(f"{source}-out/quarantine")))
+    for from_tree, from_tables in zip(*outcomes):
+        assert_same_rows(from_tree, from_tables)
+    reasons = [row.reason for row in outcomes[0][1].where("dataset_id = 4").collect()]
+    assert sorted(reasons) == ["malformed", "partner_malformed", "stray", "stray"]
+
+
+def test_import_reads_each_feature_file_once(spark, odd_dir, tmp_path):
+    files, n_read = read_file_tables(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = files.features.mapInArrow(counting, files.features.schema)
+    import_examples(replace(files, features=counted), str(tmp_path))
+    assert n_read.value == files.features.count()
+
+
+def test_fixed_count_splits_are_well_mixed(spark, large_dir):
+    rows = corpora.split_fixed_counts(spark, large_dir).collect()
+    cells = Counter((row.corpus_id, row.split, row.label) for row in rows)
+    labels = Counter((row.corpus_id, row.label) for row in rows)
+    sizes = Counter(row.corpus_id for row in rows)
+    for (corpus, split), n in Counter((row.corpus_id, row.split) for row in rows).items():
+        for label in range(6):
+            share = labels[corpus, label] / sizes[corpus]
+            assert abs(cells[corpus, split, label] - n * share) <= 3 * math.sqrt(n)
 
 
 @pytest.mark.parametrize("loads", [["4, 7, 2", "1, 3, 5, 6"], ["5, 6, 3", "5, 6, 3", "1, 2, 4, 7"]])

@@ -112,6 +112,15 @@ def test_no_temperature_is_better_than_the_fitted_one(spark, skill, noise):
     assert 0.05 <= best <= 20 and loss(best) <= min(map(loss, rivals))
 
 
+def test_the_temperature_query_uses_the_validation_split(spark, small_dir):
+    validation = sql.scored("examples WHERE split = 'validate'")
+    statement = f"WITH RECURSIVE {sql.EXAMPLES}, {validation} SELECT label, p FROM scored"
+    labels, p = map(np.array, zip(*sql_rows(small_dir, statement)))
+    n, best, *losses = evaluation.fit_temperature(spark, small_dir).first()
+    expected = [-log_softmax(np.log(p) / t)[range(len(p)), labels].mean() for t in (1, best)]
+    assert n == len(p) and losses == pytest.approx(expected, 1e-9) and losses[1] < losses[0]
+
+
 def test_temperature_without_information(spark, empty_dir):
     even = small_table(spark, [(2, [-np.log(6)] * 6)], "label INT, log_probabilities ARRAY<DOUBLE>")
     assert_same_rows(best_temperature(even), [(1, 1.0, np.log(6), np.log(6))])

@@ -65,17 +65,16 @@ def test_an_epoch_is_a_loop_over_mini_batches_of_ten():
     (epoch,) = run_epoch([state], [series], [labels], Settings())
     for first, logged in zip(range(0, 33, 10), epoch.losses, strict=True):
         x, y = series[first : first + 10], labels[first : first + 10]
-        assert logged == pytest.approx([plain.mean_loss(state[:546], zip(x, y)), 1], 1e-4)
+        assert logged == pytest.approx(plain.mean_loss(state[:546], zip(x, y)), 1e-4)
         nadam_step(state, gradient(state_weights(state), x, y), Settings())
     np.testing.assert_allclose(epoch.state, state, atol=1e-4)
 
 
-def test_many_examples_end_in_the_weighted_mean_of_their_replicas():
-    (series, labels), state = batch(803), fresh_state(WEIGHTS)
-    (whole,) = run_epoch([state], [series], [labels], Settings())
-    halves = run_epoch([state] * 2, np.split(series, [400]), np.split(labels, [400]), Settings())
-    np.testing.assert_allclose(whole.state, (400 * halves[0].state + 403 * halves[1].state) / 803)
-    assert whole.losses[:, 1].tolist() == [2] * 40 + [1]
+def test_scoring_does_not_clip_large_readings():
+    weights = np.where(np.arange(546) < 40, WEIGHTS * 1e-40, WEIGHTS)
+    model = Classifier(Normalizer(0.0, 1.0), weights)
+    scores = model.log_probabilities(np.array([1e40]), np.array([1]))
+    np.testing.assert_allclose(np.exp(scores[0]), plain.probabilities(WEIGHTS, [1.0]), 1e-11)
 
 
 def test_runs_in_lock_step_equal_runs_alone_bit_for_bit():

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartwatch.operators.lookup import look_up
-from chartwatch.operators.ordering import number_rows, running_max, shuffle_rows
+from chartwatch.operators.ordering import (
+    draw_slices,
+    number_rows,
+    running_counts,
+    running_max,
+    shuffle_rows,
+)
 from chartwatch.operators.splits import Counts, Percentages, cut_splits
 from chartwatch.sources.tables import small_table
 from tests.compare import assert_same_rows, final_plan
@@ -50,6 +56,23 @@ def test_running_maxima_equal_a_plain_window(skewed):
     assert_same_rows(running_max(skewed, ["g"], ["n"], value, "peak"), expected)
 
 
+def test_running_counts_equal_a_plain_window(skewed):
+    expected = skewed.selectExpr("*", "count_if(v > 99) OVER (PARTITION BY g ORDER BY n)")
+    assert_same_rows(running_counts(skewed, ["g"], ["n"], {"high": "v > 99"}), expected)
+
+
+def test_slices_follow_each_groups_size_and_leave_positions_alone(spark, configure):
+    rows = spark.range(30_600).selectExpr("id", "int(id < 600) AS g")
+    for group, window in ((["g"], "PARTITION BY g"), ([], "")):
+        rank = f"row_number() OVER ({window} ORDER BY xxhash64(5L, id)) - 1"
+        shuffled = shuffle_rows(rows, ["id"], 5, group)
+        assert_same_rows(shuffled.drop("group_size"), rows.selectExpr("*", rank))
+    assert [row.position for row in shuffled.collect()] == list(range(30_600))
+    configure("spark.sql.shuffle.partitions", "2000")
+    slices = draw_slices(rows, "xxhash64(id)", ["g"])[0].select("g", "_slice").distinct()
+    assert_same_rows(slices.groupBy("g").count(), [(1, 1), (0, 15)])
+
+
 def test_a_shuffle_depends_on_the_seed_alone(skewed, configure):
     first = shuffle_rows(skewed, ["n"], 1).collect()
     assert sorted(row.position for row in first) == list(range(900))

@@ -30,9 +30,9 @@ def test_a_repeated_or_failed_write_adds_nothing(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 6
 
 
-@pytest.mark.parametrize("compact_after", [None, 2])
-def test_the_latest_change_of_a_key_wins(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), "k INT, v STRING", ["k"], compact_after)
+@pytest.mark.parametrize(("n_buckets", "max_runs"), [(1, 16), (3, 1)])
+def test_the_latest_change_of_a_key_wins(spark, tmp_path, n_buckets, max_runs):
+    table = KeyedTable(spark, str(tmp_path), "k INT, v STRING", ["k"], n_buckets, max_runs)
     for changes in (
         [(1, "a", None), (2, "b", None), (3, "c", None), (None, "d", None)],
         [(1, "e", None), (2, None, True)],
@@ -42,6 +42,7 @@ def test_the_latest_change_of_a_key_wins(spark, tmp_path, compact_after):
         table.write(small_table(spark, changes, "k INT, v STRING, is_deleted BOOLEAN"))
     expected = [(1, "e"), (3, "f"), (4, "h"), (None, "g")]
     assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected)
+    assert_same_rows(table.matching(spark.range(4).toDF("k")), expected[:2])
     table.compact()
     assert_same_rows(table.read(), expected)
     assert "Exchange" not in final_plan(table.read())
@@ -54,7 +55,7 @@ def test_merging_the_same_answers_again_writes_no_rows(spark, odd_dir, model, tm
     merge_predictions(table, messages, model)
     before = table.read().collect()
     merge_predictions(table, messages, replace(model, model_id=99))
-    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("commit"), before)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("commit", "bucket"), before)
 
 
 def test_versions_come_back_unchanged_and_once(spark, model, tmp_path):

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from chartwatch.operators.examples import FILE_ORDER
 from chartwatch.operators.messages import decode_messages
@@ -20,6 +19,7 @@ from chartwatch.sources.numbered_files import stream_file_tables
 from chartwatch.sources.tables import read_table, small_table, stream_table, table_path
 from chartwatch.sources.topics import EARLIEST, FolderTopic
 from chartwatch.streaming import monitors, serving
+from chartwatch.streaming.accuracy import answer_table, track_live_accuracy
 from chartwatch.streaming.importing import follow_examples, import_arriving_files
 from chartwatch.streaming.job import StreamJob
 from chartwatch.streaming.landing import land_results
@@ -28,43 +28,9 @@ from chartwatch.streaming.matching import match_results
 from chartwatch.streaming.online_training import train_online
 from chartwatch.streaming.readings import classify_windows, track_series_status
 from chartwatch.streaming.replay import replay_lines
-from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.made_up import at, chart, text, write_tables
-
-INPUTS, RESULTS, STEPS = "input_messages", "result_messages", "series_steps"
-
-
-class Scene:
-    """A data folder that rows arrive in, and the folder of a job that follows it."""
-
-    def __init__(self, spark, model, root: Path):
-        self.spark, self.model = spark, model
-        self.data, self.job = str(root / "data"), str(root / "job")
-        self.answers = FolderTopic(str(root / "answers"))
-
-    def arrive(self, **tables):
-        write_tables(self.data, tables)
-
-    def stream(self, name):
-        return stream_table(self.spark, self.data, name)
-
-    def topic(self, name):
-        return FolderTopic(table_path(self.data, name))
-
-    def lose_last_commit(self):
-        """As if the job had died after writing its last batch, but before recording that."""
-        last = max(
-            Path(self.job, "checkpoint/commits").glob("[0-9]*"), key=lambda path: int(path.name)
-        )
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
-@pytest.fixture
-def scene(spark, model, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "2")
-    return Scene(spark, model, tmp_path)
-
+from tests.compare import assert_matches_sql, assert_same_rows, nodes, sql_rows
+from tests.made_up import at, chart, text
+from tests.scene import INPUTS, RESULTS, STEPS, Scene
 
 JOBS = {
     "serve": (
@@ -109,6 +75,14 @@ JOBS = {
         lambda s: import_arriving_files(stream_file_tables(s.spark, s.data), s.job),
         datasets.STREAM_IMPORT_FILES_SQL,
     ),
+    "live_accuracy": (
+        lambda s: track_live_accuracy(stream_file_tables(s.spark, s.data), s.model, s.job),
+        monitoring.STREAM_LIVE_ACCURACY_SQL,
+    ),
+    "lateness": (
+        lambda s: flag_late_messages(s.stream(INPUTS), s.job),
+        monitoring.STREAM_LATE_MESSAGES_SQL,
+    ),
 }
 
 
@@ -207,23 +181,72 @@ def test_a_window_is_answered_when_whole_and_again_when_corrected(scene):
     assert confidences[1] == confidences[2] != confidences[3]
 
 
-def test_lateness_carries_over_batches_and_insists_on_offset_order(scene, odd_tables, odd_dir):
-    rows = odd_tables[INPUTS]
-    for part in (rows[:2], rows[2:50], rows[50:]):
+def test_lateness_does_not_depend_on_the_order_of_file_times(scene, odd_tables, odd_dir):
+    rows, folder = odd_tables[INPUTS], Path(scene.topic(INPUTS).path)
+    for age, part in enumerate([rows[:2], rows[2:50], rows[50:]]):
         scene.arrive(input_messages=part)
-        late = flag_late_messages(scene.stream(INPUTS), scene.job).drain()
-        scene.lose_last_commit()
+        os.utime(max(folder.iterdir(), key=os.path.getmtime), (10**9 - age,) * 2)
+    backlog = FolderTopic(str(folder), {"maxFilesPerTrigger": "1"}).follow(scene.spark, scene.job)
+    late = flag_late_messages(backlog, scene.job).drain()
     assert_matches_sql(late, odd_dir, monitoring.STREAM_LATE_MESSAGES_SQL)
-    scene.arrive(input_messages=rows[:1])
-    with pytest.raises(StreamingQueryException, match="came after"):
-        flag_late_messages(scene.stream(INPUTS), scene.job).drain()
 
 
-def test_replay_keeps_its_limit_and_order_with_several_files_to_a_batch(scene, odd_dir):
+def test_a_series_is_answered_before_its_label_comes(scene):
+    scene.arrive(split_ranges=[(1, "test", 0, 9)], label_files=[])
+    scene.arrive(feature_files=[(1, "test/features/3.csv", text(1, 0, "\n"), at())])
+    files = stream_file_tables(scene.spark, scene.data)
+    days = track_live_accuracy(files, scene.model, scene.job).drain()
+    assert_same_rows(days, [(at().date(), 1, 0, None, None)])
+    assert answer_table(scene.spark, scene.job).read().first().file_no == 3
+
+
+def run_once(job: StreamJob):
+    """The progress and the physical plan of a job's only batch."""
+    query = job.start()
+    query.awaitTermination()
+    (progress,) = query.recentProgress
+    return progress, query._jsq.streamingQuery().lastExecution().executedPlan()
+
+
+@pytest.mark.parametrize("may_repeat", [True, False])
+def test_landing_needs_no_python_and_state_only_against_repeats(scene, odd_dir, may_repeat):
+    topic = FolderTopic(table_path(odd_dir, INPUTS), may_repeat_offsets=may_repeat)
+    progress, plan = run_once(land_results(scene.spark, topic, scene.job))
+    assert len(progress.stateOperators) == may_repeat and "Arrow" not in plan.toString()
+
+
+def test_readings_are_reduced_to_a_row_per_key_before_the_state(scene):
+    scene.arrive(series_steps=[(n % 2, n // 2, 1.0, at()) for n in range(5000)])
+    _, plan = run_once(track_series_status(scene.stream(STEPS), scene.model, scene.job))
+    (reduction,) = nodes(plan, "MapIn")
+    assert reduction.metrics().apply("pythonNumRowsReceived").value() == 2
+
+
+def test_starting_at_the_latest_message_opens_no_old_file(scene, odd_tables):
+    scene.data += " with spaces"
+    scene.arrive(input_messages=odd_tables[INPUTS])
+    job = serving.serve(scene.spark, scene.model, scene.topic(INPUTS), scene.answers, scene.job)
+    for archived in Path(scene.topic(INPUTS).path).iterdir():
+        # Deliberately corrupted: opening it would fail the job.
+        archived.write_text("no longer Parquet")
+    assert job.drain().isEmpty()
+
+
+def test_batches_are_bounded_whatever_other_options_are_given(scene, odd_dir, monkeypatch):
+    monkeypatch.setattr("chartwatch.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    topic = FolderTopic(table_path(odd_dir, INPUTS), {"latestFirst": "true"}, False)
+    land_results(scene.spark, topic, scene.job).drain()
+    assert len(list(Path(scene.job).glob("table/commit=*"))) == 3
+
+
+def test_replay_keeps_its_limit_and_order_whatever_the_file_times(scene, odd_dir):
     lines = read_table(scene.spark, odd_dir, "feed_lines")
-    replay_lines(lines, scene.model, 25, scene.job, files_per_batch=4).drain()
+    job = replay_lines(lines, scene.model, 25, scene.job)
+    for age, file in enumerate(sorted(Path(scene.job).rglob("*.parquet"))):
+        os.utime(file, (10**9 - age,) * 2)
+    job.drain()
     scene.lose_last_commit()
-    table = replay_lines(lines, scene.model, 25, scene.job, files_per_batch=4).drain()
+    table = replay_lines(lines, scene.model, 25, scene.job).drain()
     assert [row.batch_no for row in sorted(table.collect())] == [
         n // 25 for n in range(lines.count())
     ]

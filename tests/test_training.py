@@ -1,6 +1,6 @@
 """Training is exact where it can be, accurate on held-out series, and repeatable bit for bit."""
 
-from itertools import groupby
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -8,6 +8,7 @@ import pytest
 from chartwatch.domain import CLASS_NAMES
 from chartwatch.model.descent import Settings, fresh_state, nadam_step, run_epoch, state_weights
 from chartwatch.operators.examples import FILE_ORDER
+from chartwatch.operators.ordering import shuffle_rows
 from chartwatch.plans import models
 from chartwatch.queries import sql_parts as sql
 from chartwatch.queries import training
@@ -15,11 +16,12 @@ from chartwatch.queries.inputs import examples, numbered_files, saved_models
 from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.tables import small_table
 from chartwatch.training.estimator import SeriesClassifier, SeriesClassifierModel
+from chartwatch.training.fitting import start_run
 from chartwatch.training.gradient import measure_slope
 from chartwatch.training.per_group import count_correct_per_group, fit_per_group
-from chartwatch.training.runs import Run, train_epoch
+from chartwatch.training.runs import Run, train, train_epoch
 from chartwatch.training.selection import validate_folds
-from chartwatch.training.shards import MAX_SHARD_EXAMPLES, NoExamples, Shards, shard_count
+from chartwatch.training.shards import MAX_SHARD_EXAMPLES, NoExamples, Shards, replicas_per_shard
 from chartwatch.training.summation import FAN_IN, merge_parts
 from tests import made_up, plain
 from tests.compare import assert_same_rows, sql_rows
@@ -43,11 +45,19 @@ def history(spark, medium_dir):
     return sorted(training.training_history(spark, medium_dir).collect())
 
 
-def test_shards_stay_bounded_and_grow_in_number():
-    sizes = [0, 1, 870, 10**4, 10**6, 10**9, 2 * 10**11]
-    counts = [shard_count(n) for n in sizes]
-    assert counts == sorted(counts) and counts[:3] == [1, 1, 2]
-    assert all(n / count <= MAX_SHARD_EXAMPLES for n, count in zip(sizes, counts))
+def test_shards_stay_bounded_and_grow_in_number_with_the_cluster():
+    assert [replicas_per_shard(860_000, 500, cores) for cores in (8, 100, 4000)] == [64, 32, 1]
+    assert replicas_per_shard(2 * 10**11, 500, 8) * 500 <= MAX_SHARD_EXAMPLES
+    assert replicas_per_shard(0, 500, 8) == replicas_per_shard(10**9, 10**6, 8) == 1
+
+
+def test_packing_replicas_into_tasks_does_not_change_the_model(spark):
+    rows = small_table(spark, charts(1, "train", range(705)), SCHEMA)
+    settings = Settings(replica_size=10)
+    dealt = [Shards.deal(rows, FILE_ORDER, 10, cores) for cores in (1, 5, 1000)]
+    assert [shards.count for shards in dealt] == [1, 5, 71]
+    states = [train(shards, [start_run(shards, settings)], 2)[0].state for shards in dealt]
+    assert len({state.tobytes() for state in states}) == 1
 
 
 def test_sums_do_not_depend_on_partitioning(spark):
@@ -65,23 +75,22 @@ def test_the_gradient_is_exact_with_few_and_with_many_shards(spark, odd_dir, mod
         exact = plain.slope(model.weights, direction, pairs, normalizer.mean, normalizer.std)
         assert found @ direction == pytest.approx(exact, 1e-9)
     np.testing.assert_array_equal(clipped, found.clip(-0.5, 0.5))
-    many = Shards.deal(examples(spark, odd_dir, "train"), FILE_ORDER, count=FAN_IN + 6)
+    many = Shards.deal(examples(spark, odd_dir, "train"), FILE_ORDER, replica_size=1, cores=FAN_IN)
     np.testing.assert_allclose(measure_slope(many, model).gradient, found, 1e-9, 1e-14)
 
 
-def test_an_epoch_over_many_shards_is_the_weighted_mean_of_their_own_runs(spark, model):
-    rows = small_table(spark, charts(1, "train", range(700)), SCHEMA)
-    shards, start = Shards.deal(rows, FILE_ORDER, FAN_IN + 6), Run.continuing(model, Settings())
-    expected, longest = 0, 0
-    for _, shard in groupby(shards.rows.collect(), lambda row: row.part):
-        series, labels = zip(*((row.series_text.split(","), row.label) for row in shard))
+def test_an_epoch_is_the_weighted_mean_of_its_replicas_own_runs(spark, model):
+    rows = small_table(spark, charts(1, "train", range(703)), SCHEMA)
+    settings = Settings(replica_size=300)
+    start, expected = Run.continuing(model, settings), 0
+    for replica in batched(shuffle_rows(rows, FILE_ORDER, 0).orderBy("position").collect(), 300):
+        series, labels = zip(*((row.series_text.split(","), row.label) for row in replica))
         series = model.normalizer.apply(np.array(series, float))
-        (epoch,) = run_epoch([start.state], [series], [np.array(labels)], Settings())
-        expected += len(labels) / 700 * epoch.state
-        longest = max(longest, len(epoch.losses))
-    (mixed,) = train_epoch(shards, [start])
+        (epoch,) = run_epoch([start.state], [series], [np.array(labels)], settings)
+        expected += len(labels) / 703 * epoch.state
+    (mixed,) = train_epoch(Shards.deal(rows, FILE_ORDER, 300), [start])
     np.testing.assert_allclose(mixed.state, expected, 1e-9, 1e-15)
-    assert mixed.iteration == longest == 2
+    assert mixed.iteration == 30
 
 
 def test_full_batch_descent_equals_a_local_loop(spark, odd_dir, model):
@@ -112,6 +121,35 @@ def test_the_learning_curve_falls(history, medium_dir):
     assert history[-1].validate_accuracy >= 0.75
 
 
+def test_the_validation_report_follows_the_learning_curve(spark, history, medium_dir):
+    report = training.epoch_validation_report(spark, medium_dir).collect()
+    assert len(report) == 210
+    for curve in history:
+        rows = {row.class_name: row for row in report if row.epoch == curve.epoch}
+        macro, classes = rows["macro"], [rows[name] for name in CLASS_NAMES]
+        assert macro.support == macro.n_predicted == curve.n_validate
+        assert macro.n_correct / macro.support == curve.validate_accuracy
+        for _, _, actual, predicted, hits, *scores in classes:
+            bases = predicted, actual, (actual + predicted) / 2
+            assert scores == [hits / base if base else None for base in bases]
+        table = np.array([row[2:] for row in classes], float)
+        assert macro[2:] == pytest.approx([*table[:, :3].sum(0), *np.nanmean(table[:, 3:], 0)])
+
+
+def test_every_training_job_is_accurate_given_five_thousand_examples(spark, large_dir):
+    def measured(query, measure: str, condition: str = "true") -> float:
+        return query(spark, large_dir).where(condition).selectExpr(measure).first()[0]
+
+    is_right = f"int(class_name = array{CLASS_NAMES}[label])"
+    assert len(stored_examples(large_dir, "split = 'train'")) >= 5000
+    assert measured(training.training_history, "validate_accuracy", "epoch = 30") >= 0.8
+    assert measured(training.cross_validate, "avg(accuracy)") >= 0.8
+    assert measured(training.tune_hyperparameters, "validate_accuracy", "is_best") >= 0.8
+    assert measured(training.prepare_train_serve, f"avg({is_right})") >= 0.8
+    pooled = "sum(n_correct) / sum(n_test)"
+    assert measured(training.train_per_dataset, pooled, "n_train >= 400") >= 0.8
+
+
 def test_a_resumed_run_equals_one_that_never_stopped(spark, history, medium_dir):
     resumed = sorted(training.resume_training(spark, medium_dir).collect())
     assert [row.run_no for row in resumed] == [1] * 4 + [2] * 6
@@ -147,7 +185,7 @@ def test_a_model_depends_on_the_train_examples_alone(spark, tmp_path, configure)
     last = journal.epochs(2).first()
     macro = journal.validation_report().where("epoch = 2 AND class_name = 'macro'").first()
     assert (last.validate_loss, last.validate_accuracy) == pytest.approx(
-        (loss, macro.accuracy), 1e-9
+        (loss, macro.n_correct / macro.support), 1e-9
     )
 
 
@@ -234,14 +272,19 @@ def test_every_data_set_gets_its_own_saved_model(spark, medium_dir, tmp_path):
         )
         saved = ModelStore(spark, f"{tmp_path}/store").load(row.dataset_id)
         assert saved.normalizer.mean == row.norm_mean
+    assert_same_rows(training.train_per_dataset(spark, medium_dir), rows)
     largest = max(rows, key=lambda row: row.n_train)
+    tested = stored_examples(medium_dir, f"split = 'test' AND dataset_id = {largest.dataset_id}")
+    assert largest.n_test == len(tested)
     assert largest.n_correct >= 0.7 * largest.n_test
 
 
-def test_a_large_group_trains_in_parts_and_no_group_affects_another(spark, configure):
-    def fit(rows):
-        table, sizes = small_table(spark, rows, SCHEMA), dict(whole_examples=300, part_examples=300)
-        return fit_per_group(table, "dataset_id", "file_no", epochs=6, **sizes)
+def test_a_group_trains_as_it_would_alone_however_it_is_packed(spark, configure):
+    settings = Settings(replica_size=300)
+
+    def fit(rows, part_replicas=1):
+        table = small_table(spark, rows, SCHEMA)
+        return fit_per_group(table, "dataset_id", "file_no", settings, 6, part_replicas)
 
     large, small = charts(1, "train", range(890)), charts(2, "train", range(50))
     fitted = fit(
@@ -250,7 +293,10 @@ def test_a_large_group_trains_in_parts_and_no_group_affects_another(spark, confi
     weights = {row.dataset_id: row.weights for row in fitted.collect()}
     assert len(weights) == 4
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert all(row.weights == weights[row.dataset_id] for row in fit(small + large[::-1]).collect())
+    for row in fit(small + large[::-1], part_replicas=4).collect():
+        assert row.weights == weights[row.dataset_id]
+    alone = Shards.deal(small_table(spark, large, SCHEMA), FILE_ORDER, 300)
+    assert train(alone, [start_run(alone, settings)], 6)[0].model.weights.tolist() == weights[1]
     held_out = small_table(spark, charts(1, "test", range(1990, 2110)), SCHEMA)
     ((_, n_examples, n_correct),) = count_correct_per_group(
         held_out, fitted, "dataset_id", "file_no"

@@ -40,7 +40,8 @@ class Text:
 
     def marks(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Marks the positions in some ranges, which are in order and do not overlap."""
-        lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(self.data))
+        edges = np.column_stack([starts, stops]).ravel()
+        lengths = np.diff(edges, prepend=0, append=len(self.data))
         return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
     def owners(self, positions: np.ndarray) -> np.ndarray:

@@ -79,7 +79,8 @@ class Census:
             return pack(totals.take(places[recurring]), senders[recurring])
 
         reports = blocks.apply(report, "tally INT, records BINARY, sender INT", mail)
-        return reports.repartitionById(n_tallies, "tally").groupBy("tally").applyInArrow(answer, MAIL)
+        tallies = reports.repartitionById(n_tallies, "tally").groupBy("tally")
+        return tallies.applyInArrow(answer, MAIL)
 
     def read(self, letters: pa.Table) -> np.ndarray:
         """The records in a block's mail, ordered by key."""

@@ -45,7 +45,7 @@ def _with_least_neighbour(pairs: DataFrame) -> DataFrame:
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook the greater root of each link to the lesser and flatten, until all links agree."""
-    ends = [np.stack([batch["node"].to_numpy(), batch["component"].to_numpy()]) for batch in batches]
+    ends = [np.stack([batch["node"], batch["component"]]) for batch in batches]
     if not ends:
         return
     nodes, links = np.unique(np.concatenate(ends, axis=1), return_inverse=True)

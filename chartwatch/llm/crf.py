@@ -7,7 +7,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """Scores label j by ``features @ emission[:, j]``, and label j after i by ``transition[i, j]``."""
+    """Label j scores ``features @ emission[:, j]``, and ``transition[i, j]`` after label i."""
 
     emission: np.ndarray
     transition: np.ndarray
@@ -52,7 +52,8 @@ class ChainCrf:
         behind = forward[:-1] / (forward[:-1] * ahead).sum(axis=2, keepdims=True)
         expected = np.concatenate([behind * ahead, _normalized(forward[-1:])])
         observed = np.eye(len(moves))[labels]
-        pairs = _summed_outer(observed[:-1], observed[1:]) - moves * _summed_outer(behind, backward[1:])
+        pairs = _summed_outer(observed[:-1], observed[1:])
+        pairs -= moves * _summed_outer(behind, backward[1:])
         return np.concatenate([_summed_outer(features, observed - expected), pairs])
 
 

@@ -58,7 +58,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The row with the least id of each class, unchanged. Of repeated rows, one stays."""
     classes = similarity_classes(docs, similarity)
     later = classes.where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).to(docs.schema)
+    firsts = docs.join(later, "doc_id", "left_anti")
+    return firsts.dropDuplicates(["doc_id", "text"]).to(docs.schema)
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def _remaining_tiles(members: DataFrame, task_shingles: int) -> DataFrame:
         n_outside + pmod(xxhash64(doc_id), n_inside), pmod(xxhash64(doc_id), n_outside))"""
     partners = "sequence(0, n_outside + if(component_id = largest, 0, n_inside) - 1)"
     paired = unsettled.selectExpr("*", f"{part} AS part", f"explode({partners}) AS partner")
-    return paired.withColumn("tile", F.expr("greatest(part, partner) * n_outside + least(part, partner)"))
+    tile = F.expr("greatest(part, partner) * n_outside + least(part, partner)")
+    return paired.withColumn("tile", tile)
 
 
 def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -91,7 +93,7 @@ def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     def join(rows: pa.Table) -> pa.Table:
         ends = np.fromiter(_links(rows["text"], similarity), np.dtype((np.intp, 2)))
-        return pa.table({"a": rows["doc_id"].take(ends[:, 0]), "b": rows["doc_id"].take(ends[:, 1])})
+        return pa.table([rows["doc_id"].take(end) for end in ends.T], ["a", "b"])
 
     rows = tiles.select("cell", "tile", "doc_id", "text")
     dealt = rows.repartition(shuffle_partitions(tiles.sparkSession), "cell", "tile")

@@ -92,10 +92,11 @@ def measure_lines(texts: pa.Array) -> Lines:
     n_symbols = count(_SYMBOLS)
     n_repeat_words = run_sums(_in_repeated_triple(words), word_bounds)
     is_duplicate = _seen_before(hash_spans(data, starts, ends) + owners.astype(np.uint64) * GOLDEN)
-    as_text = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data))
+    as_text = pa.LargeStringArray.from_buffers(len(starts), *map(pa.py_buffer, (bounds, data)))
     has_phrase = pc.match_substring_regex(as_text, _NOTICE).to_numpy(zero_copy_only=False)
     is_notice = has_phrase & (n_words <= _LONGEST_NOTICE)
-    is_letterless = ~_LETTERS[data[words.starts]] & ~_LETTERS[data[(words.starts + words.ends) // 2]]
+    middles = (words.starts + words.ends) // 2
+    is_letterless = ~_LETTERS[data[words.starts]] & ~_LETTERS[data[middles]]
     features = {
         "bias": np.ones(len(starts)),
         "log_words": np.log1p(np.minimum(n_words, 100)) / 4,

@@ -65,7 +65,8 @@ def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``source, weight`` table that deals ``cycle`` to the sources by code point, null last."""
     sources = docs.selectExpr("source", "source IS NULL AS is_unnamed").distinct()
     weight = F.get(F.lit([float(weight) for weight in cycle]), F.col("position") % len(cycle))
-    return number_rows(sources, [], ["is_unnamed", "source"]).select("source", weight.alias("weight"))
+    numbered = number_rows(sources, [], ["is_unnamed", "source"])
+    return numbered.select("source", weight.alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
@@ -173,7 +174,8 @@ def _rate_documents(sizes: DataFrame, sources: DataFrame, settings: MixSettings)
     This is Pareto sampling (Rosén 1997): a priority is below one half with a chance equal to the
     fraction, so taking the lowest priorities keeps every rate in expectation, very nearly.
     """
-    chance, fraction = F.expr("(shiftrightunsigned(draw, 12) + 0.5D) / pow(2, 52)"), F.col("rate") % 1
+    chance = F.expr("(shiftrightunsigned(draw, 12) + 0.5D) / pow(2, 52)")
+    fraction = F.col("rate") % 1
     odds = chance * (1 - fraction)
     priority = F.when(fraction > 0, odds / (odds + fraction * (1 - chance)))
     rated = _with_source(sizes, sources, "draw").withColumn("rate", _rate(settings.max_copies))

@@ -54,7 +54,8 @@ def fit_calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, flo
     The labels are softened, so that a sample without errors still gives a finite slope.
     """
     n_positive = labels.sum()
-    targets = np.where(labels, (n_positive + 1) / (n_positive + 2), 1 / (len(labels) - n_positive + 2))
+    n_negative = len(labels) - n_positive
+    targets = np.where(labels, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
     inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
     for _ in range(30):
         chances = sigmoid(inputs @ line)

@@ -70,7 +70,9 @@ CERTAIN = (
         check=_matches("c.value", rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
     ),
     Generator(
-        "card", r"[0-9](?:[ -]?[0-9])++", check=f"{_N_DIGITS} IN (16, 17, 18, 19) AND {_PASSES_LUHN}"
+        "card",
+        r"[0-9](?:[ -]?[0-9])++",
+        check=f"{_N_DIGITS} IN (16, 17, 18, 19) AND {_PASSES_LUHN}",
     ),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", check=f"{_N_DIGITS} >= 8 AND {_N_DIGITS} <= 15"),
 )

@@ -63,7 +63,8 @@ class Detector:
         return let(
             """transform(
                 filter(ordered, (s, i) -> NOT s.is_added OR s.end > nvl(get(covered, i - 1), 0)),
-                s -> struct(s.kind, s.start, s.end, s.probability, NOT s.is_added AS is_certain))""",
+                s -> struct(s.kind, s.start, s.end, s.probability, NOT s.is_added AS is_certain)
+                )""",
             ordered=f"sort_array(concat({described(CERTAIN, '1D', True)}, {selected}))",
             covered=running_max("ordered.end"),
         )

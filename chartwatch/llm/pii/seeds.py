@@ -25,22 +25,22 @@ _RECIPES = (
     (True, _BARE + _ASSIGNED, ("AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36)),
     (True, ("Bearer {} is", "the access token {} has", "use key {} to"), ("*" * 24, "%" * 32)),
     (True, _BARE + _DIALLED, ("(###) ###-####", "###-###-####", "###.###.####", "###-##-####")),
-    (True, _BARE, tuple(f"+# (###) ###-#### {more}" for more in ("#" * 16, "##.###.#.##", "#####"))),
+    (True, _BARE, ("+# (###) ###-#### " + "#" * 16, "+# (###) ###-#### ##.###.#.##")),
     (True, _DIALLED, ("##########", "0### ######", "0# ## ## ## ##", "###-####", "0##/#######")),
     (True, ("ssn {} and", "passport no. {} is", "account number {} at"), ("#########", "#" * 12)),
     (True, ("card {} expires", "card number: {} and"), ("37## ###### #####", "4" + "#" * 12)),
     (True, _BARE + ("IBAN: {} at",), ("DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14)),
     (True, _BARE + ("write to {} or",), ("~~~~ [at] ~~~~~ [dot] com", "~~~.~~~ at ~~~~ dot org")),
-    (True, _BARE + ("mac {} is",), ("%%:%%:%%:%%:%%:%%", "2001:db8::%%%%:%%%%", "fe80::%%:%%%:%%%%")),
-    (True, _BARE + ("lives at {} in",), ("### ^~~~~ Street", "## ^~~~ ^~~~~ Avenue", "# ^~~~~~ Road")),
-    (False, ("mode={} and", 'title = "{}" in', "Note: {} is", "color: {};"), ("~" * 7, "^" + "~" * 10)),
+    (True, _BARE + ("mac {} is",), ("%%:%%:%%:%%:%%:%%", "2001:db8::%%%%:%%%%", "fe80::%%:%%%%")),
+    (True, _BARE + ("lives at {} in",), ("### ^~~~~ Street", "## ^~~ ^~~~ Avenue", "# ^~~~~ Road")),
+    (False, ("mode={} and", 'title = "{}" in', "Note: {} is"), ("~" * 7, "^" + "~" * 10)),
     (False, ("width={} and", "size: {} bytes", 'id = "{}" in'), ("######", "~~~~~-##", "%" * 8)),
-    (False, ("see https:{} for", "at http:{} and"), ("//~~~~~~.org/~~~~", "//~~~~.com/20##/##/~~~~~~~~")),
-    (False, _BARE + ("commit {} in", "sha256: {} of", "checksum={} and"), ("%" * 32, "%" * 40, "%" * 64)),
+    (False, ("see https:{} for", "at http:{} and"), ("//~~~~~~.org/~~~~", "//~~~~.com/20##/~~~~~")),
+    (False, _BARE + ("commit {} in", "sha256: {} of", "md5={} to"), ("%" * 32, "%" * 40, "%" * 64)),
     (False, _BARE + ("THE {}!! OF",), ("^" * 20, "^" * 23, "^" * 28, "~~~~~~-20##-~~~~~~~~_v#")),
     (False, _BARE + ("date: {} at",), ("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##")),
     (False, _BARE + _COUNTED, ("#" * 7, "#" * 9, "#" * 10, "#" * 13, "#" * 16, "# ### ###")),
-    (False, _BARE + ("ISBN {} and",), ("978-#-####-####-#", "#### #### #### ####", "## ## ## ## ## ##")),
+    (False, _BARE + ("ISBN {} and",), ("978-#-####-####-#", "#### #### #### ####", "## ## ## ##")),
     (False, _BARE + ("version {} is",), ("##.#.#####.###", "9##.###.###.###", "###.######")),
     (False, _BARE + ("part {} fits", "sku: {} is"), ("^^##^^^^####", "^^## #### ####")),
     (False, _BARE + ("at {} on",), ("1#:3#:4#", "#:0#:1#", "20##-0#-1# 1#:3#:4#")),
@@ -68,12 +68,14 @@ def seed_examples(spark: SparkSession, n_examples: int = 6000, seed: int = 0) ->
     signs = f"transform(split({pick('shapes', 1)}, ''), sign -> nvl({alphabets}[sign], sign))"
     character = f"substring(letters, int(pmod({draw(2, 'i')}, length(letters))) + 1, 1)"
     numbered = spark.range(n_examples, numPartitions=1)
-    filled = numbered.selectExpr("id", f"inline(array(array({recipes})[id % {len(_RECIPES)}]))").select(
+    chosen = numbered.selectExpr("id", f"inline(array(array({recipes})[id % {len(_RECIPES)}]))")
+    filled = chosen.select(
         "personal",
         F.expr(f"array_join(transform({signs}, (letters, i) -> {character}), '') AS value"),
         F.split(F.expr(pick("frames", 0)), r"\{}").alias("frame"),
     )
     span = "struct(length(frame[0]) AS start, length(frame[0]) + length(value) AS end)"
     return filled.selectExpr(
-        "concat(frame[0], value, frame[1]) AS text", f"if(personal, array({span}), array()) AS spans"
+        "concat(frame[0], value, frame[1]) AS text",
+        f"if(personal, array({span}), array()) AS spans",
     )

@@ -103,7 +103,7 @@ def _example_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             rows = as_lists(lines.features.ravel(), len(FEATURES) * np.arange(len(owners) + 1))
             label = np.where(is_poor | lines.is_notice, BOILERPLATE, CONTENT)
             draws = docs["draw"].take(owners)
-            yield pa.record_batch({"draw": draws, "place": places, "features": rows, "label": label})
+            yield pa.record_batch(dict(draw=draws, place=places, features=rows, label=label))
 
 
 def _report(lines: Lines, labeller: ChainCrf, rules: QualityRules) -> pa.StructArray:

@@ -42,7 +42,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listing(wanted: list[str]) -> Column:
         spans = F.concat(*map(of_kind, wanted))
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     spans = fit_detector(seed_examples(spark)).spans()
     found = read_texts(spark, data_dir).select("doc_id", F.explode(F.array(spans)).alias("found"))
@@ -55,7 +56,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document by a mix of 150%, with sources weighted 5, 2, 1 in turn."""
+    """The words that a mix of 150% takes from each document, with sources weighted 5, 2, 1."""
     docs = read_texts(spark, data_dir)
     copies = plan_mix(docs, cycle_weights(docs, SOURCE_WEIGHTS)).copies()
     return copies.selectExpr(
@@ -114,7 +115,7 @@ WITH texts AS (
     FROM texts
 ), shingles AS (
     SELECT DISTINCT is_item, id,
-        unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
     FROM split
 ), items AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles FROM shingles WHERE is_item

@@ -88,7 +88,8 @@ def _packing_order(points: np.ndarray, sizes: np.ndarray, members: np.ndarray) -
     if len(members) <= _FAN_OUT:
         return members
     axes = np.ptp(points[members], axis=0)
-    widest = sizes[members] if np.ptp(sizes[members]) > axes.max() else points[members, axes.argmax()]
-    members = members[np.argsort(widest, kind="stable")]
+    widest = sizes if np.ptp(sizes[members]) > axes.max() else points[:, axes.argmax()]
+    members = members[np.argsort(widest[members], kind="stable")]
     half = 1 << (len(members) - 1).bit_length() - 1
-    return np.concatenate([_packing_order(points, sizes, side) for side in np.split(members, [half])])
+    sides = np.split(members, [half])
+    return np.concatenate([_packing_order(points, sizes, side) for side in sides])

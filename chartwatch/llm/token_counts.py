@@ -1,17 +1,15 @@
 """Token counts of the documents in flat token files, which have separators but no index."""
 
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartwatch.llm.arrays import as_lists
 from chartwatch.session import shuffle_partitions, stash
+from chartwatch.sources.file_tree import open_store
 
 _SCANNED = "path STRING, first BIGINT, stop BIGINT, is_last BOOLEAN, ends ARRAY<BIGINT>"
 
@@ -49,13 +47,8 @@ def count_tokens(
                 yield batch.slice(row, 1).append_column("ends", as_lists(ends, [0, len(ends)]))
 
     scanned = blocks.repartition(shuffle_partitions(spark)).mapInArrow(scan, _SCANNED)
-    return _stitch(stash(scanned.selectExpr("*", "size(ends) AS n_ends", "array_max(ends) AS last")))
-
-
-def open_store(uri: str) -> tuple[FileSystem, str]:
-    """The PyArrow file system and the path within it for a location as Spark spells it."""
-    scheme, rest = re.fullmatch(r"(?s)(?:(\w+):)?(.*)", uri).groups("file")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    summarized = scanned.selectExpr("*", "size(ends) AS n_ends", "array_max(ends) AS last")
+    return _stitch(stash(summarized))
 
 
 def _read_tokens(uri: str, first: int, stop: int, token: np.dtype) -> np.ndarray:

@@ -13,11 +13,13 @@ TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 def read_back(spark, rows, template=Template()):
     chats = format_chats(table(spark, rows, TURNS), template)
     parts = chats.select("conv_id", "text", read_turns(template=template), read_trained_text())
-    return {key: (text, list(map(tuple, turns)), loss) for key, text, turns, loss in parts.collect()}
+    rows = parts.collect()
+    return {key: (text, list(map(tuple, turns)), loss) for key, text, turns, loss in rows}
 
 
 def test_adjacent_turns_of_a_role_share_a_header(spark):
-    rows = [(1, 2, "assistant", "Hi"), (1, 0, "user", "A"), (1, 1, "user", "B"), (1, 3, "assistant", "😀")]
+    rows = [(1, 2, "assistant", "Hi"), (1, 0, "user", "A"), (1, 1, "user", "B")]
+    rows.append((1, 3, "assistant", "😀"))
     chats = format_chats(table(spark, rows, TURNS))
     _, text, spans = chats.first()
     assert text == "<|turn|>user<|text|>A<|more|>B</s><|turn|>assistant<|text|>Hi<|more|>😀</s>"
@@ -28,7 +30,7 @@ def test_adjacent_turns_of_a_role_share_a_header(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[A]", "[B]", "[C]", "[D]", ("</s>",))])
 def test_any_text_survives_the_round_trip_without_forging_a_marker(spark, template):
     draw = random.Random(0)
-    parts = [*template.controls, "\\", "<", "<|", "|>", "[", "/s>", "<\\/s>", "\n", "\ufeff", "$1", "é"]
+    parts = [*template.controls, *"\\<[\n\ufeffé", "<|", "|>", "/s>", "<\\/s>", "$1"]
 
     def noise():
         return "".join(draw.choices(parts, k=draw.randrange(6)))
@@ -49,7 +51,8 @@ def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, "x")]
     rows += [(1, 2, "assistant", None), *[(None, 0, "assistant", "twice")] * 2]
     chats = read_back(spark, rows)
-    assert chats[1][1] == [("user", "a"), ("user", "b"), ("", "x"), ("assistant", ""), ("user", "last")]
+    roles, texts = ["user", "user", "", "assistant", "user"], ["a", "b", "x", "", "last"]
+    assert chats[1][1] == list(zip(roles, texts))
     assert chats[None][2] == "twicetwice"
 
 

@@ -16,7 +16,9 @@ from tests.llm.corpora import edited, odd_documents, prose, stored, table, words
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=1, max_size=60), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=1, max_size=60), st.integers(1, 100)
+)
 def test_the_tree_connects_what_similarity_connects(sets, percent):
     tree = rtree.CountVectorTree([np.array(sorted(own), np.uint64) * 6 for own in sets])
     similar = [

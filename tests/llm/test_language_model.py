@@ -42,8 +42,10 @@ def test_word_order_is_learnt_whatever_the_partitions_and_the_shortlist(spark):
     tests = table(spark, [(1, fluent), (2, " ".join(draw.sample(fluent.split(), 160)))])
     scores = sorted(train_language_model(table(spark, training)).score(tests).collect())
     assert scores[0].unigram_score == pytest.approx(scores[1].unigram_score)
-    assert scores[0].score > scores[0].unigram_score / 2 and scores[1].score < scores[1].unigram_score
-    again = train_language_model(table(spark, training[::-1]).coalesce(1), ModelSettings(shortlist=9))
+    assert scores[0].score > scores[0].unigram_score / 2
+    assert scores[1].score < scores[1].unigram_score
+    reordered = table(spark, training[::-1]).coalesce(1)
+    again = train_language_model(reordered, ModelSettings(shortlist=9))
     assert_same_rows(again.score(tests), scores)
 
 

@@ -40,7 +40,8 @@ def test_trees_learn_an_interaction_and_agree_with_their_sql(spark):
     forest = fit_forest(features[:300], labels[:300])
     assert ((forest.margins(features[300:]) > 0) == labels[300:]).all()
     rows = table(spark, list(enumerate(features.tolist())), "doc_id BIGINT, f ARRAY<INT>")
-    assert_same_rows(rows.selectExpr("doc_id", forest.sql("f")), enumerate(forest.margins(features)))
+    expected = enumerate(forest.margins(features))
+    assert_same_rows(rows.selectExpr("doc_id", forest.sql("f")), expected)
 
 
 def test_calibration_recovers_true_odds():
@@ -62,16 +63,19 @@ def test_the_query_finds_all_certain_spans_and_the_secrets_and_nothing_else(spar
         spans = certain_spans(texts[row.doc_id]) if re.search("[0-9@]", texts[row.doc_id]) else []
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert list(row[1:5]) == [[s[0] for s in spans].count(k) for k in ("email", "ip", "card", "phone")]
+        kinds = [kind for kind, _, _ in spans]
+        assert list(row[1:5]) == [kinds.count(kind) for kind in ("email", "ip", "card", "phone")]
         for kind, pattern in ADDED.items():
-            listed += [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, texts[row.doc_id])]
+            matches = re.finditer(pattern, texts[row.doc_id])
+            listed += [f"{kind}:{match.start()}:{match.end()}" for match in matches]
         assert row.spans == ",".join(listed)
     assert not re.search("Python|Arrow|Pandas", final_plan(result))
 
 
 def test_certain_spans_equal_the_plain_patterns_on_noise(spark, detector):
     draw = random.Random(0)
-    parts = [*"aZ0159@@..+- (_😀\n", "255.", "256.", "007.", "4111 1111 1111 1111", "a@b.c", "+49 30 "]
+    parts = [*"aZ0159@@..+- (_😀\n", "255.", "256.", "007.", "a@b.c", "+49 30 "]
+    parts.append("4111 1111 1111 1111")
     docs = [(n, "".join(draw.choices(parts, k=40))) for n in range(100, 1600)] + odd_documents()
     certain = F.filter(detector.spans(), lambda span: span.is_certain)
     found = table(spark, docs).select("doc_id", F.inline(certain)).drop("probability", "is_certain")
@@ -98,7 +102,8 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark, detector):
 
 
 def test_very_long_texts_take_neither_quadratic_time_nor_stack(spark, detector):
-    texts = ["é a@b.co " * 30_000, "a" * 500_000 + " @", "a@b" + ".c" * 200_000, "+1" + " " * 300_000]
+    texts = ["é a@b.co " * 30_000, "a" * 500_000 + " @", "a@b" + ".c" * 200_000]
+    texts.append("+1" + " " * 300_000)
     expected = ["é [EMAIL] " * 30_000, texts[1], "[EMAIL]", texts[3]]
     assert redact(spark, detector, [*texts, "1 " * 200_000, "1" * 400_000])[:4] == expected
 

@@ -32,7 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
         None: prose(27, 100),
     }
     rows = [*odd_documents(), *planted.items(), (20, planted[20])]
-    docs = table(spark, [(n, text, None, "web" if n == 6 else None, None) for n, text in rows], DOCUMENTS)
+    described = [(n, text, None, "web" if n == 6 else None, None) for n, text in rows]
+    docs = table(spark, described, DOCUMENTS)
     results = dict(stage_results(spark, docs, small_dir))
     ids = {name: Counter(row.doc_id for row in own) for name, own in results.items()}
     assert ids["quality"] == Counter([6, 7, 20, 20, 21, 22, 24, 25, None])

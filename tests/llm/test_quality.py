@@ -16,7 +16,8 @@ LABELS = "doc_id BIGINT, quality INT"
 
 @pytest.fixture(scope="module")
 def labeller(spark, medium_dir):
-    return fit_line_labeller(*(read_corpus_table(spark, medium_dir, n) for n in ("documents", "labels")))
+    tables = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    return fit_line_labeller(*tables)
 
 
 def reports(docs, labeller):
@@ -51,7 +52,8 @@ def test_the_gradient_matches_finite_differences():
 
     nudges = 1e-6 * np.eye(weights.size).reshape(-1, *weights.shape)
     expected = [(log_likelihood(weights + d) - log_likelihood(weights - d)) / 2e-6 for d in nudges]
-    slopes = ChainCrf(weights[:4], weights[4:]).gradient(features[:, None], np.array(labels)[:, None])
+    model = ChainCrf(weights[:4], weights[4:])
+    slopes = model.gradient(features[:, None], np.array(labels)[:, None])
     assert slopes.ravel() == pytest.approx(expected, abs=1e-6)
 
 

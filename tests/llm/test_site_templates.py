@@ -59,7 +59,8 @@ def test_unlabelled_templates_go_on_their_own_host_only(spark, configure, broadc
         own, cited = prose(n, 20), quote * (n < 4)
         soup = f"<div class=x{n}><div>{motto}</div></div><div><p>{own}<p>{cited}</div>"
         add(f"http{'s' * (n % 2)}://Soup.example:80/{n}", soup, own, cited)
-        add(f"http://news.example/{n}", f"<article><p>{own}<p>{cited}<p>{plea}</article>", own, cited)
+        article = f"<article><p>{own}<p>{cited}<p>{plea}</article>"
+        add(f"http://news.example/{n}", article, own, cited)
         add(f"http://mirror.example/{n}", f"<p>{motto}", motto)
         add(f"http://echo.example/{n}", f"<p>Visit {n}</p><article><p>{quote}</article>", quote)
         add(None if n % 2 else "no host", soup, motto, own, cited)

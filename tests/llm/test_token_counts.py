@@ -19,7 +19,9 @@ def documents_of(name, tokens):
     return rows + [(name, len(rows), start, len(tokens) - start, False)] * (start < len(tokens))
 
 
-@pytest.mark.parametrize("dtype, block_tokens", [("<u2", 1), ("<u2", 7), (">u4", 64), ("<u2", 10**6)])
+@pytest.mark.parametrize(
+    ("dtype", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 64), ("<u2", 10**6)]
+)
 def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, dtype, block_tokens):
     files = {
         "mixed 100%.bin": random.Random(0).choices([END, 5, 9], [1, 4, 4], k=300),
@@ -30,7 +32,8 @@ def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, dtype, block_
         "empty.bin": [],
     }
     for name, tokens in files.items():
-        (tmp_path / name).write_bytes(np.array(tokens, dtype).tobytes() + b"\2" * (name == "long.bin"))
+        half_token = b"\2" * (name == "long.bin")
+        (tmp_path / name).write_bytes(np.array(tokens, dtype).tobytes() + half_token)
     counts = count_tokens(spark, str(tmp_path), END, dtype, block_tokens)
     expected = [row for name, tokens in files.items() for row in documents_of(name, tokens)]
     assert_same_rows(counts.withColumn("path", F.substring_index("path", "/", -1)), expected)

@@ -6,8 +6,6 @@ Whatever then lies outside its largest class is joined with the whole cell, tile
 is lost, while the pairs within a flood of copies are never listed.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,11 +14,13 @@ from pyspark.sql import functions as F
 from chartwatch.llm.cells import Similarity, place_in_cells
 from chartwatch.llm.components import connected_components
 from chartwatch.llm.rtree import CountVectorTree
+from chartwatch.llm.words import WORD_PATTERN
 from chartwatch.operators.lookup import look_up
 from chartwatch.session import shuffle_partitions, stash
 
 # What a document weighs in a task, in shingles. The constant keeps tiny documents few enough too.
 _WEIGHT = "(n_shingles + 256)"
+_LINK = np.dtype([("a", np.intp), ("b", np.intp), ("jaccard", np.float64)])
 
 
 def similarity_classes(
@@ -40,20 +40,43 @@ def similarity_classes(
     Other columns are ignored, and no rows give no rows.
     """
     placed = stash(place_in_cells(docs, similarity, block_bytes))
-    members = placed.selectExpr("doc_id", "n_shingles", "text", "explode(cells) AS cell")
-    n_parts = F.expr(f"ceil(sum({_WEIGHT}) / {task_shingles}) AS n_parts")
-    large_cells = stash(members.groupBy("cell").agg(n_parts).where("n_parts > 1"))
-    members = look_up(members, large_cells, ["cell"], "doc_id")
+    members, large_cells = _cell_members(placed, task_shingles)
     own_parts = ", ".join(f"pmod(xxhash64({seed}, doc_id), nvl(2 * n_parts, 1))" for seed in (0, 1))
     parts = members.withColumn("tile", F.expr(f"explode(array_distinct(array({own_parts})))"))
-    classes = connected_components(_join_tiles(parts, similarity))
+    classes = connected_components(_join_tiles(parts, similarity, spanning=True))
     if not large_cells.isEmpty():
         known = _with_class(members.where("n_parts > 1"), classes)
-        links = _join_tiles(_remaining_tiles(known, task_shingles), similarity)
-        classes = connected_components(links.union(classes))
+        links = _join_tiles(_remaining_tiles(known, task_shingles), similarity, spanning=True)
+        classes = connected_components(links.drop("jaccard").union(classes))
     return _with_class(placed.select("doc_id", "n_shingles"), classes)
 
 
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_bytes: int = 8 << 20,
+    task_shingles: int = 1 << 20,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts as ``a < b, jaccard``, and the documents they stand for.
+
+    A text is represented by the least id that has it. The second table gives each ``doc_id`` its
+    ``representative``. Odd rows are treated as in `similarity_classes`, which is the better choice
+    where n near copies would make n² links.
+    """
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    texts = stash(docs.groupBy("text").agg(F.min("doc_id").alias("doc_id")))
+    members, _ = _cell_members(stash(place_in_cells(texts, similarity, block_bytes)), task_shingles)
+    parts = members.withColumn("part", F.expr("pmod(xxhash64(doc_id), nvl(n_parts, 1))"))
+    pairs = _join_tiles(_tiles(parts, "nvl(n_parts, 1)"), similarity, spanning=False)
+    ordered = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct()
+
+    worded = texts.where(F.col("text").rlike(WORD_PATTERN))
+    firsts = worded.select(digest, F.col("doc_id").alias("first"))
+    known = look_up(docs.select("doc_id", digest), firsts, ["digest"], "doc_id")
+    representative = "if(first < doc_id, first, doc_id) AS representative"
+    return ordered, known.selectExpr("doc_id", representative)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the least id of each class, unchanged. Of repeated rows, one stays."""
     classes = similarity_classes(docs, similarity)
@@ -62,6 +85,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return firsts.dropDuplicates(["doc_id", "text"]).to(docs.schema)
 
 
+def _cell_members(placed: DataFrame, task_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """A row per document and cell, with ``n_parts`` if that is too large, and the large cells."""
+    members = placed.selectExpr("doc_id", "n_shingles", "text", "explode(cells) AS cell")
+    n_parts = F.expr(f"ceil(sum({_WEIGHT}) / {task_shingles}) AS n_parts")
+    large_cells = stash(members.groupBy("cell").agg(n_parts).where("n_parts > 1"))
+    return look_up(members, large_cells, ["cell"], "doc_id"), large_cells
+
+
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     joined = rows.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.select(*rows.columns, F.coalesce("component", "doc_id").alias("component_id"))
@@ -82,25 +113,28 @@ def _remaining_tiles(members: DataFrame, task_shingles: int) -> DataFrame:
     unsettled = look_up(texts, stash(cells), ["cell"], "doc_id").where("n_outside > 0")
     part = """if(component_id = largest,
         n_outside + pmod(xxhash64(doc_id), n_inside), pmod(xxhash64(doc_id), n_outside))"""
-    partners = "sequence(0, n_outside + if(component_id = largest, 0, n_inside) - 1)"
-    paired = unsettled.selectExpr("*", f"{part} AS part", f"explode({partners}) AS partner")
-    tile = F.expr("greatest(part, partner) * n_outside + least(part, partner)")
+    n_partners = "n_outside + if(component_id = largest, 0, n_inside)"
+    return _tiles(unsettled.withColumn("part", F.expr(part)), n_partners)
+
+
+def _tiles(members: DataFrame, n_partners: str) -> DataFrame:
+    """Copy each member to the ``tile`` that its ``part`` shares with each of the first parts."""
+    paired = members.selectExpr("*", f"explode(sequence(0, {n_partners} - 1)) AS partner")
+    tile = F.expr("shiftleft(least(part, partner), 32) + greatest(part, partner)")
     return paired.withColumn("tile", tile)
 
 
-def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified ``a, b`` links that span the classes within each tile of each cell."""
+def _join_tiles(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    """The verified ``a, b, jaccard`` links within each tile of each cell."""
 
     def join(rows: pa.Table) -> pa.Table:
-        ends = np.fromiter(_links(rows["text"], similarity), np.dtype((np.intp, 2)))
-        return pa.table([rows["doc_id"].take(end) for end in ends.T], ["a", "b"])
+        links = np.empty(0, _LINK)
+        if len(rows) > 1:
+            tree = CountVectorTree(list(similarity.shingle_sets(rows["text"])))
+            links = np.fromiter(tree.links(similarity.min_percent, spanning), _LINK)
+        ends = {end: rows["doc_id"].take(links[end]) for end in "ab"}
+        return pa.table(ends | {"jaccard": links["jaccard"]})
 
     rows = tiles.select("cell", "tile", "doc_id", "text")
     dealt = rows.repartition(shuffle_partitions(tiles.sparkSession), "cell", "tile")
-    return dealt.groupBy("cell", "tile").applyInArrow(join, "a BIGINT, b BIGINT")
-
-
-def _links(texts: pa.ChunkedArray, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    if len(texts) > 1:
-        tree = CountVectorTree(list(similarity.shingle_sets(texts)))
-        yield from tree.spanning_links(similarity.min_percent)
+    return dealt.groupBy("cell", "tile").applyInArrow(join, "a BIGINT, b BIGINT, jaccard DOUBLE")

@@ -49,19 +49,23 @@ class CountVectorTree:
         while len(self._levels[-1].corners) > _FAN_OUT:
             self._levels.append(self._levels[-1].parents())
 
-    def spanning_links(self, min_percent: int) -> Iterator[tuple[int, int]]:
-        """Pairs of similar sets, by index: enough of them to connect all that similarity connects.
+    def links(self, min_percent: int, spanning: bool) -> Iterator[tuple[int, int, float]]:
+        """Pairs of similar sets, by index, each once and with its Jaccard index.
 
-        Sets that are connected already are not compared, so n near copies cost n comparisons.
+        With ``spanning``, sets that are connected already are not compared. The links then connect
+        the same sets as all would, and n near copies cost n comparisons.
         """
         classes = np.arange(len(self._sets))
         for entry, tokens in enumerate(self._sets):
             for other in self._candidates(entry, classes, min_percent):
-                if classes[other] != classes[entry]:
-                    n_shared = len(find(tokens, self._sets[other])[0])
-                    if _reaches(n_shared, len(tokens), len(self._sets[other]), min_percent):
+                if classes[other] == classes[entry]:
+                    continue
+                sizes = len(tokens), len(self._sets[other])
+                n_shared = len(find(tokens, self._sets[other])[0])
+                if _reaches(n_shared, *sizes, min_percent):
+                    yield *self._members[[entry, other]], n_shared / (sum(sizes) - n_shared)
+                    if spanning:
                         classes[classes == classes[other]] = classes[entry]
-                        yield self._members[entry], self._members[other]
 
     def _candidates(self, entry: int, classes: np.ndarray, min_percent: int) -> np.ndarray:
         """The later entries of other classes that the bound does not rule out."""

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from chartwatch.llm import rtree
 from chartwatch.llm.cells import Similarity
 from chartwatch.llm.components import connected_components
-from chartwatch.llm.jaccard import drop_near_duplicates, similarity_classes
+from chartwatch.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from chartwatch.llm.queries import near_duplicate_classes
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -27,7 +28,9 @@ def test_the_tree_connects_what_similarity_connects(sets, percent):
         for b, other in enumerate(sets)
         if 100 * len(one & other) >= percent * len(one | other)
     ]
-    links, nodes = list(tree.spanning_links(percent)), range(len(sets))
+    every = sorted((min(a, b), max(a, b)) for a, b, _ in tree.links(percent, spanning=False))
+    assert every == [(a, b) for a, b in similar if a < b]
+    links, nodes = [link[:2] for link in tree.links(percent, spanning=True)], range(len(sets))
     assert set(links) <= set(similar) and len(links) < len(sets)
     assert brute_force.components(nodes, links) == brute_force.components(nodes, similar)
 
@@ -36,8 +39,8 @@ def test_the_bound_spares_unrelated_sets_the_comparison(monkeypatch):
     sets = list(np.sort(np.random.default_rng(0).integers(0, 1 << 63, (600, 50), np.uint64)))
     compared, find = [], rtree.find
     monkeypatch.setattr(rtree, "find", lambda a, b: compared.append(1) or find(a, b))
-    links = list(rtree.CountVectorTree([*sets, sets[17][1:]]).spanning_links(90))
-    assert [sorted(link) for link in links] == [[17, 600]] and len(compared) == 1
+    links = list(rtree.CountVectorTree([*sets, sets[17][1:]]).links(90, spanning=False))
+    assert [sorted(link[:2]) for link in links] == [[17, 600]] and len(compared) == 1
 
 
 @pytest.mark.parametrize("links_per_task", [0, 1000])
@@ -76,6 +79,19 @@ def test_a_flood_of_near_copies_loses_no_link_when_it_is_tiled(spark):
     assert_same_rows(found, expected)
 
 
+def test_every_pair_of_different_texts_is_listed_once(spark):
+    texts = [edited(" ".join(words(0, 60)), n, n % 4) for n in range(50)]
+    docs = [*enumerate(texts * 2), (100, ""), (101, ""), (102, None), (None, texts[0])]
+    pairs, members = similar_pairs(table(spark, docs), Similarity(3, 80), task_shingles=4000)
+    sets = {texts.index(text): brute_force.shingles(text, 3) for text in texts}
+    expected = [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(sets.items(), 2)
+    ]
+    assert_same_rows(pairs, [pair for pair in expected if pair[2] >= 0.8])
+    assert_same_rows(members, [(n, texts.index(text) if n and text else n) for n, text in docs])
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text, other = prose(0, 200), prose(1, 200)
     docs = table(spark, [(2, text), (2, text), (3, edited(text, 0, 1)), (None, text), (4, other)])

@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="chartwatch-")
+        folder = _new_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -51,9 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder within the shared one. It lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/chartwatch-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return _new_folder(spark, shared_folder(spark))
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -91,3 +89,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = Folder(spark, f"{parent}/chartwatch-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder.path

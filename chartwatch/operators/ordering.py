@@ -7,8 +7,9 @@ over the group.
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.operators.lookup import look_up
@@ -51,33 +52,36 @@ def shuffle_rows(
     row order nor on the cluster. Without groups, the result's partitions follow that order too.
     """
     draw, keys = f"xxhash64({int(seed)}L, {', '.join(key)})", [*group, "_slice"]
-    sliced, n_tasks = draw_slices(rows, draw, group)
-    sizes = sliced.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-    places = _place_slices(sizes, group, ["_slice"])
-    if not group:
-        sliced, places = sliced.repartitionById(n_tasks, "_slice"), F.broadcast(places)
-    ranked = sliced.withColumn("_rank", F.expr(f"row_number() {_over(keys, [draw, *key])}"))
-    placed = ranked.join(places, keys)
-    return placed.selectExpr(*rows.columns, "_start + _rank - 1 AS position", "group_size")
-
-
-def draw_slices(rows: DataFrame, draw: str, group: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add ``_slice``, an equal range of the 64-bit hash ``draw``. Also gives the most slices.
+    rank = F.expr(f"row_number() {_over(keys, [draw, *key])} - 1")
+    if group:
+        sliced = slice_groups(rows, draw, group)
+        sizes = sliced.groupBy(*keys).agg(F.expr("count(*) AS _size"))
+        places = _place_slices(sizes, group, ["_slice"])
+        placed = sliced.withColumn("_rank", rank).join(places, keys)
+        return placed.selectExpr(*rows.columns, "_start + _rank AS position", "group_size")
+
+    n_slices = shuffle_partitions(rows.sparkSession)
+    sliced = rows.withColumn("_slice", _slice_of(draw, n_slices))
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    *starts, total = accumulate((sizes.get(number, 0) for number in range(n_slices)), initial=0)
+    n_tasks = min(math.ceil(total / _LEAST_SLICE_ROWS) or 1, n_slices)
+    per_task = math.ceil(n_slices / n_tasks)
+    merged = sliced.withColumn("_slice", F.expr(f"int(_slice DIV {per_task})"))
+    start = F.expr(f"array({', '.join(f'{start}L' for start in starts[::per_task])})[_slice]")
+    place = {"position": start + rank, "group_size": F.lit(total).cast("long")}
+    return merged.repartitionById(n_tasks, "_slice").withColumns(place).drop("_slice")
+
+
+def slice_groups(rows: DataFrame, draw: str, group: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which cuts each group into equal ranges of the 64-bit hash ``draw``.
 
     A group gets slices in proportion to its size, but no more than the shuffle has partitions.
     """
-
-    def slice_of(n_slices: object):
-        return F.expr(f"int(shiftright((shiftright({draw}, 32) + {1 << 31}) * {n_slices}, 32))")
-
     most = shuffle_partitions(rows.sparkSession)
-    if not group:
-        most = min(math.ceil(rows.count() / _LEAST_SLICE_ROWS) or 1, most)
-        return rows.withColumn("_slice", slice_of(most)), most
     n_slices = F.expr(f"least(ceil(count(*) / {_LEAST_SLICE_ROWS}), {most}) AS _n_slices")
     large = stash(rows.groupBy(*group).agg(n_slices).where("_n_slices > 1"))
     sized = look_up(rows, large, group, f"pmod({draw}, {most} * 4096L)")
-    return sized.withColumn("_slice", slice_of("nvl(_n_slices, 1)")).drop("_n_slices"), most
+    return sized.withColumn("_slice", _slice_of(draw, "nvl(_n_slices, 1)")).drop("_n_slices")
 
 
 def running_counts(
@@ -120,6 +124,10 @@ def running_max(
     return joined.selectExpr(*rows.columns, f"greatest(_carried, _local)._value AS {name}")
 
 
+def _slice_of(draw: str, n_slices: int | str) -> Column:
+    return F.expr(f"int(shiftright((shiftright({draw}, 32) + {1 << 31}) * {n_slices}, 32))")
+
+
 def _range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into the partitions of a range shuffle, which are even whatever the keys.
 

@@ -5,10 +5,11 @@
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from chartwatch.domain import SPLITS
 from chartwatch.operators.corpus import LINE_KEY, accepted_lines, check_lines
@@ -21,6 +22,12 @@ from chartwatch.sources.text_files import write_ordered_text
 
 log = logging.getLogger(__name__)
 
+# Why a line of a corpus, or a numbered file, may be left out.
+_REASONS = (
+    *("bad_bytes", "empty", "bad_number", "bad_length", "bad_label"),
+    *("stray", "out_of_range", "malformed", "unpaired", "partner_malformed"),
+)
+
 
 def prepare_corpora(
     lines: DataFrame,
@@ -49,18 +56,27 @@ def import_examples(files: NumberedFiles, output: str) -> DataFrame:
 
 def store_series(series: DataFrame, output: str) -> DataFrame:
     """Write labelled series by split, report each split's size, and return them read back."""
-    stored = replace_table(series, output, "series", "split")
-    sizes = dict(stored.groupBy("split").count().collect())
+    counted, sizes = _counting(series, "split", SPLITS)
+    stored = replace_table(counted, output, "series", "split")
     for split in SPLITS:
-        log.info("%d series for %s under %s", sizes.get(split, 0), split, output)
+        log.info("%d series for %s under %s", sizes.get.get(split, 0), split, output)
     return stored
 
 
 def quarantine(refused: DataFrame, output: str) -> None:
     """Write refused input with its ``verdict`` as the reason, and report how often each occurs."""
-    stored = replace_table(refused.withColumnRenamed("verdict", "reason"), output, "quarantine")
-    for reason, count in sorted(stored.groupBy("reason").count().collect()):
-        log.info("%d left out as %s, see %s/quarantine", count, reason, output)
+    counted, reasons = _counting(refused.withColumnRenamed("verdict", "reason"), "reason", _REASONS)
+    replace_table(counted, output, "quarantine")
+    for reason, count in reasons.get.items():
+        if count:
+            log.info("%d left out as %s, see %s/quarantine", count, reason, output)
+
+
+def _counting(rows: DataFrame, column: str, values: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """The rows, and the count of each value that writing them will yield on the side."""
+    counts = Observation()
+    measures = (F.expr(f"count_if({column} = '{value}') AS {value}") for value in values)
+    return rows.observe(counts, *measures), counts
 
 
 def _store(series: DataFrame, refused: DataFrame, output: str, *also: Callable) -> DataFrame:

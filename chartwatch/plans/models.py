@@ -68,8 +68,11 @@ class ModelFolder:
         scored = score(_split(examples, TEST), model)
         columns = *key, "label", "prediction", "confidence"
         predictions = write_table(scored.select(*columns), f"{path}/predictions")
-        counts = write_table(confusion_counts(predictions), f"{path}/confusion")
-        for row in write_table(class_scores(counts), f"{path}/report").collect():
+        counts = confusion_counts(predictions)
+        tables = {"confusion": counts, "report": class_scores(counts)}
+        writes = (partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items())
+        _, report = side_by_side(self.spark, *writes)
+        for row in report.collect():
             log.info("test split: %s", row.asDict())
         return predictions
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from chartwatch.operators.lookup import look_up
 from chartwatch.operators.ordering import (
-    draw_slices,
     number_rows,
     running_counts,
     running_max,
     shuffle_rows,
+    slice_groups,
 )
 from chartwatch.operators.splits import Counts, Percentages, cut_splits
 from chartwatch.sources.tables import small_table
@@ -69,7 +69,7 @@ def test_slices_follow_each_groups_size_and_leave_positions_alone(spark, configu
         assert_same_rows(shuffled.drop("group_size"), rows.selectExpr("*", rank))
     assert [row.position for row in shuffled.collect()] == list(range(30_600))
     configure("spark.sql.shuffle.partitions", "2000")
-    slices = draw_slices(rows, "xxhash64(id)", ["g"])[0].select("g", "_slice").distinct()
+    slices = slice_groups(rows, "xxhash64(id)", ["g"]).select("g", "_slice").distinct()
     assert_same_rows(slices.groupBy("g").count(), [(1, 1), (0, 15)])
 
 

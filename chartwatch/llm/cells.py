@@ -1,9 +1,9 @@
 """Dealing documents into cells so that any two similar ones share a cell.
 
 With all shingles in one order, rarest first, two similar sets share a token among the first few of
-each (Chaudhuri et al. 2006). A `census` of these prefix tokens names each one's least holder, and
-that holder's id is a cell. Near copies share many tokens but few least holders, so they land in few
-cells. A document that shares no prefix token lands in none.
+each (Chaudhuri et al. 2006). A `census` of these prefix tokens, taken apart for each band of set
+sizes, names each one's least holder, and that holder's id is a cell. Near copies share many tokens
+but few least holders, so they land in few cells. A document that shares none lands in none.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chartwatch.llm.arrays import as_lists, distinct, find, is_new, pieces, unroll
 from chartwatch.llm.census import Blocks, Census
-from chartwatch.llm.words import Words
+from chartwatch.llm.words import GOLDEN, Words
 
 _N_COUNTERS = 1 << 21
 _PREFIX_TOKENS = Census(
@@ -73,7 +73,8 @@ def _prefixes(rows: pa.Table, similarity: Similarity, commonness: np.ndarray) ->
     """The set size of each row, and the row and census fields of each prefix token.
 
     A token's ``reach`` is the size of the largest set that could still be similar if this were the
-    first token they share (Xiao et al. 2008).
+    first token they share (Xiao et al. 2008). Bands are so wide that it ends in the set's own band
+    or the next, and the token is counted in both.
     """
     percent, sizes, prefixes = similarity.min_percent, [], []
     has_ids = rows["doc_id"].is_valid().to_pylist()
@@ -83,11 +84,16 @@ def _prefixes(rows: pa.Table, similarity: Similarity, commonness: np.ndarray) ->
         prefixes.append(tokens[rarest_first[: n_spare + 1 if has_id else 0]])
         sizes.append(len(tokens))
     sizes, (owners, skipped) = np.array(sizes), unroll([len(prefix) for prefix in prefixes])
+    reach = (sizes[owners] - skipped) * (100 + percent) // percent - sizes[owners]
+    own_band, top_band = (np.log([sizes[owners], reach]) // np.log(101 / percent)).astype(np.uint64)
+    crossing = np.flatnonzero(top_band > own_band)
+    entries = np.concatenate([np.arange(len(owners)), crossing])
+    bands, owners = np.concatenate([own_band, top_band[crossing]]), owners[entries]
     fields = {
-        "key": np.concatenate(prefixes),
+        "key": np.concatenate(prefixes)[entries] + bands * GOLDEN,
         "holder": rows["doc_id"].fill_null(0).to_numpy()[owners],
         "least_size": sizes[owners],
-        "reach": (sizes[owners] - skipped) * (100 + percent) // percent - sizes[owners],
+        "reach": reach[entries],
     }
     return sizes, owners, fields
 

@@ -34,6 +34,7 @@ _MARKUP = re.compile(
         | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
 @dataclass(slots=True, eq=False)
@@ -41,15 +42,17 @@ class Element:
     """An element, whose subtree holds the page's pieces from ``start`` up to ``stop``.
 
     ``digest`` hashes the subtree's tags and text, and is empty if it has no text. Attributes are
-    left out, since a template's links and classes often vary from page to page.
+    left out, since a template's links and classes often vary from page to page. ``slot`` hashes
+    the tags and classes of the blocks that lead to the element.
     """
 
     tag: str
-    attributes: str
+    attributes: dict[str, str]
     is_block: bool
     start: int
     stop: int = 0
     digest: bytes = b""
+    slot: bytes = b""
     block_depth: int = 0
     content: list[bytes] = field(default_factory=list)
 
@@ -63,7 +66,7 @@ class Page:
     def __init__(self, html: str):
         self.pieces: list[str | None] = []
         self.elements: list[Element] = []
-        self._open = [Element("", "", True, 0)]
+        self._open = [Element("", {}, True, 0)]
         self._n_open = Counter()
         html, position = html.removeprefix("\N{BYTE ORDER MARK}"), 0
         for markup in _MARKUP.finditer(html):
@@ -90,8 +93,13 @@ class Page:
                 self._close_from(self._open[-1].block_depth)
             self.pieces.append(BREAK)
         if tag not in _VOID and (is_block or not attributes.endswith("/") or tag == "a"):
-            element = Element(tag, attributes, is_block, len(self.pieces))
-            element.block_depth = len(self._open) if is_block else self._open[-1].block_depth
+            parent, found = self._open[-1], _ATTRIBUTE.findall(attributes.lower())
+            values = {name: "".join(spellings) for name, *spellings in found}
+            element = Element(tag, values, is_block, len(self.pieces))
+            element.slot, element.block_depth = parent.slot, parent.block_depth
+            if is_block:
+                element.slot = _hash(parent.slot, tag.encode(), values.get("class", "").encode())
+                element.block_depth = len(self._open)
             self.elements.append(element)
             self._open.append(element)
             self._n_open[tag] += 1
@@ -113,6 +121,9 @@ class Page:
             if element.is_block:
                 self.pieces.append(BREAK)
             if element.content:
-                parts = b"\0".join([element.tag.encode(), *element.content])
-                element.digest = blake2b(parts, digest_size=8).digest()
+                element.digest = _hash(element.tag.encode(), *element.content)
                 self._open[-1].content.append(element.digest)
+
+
+def _hash(*parts: bytes) -> bytes:
+    return blake2b(b"\0".join(parts), digest_size=8).digest()

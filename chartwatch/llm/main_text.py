@@ -14,7 +14,6 @@ _FURNITURE_WORDS = set(
     navigation newsletter notice pagination popup promo related share sidebar social sponsor
     sponsored subscribe""".split()
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _DESCRIBES_LAYOUT = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 
 
@@ -28,24 +27,27 @@ class Layout:
         self._articles = self._standing("article") or self._standing("main")
         self._in_article = self._covered(self._articles)
 
-    def subtrees(self) -> Iterator[tuple[int, Element]]:
-        """Each block element with text, under a key that is odd if it lies in the article."""
+    def subtrees(self) -> Iterator[tuple[Element, int, int | None]]:
+        """Each block element with text, its hash, and its slot unless it lies in the article.
+
+        The hash is odd within the article and even elsewhere, so the two are counted apart.
+        """
         for element in self._elements:
             if element.is_block:
-                key = int.from_bytes(element.digest, signed=True)
-                yield key & ~1 | self._in_article[element.start], element
+                key, slot = (int.from_bytes(h, signed=True) for h in (element.digest, element.slot))
+                is_inside = self._in_article[element.start]
+                yield element, key & ~1 | is_inside, None if is_inside else slot
 
     def main_text(self, template: Set[int]) -> str:
-        """The blocks that remain without the template's subtrees and the labelled furniture.
+        """The blocks that remain without the template's subtrees and slots, and the furniture.
 
         A marked article is never deleted whole: pages that share it are copies of one another.
         Where none is marked, blocks that are mostly links go too.
         """
-        recurring = [element for key, element in self.subtrees() if key in template]
+        recurring = [element for element, *keys in self.subtrees() if not template.isdisjoint(keys)]
         if self._articles and set(recurring).issuperset(self._articles):
             recurring = []
-        elif self._articles:
-            recurring = [element for element in recurring if self._in_article[element.start]]
+        recurring = [element for element in recurring if not self._wraps_article(element)]
         is_template, pieces = self._covered(recurring), self._page.pieces
         is_link = self._covered(element for element in self._elements if element.tag == "a")
         blocks = []
@@ -60,6 +62,9 @@ class Layout:
             blocks.append(" ".join("".join(pieces[at] for at in left).split()))
         return "\n".join(filter(None, blocks))
 
+    def _wraps_article(self, element: Element) -> bool:
+        return self._in_article.find(1, element.start, element.stop) > element.start
+
     def _standing(self, tag: str) -> list[Element]:
         named = (element for element in self._elements if element.tag == tag)
         return [element for element in named if not self._is_furniture[element.start]]
@@ -86,10 +91,9 @@ class Layout:
 def _is_labelled_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS:
         return True
-    if not element.attributes or element.tag in ("html", "body"):
+    values = element.attributes
+    if not values or element.tag in ("html", "body"):
         return False
-    found = _ATTRIBUTE.findall(element.attributes.lower())
-    values = {name: "".join(spellings) for name, *spellings in found}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
     is_heading = element.tag[1:].isdigit()

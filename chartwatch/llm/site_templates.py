@@ -33,35 +33,47 @@ def learn_templates(
     pages: DataFrame,
     around_article: Recurrence = Recurrence(min_pages=3, min_share=0.5),
     within_article: Recurrence = Recurrence(min_pages=10, min_share=0.9),
+    pages_per_variant: int = 5,
 ) -> DataFrame:
     """For each ``host`` of the ``url, html`` rows, the hashes of its ``template``.
 
-    Articles quote one another, so a subtree within a marked article needs more evidence. Copies of
-    a page count once. A template is at most ``1 / min_share`` times the size of an average page,
-    however many pages its host has.
+    Articles quote one another, so a subtree within a marked article needs more evidence. Adverts
+    and teasers rotate, so that no single one is on many pages. Their slot in the layout counts
+    instead, if its host has ``pages_per_variant`` pages for each subtree that ever fills it.
+
+    Copies of a page count once. A template is at most ``2 / min_share`` times the size of an
+    average page, however many pages its host has.
     """
 
-    @F.arrow_udf("ARRAY<BIGINT>")
+    @F.arrow_udf("ARRAY<STRUCT<subtree BIGINT, slot BIGINT>>")
     def hash_subtrees(html: pa.Array) -> pa.Array:
-        keys = [sorted({key for key, _ in Layout(page.as_py()).subtrees()}) for page in html]
-        return pa.array(keys, pa.list_(pa.int64()))
+        slots = ({key: slot for _, key, slot in Layout(page.as_py()).subtrees()} for page in html)
+        entry = pa.struct({"subtree": pa.int64(), "slot": pa.int64()})
+        return pa.array([list(own.items()) for own in slots], pa.list_(entry))
 
     hosted = pages.select(_host(), _html()).where("host != ''")
     shapes = stash(hosted.select("host", hash_subtrees("html").alias("subtrees")).distinct())
     totals = stash(shapes.groupBy("host").agg(F.count("*").alias("host_pages")))
-    uses = shapes.select("host", F.explode("subtrees").alias("subtree"))
-    counts = uses.groupBy("host", "subtree").agg(F.count("*").alias("n_pages")).where("n_pages > 1")
-    shares = look_up(counts, totals, ["host"], f"pmod(subtree, {1 << 22})")
-    is_template = F.when(F.col("subtree") % 2 == 0, around_article.is_met())
-    recurring = shares.where(is_template.otherwise(within_article.is_met()))
-    return stash(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    uses = shapes.select("host", F.inline("subtrees")).groupBy("host", "subtree", "slot").count()
+    counts = uses.groupingSets([["host", "subtree"], ["host", "slot"]], *uses.columns[:3]).agg(
+        F.sum("count").alias("n_pages"), F.count("*").alias("n_variants")
+    )
+    keyed = counts.withColumn("key", F.coalesce("subtree", "slot")).where("n_pages > 1")
+    has_few_variants = pages_per_variant * F.col("n_variants") <= F.col("host_pages")
+    is_template = (
+        F.when(F.col("subtree").isNull(), around_article.is_met() & has_few_variants)
+        .when(F.col("subtree") % 2 == 0, around_article.is_met())
+        .otherwise(within_article.is_met())
+    )
+    recurring = look_up(keyed, totals, ["host"], f"pmod(key, {1 << 22})").where(is_template)
+    return stash(recurring.groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """The ``page_id, url`` and main ``text`` of every ``page_id, url, html`` row.
 
     Subtrees of the host's template are deleted; by default it is learnt from these pages. What
-    varies too much to recur, such as adverts and comments, goes if its markup says what it is.
+    varies too much to recur, such as comments, goes if its markup says what it is.
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds.
 

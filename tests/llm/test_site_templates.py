@@ -2,10 +2,12 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartwatch.llm.main_text import Layout
 from chartwatch.llm.queries import page_texts
 from chartwatch.llm.site_templates import extract_main_text
+from chartwatch.llm.tables import read_corpus_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, stored, table
 
@@ -67,6 +69,17 @@ def test_unlabelled_templates_go_on_their_own_host_only(spark, configure, broadc
     assert_same_rows(extract_main_text(table(spark, pages, PAGES)), expected)
 
 
+def test_recurrence_alone_cleans_a_large_host_whose_furniture_rotates(spark, large_dir):
+    pages = read_corpus_table(spark, large_dir, "pages")
+    host = F.split("url", "/")[2]
+    largest = host == pages.select(F.mode(host)).first()[0]
+    unlabelled = F.regexp_replace("html", "<(na|foo|arti)(v|ter|cle)>", '<div class="$1">')
+    unlabelled = F.regexp_replace(unlabelled, "</(nav|footer|article)>", "</div>")
+    unlabelled = F.regexp_replace(unlabelled, '(?<=class="a)d|</?a( [^>]*)?>', "")
+    found = extract_main_text(pages.where(largest).withColumn("html", unlabelled))
+    assert_same_rows(found, extract_main_text(pages.where(largest)))
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     url, source = "http://a.example/", "<p>" + long.replace("\n", "<p>")

@@ -2,8 +2,12 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder, which
 holds the quality labels and the benchmark. All but the last return the columns they were given.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from chartwatch.llm.pii.seeds import seed_examples
 from chartwatch.llm.quality import fit_line_labeller, keep_good_documents
 from chartwatch.llm.queries import SOURCE_WEIGHTS
 from chartwatch.llm.tables import read_corpus_table, read_texts
-from chartwatch.session import stash
+from chartwatch.session import build_session, stash
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

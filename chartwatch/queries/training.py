@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwatch.domain import TEST, TRAIN, VALIDATE
 from chartwatch.model.descent import Settings
-from chartwatch.operators.examples import EXAMPLE_KEY, FILE_ORDER
+from chartwatch.operators.examples import EXAMPLE_KEY, FILE_ORDER, IndexRanges
 from chartwatch.operators.metrics import grade
 from chartwatch.operators.scoring import score
 from chartwatch.plans.datasets import import_examples
@@ -19,6 +19,7 @@ from chartwatch.plans.models import (
 from chartwatch.plans.workflow import run_workflow
 from chartwatch.queries.inputs import corpus_tables, current_model, examples, scratch_store
 from chartwatch.session import scratch_folder
+from chartwatch.sources.inputs import open_numbered_files
 from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.numbered_files import read_file_tables
 from chartwatch.sources.tables import small_table
@@ -50,9 +51,12 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.epochs().drop("run_no", "iteration")
 
 
-def epoch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def epoch_validation_report(
+    spark: SparkSession, data_dir: str, ranges: IndexRanges | None = None
+) -> DataFrame:
     """Validation precision, recall and F1, per class and macro-averaged, after every epoch."""
-    labelled = examples(spark, data_dir, TRAIN, VALIDATE)
+    files = open_numbered_files(spark, data_dir).within(ranges or {})
+    labelled = files.only(TRAIN, VALIDATE).examples()
     journal = trace_learning(labelled, FILE_ORDER, scratch_folder(spark), measure_train_loss=False)
     return journal.validation_report()
 

@@ -130,10 +130,12 @@ def by_groups[T](models: Iterator[T], apply: Callable[[list[T]], DataFrame]) ->
 
     Each group's rows but the last's are stored, so its weights can be let go.
     """
-    results = []
-    for group in batched(models, GROUP_SIZE):
-        results[-1:] = *map(cut_lineage, results[-1:]), apply(list(group))
-    return reduce(DataFrame.unionByName, results or [apply([])])
+    groups = map(list, batched(models, GROUP_SIZE))
+    stored, last = [], apply(next(groups, []))
+    for group in groups:
+        stored.append(cut_lineage(last))
+        last = apply(group)
+    return reduce(DataFrame.unionByName, stored, last)
 
 
 def _in_order(versions: DataFrame) -> Iterator[Classifier]:

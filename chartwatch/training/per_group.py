@@ -128,10 +128,10 @@ def _train_together(
     runs = [Run.fresh(settings, _normalizer(part)) for part in parts]
     if "state" in parts[0]:
         runs = [replace(run, state=np.asarray(p["state"].values)) for run, p in zip(runs, parts)]
-    replicas, totals = [unpack_replicas(part, settings.replica_size) for part in parts], []
+    replicas = [unpack_replicas(part, settings.replica_size) for part in parts]
     for _ in range(epochs):
-        runs = list(map(mix, runs, totals)) or runs
         totals = [add_pairwise(enumerate(own)) for own in train_replicas(list(zip(runs, replicas)))]
+        runs = list(map(mix, runs, totals))
     keys = {name: [part[name].as_py() for part in parts] for name in ("id", "n_parts", "part")}
     return pa.record_batch(keys | {"vector": totals})
 

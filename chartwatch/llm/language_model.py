@@ -148,8 +148,9 @@ def _train_round(network: Network, rows: DataFrame, n_shards: int, settings: Mod
 
     def descend(shard: pa.Table) -> pa.Table:
         start, number = shared.value, shard["shard"][0].as_py()
-        own = Network(start.classes, start.weights.copy(), start.uses.copy())
-        own.descend(Tokens.of(shard.sort_by("draw")["text"]), settings.rate, seed=number)
+        own = Network.blank(start.classes, settings.hash_bits)
+        own.weights[:], own.uses[:] = start.weights, start.uses
+        own.descend(Tokens.of(shard.sort_by("draw")["text"]), settings.rate)
         used = np.flatnonzero(own.uses > start.uses)
         changes = own.weights[used] - start.weights[used]
         return _as_updates(used, own.uses[used] - start.uses[used], changes, number)

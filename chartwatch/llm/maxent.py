@@ -26,7 +26,9 @@ N_OWN_LEAVES = N_SHARED_LEAVES = N_LEAVES // 2
 FEATURES = ((1,), (1, 2), (2,), (3,))
 _REACH = max(map(max, FEATURES))
 
-_BATCH_TOKENS = 2048
+# A mini-batch is spread evenly over a stretch of tokens that fits the processor's cache.
+_BATCH_TOKENS, _STRETCH_TOKENS = 1024, 1 << 16
+_ROW = np.dtype((np.void, 4 * FAN_OUT))
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,9 @@ class Tokens:
             counts.append(words.counts + 1)
         return cls(np.concatenate(hashes), offsets_of(np.concatenate(counts)))
 
-    def features(self, positions: np.ndarray) -> np.ndarray:
-        """The hash of each feature at each position. No context reaches into another text."""
+    def features(self, stretch: slice) -> np.ndarray:
+        """The hash of each feature for a stretch of tokens. No context reaches into another text."""
+        positions = np.arange(*stretch.indices(len(self.hashes)))
         earlier, in_text = {}, True
         for distance in range(1, _REACH + 1):
             earlier[distance] = self.hashes.take(positions - distance, mode="wrap") * in_text
@@ -54,9 +57,9 @@ class Tokens:
         features = np.zeros((len(FEATURES), len(positions)), np.uint64)
         for feature, distances in zip(features, FEATURES):
             for distance in distances:
-                feature *= GOLDEN
                 feature += earlier[distance]
-        return mix(features)
+                feature *= GOLDEN
+        return (features >> 33).astype(np.int32)
 
 
 class Classes:
@@ -86,47 +89,75 @@ class Network:
     @classmethod
     def blank(cls, classes: Classes, hash_bits: int) -> "Network":
         n_rows = N_LEVELS * len(FEATURES) << hash_bits
-        return cls(classes, np.zeros((n_rows, FAN_OUT), np.float32), np.zeros(n_rows, np.float64))
+        # With this alignment, a row is exactly one cache line.
+        memory = np.zeros((n_rows + 1) * _ROW.itemsize, np.uint8)
+        offset = -memory.ctypes.data % _ROW.itemsize
+        weights = np.ndarray((n_rows, FAN_OUT), np.float32, memory, offset)
+        return cls(classes, weights, np.zeros(n_rows))
 
     def log_gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, the natural logarithm of its probability over its unigram probability."""
-        leaves = self.classes.leaves(tokens.hashes)
-        gains = -self.classes.log_shares[leaves]
-        for batch in _batches(np.arange(len(leaves))):
-            for _, odds, totals, chosen in self._choices(tokens.features(batch), leaves[batch]):
-                gains[batch] += np.log(odds.take(chosen) / totals)
+        gains = np.zeros(len(tokens.hashes))
+        for stretch, biases, rows, nodes, choices in self._decisions(tokens):
+            for batch in _slices(len(nodes), 4 * _BATCH_TOKENS):
+                prior = biases.take(nodes[batch], axis=0)
+                odds, totals = _odds(prior, self.weights.take(rows[:, batch], axis=0))
+                chosen = _cells(choices[batch])
+                gains[stretch][batch] += np.log(odds.take(chosen) / totals) - prior.take(chosen)
         return gains
 
-    def descend(self, tokens: Tokens, rate: float, seed: int) -> None:
-        """One pass of mini-batch gradient descent. A row's step shrinks with its use, as in AdaGrad."""
-        order = np.random.default_rng(seed).permutation(len(tokens.hashes))
-        quads = self.weights.view(np.complex64).reshape(-1)
-        columns = np.arange(FAN_OUT // 2)
-        for batch in _batches(order):
-            leaves = self.classes.leaves(tokens.hashes[batch])
-            for rows, odds, totals, chosen in self._choices(tokens.features(batch), leaves):
-                slopes = odds / totals[:, None]
-                slopes.reshape(-1)[chosen] -= 1
-                np.add.at(self.uses, rows.reshape(-1), 1.0)
-                steps = (-rate / np.sqrt(self.uses.take(rows) + 16)).astype(np.float32)
-                changes = (steps[:, :, None] * slopes).view(np.complex64)
-                cells = rows[:, :, None] * len(columns) + columns
-                np.add.at(quads, cells.reshape(-1), changes.reshape(-1))
-
-    def _choices(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple]:
-        """Per level: the rows used, each token's odds and their total, and where its choice is."""
+    def descend(self, tokens: Tokens, rate: float) -> None:
+        """One pass of mini-batch descent. A row's step shrinks with its use, as in AdaGrad."""
+        writers = np.empty(len(self.weights), np.int16)
+        for _, biases, rows, nodes, choices in self._decisions(tokens):
+            np.add.at(self.uses, rows.reshape(-1), 1.0)
+            steps = -rate / np.sqrt(self.uses.take(rows).astype(np.float32) + 16)
+            stride = -(-len(nodes) // _BATCH_TOKENS) | 1
+            for batch in (slice(first, None, stride) for first in range(stride)):
+                used = rows[:, batch].astype(np.intp)
+                weights = self.weights.take(used, axis=0)
+                odds, totals = _odds(biases.take(nodes[batch], axis=0), weights)
+                odds.reshape(-1)[_cells(choices[batch])] -= totals
+                changes = np.einsum("ft,tc->ftc", steps[:, batch] / totals, odds)
+                weights += changes
+                self._store(used.reshape(-1), weights, changes.reshape(-1, FAN_OUT), writers)
+
+    def _store(
+        self, rows: np.ndarray, changed: np.ndarray, changes: np.ndarray, writers: np.ndarray
+    ) -> None:
+        """Store changed rows whole, and add the changes that this overwrote cell by cell."""
+        self.weights.view(_ROW).reshape(-1)[rows] = changed.view(_ROW).reshape(-1)
+        writers[rows] = numbers = np.arange(len(rows), dtype=writers.dtype)
+        lost = np.flatnonzero(writers.take(rows) != numbers)
+        pairs = changes.take(lost, axis=0).view(np.complex64)
+        cells = np.add.outer(np.arange(FAN_OUT // 2), rows.take(lost) * (FAN_OUT // 2))
+        np.add.at(self.weights.view(np.complex64).reshape(-1), cells.ravel(), pairs.T.ravel())
+
+    def _decisions(self, tokens: Tokens) -> Iterator[tuple]:
+        """For each stretch and level: the biases, and each token's rows, node and choice."""
         region = len(self.weights) // (N_LEVELS * len(FEATURES))
-        ones, firsts = np.ones(FAN_OUT, np.float32), FAN_OUT * np.arange(len(leaves))
-        for level, biases in enumerate(self.classes.biases):
-            nodes, choices = np.divmod(leaves // FAN_OUT ** (N_LEVELS - level - 1), FAN_OUT)
-            slots = (features ^ mix(nodes.view(np.uint64))).view(np.int64) & region - 1
-            rows = slots + region * (level * len(FEATURES) + np.arange(len(FEATURES)))[:, None]
-            logits = biases.take(nodes, axis=0)
-            for own in rows:
-                logits += self.weights.take(own, axis=0)
-            odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-            yield rows, odds, odds @ ones, firsts + choices
-
-
-def _batches(positions: np.ndarray) -> Iterator[np.ndarray]:
-    return (positions[at : at + _BATCH_TOKENS] for at in range(0, len(positions), _BATCH_TOKENS))
+        firsts = np.arange(0, len(self.weights), region, np.int32).reshape(N_LEVELS, -1, 1)
+        for stretch in _slices(len(tokens.hashes), _STRETCH_TOKENS):
+            features, leaves = tokens.features(stretch), self.classes.leaves(tokens.hashes[stretch])
+            for level, biases in enumerate(self.classes.biases):
+                paths = leaves // FAN_OUT ** (N_LEVELS - level - 1)
+                nodes = paths // FAN_OUT
+                salts = mix(np.arange(len(biases), dtype=np.uint64)).astype(np.int32)
+                rows = ((features ^ salts[nodes]) & region - 1) + firsts[level]
+                yield stretch, biases, rows, nodes, paths - FAN_OUT * nodes
+
+
+def _odds(prior: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's odds of its choices, and their total."""
+    odds = weights.sum(axis=0)
+    odds += prior
+    np.exp(odds.clip(-40, 40, out=odds), out=odds)
+    return odds, odds @ np.ones(FAN_OUT, np.float32)
+
+
+def _cells(choices: np.ndarray) -> np.ndarray:
+    return FAN_OUT * np.arange(len(choices)) + choices
+
+
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, length, size))

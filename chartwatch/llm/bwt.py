@@ -27,22 +27,23 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 class Shards:
     """Several transforms end to end. A row stands for one suffix of one string.
 
-    ``before`` is the byte that precedes a row's suffix, and ``longer`` the row of the suffix that
-    starts at that byte. ``first`` is the byte that a row's suffix starts with.
+    A row's suffix starts with the byte ``first`` and follows the byte ``before``. ``longer`` and
+    ``shorter`` are the rows of the suffixes that start one byte earlier and later.
     """
 
     before: np.ndarray
     first: np.ndarray
     longer: np.ndarray
+    shorter: np.ndarray
 
     @classmethod
     def of(cls, transforms: Sequence[np.ndarray]) -> "Shards":
         bases = offsets_of([len(shard) for shard in transforms])
         by_byte = [base + np.argsort(shard, kind="stable") for base, shard in zip(bases, transforms)]
         before, shorter = np.concatenate(transforms), np.concatenate(by_byte)
-        longer = np.empty(len(before), np.int32)
-        longer[shorter] = np.arange(len(before), dtype=np.int32)
-        return cls(before, before[shorter], longer)
+        longer = np.empty_like(shorter)
+        longer[shorter] = np.arange(len(shorter))
+        return cls(before, before[shorter], longer, shorter)
 
     def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows interleaved by their first ``depth`` bytes, and their common prefix lengths.
@@ -54,26 +55,27 @@ class Shards:
         bytes. Each round does that, and where it first parts two neighbours, they share h bytes.
         A row parted from both neighbours is settled, and drops out of later rounds.
         """
-        rows = np.argsort(self.first, kind="stable").astype(np.int32)
-        interleave, places = rows.copy(), np.arange(len(rows), dtype=np.int32)
-        common, is_unsettled = np.zeros(len(rows), np.int32), np.ones(len(rows), bool)
-        leading = self.first.take(rows)
-        opens = is_new(leading) | (leading == END)
-        for shared in range(1, depth + 1):
-            interleave[places] = rows
-            common[places.compress(~opens)] = shared
-            is_alone = opens & np.append(opens[1:], True)
-            is_unsettled[rows.compress(is_alone)] = False
-            places = places.compress(~is_alone)
+        rows = np.argsort(self.first, kind="stable")
+        interleave, common = np.empty_like(rows), np.full(len(rows), depth, np.int32)
+        places, was_parted = np.arange(len(rows), dtype=np.int32), np.zeros(len(rows), bool)
+        # A row whose longer suffix is settled gets END here, which sorts it off the list.
+        extension, leading = self.before.copy(), self.first.take(rows)
+        is_parted = is_new(leading) | (leading == END)
+        for shared in range(depth):
+            common[places.compress(is_parted & ~was_parted)] = shared
+            is_settled = is_parted & np.append(is_parted[1:], True)
+            settled, tied = rows.compress(is_settled), np.flatnonzero(~is_settled)
+            interleave[places.compress(is_settled)] = settled
+            extension[self.shorter.take(settled)] = END
+            places, was_parted = places.take(tied), is_parted.take(tied)
+
+            leading, groups = extension.take(rows), is_parted.astype(np.int64).cumsum()
+            order = np.argsort(leading, kind="stable")[: len(places)]
+            rows = self.longer.take(rows.take(order))
+            is_parted = is_new(leading.take(order)) | is_new(groups.take(order))
             if not len(places):
                 break
-            extended = self.longer.take(rows)
-            going_on = np.flatnonzero(is_unsettled.take(extended))
-            leading = self.before.take(rows.take(going_on))
-            by_byte = np.argsort(leading, kind="stable")
-            going_on = going_on.take(by_byte)
-            rows, groups = extended.take(going_on), np.cumsum(opens, dtype=np.int32).take(going_on)
-            opens = is_new(leading.take(by_byte)) | is_new(groups)
+        interleave[places] = rows
         return interleave, common
 
     def locate(self, string_ends: np.ndarray) -> np.ndarray:

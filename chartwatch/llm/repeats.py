@@ -30,7 +30,7 @@ from chartwatch.llm.arrays import as_lists, byte_view, find, offsets_of
 from chartwatch.llm.census import MAIL, Blocks, Census, pack, unpack
 
 _ANCHOR_BYTES = 32
-_BUCKETS_PER_BLOCK, _SHARDS_PER_BUCKET = 8, 4
+_BUCKETS_PER_BLOCK, _SHARDS_PER_BUCKET = 32, 4
 
 # An anchor's variety is a bitmap in which one of every 256 distinct segments sets a bit. With 16
 # bits set, at about 5,000 distinct segments, the anchor is crowded.

@@ -44,14 +44,15 @@ def number_as_read(rows: DataFrame, group: Sequence[str], slice_by: Sequence[str
 
 
 def shuffle_rows(
-    rows: DataFrame, key: Sequence[str], seed: int, group: Sequence[str] = ()
+    rows: DataFrame, key: Sequence[str], seed: int | None, group: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position`` in a seeded permutation of its group, and the ``group_size``.
 
-    The order is that of a hash of the seed and the row's unique ``key``, so it depends neither on
-    row order nor on the cluster. Without groups, the result's partitions follow that order too.
+    The order is that of a hash of the seed, if any, and the row's unique ``key``, so it depends
+    neither on row order nor on the cluster. Without groups, the result's partitions follow it too.
     """
-    draw, keys = f"xxhash64({int(seed)}L, {', '.join(key)})", [*group, "_slice"]
+    hashed = key if seed is None else [f"{int(seed)}L", *key]
+    draw, keys = f"xxhash64({', '.join(hashed)})", [*group, "_slice"]
     rank = F.expr(f"row_number() {_over(keys, [draw, *key])} - 1")
     if group:
         sliced = slice_groups(rows, draw, group)

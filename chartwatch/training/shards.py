@@ -59,7 +59,7 @@ def number_parts(
     examples: DataFrame, key: Sequence[str], part_examples: int, group: Sequence[str] = ()
 ) -> DataFrame:
     """Shuffle each group's examples, and add the ``part`` of the order that each falls in."""
-    shuffled = shuffle_rows(examples, key, 0, group)
+    shuffled = shuffle_rows(examples, key, None, group)
     return shuffled.withColumn("part", F.expr(f"int(position DIV {part_examples})"))
 
 

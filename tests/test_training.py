@@ -83,7 +83,7 @@ def test_an_epoch_is_the_weighted_mean_of_its_replicas_own_runs(spark, model):
     rows = small_table(spark, charts(1, "train", range(703)), SCHEMA)
     settings = Settings(replica_size=300)
     start, expected = Run.continuing(model, settings), 0
-    for replica in batched(shuffle_rows(rows, FILE_ORDER, 0).orderBy("position").collect(), 300):
+    for replica in batched(shuffle_rows(rows, FILE_ORDER, None).orderBy("position").collect(), 300):
         series, labels = zip(*((row.series_text.split(","), row.label) for row in replica))
         series = model.normalizer.apply(np.array(series, float))
         (epoch,) = run_epoch([start.state], [series], [np.array(labels)], settings)

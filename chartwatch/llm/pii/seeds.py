@@ -26,6 +26,7 @@ _RECIPES = (
     (True, ("Bearer {} is", "the access token {} has", "use key {} to"), ("*" * 24, "%" * 32)),
     (True, _BARE + _DIALLED, ("(###) ###-####", "###-###-####", "###.###.####", "###-##-####")),
     (True, _BARE, ("+# (###) ###-#### " + "#" * 16, "+# (###) ###-#### ##.###.#.##")),
+    (True, _BARE, ("#" * 16 + " " + "#" * 16, "#" * 16 + " ###.##.#.###")),
     (True, _DIALLED, ("##########", "0### ######", "0# ## ## ## ##", "###-####", "0##/#######")),
     (True, ("ssn {} and", "passport no. {} is", "account number {} at"), ("#########", "#" * 12)),
     (True, ("card {} expires", "card number: {} and"), ("37## ###### #####", "4" + "#" * 12)),

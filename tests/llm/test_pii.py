@@ -16,11 +16,11 @@ from tests.llm.corpora import odd_documents, stored, table
 
 # Every address, number and credential in this module is made up.
 
-# What the stored corpus holds besides the certain formats: keys, and phone numbers that run on
-# into another number.
+# What the stored corpus holds besides the certain formats: keys, and phone or card numbers that
+# run on into another number.
 ADDED = {
     "secret": r'AKIA\w{16}|(?i:(?<=password=)\w+|(?<=")[0-9a-f]{40})',
-    "number": r"\+1 \(\d{3}\) \d{3}-\d{4} [\d. ]*\d",
+    "number": r"(\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}) [\d. ]*\d",
 }
 
 

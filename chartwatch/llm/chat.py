@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.llm.expressions import let, literal, running_sum, slices
+from chartwatch.operators.lookup import look_up
+from chartwatch.operators.ordering import number_rows
+from chartwatch.session import stash
 
 
 @dataclass(frozen=True)
@@ -42,26 +45,30 @@ class Template:
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), trained_role: str = "assistant"
+    turns: DataFrame,
+    template: Template = Template(),
+    trained_role: str = "assistant",
+    max_turns: int = 10_000,
 ) -> DataFrame:
-    """Turn rows of ``conv_id, turn, role, text`` into one ``conv_id, text, loss_spans`` each.
+    """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, part, n_parts, text, loss_spans``.
 
-    The spans, in code points, cover the texts of the trained role and nothing else.
+    The spans, in code points, cover the texts of the trained role and nothing else. A conversation
+    is one row, unless it has over ``max_turns``: then it is cut into parts, numbered from 0, each a
+    formatted text by itself.
 
     A null role or text is empty. Rows without a turn number come last, and ties are ordered by
     role, then text. Repeated rows are repeated turns. Rows without a ``conv_id`` make one
-    conversation. Other columns are ignored, and no rows give no rows. As a conversation becomes
-    one string, it has to fit in one.
+    conversation. Other columns are ignored, and no rows give no rows.
     """
-    turn = "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
-    collected = turns.groupBy("conv_id").agg(F.expr(f"sort_array(collect_list({turn})) AS given"))
+    parts = _cut_into_parts(turns, max_turns).groupBy("conv_id", "part", "n_parts")
+    collected = parts.agg(F.expr("sort_array(collect_list(turn)) AS given"))
     role, text = template.escaped("t.role"), template.escaped("t.text")
     chat = let(
         f"struct({_rendered(template)} AS text, {_spans(template, trained_role)} AS loss_spans)",
         turns=f"""transform(given, (t, i) -> struct(
             {role} AS role, {text} AS text, NOT t.role <=> get(given, i - 1).role AS opens))""",
     )
-    return collected.selectExpr("conv_id", f"inline(array({chat}))")
+    return collected.selectExpr("conv_id", "part", "n_parts", f"inline(array({chat}))")
 
 
 def read_turns(text: str = "text", template: Template = Template()) -> Column:
@@ -81,6 +88,21 @@ def read_trained_text(text: str = "text", spans: str = "loss_spans") -> Column:
     return F.expr(_unescaped(f"array_join({slices(text, spans)}, '')"))
 
 
+def _cut_into_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Each ``turn`` as a struct in sort order, with its part. Only long chats are numbered."""
+    turn = "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
+    rows = turns.selectExpr("conv_id", "struct(conv_id) AS chat", f"{turn} AS turn")
+    whole = "conv_id", "turn", "0L AS part", "1L AS n_parts"
+    long = stash(rows.groupBy("chat").agg(F.count("*").alias("n")).where(F.col("n") > max_turns))
+    if long.isEmpty():
+        return rows.selectExpr(*whole)
+    sized = look_up(rows, long, ["chat"], f"pmod(xxhash64(turn), {1 << 22})")
+    cut = number_rows(sized.where("n IS NOT NULL"), ["chat"], ["turn"]).selectExpr(
+        "conv_id", "turn", f"position DIV {max_turns}", f"ceil(n / {max_turns})"
+    )
+    return sized.where("n IS NULL").selectExpr(*whole).union(cut)
+
+
 def _rendered(template: Template) -> str:
     """Each run of one role's turns is folded into one turn, and these are laid end to end."""
     opener, body, more, closer = map(literal, template.controls[:4])

@@ -21,7 +21,7 @@ def test_adjacent_turns_of_a_role_share_a_header(spark):
     rows = [(1, 2, "assistant", "Hi"), (1, 0, "user", "A"), (1, 1, "user", "B")]
     rows.append((1, 3, "assistant", "😀"))
     chats = format_chats(table(spark, rows, TURNS))
-    _, text, spans = chats.first()
+    *_, text, spans = chats.first()
     assert text == "<|turn|>user<|text|>A<|more|>B</s><|turn|>assistant<|text|>Hi<|more|>😀</s>"
     assert [text[start:end] for start, end in spans] == ["Hi", "😀"]
     assert "Python" not in final_plan(chats)
@@ -56,12 +56,17 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert chats[None][2] == "twicetwice"
 
 
-def test_a_very_long_conversation(spark):
+def test_a_very_long_conversation_is_cut_into_bounded_parts(spark):
     turns = [(("user", "assistant")[n % 3 > 0], f"turn {n} é") for n in range(30_000)]
     turns.append(("assistant", prose(0, 100_000)))
-    _, found, loss = read_back(spark, [(1, n, *turn) for n, turn in enumerate(turns)])[1]
-    assert found == turns
-    assert loss == "".join(text for role, text in turns if role == "assistant")
+    rows = [(None, n, *turn) for n, turn in enumerate(turns)] + [(1, 0, "user", "short")]
+    chats = format_chats(table(spark, rows, TURNS))
+    assert chats.where("conv_id = 1").first()[1:3] == (0, 1)
+    long = chats.where("conv_id IS NULL").select("part", read_turns(), read_trained_text())
+    _, found, losses = zip(*sorted(long.collect()))
+    assert list(map(len, found)) == [10_000, 10_000, 10_000, 1]
+    assert [tuple(turn) for part in found for turn in part] == turns
+    assert "".join(losses) == "".join(text for role, text in turns if role == "assistant")
 
 
 def test_no_turns(spark):

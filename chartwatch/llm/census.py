@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwatch.llm.arrays import byte_view, is_new
+from chartwatch.llm.arrays import is_new
 from chartwatch.session import shuffle_partitions
 
 MAIL = "block INT, records BINARY"
@@ -72,9 +72,9 @@ class Census:
             return parcels.append_column("sender", pa.repeat(rows["block"][0], len(parcels)))
 
         def answer(parcels: pa.Table) -> pa.Table:
-            data, offsets = byte_view(parcels["records"])
-            senders = parcels["sender"].to_numpy().repeat(np.diff(offsets) // self._record.itemsize)
-            totals, places = self._reduce(data.view(self._record))
+            reported = [inflate(parcel, self._record) for parcel in parcels["records"]]
+            senders = parcels["sender"].to_numpy().repeat([len(records) for records in reported])
+            totals, places = self._reduce(np.concatenate(reported))
             recurring = np.flatnonzero(totals["n"][places] > 1)
             return pack(totals.take(places[recurring]), senders[recurring])
 
@@ -112,11 +112,25 @@ def pack(records: np.ndarray, blocks: np.ndarray) -> pa.Table:
 
 def unpack(letters: pa.Table, record: np.dtype) -> np.ndarray:
     """All records in some `MAIL`."""
-    return byte_view(letters["records"])[0].view(record)
+    parcels = (inflate(parcel, record) for parcel in letters["records"])
+    return np.concatenate([np.empty(0, record), *parcels])
+
+
+def deflate(records: np.ndarray) -> bytes:
+    """Records as compressed bytes. All first bytes go first, and so on, which compresses best."""
+    planes = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize).T
+    return planes.size.to_bytes(4) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def inflate(packed: pa.BinaryScalar, record: np.dtype) -> np.ndarray:
+    """The inverse of `deflate`."""
+    data = packed.as_buffer()
+    planes = np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd"), np.uint8)
+    return np.frombuffer(planes.reshape(record.itemsize, -1).T.tobytes(), record)
 
 
 def _parcels(records: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, bytes]]:
     order = np.argsort(blocks)
     blocks, records = blocks[order], records.take(order)
     for first, last in pairwise([*np.flatnonzero(is_new(blocks)), len(blocks)]):
-        yield int(blocks[first]), records[first:last].tobytes()
+        yield int(blocks[first]), deflate(records[first:last])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from chartwatch.llm import bwt
 from chartwatch.llm.anchors import Text
 from chartwatch.llm.arrays import as_lists, byte_view, find, offsets_of
-from chartwatch.llm.census import MAIL, Blocks, Census, pack, unpack
+from chartwatch.llm.census import MAIL, Blocks, Census, deflate, inflate, pack, unpack
 
 _ANCHOR_BYTES = 32
 _BUCKETS_PER_BLOCK, _SHARDS_PER_BUCKET = 32, 4
@@ -42,7 +42,7 @@ _ORIGIN = np.dtype([("doc_id", "<i8"), ("block", "<i4"), ("start", "<i4"), ("len
 _RANGE = np.dtype([("start", "<i4"), ("stop", "<i4")])
 
 _SEGMENTS = "shard INT, segment BINARY, doc_id BIGINT, block INT, start INT"
-_SHARDS = "bucket INT, transform BINARY, origins BINARY"
+_SHARDS = "bucket INT, transform BINARY, records BINARY"
 _CLEANED = "doc_id BIGINT, n_bytes BIGINT, kept BINARY, removed ARRAY<STRUCT<start BIGINT, end BIGINT>>"
 
 
@@ -168,13 +168,14 @@ def _runs(marks: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _transform_shard(segments: pa.Table) -> pa.Table:
+    """The transform of a shard's segments, with the origin of each as ``records``."""
     data, offsets = byte_view(segments["segment"])
     transform, order = bwt.transform(data, offsets)
     columns = [segments[name].to_numpy() for name in ("doc_id", "block", "start")]
     origins = np.rec.fromarrays([*columns, np.diff(offsets)], dtype=_ORIGIN).take(order)
     bucket = pa.array([segments["shard"][0].as_py() // _SHARDS_PER_BUCKET], pa.int32())
     return pa.table(
-        {"bucket": bucket, "transform": [transform.tobytes()], "origins": [origins.tobytes()]}
+        {"bucket": bucket, "transform": [deflate(transform)], "records": [deflate(origins)]}
     )
 
 
@@ -183,11 +184,10 @@ def _first_windows(bucket: pa.Table, window: int) -> pa.Table:
 
     Positions here count through the bucket's segments, laid end to end in corpus order.
     """
-    transforms, bounds = byte_view(bucket["transform"])
-    shards = bwt.Shards.of(np.split(transforms, bounds[1:-1]))
+    shards = bwt.Shards.of([inflate(shard, np.dtype(np.uint8)) for shard in bucket["transform"]])
     interleave, common = shards.merge(window)
 
-    origins = byte_view(bucket["origins"])[0].view(_ORIGIN)
+    origins = unpack(bucket, _ORIGIN)
     order = np.lexsort([origins["start"], origins["block"], origins["doc_id"]])
     origins = origins.take(order)
     offsets = offsets_of(origins["length"] + 1)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from chartwatch.llm import bwt, repeats
 from chartwatch.llm.arrays import byte_view
+from chartwatch.llm.census import unpack
 from chartwatch.llm.queries import repeated_passages
 from chartwatch.llm.repeats import remove_repeats
 from tests.compare import assert_same_rows, final_plan
@@ -86,7 +87,7 @@ def test_a_phrase_in_every_document_does_not_fill_one_bucket(spark, monkeypatch)
     merge = repeats._first_windows
 
     def bounded_merge(bucket, window):
-        assert bucket.nbytes < 1 << 20
+        assert unpack(bucket, repeats._ORIGIN)["length"].sum() < 1 << 20
         return merge(bucket, window)
 
     monkeypatch.setattr(repeats, "_first_windows", bounded_merge)

@@ -39,7 +39,7 @@ class Shards:
     @classmethod
     def of(cls, transforms: Sequence[np.ndarray]) -> "Shards":
         bases = offsets_of([len(shard) for shard in transforms])
-        by_byte = [base + np.argsort(shard, kind="stable") for base, shard in zip(bases, transforms)]
+        by_byte = [base + own.argsort(kind="stable") for base, own in zip(bases, transforms)]
         before, shorter = np.concatenate(transforms), np.concatenate(by_byte)
         longer = np.empty_like(shorter)
         longer[shorter] = np.arange(len(shorter))

@@ -45,7 +45,7 @@ class Similarity:
             yield from (distinct(shingles[first:last]) for first, last in pairwise(offsets))
 
 
-def place_in_cells(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def place_in_cells(docs: DataFrame, similarity: Similarity, block_bytes: int | None) -> DataFrame:
     """Per row: ``doc_id, n_shingles``, its ``cells``, and its ``text`` if it has any cell."""
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(docs, similarity))
 

@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chartwatch.llm.arrays import is_new
@@ -21,32 +21,51 @@ from chartwatch.session import shuffle_partitions
 MAIL = "block INT, records BINARY"
 
 _ROW_OVERHEAD = 64
+_LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 8 << 20, 128 << 20
 _BLOCKS_PER_TALLY = 2
+# A wider shuffle costs more to keep track of than to run, so groups then share their tasks.
+_MOST_TASKS = 20_000
+
+
+def task_count(rows: DataFrame, n_groups: int) -> int:
+    """A task for each of some equally large groups, unless that makes a shuffle too wide."""
+    return min(n_groups, max(shuffle_partitions(rows.sparkSession), _MOST_TASKS))
+
+
+def group_evenly(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a column that counts from 0. Groups go to tasks in turn, not by a hash."""
+    return rows.repartitionById(task_count(rows, n_groups), number).groupBy(number)
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows of ``doc_id, text`` and the ``block`` they were dealt to by a hash, a task for each."""
+    """Rows of ``doc_id, text``, and the ``block`` that a hash has dealt them to."""
 
     rows: DataFrame
     count: int
+    n_bytes: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int) -> "Blocks":
-        """Deal documents into blocks of about ``block_bytes``. Later passes reuse the shuffle."""
-        n_bytes = docs.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD)).first()[0] or 0
-        count = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
+    def of(cls, docs: DataFrame, block_bytes: int | None = None) -> "Blocks":
+        """Deal documents into blocks. All passes over them in one query share a single shuffle.
+
+        By default, blocks grow with the square root of the corpus, which keeps parcels well filled.
+        """
+        size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD
+        n_bytes = docs.agg(F.sum(size)).first()[0] or 0
+        balanced = min(max(16 * math.isqrt(n_bytes), _LEAST_BLOCK_BYTES), _MOST_BLOCK_BYTES)
+        needed = math.ceil(n_bytes / (block_bytes or balanced))
+        count = max(needed, shuffle_partitions(docs.sparkSession))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block")
-        rows = docs.select(F.col("doc_id").cast("long"), "text", block)
-        return cls(rows.repartitionById(count, "block"), count)
+        return cls(docs.select(F.col("doc_id").cast("long"), "text", block), count, n_bytes)
 
     def apply(self, work: Callable, schema: str, mail: DataFrame | None = None) -> DataFrame:
         """Call ``work`` with the rows of each block, and the rows of ``mail`` addressed to it."""
-        grouped = self.rows.groupBy("block")
+        grouped = group_evenly(self.rows, "block", self.count)
         if mail is None:
             return grouped.applyInArrow(lambda rows: work(rows, None), schema)
-        addressed = mail.withColumnRenamed("block", "to").repartitionById(self.count, "to")
-        paired = grouped.cogroup(addressed.groupBy("to"))
+        addressed = mail.withColumnRenamed("block", "to")
+        paired = grouped.cogroup(group_evenly(addressed, "to", self.count))
         return paired.applyInArrow(lambda rows, letters: work(rows, letters), schema)
 
 
@@ -79,8 +98,7 @@ class Census:
             return pack(totals.take(places[recurring]), senders[recurring])
 
         reports = blocks.apply(report, "tally INT, records BINARY, sender INT", mail)
-        tallies = reports.repartitionById(n_tallies, "tally").groupBy("tally")
-        return tallies.applyInArrow(answer, MAIL)
+        return group_evenly(reports, "tally", n_tallies).applyInArrow(answer, MAIL)
 
     def read(self, letters: pa.Table) -> np.ndarray:
         """The records in a block's mail, ordered by key."""

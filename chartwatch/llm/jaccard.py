@@ -26,7 +26,7 @@ _LINK = np.dtype([("a", np.intp), ("b", np.intp), ("jaccard", np.float64)])
 def similarity_classes(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
-    block_bytes: int = 8 << 20,
+    block_bytes: int | None = None,
     task_shingles: int = 1 << 20,
 ) -> DataFrame:
     """For each ``doc_id, text`` row: ``doc_id``, its ``n_shingles`` and its ``component_id``.
@@ -54,7 +54,7 @@ def similarity_classes(
 def similar_pairs(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
-    block_bytes: int = 8 << 20,
+    block_bytes: int | None = None,
     task_shingles: int = 1 << 20,
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different texts as ``a < b, jaccard``, and the documents they stand for.

@@ -17,8 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.llm.arrays import as_lists, byte_view, pieces
-from chartwatch.llm.maxent import FAN_OUT, N_LEAVES, N_OWN_LEAVES, N_SHARED_LEAVES
-from chartwatch.llm.maxent import Classes, Network, Tokens
+from chartwatch.llm.census import group_evenly
+from chartwatch.llm.maxent import (
+    FAN_OUT,
+    N_LEAVES,
+    N_OWN_LEAVES,
+    N_SHARED_LEAVES,
+    Classes,
+    Network,
+    Tokens,
+)
 from chartwatch.session import stash
 
 SMOOTHING = 0.1
@@ -97,7 +105,9 @@ class LanguageModel:
         return docs.selectExpr("bigint(doc_id)", "text").mapInArrow(score, _SCORED)
 
 
-def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, settings: ModelSettings = ModelSettings()
+) -> LanguageModel:
     """Fit a model to all of every ``doc_id, text`` row. It does not depend on the partitioning.
 
     A null text is empty, and repeated rows all count. Ids only deal the rows out, and may be null.
@@ -114,10 +124,10 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
 
     network = Network.blank(_classes(counts), settings.hash_bits)
     n_shards = max(math.ceil(n_tokens / settings.rounds / settings.shard_tokens), _MIN_SHARDS)
-    dealt = texts.withColumn("shard", F.pmod("draw", F.lit(n_shards * settings.rounds)))
+    dealt = texts.withColumn("shard", F.expr(f"int(pmod(draw DIV {settings.rounds}, {n_shards}))"))
     for number in range(settings.rounds):
-        shards = dealt.withColumn("shard", (F.col("shard") - number * n_shards).cast("int"))
-        _train_round(network, shards.where(F.col("shard").between(0, n_shards - 1)), n_shards, settings)
+        own = dealt.where(f"pmod(draw, {settings.rounds}) = {number}")
+        _train_round(network, own, n_shards, settings)
     return LanguageModel(network, counts, n_tokens, int(n_with.sum()), least_listed)
 
 
@@ -155,10 +165,10 @@ def _train_round(network: Network, rows: DataFrame, n_shards: int, settings: Mod
         changes = own.weights[used] - start.weights[used]
         return _as_updates(used, own.uses[used] - start.uses[used], changes, number)
 
-    updates = rows.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(descend, _UPDATES)
+    updates = group_evenly(rows, "shard", n_shards).applyInArrow(descend, _UPDATES)
     for _ in range(math.ceil(math.log(n_shards, _FAN_IN))):
-        nearby = updates.withColumn("shard", F.expr(f"shard div {_FAN_IN}")).groupBy("slab", "shard")
-        updates = nearby.applyInArrow(_average, _UPDATES)
+        nearby = updates.withColumn("shard", F.expr(f"shard div {_FAN_IN}"))
+        updates = nearby.groupBy("slab", "shard").applyInArrow(_average, _UPDATES)
     mean = byte_view(updates.select("updates").toArrow()["updates"])[0].view(_UPDATE)
     shared.destroy()
     network.weights[mean["row"]] += mean["change"]

@@ -48,7 +48,7 @@ class Tokens:
         return cls(np.concatenate(hashes), offsets_of(np.concatenate(counts)))
 
     def features(self, stretch: slice) -> np.ndarray:
-        """The hash of each feature for a stretch of tokens. No context reaches into another text."""
+        """The hash of each feature for some tokens. No context reaches into another text."""
         positions = np.arange(*stretch.indices(len(self.hashes)))
         earlier, in_text = {}, True
         for distance in range(1, _REACH + 1):
@@ -71,7 +71,8 @@ class Classes:
         self.biases = []
         for level in range(N_LEVELS):
             counts = leaf_counts.reshape(FAN_OUT**level, FAN_OUT, -1).sum(axis=2) + 1e-30
-            self.biases.append(np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+            shares = counts / counts.sum(axis=1, keepdims=True)
+            self.biases.append(np.log(shares).astype(np.float32))
 
     def leaves(self, hashes: np.ndarray) -> np.ndarray:
         ranks = self._frequent.get_indexer(hashes.view(np.int64))
@@ -80,7 +81,7 @@ class Classes:
 
 @dataclass
 class Network:
-    """Rows of `FAN_OUT` weights, in one region per level and feature, and how often each was used."""
+    """Rows of `FAN_OUT` weights, a region per level and feature, and how often each was used."""
 
     classes: Classes
     weights: np.ndarray

@@ -14,7 +14,7 @@ is cut into segments under `anchors`, which bring equal windows into the same bu
 Hashes only route. Whether two windows are equal is decided on their bytes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from chartwatch.llm import bwt
 from chartwatch.llm.anchors import Text
 from chartwatch.llm.arrays import as_lists, byte_view, find, offsets_of
-from chartwatch.llm.census import MAIL, Blocks, Census, deflate, inflate, pack, unpack
+from chartwatch.llm.census import MAIL, Blocks, Census, deflate, inflate, pack, task_count, unpack
 
 _ANCHOR_BYTES = 32
-_BUCKETS_PER_BLOCK, _SHARDS_PER_BUCKET = 32, 4
+# A bucket stands for this much of the corpus, so that its merge fits the processor's cache.
+_BUCKET_BYTES, _SHARDS_PER_BUCKET = 1 << 18, 4
 
 # An anchor's variety is a bitmap in which one of every 256 distinct segments sets a bit. With 16
 # bits set, at about 5,000 distinct segments, the anchor is crowded.
@@ -41,12 +42,15 @@ _NO_ID = np.iinfo(np.int64).max
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("block", "<i4"), ("start", "<i4"), ("length", "<i4")])
 _RANGE = np.dtype([("start", "<i4"), ("stop", "<i4")])
 
-_SEGMENTS = "shard INT, segment BINARY, doc_id BIGINT, block INT, start INT"
-_SHARDS = "bucket INT, transform BINARY, records BINARY"
-_CLEANED = "doc_id BIGINT, n_bytes BIGINT, kept BINARY, removed ARRAY<STRUCT<start BIGINT, end BIGINT>>"
+_SEGMENTS = "shard BIGINT, segment BINARY, doc_id BIGINT, block INT, start INT"
+_SHARDS = "bucket BIGINT, transform BINARY, records BINARY"
+_CLEANED = """doc_id BIGINT, n_bytes BIGINT, kept BINARY,
+    removed ARRAY<STRUCT<start BIGINT, end BIGINT>>"""
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 100, block_bytes: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one. Strings
@@ -61,19 +65,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = 8 <
     if min_bytes < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     blocks = Blocks.of(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), block_bytes)
-    work = _BlockWork(min_bytes, blocks.count * _BUCKETS_PER_BLOCK)
-    mail = []
+    work = _BlockWork(min_bytes, max(blocks.n_bytes // _BUCKET_BYTES, 4 * blocks.count))
+    n_tasks, mail = task_count(docs, blocks.count), []
     for level in range(len(work.widths)):
         mail.append(_ANCHORS.take(blocks, partial(work.observe, level), _bundle(mail)))
     segments = blocks.apply(work.send_segments, _SEGMENTS, _bundle(mail))
     earliest = (
-        segments.repartition(blocks.count, "shard")
+        segments.repartition(n_tasks, "shard")
         .groupBy("shard", "segment")
         .agg(F.min(F.struct("doc_id", "block", "start")).alias("origin"))
         .select("shard", "segment", "origin.*")
     )
     shards = earliest.groupBy("shard").applyInArrow(_transform_shard, _SHARDS)
-    buckets = shards.repartition(blocks.count, "bucket").groupBy("bucket")
+    buckets = shards.repartition(n_tasks, "bucket").groupBy("bucket")
     mail.append(buckets.applyInArrow(lambda rows: _first_windows(rows, min_bytes), MAIL))
     cleaned = blocks.apply(work.remove, _CLEANED, _bundle(mail))
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
@@ -102,7 +106,8 @@ class _BlockWork:
         _, undecided = self._route(text, letters, level)
         segments = text.segments(undecided, self.widths[level])
         draws, sampled = np.divmod(segments["content"], _SEGMENTS_PER_BIT)
-        return {"key": segments["anchor"], "variety": (sampled == 0).astype(np.uint64) << draws % 64}
+        bits = (sampled == 0).astype(np.uint64) << draws % 64
+        return {"key": segments["anchor"], "variety": bits}
 
     def send_segments(self, rows: pa.Table, letters: pa.Table) -> pa.Table:
         """The block's earliest copy of each segment that may hold a repeat."""
@@ -114,10 +119,11 @@ class _BlockWork:
         for index, start, end in zip(order.data, starts.data, ends.data):
             earliest.setdefault(data[start:end], index)
         sent = segments.take(np.fromiter(earliest.values(), np.int64))
-        bucket, within = sent["anchor"] % self.n_buckets, (sent["content"] >> 32) % _SHARDS_PER_BUCKET
+        bucket = sent["anchor"] % self.n_buckets
+        within = (sent["content"] >> 32) % _SHARDS_PER_BUCKET
         return pa.table(
             {
-                "shard": (bucket * _SHARDS_PER_BUCKET + within).astype(np.int32),
+                "shard": (bucket * _SHARDS_PER_BUCKET + within).astype(np.int64),
                 "segment": pa.array(earliest.keys(), pa.binary()),
                 "doc_id": text.ids.fill_null(_NO_ID).take(text.owners(sent["start"])),
                 "block": pa.repeat(rows["block"][0], len(sent)),
@@ -143,7 +149,9 @@ class _BlockWork:
         n_bytes, removed = np.diff(text.offsets), as_lists(spans, bounds)
         return pa.table({"doc_id": text.ids, "n_bytes": n_bytes, "kept": kept, "removed": removed})
 
-    def _route(self, text: Text, letters: pa.Table | None, n_levels: int) -> tuple[list, np.ndarray]:
+    def _route(
+        self, text: Text, letters: pa.Table | None, n_levels: int
+    ) -> tuple[list[np.ndarray], np.ndarray]:
         """The segments that each level sends to buckets, and the windows left undecided."""
         sent, undecided = [], text.window_starts()
         for level, width in enumerate(self.widths[:n_levels]):
@@ -162,9 +170,9 @@ def _of_round(letters: pa.Table, number: int) -> pa.Table:
     return letters.filter(pc.equal(letters["round"], number))
 
 
-def _runs(marks: np.ndarray) -> Iterator[np.ndarray]:
+def _runs(marks: np.ndarray) -> np.ndarray:
     """The starts and the stops of the runs of marked positions."""
-    return iter(np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).T)
+    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).T
 
 
 def _transform_shard(segments: pa.Table) -> pa.Table:
@@ -173,9 +181,9 @@ def _transform_shard(segments: pa.Table) -> pa.Table:
     transform, order = bwt.transform(data, offsets)
     columns = [segments[name].to_numpy() for name in ("doc_id", "block", "start")]
     origins = np.rec.fromarrays([*columns, np.diff(offsets)], dtype=_ORIGIN).take(order)
-    bucket = pa.array([segments["shard"][0].as_py() // _SHARDS_PER_BUCKET], pa.int32())
+    bucket = segments["shard"][0].as_py() // _SHARDS_PER_BUCKET
     return pa.table(
-        {"bucket": bucket, "transform": [deflate(transform)], "records": [deflate(origins)]}
+        {"bucket": [bucket], "transform": [deflate(transform)], "records": [deflate(origins)]}
     )
 
 

@@ -45,38 +45,42 @@ class Layout:
         Where none is marked, blocks that are mostly links go too.
         """
         recurring = [element for element, *keys in self.subtrees() if not template.isdisjoint(keys)]
-        if self._articles and set(recurring).issuperset(self._articles):
-            recurring = []
-        recurring = [element for element in recurring if not self._wraps_article(element)]
-        is_template, pieces = self._covered(recurring), self._page.pieces
+        text = self._text_without(recurring)
+        return text if text or not self._articles else self._text_without([])
+
+    def _text_without(self, deleted: list[Element]) -> str:
+        is_deleted, pieces = self._covered(deleted), self._page.pieces
         is_link = self._covered(element for element in self._elements if element.tag == "a")
-        blocks = []
+
+        def is_mostly_links(block: list[int]) -> bool:
+            sizes = [(len(pieces[at].strip()), is_link[at]) for at in block]
+            return 3 * sum(n for n, linked in sizes if linked) > 2 * sum(n for n, _ in sizes)
+
+        texts = []
         for is_break, block in groupby(range(len(pieces)), lambda at: pieces[at] is BREAK):
             if is_break:
                 continue
-            left = [at for at in block if not is_template[at] and not self._is_furniture[at]]
+            left = [at for at in block if not is_deleted[at] and not self._is_furniture[at]]
             if self._articles:
                 left = [at for at in left if self._in_article[at]]
-            elif sum(len(pieces[at].strip()) * (1 if is_link[at] else -2) for at in left) > 0:
+            elif is_mostly_links(left):
                 continue
-            blocks.append(" ".join("".join(pieces[at] for at in left).split()))
-        return "\n".join(filter(None, blocks))
-
-    def _wraps_article(self, element: Element) -> bool:
-        return self._in_article.find(1, element.start, element.stop) > element.start
+            texts.append(" ".join("".join(pieces[at] for at in left).split()))
+        return "\n".join(filter(None, texts))
 
     def _standing(self, tag: str) -> list[Element]:
         named = (element for element in self._elements if element.tag == tag)
         return [element for element in named if not self._is_furniture[element.start]]
 
-    def _furniture(self) -> Iterator[Element]:
+    def _furniture(self) -> list[Element]:
         """Labelled elements, except those wrapped around the article's headline or ``main``."""
+        labelled = [element for element in self._elements if _is_labelled_furniture(element)]
         in_article = self._covered(e for e in self._elements if e.tag in ("article", "main"))
-        headlines = (e for e in self._elements if e.tag == "h1" and in_article[e.start])
-        core = next(headlines, None) or next((e for e in self._elements if e.tag == "main"), None)
-        for element in self._elements:
-            if _is_labelled_furniture(element) and not (core and element.holds(core)):
-                yield element
+        is_aside = self._covered(element for element in labelled if element.tag != "header")
+        headlines = [e for e in self._elements if e.tag == "h1" and in_article[e.start]]
+        cores = headlines + [element for element in self._elements if element.tag == "main"]
+        core = min(cores, key=lambda element: is_aside[element.start], default=None)
+        return [element for element in labelled if not (core and element.holds(core))]
 
     def _covered(self, elements: Iterable[Element]) -> bytearray:
         """Marks the pieces within any of the elements, which come in page order."""

@@ -27,6 +27,7 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
         ("<nav>menu</nav><p>out</p><article><p>in</p><aside>side</aside></article>", "in"),
         ("<main><p>post</p><div id=comments><article>first!</article></div></main>", "post"),
         ("<form><div class='has-sidebar'><article><h1>Title</h1></article></div></form>", "Title"),
+        ("<aside><article><h1>Teaser</aside><article><header><h1>Title</header>a", "Title\na"),
         ('<p class="ad">buy<p class="headline">news<p hidden>secret', "news"),
         ("<div><a>Home</a> | <a>About</a></div><p>Read <a>this</a> today", "Read this today"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000 + "<a href='", "deep"),

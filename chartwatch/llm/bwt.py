@@ -15,12 +15,15 @@ from chartwatch.llm.words import eight_bytes
 # Ends every string, and matches nothing. UTF-8 never uses this byte.
 END = 0xFF
 
+# The bytes by which a round of the merge refines the order. They make one 32-bit symbol.
+_STRIDE, _NO_SYMBOL = 4, 0xFFFFFFFF
+
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The transform of the strings between the offsets, and the order in which it holds them."""
     text = np.insert(data, offsets[1:], END)
     suffixes = _suffix_array(text)
-    return text[suffixes - 1], np.argsort(np.argsort(suffixes[len(data) :]))
+    return text[suffixes - 1], _inverse(np.argsort(suffixes[len(data) :]))
 
 
 @dataclass(frozen=True)
@@ -41,9 +44,7 @@ class Shards:
         bases = offsets_of([len(shard) for shard in transforms])
         by_byte = [base + own.argsort(kind="stable") for base, own in zip(bases, transforms)]
         before, shorter = np.concatenate(transforms), np.concatenate(by_byte)
-        longer = np.empty_like(shorter)
-        longer[shorter] = np.arange(len(shorter))
-        return cls(before, before[shorter], longer, shorter)
+        return cls(before, before[shorter], _inverse(shorter), shorter)
 
     def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows interleaved by their first ``depth`` bytes, and their common prefix lengths.
@@ -51,32 +52,35 @@ class Shards:
         ``before[interleave]`` is the merged transform. ``common[i]`` is the number of bytes, up to
         ``depth``, that the suffix at place i shares with the one before it.
 
-        Rows in order of h bytes, stably sorted by the byte before each, are in order of h + 1
-        bytes. Each round does that, and where it first parts two neighbours, they share h bytes.
-        A row parted from both neighbours is settled, and drops out of later rounds.
+        Rows in order of h symbols, stably ordered by the symbol before each, are in order of h + 1.
+        Each round does that, and where it first parts two neighbours, they share h symbols and
+        some bytes of the next. A row parted from both neighbours is settled, and drops out.
         """
-        rows = np.argsort(self.first, kind="stable")
+        symbols, shorter = self._symbols()
+        longer = _inverse(shorter)
+        # A row whose longer suffix is settled gets no symbol here, which puts it off the list.
+        preceding = symbols.take(longer)
+        last_symbols, rows = _order_stably(symbols)
+        is_parted = is_new(last_symbols) | (last_symbols & 0xFF == END)
+        places, was_parted = np.arange(len(rows)), np.zeros(len(rows), bool)
         interleave, common = np.empty_like(rows), np.full(len(rows), depth, np.int32)
-        places, was_parted = np.arange(len(rows), dtype=np.int32), np.zeros(len(rows), bool)
-        # A row whose longer suffix is settled gets END here, which sorts it off the list.
-        extension, leading = self.before.copy(), self.first.take(rows)
-        is_parted = is_new(leading) | (leading == END)
-        for shared in range(depth):
-            common[places.compress(is_parted & ~was_parted)] = shared
+        for shared in range(0, depth, _STRIDE):
+            fresh = np.flatnonzero(is_parted & ~was_parted)
+            neighbours = last_symbols.take(fresh - 1), last_symbols.take(fresh)
+            common[places.take(fresh)] = shared + _equal_bytes(*neighbours)
             is_settled = is_parted & np.append(is_parted[1:], True)
             settled, tied = rows.compress(is_settled), np.flatnonzero(~is_settled)
             interleave[places.compress(is_settled)] = settled
-            extension[self.shorter.take(settled)] = END
+            preceding[shorter.take(settled)] = _NO_SYMBOL
             places, was_parted = places.take(tied), is_parted.take(tied)
 
-            leading, groups = extension.take(rows), is_parted.astype(np.int64).cumsum()
-            order = np.argsort(leading, kind="stable")[: len(places)]
-            rows = self.longer.take(rows.take(order))
-            is_parted = is_new(leading.take(order)) | is_new(groups.take(order))
-            if not len(places):
+            leading, order = (own[: len(tied)] for own in _order_stably(preceding.take(rows)))
+            rows, last_symbols = longer.take(rows.take(order)), last_symbols.take(order)
+            is_parted = is_new(leading) | is_new(is_parted.cumsum(dtype=np.int32).take(order))
+            if not len(tied):
                 break
-        interleave[places] = rows
-        return interleave, common
+        interleave[places], common[0] = rows, 0
+        return interleave, np.minimum(common, depth)
 
     def locate(self, string_ends: np.ndarray) -> np.ndarray:
         """Where each row's suffix starts, given where the strings end, in the shards' own order."""
@@ -88,6 +92,33 @@ class Shards:
             rows, positions = self.longer[rows[goes_on]], positions[goes_on] - 1
         return starts
 
+    def _symbols(self) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol that each row starts with, filled up with `END`, and the row after it."""
+        symbols, shorter = self.first.astype(np.uint32), self.shorter
+        for bits in (8, 16):
+            following = np.where(symbols & 0xFF == END, (1 << bits) - 1, symbols.take(shorter))
+            symbols, shorter = symbols << bits | following, shorter.take(shorter)
+        return symbols, shorter
+
+
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(permutation)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
+
+
+def _order_stably(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols in order, and where each came from."""
+    keys = symbols.astype(np.uint64) << 32 | np.arange(len(symbols), dtype=np.uint64)
+    keys.sort()
+    return (keys >> 32).astype(np.uint32), keys.view(np.int64) & 0xFFFFFFFF
+
+
+def _equal_bytes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many leading bytes two symbols share, given that they differ or end."""
+    differs = (one.view(np.uint8) != other.view(np.uint8)) | (one.view(np.uint8) == END)
+    return sum(differs.view(np.uint32) < 1 << bits for bits in (8, 16, 24))
+
 
 def _suffix_array(text: np.ndarray) -> np.ndarray:
     """Prefix doubling that sorts only what is still tied (Larsson and Sadakane 2007)."""

@@ -22,6 +22,7 @@ MAIL = "block INT, records BINARY"
 
 _ROW_OVERHEAD = 64
 _LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 8 << 20, 128 << 20
+_BYTES_WORTH_A_TASK = 1 << 17
 _BLOCKS_PER_TALLY = 2
 # A wider shuffle costs more to keep track of than to run, so groups then share their tasks.
 _MOST_TASKS = 20_000
@@ -55,7 +56,8 @@ class Blocks:
         n_bytes = docs.agg(F.sum(size)).first()[0] or 0
         balanced = min(max(16 * math.isqrt(n_bytes), _LEAST_BLOCK_BYTES), _MOST_BLOCK_BYTES)
         needed = math.ceil(n_bytes / (block_bytes or balanced))
-        count = max(needed, shuffle_partitions(docs.sparkSession))
+        worthwhile = min(n_bytes // _BYTES_WORTH_A_TASK + 1, shuffle_partitions(docs.sparkSession))
+        count = max(needed, worthwhile)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block")
         return cls(docs.select(F.col("doc_id").cast("long"), "text", block), count, n_bytes)
 

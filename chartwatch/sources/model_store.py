@@ -17,7 +17,7 @@ from chartwatch.model.descent import Settings
 from chartwatch.model.network import weight_count
 from chartwatch.operators.ordering import running_max
 from chartwatch.session import cut_lineage
-from chartwatch.sources.commits import AppendTable
+from chartwatch.sources.commits import AppendTable, KeyedTable
 from chartwatch.sources.tables import SCHEMAS, empty_table, small_table
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,8 @@ MODEL_SCHEMA = SCHEMAS["saved_models"] + ", n_units INT, settings STRING"
 
 # Versions that share a pass over the data, and travel with each of its tasks: about a megabyte.
 GROUP_SIZE = 250
+# Listing more commits than this takes longer than reading their versions from a few files.
+_MOST_LISTED_COMMITS = 32
 
 
 class NoUsableModel(LookupError):
@@ -36,16 +38,21 @@ class ModelStore:
     """A folder of model versions, which never change once saved.
 
     Any Parquet table with the columns of ``saved_models`` can be read as a store. Versions are
-    ordered by ``saved_at`` and then ``model_id``, and the last usable one is *current*.
+    ordered by ``saved_at`` and then ``model_id``, and the last usable one is *current*. A store that
+    is saved to often also keeps all its versions in a self-compacting copy, and is then read from
+    that. Files that others put into such a store are not seen.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._table = AppendTable(spark, path, MODEL_SCHEMA)
+        self._compacted = KeyedTable(spark, f"{path}/_compacted", MODEL_SCHEMA, ["model_id"])
 
     def rows(self) -> DataFrame:
         """Every stored version, with the ``defect`` that makes it unusable, or null."""
-        if self._table.folder.exists():
+        if self._is_compacted():
+            rows = self._compacted.read()
+        elif self._table.folder.exists():
             rows = self.spark.read.schema(MODEL_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         else:
             rows = empty_table(self.spark, MODEL_SCHEMA)
@@ -114,7 +121,7 @@ class ModelStore:
                 model_id = max(model_id, highest + 1)
         notes = settings and json.dumps(asdict(settings))
         row = model_id, saved_at, mean, std, model.weights, model.n_units, notes
-        self._table.write(small_table(self.spark, [row], MODEL_SCHEMA))
+        self._add(small_table(self.spark, [row], MODEL_SCHEMA))
         return replace(model, model_id=model_id, saved_at=saved_at)
 
     def copy_from(self, source: "ModelStore") -> None:
@@ -122,7 +129,19 @@ class ModelStore:
         refused = source.rows().where("defect IS NOT NULL").select("model_id", "defect")
         for model_id, defect in refused.toLocalIterator():
             log.warning("refused model %d of %s: %s", model_id, source.path, defect)
-        self._table.write(source.usable().join(self.rows(), "model_id", "left_anti"))
+        self._add(source.usable().join(self.rows(), "model_id", "left_anti"))
+
+    def _add(self, versions: DataFrame) -> None:
+        was_compacted, number = self._is_compacted(), self._table.next_number()
+        self._table.write(versions)
+        if number >= _MOST_LISTED_COMMITS:
+            missing = self._table.read_part(number) if was_compacted else self.rows().drop("defect")
+            self._compacted.write(missing, f"{number + 1}-commits")
+
+    def _is_compacted(self) -> bool:
+        """Whether the copy holds every commit. A save may have stopped before adding to it."""
+        n_commits = self._table.next_number()
+        return n_commits > _MOST_LISTED_COMMITS and self._compacted.has(f"{n_commits}-commits")
 
 
 def by_groups[T](models: Iterator[T], apply: Callable[[list[T]], DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from chartwatch.queries.catalog import all_queries
 from chartwatch.queries.inputs import corpus_tables, saved_models
 from chartwatch.sources.commits import AppendTable, KeyedTable
 from chartwatch.sources.folder import Folder
+from chartwatch.sources.model_store import ModelStore
 from chartwatch.sources.numbered_files import stream_file_tables
 from chartwatch.sources.tables import read_table
 from chartwatch.sources.topics import EARLIEST
@@ -120,6 +122,18 @@ def test_a_load_opens_only_the_buckets_of_its_sources(spark, medium_dir, tmp_pat
     assert len(lookups[-1][2]) == 1 < len(list(tmp_path.glob("commit=0000000000/bucket=*")))
 
 
+def test_a_store_that_is_saved_to_often_is_read_from_its_copy(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr("chartwatch.sources.model_store._MOST_LISTED_COMMITS", 1)
+    store = ModelStore(spark, str(tmp_path))
+    for number in range(5):
+        with monkeypatch.context() as stopped:
+            if number == 2:
+                stopped.setattr(KeyedTable, "write", lambda *_: None)
+            store.save(replace(model, weights=model.weights + number))
+    assert [version.model_id for version in store.history()] == [1, 2, 3, 4, 5]
+    assert all("_compacted" in path for path in store.rows().inputFiles())
+
+
 @pytest.fixture(scope="module")
 def many_versions(tmp_path_factory):
     """1,500 versions, saved in pairs, beside one series of every kind."""

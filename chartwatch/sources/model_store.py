@@ -38,9 +38,10 @@ class ModelStore:
     """A folder of model versions, which never change once saved.
 
     Any Parquet table with the columns of ``saved_models`` can be read as a store. Versions are
-    ordered by ``saved_at`` and then ``model_id``, and the last usable one is *current*. A store that
-    is saved to often also keeps all its versions in a self-compacting copy, and is then read from
-    that. Files that others put into such a store are not seen.
+    ordered by ``saved_at`` and then ``model_id``, and the last usable one is *current*.
+
+    A store that is saved to often also keeps all its versions in a self-compacting copy, and is
+    then read from that. Files that others put into such a store are not seen.
     """
 
     def __init__(self, spark: SparkSession, path: str):

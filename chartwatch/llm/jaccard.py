@@ -40,6 +40,7 @@ def similarity_classes(
     Other columns are ignored, and no rows give no rows.
     """
     placed = stash(place_in_cells(docs, similarity, block_bytes))
+    task_shingles = _fair_share(placed, task_shingles)
     members, large_cells = _cell_members(placed, task_shingles)
     own_parts = ", ".join(f"pmod(xxhash64({seed}, doc_id), nvl(2 * n_parts, 1))" for seed in (0, 1))
     parts = members.withColumn("tile", F.expr(f"explode(array_distinct(array({own_parts})))"))
@@ -85,6 +86,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return firsts.dropDuplicates(["doc_id", "text"]).to(docs.schema)
 
 
+def _fair_share(placed: DataFrame, most: int) -> int:
+    """Lower the bound on a task where a cell would else hold up a stage of many light tasks."""
+    (total,) = placed.selectExpr(f"nvl(sum({_WEIGHT} * size(cells)), 0)").first()
+    return min(max(3 * total // shuffle_partitions(placed.sparkSession), most // 16), most)
+
+
 def _cell_members(placed: DataFrame, task_shingles: int) -> tuple[DataFrame, DataFrame]:
     """A row per document and cell, with ``n_parts`` if that is too large, and the large cells."""
     members = placed.selectExpr("doc_id", "n_shingles", "text", "explode(cells) AS cell")

@@ -16,7 +16,7 @@ from chartwatch.operators.corpus import LINE_KEY, accepted_lines, check_lines
 from chartwatch.operators.examples import NumberedFiles, file_verdicts, used_pairs
 from chartwatch.operators.ordering import shuffle_rows
 from chartwatch.operators.splits import SHUFFLE_SEED, Counts, Percentages, cut_splits
-from chartwatch.session import cached, side_by_side, stash
+from chartwatch.session import cached, cut_lineage, side_by_side, stash
 from chartwatch.sources.outputs import replace_table
 from chartwatch.sources.text_files import write_ordered_text
 
@@ -50,8 +50,8 @@ def prepare_corpora(
 
 def import_examples(files: NumberedFiles, output: str) -> DataFrame:
     """Parse and pair numbered files once, for later jobs to read. Returns the stored examples."""
-    with cached(files.pairs()) as pairs:
-        return _store(used_pairs(pairs), file_verdicts(pairs).where("verdict != 'used'"), output)
+    pairs = cut_lineage(files.pairs())
+    return _store(used_pairs(pairs), file_verdicts(pairs).where("verdict != 'used'"), output)
 
 
 def store_series(series: DataFrame, output: str) -> DataFrame:

@@ -26,7 +26,7 @@ def open_store(uri: str) -> tuple[FileSystem, str]:
 def read_whole_files(spark: SparkSession, root: str, skip: Sequence[str] = ()) -> DataFrame:
     """The ``path`` below ``root``, ``modified_micros`` and ``content`` of every file there.
 
-    Spark's own file sources list on the driver, and pass over empty and hidden files. Here tasks
+    Spark's own file sources list in one process, and pass over empty and hidden files. Here tasks
     list one level of folders at a time and miss nothing, apart from the paths in ``skip``. They use
     PyArrow, so the tree must be in a store that it can open.
     """

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from chartwatch.llm.arrays import byte_view
+from chartwatch.llm.arrays import byte_view, offsets_of, runs
 from chartwatch.llm.words import GOLDEN, eight_bytes, mix
 
 SEGMENT = np.dtype([("start", "<i4"), ("stop", "<i4"), ("anchor", "<u8"), ("content", "<u8")])
@@ -48,18 +48,31 @@ class Text:
         """The document that each position lies in."""
         return np.searchsorted(self.offsets, positions, "right") - 1
 
+    def cover(self, is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the longest ranges of a document that marked windows cover."""
+        starts, stops = runs(is_start)
+        ends, owners = stops + self.window - 1, self.owners(starts)
+        touching = np.flatnonzero((starts[1:] <= ends[:-1]) & (owners[1:] == owners[:-1]))
+        return np.delete(starts, touching + 1), np.delete(ends, touching)
+
     def segments(self, is_start: np.ndarray, width: int) -> np.ndarray:
         """The marked windows as `SEGMENT` records, under anchors of ``width`` bytes.
 
         A segment's windows begin from ``start`` up to ``stop``. ``content`` hashes its bytes.
         """
+        starts, ends = self.cover(is_start)
+        ranges, offsets = [slice(0), *map(slice, starts, ends)], offsets_of(ends - starts)
+        covered, is_start = (np.concatenate([a[r] for r in ranges]) for a in (self.data, is_start))
         found = [np.empty(0, SEGMENT)]
-        for base in range(0, len(self.data) - self.window + 1, _CHUNK):
-            data = self.data[base : base + _CHUNK + self.window - 1]
+        for base in range(0, len(covered) - self.window + 1, _CHUNK):
+            data = covered[base : base + _CHUNK + self.window - 1]
             wanted = is_start[base : base + len(data) - self.window + 1]
-            if wanted.any():
-                found.append(self._cut(data, wanted, width, base))
-        return np.concatenate(found)
+            found.append(self._cut(data, wanted, width, base))
+        segments = np.concatenate(found)
+        skipped = (starts - offsets[:-1])[np.searchsorted(offsets, segments["start"], "right") - 1]
+        segments["start"] += skipped
+        segments["stop"] += skipped
+        return segments
 
     def _cut(self, data: np.ndarray, wanted: np.ndarray, width: int, base: int) -> np.ndarray:
         hashes = _slide(eight_bytes(data)[: len(data) - 7] * GOLDEN, 8, width, _chain) * GOLDEN

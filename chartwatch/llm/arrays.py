@@ -33,6 +33,11 @@ def is_new(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def runs(marks: np.ndarray) -> np.ndarray:
+    """The starts and the stops of the runs of marked positions."""
+    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).T
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in rising order. For hashes, sorting is much faster than `np.unique`."""
     ordered = np.sort(values)

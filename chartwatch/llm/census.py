@@ -24,6 +24,7 @@ _ROW_OVERHEAD = 64
 _LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 8 << 20, 128 << 20
 _BYTES_WORTH_A_TASK = 1 << 17
 _BLOCKS_PER_TALLY = 2
+_BYTES_WORTH_COMPRESSING = 512
 # A wider shuffle costs more to keep track of than to run, so groups then share their tasks.
 _MOST_TASKS = 20_000
 
@@ -100,7 +101,9 @@ class Census:
             return pack(totals.take(places[recurring]), senders[recurring])
 
         reports = blocks.apply(report, "tally INT, records BINARY, sender INT", mail)
-        return group_evenly(reports, "tally", n_tallies).applyInArrow(answer, MAIL)
+        answers = group_evenly(reports, "tally", n_tallies).applyInArrow(answer, MAIL)
+        # All passes that read the answers then share this shuffle, and so the work before it.
+        return answers.repartitionById(task_count(answers, blocks.count), "block")
 
     def read(self, letters: pa.Table) -> np.ndarray:
         """The records in a block's mail, ordered by key."""
@@ -132,20 +135,24 @@ def pack(records: np.ndarray, blocks: np.ndarray) -> pa.Table:
 
 def unpack(letters: pa.Table, record: np.dtype) -> np.ndarray:
     """All records in some `MAIL`."""
-    parcels = (inflate(parcel, record) for parcel in letters["records"])
-    return np.concatenate([np.empty(0, record), *parcels])
+    parcels = (inflate(parcel, record).tobytes() for parcel in letters["records"])
+    return np.frombuffer(b"".join(parcels), record)
 
 
 def deflate(records: np.ndarray) -> bytes:
-    """Records as compressed bytes. All first bytes go first, and so on, which compresses best."""
+    """Records as bytes, after their size if compressed. Byte planes compress better than rows."""
+    if records.nbytes < _BYTES_WORTH_COMPRESSING:
+        return bytes(4) + records.tobytes()
     planes = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize).T
     return planes.size.to_bytes(4) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def inflate(packed: pa.BinaryScalar, record: np.dtype) -> np.ndarray:
     """The inverse of `deflate`."""
-    data = packed.as_buffer()
-    planes = np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd"), np.uint8)
+    data = packed.as_py()
+    if not (size := int.from_bytes(data[:4])):
+        return np.frombuffer(data, record, offset=4)
+    planes = np.frombuffer(pa.decompress(data[4:], size, "zstd"), np.uint8)
     return np.frombuffer(planes.reshape(record.itemsize, -1).T.tobytes(), record)
 
 

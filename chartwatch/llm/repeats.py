@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chartwatch.llm import bwt
 from chartwatch.llm.anchors import Text
-from chartwatch.llm.arrays import as_lists, byte_view, find, offsets_of
+from chartwatch.llm.arrays import as_lists, byte_view, find, offsets_of, runs
 from chartwatch.llm.census import MAIL, Blocks, Census, deflate, inflate, pack, task_count, unpack
 
 _ANCHOR_BYTES = 32
@@ -134,13 +134,11 @@ class _BlockWork:
     def remove(self, rows: pa.Table, letters: pa.Table) -> pa.Table:
         """Cut out every window that was sent to a bucket and did not come first there."""
         text = Text.of(rows, self.window)
-        firsts = np.sort(unpack(_of_round(letters, len(self.widths)), _RANGE), order="start")
+        firsts = unpack(_of_round(letters, len(self.widths)), _RANGE)
+        is_first = text.marks(np.sort(firsts["start"]), np.sort(firsts["stop"]))
         sent, _ = self._route(text, letters, len(self.widths))
-        is_repeat = np.logical_or.reduce([text.marks(own["start"], own["stop"]) for own in sent])
-        starts, ends = _runs(is_repeat & ~text.marks(firsts["start"], firsts["stop"]))
-        ends, owners = ends + self.window - 1, text.owners(starts)
-        touching = np.flatnonzero((starts[1:] <= ends[:-1]) & (owners[1:] == owners[:-1]))
-        starts, ends = np.delete(starts, touching + 1), np.delete(ends, touching)
+        is_sent = np.logical_or.reduce([text.marks(own["start"], own["stop"]) for own in sent])
+        starts, ends = text.cover(is_sent & ~is_first)
         bases, bounds = text.offsets[text.owners(starts)], np.searchsorted(starts, text.offsets)
         spans = pa.StructArray.from_arrays([starts - bases, ends - bases], ["start", "end"])
         kept_offsets = text.offsets - offsets_of(ends - starts)[bounds]
@@ -170,11 +168,6 @@ def _of_round(letters: pa.Table, number: int) -> pa.Table:
     return letters.filter(pc.equal(letters["round"], number))
 
 
-def _runs(marks: np.ndarray) -> np.ndarray:
-    """The starts and the stops of the runs of marked positions."""
-    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).T
-
-
 def _transform_shard(segments: pa.Table) -> pa.Table:
     """The transform of a shard's segments, with the origin of each as ``records``."""
     data, offsets = byte_view(segments["segment"])
@@ -206,7 +199,7 @@ def _first_windows(bucket: pa.Table, window: int) -> pa.Table:
     is_first[np.minimum.reduceat(positions[interleave], intervals)] = True
     is_first[offsets[1:, None] - np.arange(1, window + 1)] = False
 
-    starts, stops = _runs(is_first)
+    starts, stops = runs(is_first)
     owners = np.searchsorted(offsets, starts, "right") - 1
     shift = origins["start"][owners] - offsets[owners]
     ranges = np.rec.fromarrays([starts + shift, stops + shift], dtype=_RANGE)

@@ -86,24 +86,54 @@ def _search(index) -> Column:
 
 
 @dataclass(frozen=True)
-class _Partition:
-    """Items of up to ``upper`` shingles. Row k holds their k-th MinHash values, sorted."""
+class _Windows:
+    """The k-th MinHash of each window of ``2 * upper`` shingles. One starts every ``upper``."""
 
     upper: int
+    k: int
     minima: np.ndarray
-    items: np.ndarray
+    permuted: np.ndarray
+    offsets: np.ndarray
+
+    def holders(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every text in which the minimum of a chosen window stands, and that minimum, once."""
+        positions = chosen[:, None] * self.upper + np.arange(2 * self.upper)
+        positions = positions[self.permuted[positions] == self.minima[chosen, None]]
+        positions = positions[positions < self.offsets[-1]]
+        texts = np.searchsorted(self.offsets, positions, "right") - 1
+        pairs = distinct(texts << 32 | self.permuted[positions])
+        return pairs >> 32, pairs.astype(np.uint32)
+
+
+def _windows(
+    shingles: np.ndarray, offsets: np.ndarray, n_hashes: dict[int, int]
+) -> Iterator[_Windows]:
+    """Windows run on from one text into the next, which leaves their size bound intact."""
+    widest = max(n_hashes)
+    padded = np.ones((len(shingles) // widest + 2) * widest, np.uint32)
+    padded[: len(shingles)] = shingles
+    for k, factor in enumerate(_factors(max(n_hashes.values()))):
+        permuted = strides = padded * factor
+        for upper in sorted(upper for upper, n in n_hashes.items() if k < n):
+            while len(strides) * upper > len(padded):
+                strides = np.minimum(strides[::2], strides[1::2])
+            yield _Windows(upper, k, np.minimum(strides[:-1], strides[1:]), permuted, offsets)
+
+
+@dataclass(frozen=True)
+class _Partition:
+    """Items of like size. Row k holds their k-th MinHash values, sorted."""
 
-    def hits(self, k: int, permuted: np.ndarray, strides: np.ndarray) -> np.ndarray:
-        """The shingle position and the item of each window whose k-th MinHash is an item's.
+    minima: np.ndarray
+    items: np.ndarray
 
-        ``strides`` holds the least of every ``upper`` permuted shingles. Two make a window.
-        """
-        windows = np.minimum(strides[:-1], strides[1:])
-        matched, first = find(self.minima[k], windows)
-        stride = matched + (strides[matched] != windows[matched])
-        positions = stride * self.upper + permuted.reshape(-1, self.upper)[stride].argmin(axis=1)
-        owners, places = unroll(np.searchsorted(self.minima[k], windows[matched], "right") - first)
-        return np.stack([positions[owners], self.items[k, first[owners] + places]])
+    def hits(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The texts and the items that share the MinHash of a window."""
+        own = self.minima[windows.k]
+        texts, values = windows.holders(find(own, windows.minima)[0])
+        first = np.searchsorted(own, values)
+        owners, places = unroll(np.searchsorted(own, values, "right") - first)
+        return texts[owners], self.items[windows.k, first[owners] + places]
 
 
 class ItemIndex:
@@ -117,10 +147,10 @@ class ItemIndex:
         self._ids = items["item_id"].take(usable).to_pylist()
         self._sets = [distinct(shingles[offsets[item] : offsets[item + 1]]) for item in usable]
         uppers = [max(1 << (len(own) - 1).bit_length(), _SMALLEST_PARTITION) for own in self._sets]
-        self._partitions = [
-            self._partition(upper, np.flatnonzero(np.equal(uppers, upper)))
-            for upper in sorted(set(uppers))
-        ]
+        self._partitions = {
+            upper: self._partition(upper, np.flatnonzero(np.equal(uppers, upper)))
+            for upper in set(uppers)
+        }
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id, shared shingles and all shingles of every item it contains."""
@@ -128,9 +158,7 @@ class ItemIndex:
         matches = [[] for _ in range(len(texts))]
         if not self._partitions:
             return matches
-        positions, items = self._candidates(shingles)
-        owners = np.searchsorted(offsets, positions, "right") - 1
-        owners, items = np.divmod(distinct(owners * len(self._sets) + items), len(self._sets))
+        owners, items = self._candidates(shingles, offsets)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         for text, (first, last) in enumerate(pairwise(bounds)):
             if first < last:
@@ -153,23 +181,16 @@ class ItemIndex:
         starts = np.cumsum(sizes) - sizes
         minima = np.stack([np.minimum.reduceat(shingles * m, starts) for m in _factors(n_hashes)])
         order = np.argsort(minima, axis=1)
-        return _Partition(upper, np.take_along_axis(minima, order, axis=1), members[order])
-
-    def _candidates(self, shingles: np.ndarray) -> np.ndarray:
-        """Windows run on from one text into the next, which leaves their size bound intact."""
-        widest = self._partitions[-1].upper
-        padded = np.ones((len(shingles) // widest + 2) * widest, np.uint32)
-        padded[: len(shingles)] = shingles
-        hits = []
-        for k, factor in enumerate(_factors(max(len(part.minima) for part in self._partitions))):
-            permuted = strides = padded * factor
-            for partition in self._partitions:
-                while len(strides) * partition.upper > len(padded):
-                    strides = np.minimum(strides[::2], strides[1::2])
-                if k < len(partition.minima):
-                    hits.append(partition.hits(k, permuted, strides))
-        found = np.concatenate(hits, axis=1)
-        return found[:, found[0] < len(shingles)]
+        return _Partition(np.take_along_axis(minima, order, axis=1), members[order])
+
+    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The texts and the items of the distinct pairs worth verifying, in order of text."""
+        n_hashes = {upper: len(own.minima) for upper, own in self._partitions.items()}
+        pairs = np.empty(0, np.int64)
+        for windows in _windows(shingles, offsets, n_hashes):
+            texts, items = self._partitions[windows.upper].hits(windows)
+            pairs = distinct(np.concatenate([pairs, texts * len(self._sets) + items]))
+        return np.divmod(pairs, len(self._sets))
 
 
 def _factors(n_hashes: int) -> np.ndarray:

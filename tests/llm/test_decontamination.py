@@ -4,7 +4,7 @@ from chartwatch.llm.decontamination import SearchSettings, drop_contaminated, fi
 from chartwatch.llm.queries import BENCHMARK_LEAKS_SQL, benchmark_leaks
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.llm import brute_force
-from tests.llm.corpora import edited, odd_documents, prose, table
+from tests.llm.corpora import edited, odd_documents, prose, table, words
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -45,3 +45,13 @@ def test_empty_tables(spark):
     docs, items = [(1, prose(0, 20))], [(1, prose(0, 20))]
     assert find_contamination(table(spark, []), table(spark, items, ITEMS)).collect() == []
     assert find_contamination(table(spark, docs), table(spark, [], ITEMS)).collect() == []
+
+
+@pytest.mark.parametrize("n_words, n_copied", [(5, 5), (6, 6), (8, 8), (37, 32)])
+def test_every_one_of_many_adjacent_copies_is_found(spark, n_words, n_copied):
+    own = words(n_words, n_words)
+    items = [(1, " ".join(own))]
+    docs = [(n, " ".join(own[:n_copied])) for n in range(512)]
+    tables = table(spark, docs).coalesce(1), table(spark, items, ITEMS)
+    assert_same_rows(find_contamination(*tables), brute_force.contamination(docs, items))
+    assert drop_contaminated(*tables).collect() == []

@@ -1,8 +1,10 @@
 """The main text of one page, given the subtrees that belong to its site's template."""
 
 import re
-from collections.abc import Iterable, Iterator, Set
-from itertools import groupby
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Set
+from functools import cached_property
+from itertools import accumulate, groupby
 
 from chartwatch.llm.html_tree import BREAK, Element, Page
 
@@ -26,6 +28,7 @@ class Layout:
         self._is_furniture = self._covered(self._furniture())
         self._articles = self._standing("article") or self._standing("main")
         self._in_article = self._covered(self._articles)
+        self._is_link = self._covered(element for element in self._elements if element.tag == "a")
 
     def subtrees(self) -> Iterator[tuple[Element, int, int | None]]:
         """Each block element with text, its hash, and its slot unless it lies in the article.
@@ -38,19 +41,57 @@ class Layout:
                 is_inside = self._in_article[element.start]
                 yield element, key & ~1 | is_inside, None if is_inside else slot
 
-    def main_text(self, template: Set[int]) -> str:
+    def size(self, element: Element) -> int:
+        """The characters of text within an element, apart from links and furniture."""
+        return self._chars_before[element.stop] - self._chars_before[element.start]
+
+    def article_key(self) -> int:
+        """A hash that the copies of an article share, whatever surrounds them."""
+        return int.from_bytes(self._core.digest, signed=True) if self._core else 0
+
+    def main_text(self, template: Set[int], slots: Mapping[int, int] | None = None) -> str:
         """The blocks that remain without the template's subtrees and slots, and the furniture.
 
-        A marked article is never deleted whole: pages that share it are copies of one another.
-        Where none is marked, blocks that are mostly links go too.
+        ``slots`` gives the greatest `size` that is deleted from each. An article is not deleted
+        from a page that has nothing else: pages that share it are copies of one another. Where
+        none is marked, blocks that are mostly links go too.
         """
-        recurring = [element for element, *keys in self.subtrees() if not template.isdisjoint(keys)]
-        text = self._text_without(recurring)
-        return text if text or not self._articles else self._text_without([])
+        slots, common, deleted = slots or {}, [], []
+        for element, key, slot in self.subtrees():
+            if key in template or slot in slots:
+                common.append(element)
+                if key in template or self.size(element) <= slots[slot]:
+                    deleted.append(element)
+        if deleted and not self._articles and not self._text_without(common):
+            is_spared = self._covered(element for element in common if element.holds(self._core))
+            deleted = [element for element in deleted if not is_spared[element.start]]
+        return self._text_without(deleted) or self._text_without([])
+
+    @cached_property
+    def _chars_before(self) -> list[int]:
+        marked = zip(self._page.pieces, self._is_link, self._is_furniture)
+        sizes = (0 if link or aside else len((text or "").strip()) for text, link, aside in marked)
+        return list(accumulate(sizes, initial=0))
+
+    @cached_property
+    def _core(self) -> Element | None:
+        """The longest marked article, or else the longest block of the slot with the most text."""
+        if self._articles:
+            return max(self._articles, key=self.size)
+        own = {element: self.size(element) for element in self._elements if element.is_block}
+        parents, by_slot = [], Counter()
+        for block in own:
+            while parents and not parents[-1].holds(block):
+                parents.pop()
+            if parents:
+                own[parents[-1]] -= own[block]
+            parents.append(block)
+        for block, size in own.items():
+            by_slot[block.slot] += size
+        return max(own, key=lambda block: (by_slot[block.slot], own[block]), default=None)
 
     def _text_without(self, deleted: list[Element]) -> str:
-        is_deleted, pieces = self._covered(deleted), self._page.pieces
-        is_link = self._covered(element for element in self._elements if element.tag == "a")
+        is_deleted, is_link, pieces = self._covered(deleted), self._is_link, self._page.pieces
 
         def is_mostly_links(block: list[int]) -> bool:
             sizes = [(len(pieces[at].strip()), is_link[at]) for at in block]

@@ -15,6 +15,18 @@ from chartwatch.operators.lookup import look_up
 from chartwatch.session import stash
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
+_SUBTREES = "ARRAY<STRUCT<subtree BIGINT, slot BIGINT, size INT, ends_slot INT, article BIGINT>>"
+_ARROW_SUBTREES = pa.list_(
+    pa.struct(
+        {
+            "subtree": pa.int64(),
+            "slot": pa.int64(),
+            "size": pa.int32(),
+            "ends_slot": pa.int32(),
+            "article": pa.int64(),
+        }
+    )
+)
 
 
 @dataclass(frozen=True)
@@ -35,28 +47,36 @@ def learn_templates(
     within_article: Recurrence = Recurrence(min_pages=10, min_share=0.9),
     pages_per_variant: int = 5,
 ) -> DataFrame:
-    """For each ``host`` of the ``url, html`` rows, the hashes of its ``template``.
+    """For each ``host`` of the ``url, html`` rows, its ``template`` hashes and rotating ``slots``.
 
     Articles quote one another, so a subtree within a marked article needs more evidence. Adverts
     and teasers rotate, so that no single one is on many pages. Their slot in the layout counts
     instead, if its host has ``pages_per_variant`` pages for each subtree that ever fills it.
 
+    Much-copied articles give their slot few variants too. So a slot loses nothing unless most of
+    its subtrees recur beside different articles, and then nothing longer than the longest of these.
+
     Copies of a page count once. A template is at most ``2 / min_share`` times the size of an
     average page, however many pages its host has.
     """
 
-    @F.arrow_udf("ARRAY<STRUCT<subtree BIGINT, slot BIGINT>>")
+    @F.arrow_udf(_SUBTREES)
     def hash_subtrees(html: pa.Array) -> pa.Array:
-        slots = ({key: slot for _, key, slot in Layout(page.as_py()).subtrees()} for page in html)
-        entry = pa.struct({"subtree": pa.int64(), "slot": pa.int64()})
-        return pa.array([list(own.items()) for own in slots], pa.list_(entry))
+        return pa.array([_subtrees(Layout(page.as_py())) for page in html], _ARROW_SUBTREES)
 
     hosted = pages.select(_host(), _html()).where("host != ''")
     shapes = stash(hosted.select("host", hash_subtrees("html").alias("subtrees")).distinct())
     totals = stash(shapes.groupBy("host").agg(F.count("*").alias("host_pages")))
-    uses = shapes.select("host", F.inline("subtrees")).groupBy("host", "subtree", "slot").count()
+    placed = shapes.select("host", F.inline("subtrees")).groupBy("host", "subtree", "slot")
+    uses = placed.agg(
+        F.count("*").alias("n_uses"),
+        F.sum("ends_slot").alias("slot_pages"),
+        F.expr("if(min(article) != max(article), max(size), NULL) AS shared_size"),
+    )
     counts = uses.groupingSets([["host", "subtree"], ["host", "slot"]], *uses.columns[:3]).agg(
-        F.sum("count").alias("n_pages"), F.count("*").alias("n_variants")
+        F.expr("if(grouping(subtree) = 1, sum(slot_pages), sum(n_uses)) AS n_pages"),
+        F.count("*").alias("n_variants"),
+        F.expr("if(2 * count(shared_size) > count(*), max(shared_size), -1) AS longest"),
     )
     keyed = counts.withColumn("key", F.coalesce("subtree", "slot")).where("n_pages > 1")
     has_few_variants = pages_per_variant * F.col("n_variants") <= F.col("host_pages")
@@ -66,7 +86,9 @@ def learn_templates(
         .otherwise(within_article.is_met())
     )
     recurring = look_up(keyed, totals, ["host"], f"pmod(key, {1 << 22})").where(is_template)
-    return stash(recurring.groupBy("host").agg(F.collect_list("key").alias("template")))
+    template = F.expr("collect_list(subtree) AS template")
+    slots = F.expr("collect_list(struct(slot, longest)) FILTER (WHERE slot IS NOT NULL)")
+    return stash(recurring.groupBy("host").agg(template, F.map_from_entries(slots).alias("slots")))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -82,17 +104,24 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
 
     @F.arrow_udf("STRING")
-    def main_text(html: pa.Array, template: pa.Array) -> pa.Array:
+    def main_text(html: pa.Array, template: pa.Array, slots: pa.Array) -> pa.Array:
         texts = (
-            Layout(page.as_py()).main_text(set(keys.as_py() or ()))
-            for page, keys in zip(html, template)
+            Layout(page.as_py()).main_text(set(keys.as_py() or ()), dict(sizes.as_py() or ()))
+            for page, keys, sizes in zip(html, template, slots)
         )
         return pa.array(texts, pa.string())
 
     templates = learn_templates(pages) if templates is None else templates
     hosted = pages.select("page_id", "url", _host(), _html())
     joined = look_up(hosted, templates, ["host"], f"pmod(xxhash64(page_id, url), {1 << 28})")
-    return joined.select("page_id", "url", main_text("html", "template").alias("text"))
+    return joined.select("page_id", "url", main_text("html", "template", "slots").alias("text"))
+
+
+def _subtrees(layout: Layout) -> list[tuple]:
+    """A page's distinct subtrees. The last of each slot is marked, so that the page counts once."""
+    own = {key: (slot, layout.size(element)) for element, key, slot in layout.subtrees()}
+    last, article = {slot: key for key, (slot, _) in own.items()}, layout.article_key()
+    return [(key, slot, size, int(last[slot] == key), article) for key, (slot, size) in own.items()]
 
 
 def _host() -> Column:

@@ -81,6 +81,48 @@ def test_recurrence_alone_cleans_a_large_host_whose_furniture_rotates(spark, lar
     assert_same_rows(found, extract_main_text(pages.where(largest)))
 
 
+def assert_texts(spark, sources, texts):
+    pages = [(n, f"http://a.example/{n}", source) for n, source in enumerate(sources)]
+    expected = [(n, url, text) for (n, url, _), text in zip(pages, texts, strict=True)]
+    assert_same_rows(extract_main_text(table(spark, pages, PAGES)), expected)
+
+
+@pytest.mark.parametrize("stamp", ["", "Visit {}"])
+@pytest.mark.parametrize("layout", ["<div class=c><h1>{}</h1><p>{}</div>", "<h1>{}</h1><p>{}</p>"])
+def test_unmarked_articles_outlast_copies_with_rotating_adverts(spark, layout, stamp):
+    # Made up: eight articles beside each of six adverts, and two articles that stand only once.
+    pairs = [(story, offer) for story in range(8) for offer in range(6)] + [(8, 0), (9, 1)]
+    sources, texts = [], []
+    for n, (story, offer) in enumerate(pairs):
+        title, body, own = f"Story {story}", prose(story, 25), stamp.format(n)
+        sources.append(f"<div class=x>Buy {offer}</div>{layout.format(title, body)}<div>{own}")
+        texts.append(f"{title}\n{body}\n{own}".strip())
+    assert_texts(spark, sources, texts)
+
+
+def test_a_slot_on_few_pages_stays_however_many_blocks_fill_it(spark):
+    # Made up: three pages of thirty share a list of five steps.
+    steps = [f"Step {k}" for k in range(5)]
+    blocks = [[prose(n, 25), *steps * (n < 3)] for n in range(30)]
+    assert_texts(spark, ["<p>" + "<li>".join(own) for own in blocks], map("\n".join, blocks))
+
+
+def test_an_article_in_the_slot_of_adverts_stays(spark):
+    # Made up: the last two pages have their article where the others have an advert.
+    sources = [f"<div class=x>Buy no. {n % 3}</div><p>{prose(n, 25)}" for n in range(30)]
+    sources += [f"<div class=x>{prose(30, 25)}</div><p>By us", "<div class=x>Gone</div>"]
+    texts = [*(prose(n, 25) for n in range(30)), f"{prose(30, 25)}\nBy us", "Gone"]
+    assert_texts(spark, sources, texts)
+
+
+def test_an_unmarked_article_on_most_pages_of_its_host_stays(spark):
+    # Made up: one article between all pairs of five adverts, and five other articles.
+    triples = [(5, a, b) for a in range(5) for b in range(5)] + [(n, n, n) for n in range(5)]
+    page = "<div class=x>Buy {}</div><p>{}</p><div class=y>Rent {}</div>"
+    sources = [page.format(a, prose(story, 25), b) for story, a, b in triples]
+    assert_texts(spark, sources, [prose(story, 25) for story, _, _ in triples])
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     url, source = "http://a.example/", "<p>" + long.replace("\n", "<p>")

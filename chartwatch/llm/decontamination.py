@@ -10,7 +10,6 @@ Every candidate is then verified against all shingles of the whole document.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartwatch.llm.arrays import distinct, find, pieces, unroll
+from chartwatch.llm.arrays import as_lists, distinct, find, offsets_of, pieces, unroll
 from chartwatch.llm.words import GOLDEN, Words, mix
+from chartwatch.session import stash
 
 _MATCHES = "ARRAY<STRUCT<item_id BIGINT, n_shared BIGINT, n_shingles BIGINT>>"
 _ARROW_MATCHES = pa.list_(
@@ -32,8 +32,9 @@ _SMALLEST_PARTITION = 8
 class SearchSettings:
     """A document contains an item if it has ``min_percent`` of its shingles of ``width`` words.
 
-    ``miss_rate`` bounds the chance of overlooking an item that stands in one place. The benchmark
-    is indexed and broadcast in blocks of about ``block_bytes`` of text.
+    ``miss_rate`` bounds the chance of overlooking an item that stands in one place. A benchmark
+    of up to ``block_bytes`` of text is broadcast as one index, and no document is shuffled. A
+    larger one is joined to the documents, behind a broadcast filter of ``block_bytes``.
     """
 
     width: int = 5
@@ -52,31 +53,148 @@ def find_contamination(
     nowhere; null texts are empty. Ids are only passed on, so they may be null, and repeated rows
     give repeated matches. Other columns are ignored. If either table is empty, so is the result.
     """
-    found = [docs.select("doc_id", F.inline(matches)) for matches in _searches(benchmark, settings)]
-    return reduce(DataFrame.unionByName, found)
+    items = _Items.of(benchmark, settings)
+    if items.n_bytes <= settings.block_bytes:
+        return docs.select("doc_id", F.inline(_search(items, settings)))
+    matches = _joined_matches(docs, items, settings)
+    return docs.select("doc_id", _digest(docs)).join(matches, "digest").drop("digest")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds nothing. Nothing is shuffled."""
-    for matches in _searches(benchmark, settings):
-        docs = docs.where(F.size(matches) == 0)
-    return docs
+    """The rows, unchanged, in which `find_contamination` finds nothing."""
+    items = _Items.of(benchmark, settings)
+    if items.n_bytes <= settings.block_bytes:
+        return docs.where(F.size(_search(items, settings)) == 0)
+    matches = _joined_matches(docs, items, settings)
+    return docs.join(matches, _digest(docs) == matches["digest"], "left_anti")
 
 
-def _searches(benchmark: DataFrame, settings: SearchSettings) -> Iterator[Column]:
-    """For each block of the benchmark, the column of its items that ``text`` contains."""
-    items = benchmark.selectExpr("bigint(item_id)", "text").where("text != ''")
-    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / settings.block_bytes)
-    for block in range(n_blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        index = ItemIndex(own.toArrow(), settings)
-        yield _search(benchmark.sparkSession.sparkContext.broadcast(index))
+@dataclass(frozen=True)
+class _Items:
+    """A benchmark as ``rows``: a unique ``item``, and ``item_id, shingles, upper, signatures``.
+
+    ``n_hashes`` gives the number of signatures for each partition's upper size.
+    """
 
+    rows: DataFrame
+    n_hashes: dict[int, int]
+    n_bytes: int
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, settings: SearchSettings) -> "_Items":
+        shingled = benchmark.select(
+            F.monotonically_increasing_id().alias("item"),
+            F.col("item_id").cast("long"),
+            _shingle_set(settings.width).alias("shingles"),
+            (F.octet_length("text") + 8).alias("n_bytes"),
+        )
+        upper = F.expr(f"greatest(1L << length(bin(size(shingles) - 1)), {_SMALLEST_PARTITION})")
+        rows = stash(shingled).where("size(shingles) > 0").withColumn("upper", upper)
+        sizes = rows.groupBy("upper").agg(F.min(F.size("shingles")), F.sum("n_bytes")).collect()
+        n_hashes = {upper: _n_hashes(least, upper, settings) for upper, least, _ in sizes}
+        signed = rows.withColumn("signatures", _item_signatures(n_hashes))
+        return cls(signed, n_hashes, sum(n_bytes for *_, n_bytes in sizes))
+
+
+def _n_hashes(least: int, upper: int, settings: SearchSettings) -> int:
+    shared = least * settings.min_percent / 100
+    jaccard = shared / (2 * upper + least - shared)
+    return math.ceil(math.log(settings.miss_rate) / math.log1p(-jaccard))
+
+
+def _shingle_set(width: int) -> Column:
+    """The distinct shingles of ``text``, sorted as unsigned numbers. Too short a text has none."""
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def shingle_set(texts: pa.Array) -> pa.Array:
+        sets = []
+        for piece in pieces(texts):
+            words = Words.of(texts[piece])
+            shingles, offsets = words.shingles(width)
+            stops = np.where(words.counts >= width, offsets[1:], offsets[:-1])
+            sets += [distinct(shingles[a:b]).view(np.int64) for a, b in zip(offsets, stops)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return shingle_set("text")
+
+
+def _item_signatures(n_hashes: dict[int, int]) -> Column:
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def item_signatures(sets: pa.Array, uppers: pa.Array) -> pa.Array:
+        uppers = uppers.to_pylist()
+        offsets = offsets_of([n_hashes[upper] for upper in uppers])
+        signatures = np.empty(offsets[-1], np.int64)
+        for upper in set(uppers):
+            members = np.flatnonzero(np.equal(uppers, upper))
+            own = sets.take(members)
+            shingles, starts = own.values.to_numpy().astype(np.uint32), own.offsets.to_numpy()[:-1]
+            for k, factor in enumerate(_factors(n_hashes[upper])):
+                minima = np.minimum.reduceat(shingles * factor, starts)
+                signatures[offsets[members] + k] = _signatures(upper, k, minima)
+        return as_lists(signatures, offsets)
+
+    return item_signatures.asNondeterministic()("shingles", "upper")
+
+
+def _signatures(upper: int, k: int, minima: np.ndarray) -> np.ndarray:
+    """The size partition, the number of the hash and its value, as one number."""
+    return minima.astype(np.int64) | (upper.bit_length() << 56 | k << 32)
+
+
+def _digest(docs: DataFrame) -> Column:
+    """Ids may be null or repeated, so a document is known by its text."""
+    return F.unhex(F.sha2(docs["text"], 256)).alias("digest")
+
+
+def _joined_matches(docs: DataFrame, items: _Items, settings: SearchSettings) -> DataFrame:
+    """``digest, item_id, n_shared, n_shingles`` for each distinct text and item it contains."""
+    texts = docs.select(_digest(docs), "text")
+    wanted = stash(items.rows.select("item", F.explode("signatures").alias("signature")))
+    seen = _window_signatures(texts, wanted, items.n_hashes, settings)
+    candidates = stash(seen.join(wanted, "signature").select("digest", "item").distinct())
+    suspects = texts.join(candidates, "digest", "left_semi").distinct()
+    present = suspects.select("digest", _shingle_set(settings.width).alias("present"))
+    sets = items.rows.select("item", "item_id", "shingles")
+    counted = candidates.join(sets, "item").join(present, "digest").selectExpr(
+        "digest",
+        "item_id",
+        "bigint(size(array_intersect(present, shingles))) AS n_shared",
+        "bigint(size(shingles)) AS n_shingles",
+    )
+    return stash(counted.where(f"100 * n_shared >= {settings.min_percent} * n_shingles"))
+
+
+def _window_signatures(
+    texts: DataFrame, wanted: DataFrame, n_hashes: dict[int, int], settings: SearchSettings
+) -> DataFrame:
+    """Each ``digest`` and ``signature``, except those that a bitmap proves not to be wanted."""
+    bitmap = np.zeros(settings.block_bytes // 8 + 1, np.int64)
+    n_bits = 64 * len(bitmap) - 1
+    bits = wanted.selectExpr(f"signature % {n_bits} AS bit")
+    filled = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(1L << int(bit % 64))")).toArrow()
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            for windows in _windows(*Words.of(rows["text"]).shingles(settings.width), n_hashes):
+                places = _signatures(windows.upper, windows.k, windows.minima) % n_bits
+                is_set = shared.value[places >> 6] >> (places & 63) & 1
+                owners, minima = windows.holders(np.flatnonzero(is_set))
+                if len(owners):
+                    own = _signatures(windows.upper, windows.k, minima)
+                    yield pa.record_batch({"digest": rows["digest"].take(owners), "signature": own})
+
+    return texts.mapInArrow(sign, "digest BINARY, signature BIGINT")
+
+
+def _search(items: _Items, settings: SearchSettings) -> Column:
+    """The column of the items that ``text`` contains."""
+    context = items.rows.sparkSession.sparkContext
+    index = context.broadcast(ItemIndex(items.rows.toArrow(), settings))
 
-def _search(index) -> Column:
     @F.arrow_udf(_MATCHES)
     def contained_items(texts: pa.Array) -> pa.Array:
         found = [matches for piece in pieces(texts) for matches in index.value.search(texts[piece])]
@@ -127,6 +245,13 @@ class _Partition:
     minima: np.ndarray
     items: np.ndarray
 
+    @classmethod
+    def of(cls, signatures: pa.ChunkedArray, members: np.ndarray) -> "_Partition":
+        own = signatures.take(members).combine_chunks().flatten().to_numpy()
+        minima = own.reshape(len(members), -1).T.astype(np.uint32, order="C")
+        order = np.argsort(minima, axis=1)
+        return cls(np.take_along_axis(minima, order, axis=1), members[order])
+
     def hits(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
         """The texts and the items that share the MinHash of a window."""
         own = self.minima[windows.k]
@@ -140,15 +265,12 @@ class ItemIndex:
     """The shingle sets of a block of items, and their MinHash values by size partition."""
 
     def __init__(self, items: pa.Table, settings: SearchSettings):
-        words = Words.of(items["text"])
-        shingles, offsets = words.shingles(settings.width)
-        usable = np.flatnonzero(words.counts >= settings.width)
         self._settings = settings
-        self._ids = items["item_id"].take(usable).to_pylist()
-        self._sets = [distinct(shingles[offsets[item] : offsets[item + 1]]) for item in usable]
-        uppers = [max(1 << (len(own) - 1).bit_length(), _SMALLEST_PARTITION) for own in self._sets]
+        self._ids = items["item_id"].to_pylist()
+        self._sets = [own.values.to_numpy().view(np.uint64) for own in items["shingles"]]
+        uppers = items["upper"].to_pylist()
         self._partitions = {
-            upper: self._partition(upper, np.flatnonzero(np.equal(uppers, upper)))
+            upper: _Partition.of(items["signatures"], np.flatnonzero(np.equal(uppers, upper)))
             for upper in set(uppers)
         }
 
@@ -172,17 +294,6 @@ class ItemIndex:
             if 100 * n_shared >= self._settings.min_percent * size:
                 yield self._ids[item], n_shared, size
 
-    def _partition(self, upper: int, members: np.ndarray) -> _Partition:
-        sizes = np.array([len(self._sets[item]) for item in members])
-        shared = sizes.min() * self._settings.min_percent / 100
-        jaccard = shared / (2 * upper + sizes.min() - shared)
-        n_hashes = math.ceil(math.log(self._settings.miss_rate) / math.log1p(-jaccard))
-        shingles = np.concatenate([self._sets[item] for item in members]).astype(np.uint32)
-        starts = np.cumsum(sizes) - sizes
-        minima = np.stack([np.minimum.reduceat(shingles * m, starts) for m in _factors(n_hashes)])
-        order = np.argsort(minima, axis=1)
-        return _Partition(np.take_along_axis(minima, order, axis=1), members[order])
-
     def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The texts and the items of the distinct pairs worth verifying, in order of text."""
         n_hashes = {upper: len(own.minima) for upper, own in self._partitions.items()}

@@ -1,3 +1,5 @@
+import pickle
+
 import pytest
 
 from chartwatch.llm.decontamination import SearchSettings, drop_contaminated, find_contamination
@@ -55,3 +57,17 @@ def test_every_one_of_many_adjacent_copies_is_found(spark, n_words, n_copied):
     tables = table(spark, docs).coalesce(1), table(spark, items, ITEMS)
     assert_same_rows(find_contamination(*tables), brute_force.contamination(docs, items))
     assert drop_contaminated(*tables).collect() == []
+
+
+def test_a_benchmark_of_many_blocks_is_joined_and_not_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
+    items = [(n, prose(n, 5 + n % 60)) for n in range(400)]
+    docs = [(n, f"{items[0][1]} {n}") for n in range(300)] + [(7, "clean"), (None, None)]
+    docs += [(n, f"{prose(900 + n, 30)} {text}") for n, text in items[::9]] * 2
+    arguments = table(spark, docs), table(spark, items, ITEMS), SearchSettings(block_bytes=20_000)
+    assert_same_rows(find_contamination(*arguments), brute_force.contamination(docs, items))
+    assert len(pickle.dumps(sent)) < 21_000
+    kept = drop_contaminated(*arguments)
+    assert_same_rows(kept, arguments[0].where("text IS NULL OR text = 'clean'"))

@@ -17,8 +17,9 @@ from chartwatch.model.network import Backpropagation, unit_count
 # Nadam's decay rates and stabilizer.
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
 
-# Replicas advanced together. More no longer make the arithmetic faster; no result depends on it.
-LOCK_STEP = 16
+# Cells (replicas x series x units) advanced together. More no longer make the arithmetic faster;
+# no result depends on it.
+_LOCK_STEP_CELLS = 6400
 # Gates saturate long before this; it only keeps absurd spikes finite in single precision.
 _LARGEST_INPUT = 1e30
 
@@ -84,7 +85,8 @@ def run_epoch(
     """Take ``states[k]`` once through the standardized ``series[k]``, for each k independently."""
     epochs = [Epoch(state, np.zeros(0)) for state in states]
     longest_first = sorted(range(len(states)), key=lambda k: -len(labels[k]))
-    for together in batched((k for k in longest_first if len(labels[k])), LOCK_STEP):
+    width = max(_LOCK_STEP_CELLS // (settings.batch_size * settings.n_units), 1)
+    for together in batched((k for k in longest_first if len(labels[k])), width):
         inputs = [series[k].clip(-_LARGEST_INPUT, _LARGEST_INPUT) for k in together]
         starts = np.stack([states[k] for k in together])
         ends, losses = _descend(starts, inputs, [labels[k] for k in together], settings)

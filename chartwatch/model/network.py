@@ -10,6 +10,7 @@ single ``tanh``, which cannot overflow, activate everything.
 """
 
 import math
+from functools import cache
 
 import numpy as np
 
@@ -17,6 +18,8 @@ from chartwatch.domain import N_CLASSES
 
 # Series advanced together when scoring; their working memory stays in the processor's cache.
 _CHUNK = 512
+# The backward pass takes as many steps at a time as keep its temporaries within this, or else one.
+_SPAN_BYTES = 1 << 18
 
 
 def weight_count(n_units: int) -> int:
@@ -84,27 +87,38 @@ class Backpropagation:
 
     An instance owns the working memory for batches of one ``shape``: (networks, series, steps).
     A network's result is the same, bit for bit, whichever others share the call.
+
+    Only the activations are kept for every step, and the gates' derivatives overwrite them. All
+    else is worked out for a short span of steps at a time, so it stays in the processor's cache.
     """
 
     def __init__(self, n_units: int, shape: tuple[int, int, int], dtype: type = np.float64):
+        _warm_up_products()
         *batch, n_steps = shape
         self._inputs = np.zeros((n_steps + 1, n_units + 2, *batch), dtype)
         self._inputs[:, -1] = 1
         self._memory = memory = np.zeros((n_steps + 1, 5, n_units, *batch), dtype)
-        self._slopes = slopes = np.zeros((n_steps, 6, n_units, *batch), dtype)
-        self._hidden = self._inputs[1:, 1:-1]
-        self._squashed = np.zeros_like(self._hidden)
+        hidden = self._inputs[1:, 1:-1]
+        squashed = np.zeros_like(hidden)
         self._gates = memory[:-1, :4].reshape(n_steps, -1, *batch).swapaxes(1, 2)
-        self._d_gates = slopes[:, 1:5].reshape(n_steps, -1, *batch).swapaxes(1, 2)
         products = np.zeros_like(memory[0, :2])
         updates = [
             _cell_update(*arrays, products)
-            for arrays in zip(memory, memory[1:, 4], self._squashed, self._hidden)
+            for arrays in zip(memory, memory[1:, 4], squashed, hidden)
         ]
         self._steps = list(zip(self._inputs.swapaxes(1, 2), self._gates, updates))
-        self._steps_back = list(
-            zip(slopes[:, :2], slopes[:, 0], slopes[:, 2:], slopes[:, 5], self._d_gates)
-        )[::-1]
+
+        self._terms = _span_buffer(n_steps, (batch[0], n_units + 2, 4 * n_units), dtype)
+        slopes = _span_buffer(n_steps, (7, n_units, *batch), dtype)
+        self._spans_back = []
+        for first in reversed(range(0, n_steps, len(slopes))):
+            span = slice(first, min(first + len(slopes), n_steps))
+            stored, own = memory[span], slopes[: span.stop - first]
+            fill_slopes = _slope_update(stored, squashed[span], hidden[span], own)
+            steps = zip(
+                own[:, 0], own[:, 1], own[:, 2:6], stored[:, 0], stored[:, 1:], stored[:, 4]
+            )
+            self._spans_back.append((fill_slopes, list(zip(steps, self._gates[span]))[::-1]))
 
     def __call__(
         self, weights: np.ndarray, series: np.ndarray, labels: np.ndarray, shares: np.ndarray
@@ -116,7 +130,7 @@ class Backpropagation:
         dtype = self._inputs.dtype
         gates, readout = _matrices(weights.astype(dtype))
         halved = _halve_sigmoid_rows(gates)
-        self._inputs[:-1, 0] = series.transpose(2, 0, 1)
+        self._inputs[:-1, 0], self._memory[0, 4] = series.transpose(2, 0, 1), 0
         for step_inputs, step_gates, advance in self._steps:
             np.matmul(halved, step_inputs, step_gates)
             advance()
@@ -126,37 +140,49 @@ class Backpropagation:
         targets = labels[:, None] == np.arange(N_CLASSES)[:, None]
         d_logits = (np.exp(log_p) - targets) * shares[:, None].astype(dtype)
 
-        self._fill_slopes()
         recurrent = gates[:, :, 1:-1].swapaxes(1, 2).copy()
         d_hidden, d_cell = np.zeros_like(self._memory[0, :2])
         d_hidden_by_network = d_hidden.swapaxes(0, 1)
         np.matmul(readout[:, :, :-1].swapaxes(1, 2), d_logits, d_hidden_by_network)
-        for via_hidden, into_cell, via_cell, into_previous_cell, d_gates in self._steps_back:
-            via_hidden *= d_hidden
-            d_cell += into_cell
-            via_cell *= d_cell
-            d_cell = into_previous_cell
-            np.matmul(recurrent, d_gates, d_hidden_by_network)
-
-        by_gates = (inputs[:-1] @ self._d_gates.swapaxes(2, 3)).sum(axis=0)
+        for fill_slopes, steps in self._spans_back:
+            fill_slopes()
+            for (to_cell, to_output, via_cell, d_output, d_via_cell, d_old_cell), d_gates in steps:
+                np.multiply(to_output, d_hidden, d_output)
+                to_cell *= d_hidden
+                d_cell += to_cell
+                np.multiply(via_cell, d_cell, d_via_cell)
+                d_cell = d_old_cell
+                np.matmul(recurrent, d_gates, d_hidden_by_network)
+
+        by_gates = self._gate_gradient()
         by_readout = inputs[-1, :, 1:] @ d_logits.swapaxes(1, 2)
         parts = np.roll(by_gates, -len(d_hidden), axis=-1), by_readout
         return np.hstack([part.reshape(len(weights), -1) for part in parts]), log_p.swapaxes(1, 2)
 
-    def _fill_slopes(self) -> None:
-        """Work out every step's own derivatives, so that the backward loop only multiplies.
+    def _gate_gradient(self) -> np.ndarray:
+        """Add up the steps' terms from first to last, which no length of a span can reorder."""
+        inputs, d_gates = self._inputs[:-1].swapaxes(1, 2), self._gates.swapaxes(2, 3)
+        total = np.zeros_like(self._terms[0])
+        for first in range(0, len(inputs), len(self._terms)):
+            span, terms = slice(first, first + len(self._terms)), self._terms[: len(inputs) - first]
+            for term in np.matmul(inputs[span], d_gates[span], terms):
+                total += term
+        return total
+
+
+@cache
+def _warm_up_products() -> None:
+    """Multiply two larger matrices, once per process, so that BLAS has touched its work buffer.
+
+    Until then, OpenBLAS on ARM takes twice as long over some of the small products of a step.
+    """
+    np.matmul(*np.ones((2, 128, 128), np.float32))
 
-        Blocks 0 and 1 derive the hidden state by the cell and the output gate. Blocks 2 to 5 derive
-        the cell by the input gate, the forget gate, the candidate and the previous cell.
-        """
-        output_gate, input_gate, forget_gate, candidate, old_cell = self._memory[:-1].swapaxes(0, 1)
-        slopes, admitted = self._slopes.swapaxes(0, 1), input_gate * candidate
-        np.subtract(output_gate, self._hidden * self._squashed, slopes[0])
-        np.multiply(self._hidden, 1 - output_gate, slopes[1])
-        np.multiply(admitted, 1 - input_gate, slopes[2])
-        np.multiply(old_cell * forget_gate, 1 - forget_gate, slopes[3])
-        np.subtract(input_gate, admitted * candidate, slopes[4])
-        slopes[5] = forget_gate
+
+def _span_buffer(n_steps: int, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """Room for an array of ``shape`` at each step of a span."""
+    fitting = _SPAN_BYTES // (math.prod(shape) * np.dtype(dtype).itemsize)
+    return np.zeros((max(min(fitting, n_steps), 1), *shape), dtype)
 
 
 def _matrices(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,3 +219,30 @@ def _cell_update(memory, cell, squashed, hidden, products):
         np.multiply(output_gate, squashed, hidden)
 
     return advance
+
+
+def _slope_update(memory, squashed, hidden, slopes):
+    """A function that works out some steps' own derivatives, so that going back only multiplies.
+
+    Blocks 0 and 1 of ``slopes`` derive the hidden state by the cell and the output gate. Blocks 2
+    to 5 derive the cell by the input gate, the forget gate, the candidate and the previous cell.
+    Until then, blocks 5 and 6 hold what the cell admitted and what it kept.
+    """
+    output_gate, input_gate, forget_gate, candidate, _ = memory.swapaxes(0, 1)
+    by_cell, by_output, _, _, by_candidate, by_old_cell, _ = slopes.swapaxes(0, 1)
+    sigmoids, valves, contents = memory[:, :3], memory[:, 1:3], memory[:, 3:]
+    by_sigmoids, by_valves, products = slopes[:, 1:4], slopes[:, 2:4], slopes[:, 5:]
+    admitted, one = products[:, 0], np.array(1, memory.dtype)
+
+    def fill_slopes() -> None:
+        np.multiply(hidden, squashed, by_cell)
+        np.subtract(output_gate, by_cell, by_cell)
+        np.multiply(valves, contents, products)
+        np.subtract(one, sigmoids, by_sigmoids)
+        np.multiply(hidden, by_output, by_output)
+        np.multiply(products, by_valves, by_valves)
+        np.multiply(admitted, candidate, by_candidate)
+        np.subtract(input_gate, by_candidate, by_candidate)
+        by_old_cell[...] = forget_gate
+
+    return fill_slopes

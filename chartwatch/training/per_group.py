@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartwatch.domain import SERIES_LENGTH
 from chartwatch.model.classifier import Classifier, Normalizer, unpack_series
-from chartwatch.model.descent import LOCK_STEP, Settings
+from chartwatch.model.descent import Settings
 from chartwatch.model.network import weight_count
 from chartwatch.operators.lookup import look_up
 from chartwatch.operators.scaling import fit_normalizer
@@ -27,6 +27,7 @@ from chartwatch.training.shards import each_row, number_parts, pack_parts, unpac
 from chartwatch.training.summation import add_pairwise, merge_parts
 
 _BUNDLE_EXAMPLES = 2048
+_PART_REPLICAS = 16
 _STATE_SCHEMA = "id BIGINT, n_parts BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
 
 
@@ -36,7 +37,7 @@ def fit_per_group(
     position: str,
     settings: Settings = Settings(),
     epochs: int = EPOCHS,
-    part_replicas: int = LOCK_STEP,
+    part_replicas: int = _PART_REPLICAS,
 ) -> DataFrame:
     """One row per ``group``, with ``n_train``, ``norm_mean``, ``norm_std`` and ``weights``.
 
@@ -52,7 +53,7 @@ def fit_per_group(
     groups = stash(sized.selectExpr("*", f"ceil(n_train / {part_examples}) AS n_parts"))
     most_parts, n_examples = groups.selectExpr("max(n_parts)", "sum(n_train)").first()
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, (n_examples or 0) // (LOCK_STEP * settings.replica_size))
+    n_tasks = max(cores, (n_examples or 0) // (_PART_REPLICAS * settings.replica_size))
 
     numbered = number_parts(rows, ["id", "number"], part_examples, ["id"])
     dealt = look_up(numbered, groups, ["id"], "position").repartition(n_tasks, "id", "part")
@@ -116,7 +117,7 @@ def _train_parts(parts: DataFrame, settings: Settings, epochs: int) -> DataFrame
     """The sum over each part's replicas in the last of ``epochs``, from its ``state`` if any."""
 
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for together in batched(each_row(batches), LOCK_STEP):
+        for together in batched(each_row(batches), _PART_REPLICAS):
             yield _train_together(together, settings, epochs)
 
     return parts.mapInArrow(train_partition, _STATE_SCHEMA)

@@ -24,6 +24,8 @@ from chartwatch.training.summation import FAN_IN, add_pairwise, add_parts, merge
 
 # About 16 MB of readings. A shard holds no more, unless a single replica does.
 MAX_SHARD_EXAMPLES = 1 << 15
+# Halving a shard of up to this size would save less than the further task costs.
+_SMALL_SHARD_EXAMPLES = 1 << 12
 
 _PACKED = "series BINARY, labels BINARY, folds BINARY"
 _VECTOR_SCHEMA = "item BIGINT, part BIGINT, vector ARRAY<DOUBLE>"
@@ -55,6 +57,38 @@ def replicas_per_shard(n_examples: int, replica_size: int, cores: int) -> int:
     return min(wanted, 1 << (max(MAX_SHARD_EXAMPLES // replica_size, 1).bit_length() - 1))
 
 
+def plan_shards(n_examples: int, replica_size: int, cores: int) -> list[tuple[int, int]]:
+    """Sizes of shards in replicas, each with how many shards have it, in the order that they run.
+
+    Tasks run in waves of one per core. Where the last wave would leave a quarter of the cores idle,
+    its shards are halved, and what is then left over is planned in the same way. Sizes are powers
+    of two and never grow, so every shard is a whole subtree of the sum over all replicas.
+    """
+    plan, left = [], n_examples
+    while left > 0:
+        size = replicas_per_shard(left, replica_size, cores)
+        is_large = size > 1 and size * replica_size > _SMALL_SHARD_EXAMPLES
+        if is_large and left <= 0.75 * cores * size * replica_size:
+            size //= 2
+        shard_examples = size * replica_size
+        count = left // (cores * shard_examples) * cores or math.ceil(left / shard_examples)
+        plan.append((size, count))
+        left -= count * shard_examples
+    return plan
+
+
+def number_shards(
+    examples: DataFrame, key: Sequence[str], replica_size: int, plan: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Shuffle examples, and add their ``shard`` and, as ``part``, that shard's first replica."""
+    shard, part, start = F.lit(0), F.lit(0), 0
+    for size, count in plan:
+        shard_examples = size * replica_size
+        before = F.expr(f"least(greatest(position - {start}, 0) DIV {shard_examples}, {count})")
+        shard, part, start = shard + before, part + before * size, start + count * shard_examples
+    return shuffle_rows(examples, key, None).withColumns({"shard": shard.cast("int"), "part": part})
+
+
 def number_parts(
     examples: DataFrame, key: Sequence[str], part_examples: int, group: Sequence[str] = ()
 ) -> DataFrame:
@@ -124,10 +158,11 @@ class Shards:
         fold = "fold" if "fold" in examples.columns else "0 AS fold"
         with cached(examples.selectExpr(*key, "label", fold, "series_text")) as rows:
             n_examples, digest = rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
-            shard_examples = replica_size * replicas_per_shard(n_examples, replica_size, cores)
-            count = math.ceil(n_examples / shard_examples)
-            dealt = number_parts(rows, key, shard_examples).repartitionById(count or 1, "part")
-            packed = cut_lineage(pack_parts(dealt, ["part"]))
+            plan = plan_shards(n_examples, replica_size, cores)
+            count = sum(n_shards for _, n_shards in plan)
+            numbered = number_shards(rows, key, replica_size, plan)
+            dealt = numbered.repartitionById(count or 1, "shard")
+            packed = cut_lineage(pack_parts(dealt, ["shard", "part"]))
         return cls(packed, count, replica_size, n_examples, f"{n_examples}:{digest}")
 
     def require_examples(self, purpose: str) -> None:
@@ -155,6 +190,9 @@ class Shards:
                 yield pa.record_batch({"item": range(len(sums)), "part": parts, "vector": sums})
 
         parts = self.rows.mapInArrow(measure_shards, _VECTOR_SCHEMA)
-        few = merge_parts(parts, ["item"], self.count, down_to=FAN_IN).toArrow()
+        if self.count > FAN_IN:
+            n_replicas = math.ceil(self.n_examples / replica_size)
+            parts = merge_parts(parts, ["item"], n_replicas, down_to=FAN_IN)
+        few = parts.toArrow()
         items = sorted(few["item"].unique().to_pylist())
         return [add_parts(few.filter(pc.equal(few["item"], item))) for item in items]

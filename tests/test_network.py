@@ -1,5 +1,7 @@
 """The arithmetic inside tasks, against the textbook equations."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -86,6 +88,28 @@ def test_runs_in_lock_step_equal_runs_alone_bit_for_bit():
         np.testing.assert_array_equal(together.state, alone.state)
 
 
+@pytest.mark.parametrize("n_units", [5, 20])
+def test_many_replicas_equal_runs_alone_at_any_layer_size(n_units):
+    series, labels = zip(*(batch(size, size) for size in range(1, 71)))
+    start, settings = fresh_state(network.initial_weights(n_units, 0)), Settings(n_units)
+    for k, together in enumerate(run_epoch([start] * 70, series, labels, settings)):
+        (alone,) = run_epoch([start], [series[k]], [labels[k]], settings)
+        np.testing.assert_array_equal(together.state, alone.state)
+
+
+def test_a_backward_pass_needs_little_memory_and_leaves_nothing_behind():
+    series, labels = map(np.stack, zip(*(batch(10, seed) for seed in range(16))))
+    weights = np.stack([network.initial_weights(20, seed) for seed in range(16)])
+    work = weights, series, labels, np.full(labels.shape, 0.1)
+    backpropagate = network.Backpropagation(20, series.shape, np.float32)
+    tracemalloc.start()
+    first, _ = backpropagate(*work)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2_000_000
+    np.testing.assert_array_equal(backpropagate(*work)[0], first)
+
+
 def test_layer_size_follows_from_the_weights():
     assert network.weight_count(10) == len(network.initial_weights(10, 123)) == 546
     assert [network.unit_count(network.weight_count(n)) for n in (1, 5, 20)] == [1, 5, 20]

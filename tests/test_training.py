@@ -1,5 +1,6 @@
 """Training is exact where it can be, accurate on held-out series, and repeatable bit for bit."""
 
+import heapq
 from itertools import batched
 
 import numpy as np
@@ -21,7 +22,13 @@ from chartwatch.training.gradient import measure_slope
 from chartwatch.training.per_group import count_correct_per_group, fit_per_group
 from chartwatch.training.runs import Run, train, train_epoch
 from chartwatch.training.selection import validate_folds
-from chartwatch.training.shards import MAX_SHARD_EXAMPLES, NoExamples, Shards, replicas_per_shard
+from chartwatch.training.shards import (
+    MAX_SHARD_EXAMPLES,
+    NoExamples,
+    Shards,
+    plan_shards,
+    replicas_per_shard,
+)
 from chartwatch.training.summation import FAN_IN, merge_parts
 from tests import made_up, plain
 from tests.compare import assert_same_rows, sql_rows
@@ -60,6 +67,56 @@ def test_packing_replicas_into_tasks_does_not_change_the_model(spark):
     assert len({state.tobytes() for state in states}) == 1
 
 
+def busiest_core(tasks: list[int], cores: int) -> int:
+    loads = [0] * cores
+    for task in tasks:
+        heapq.heapreplace(loads, loads[0] + task)
+    return max(loads)
+
+
+def short_series(spark, n_examples: int):
+    text = "concat_ws(',', sin(id), cos(id)) AS series_text"
+    return spark.range(n_examples).selectExpr("id", "int(id % 6) AS label", text)
+
+
+@pytest.mark.parametrize("cores", [1, 8, 12, 100])
+def test_planned_shards_are_aligned_and_load_the_cores_evenly(cores):
+    for n_examples in (1, 499, 86_000, 384_001, 860_000, 5_160_000, *range(7, 10**6, 9973)):
+        sizes = np.repeat(*zip(*plan_shards(n_examples, 500, cores)))
+        firsts = np.cumsum(sizes) - sizes
+        assert firsts[-1] * 500 < n_examples <= sizes.sum() * 500
+        assert set(sizes) <= {1, 2, 4, 8, 16, 32, 64} and not (firsts % sizes).any()
+        assert busiest_core(sizes, cores) < n_examples / 500 / cores + 16
+
+
+def test_the_last_wave_of_tasks_does_not_leave_cores_waiting(spark):
+    shards = Shards.deal(short_series(spark, 110_000), ["id"], cores=3)
+    tasks = shards.rows.selectExpr("spark_partition_id()", "length(labels) DIV 4").collect()
+    numbers, sizes = zip(*sorted(tasks))
+    assert numbers == tuple(range(shards.count)) and sum(sizes) == 110_000
+    assert busiest_core(sizes, 3) <= 1.05 * 110_000 / 3
+
+
+def test_shards_of_unequal_size_give_the_same_model(spark):
+    rows, states = short_series(spark, 37_250), set()
+    assert len(plan_shards(37_250, 500, 2)) == 2 and plan_shards(37_250, 500, 99) == [(1, 75)]
+    for cores in (1, 2, 99):
+        shards = Shards.deal(rows, ["id"], cores=cores)
+        states.add(train(shards, [start_run(shards)], 1)[0].state.tobytes())
+    assert len(states) == 1
+
+
+def test_many_shards_of_unequal_size_give_the_same_sum(spark):
+    rows = short_series(spark, 270_250)
+    few, many = (Shards.deal(rows, ["id"], cores=cores) for cores in (4, 60))
+    assert few.count <= FAN_IN < many.count and len(plan_shards(270_250, 500, 60)) == 2
+    sums = [
+        shards.total(lambda replicas: [[own.series[:100].ravel() for own in replicas]])
+        for shards in (few, many)
+    ]
+    np.testing.assert_array_equal(*sums)
+
+
 def test_sums_do_not_depend_on_partitioning(spark):
     vectors = np.random.default_rng(0).normal(size=(50, 3)) * 10.0 ** np.arange(-25, 25)[:, None]
     parts = small_table(spark, list(enumerate(vectors)), "part BIGINT, vector ARRAY<DOUBLE>")

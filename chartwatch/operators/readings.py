classify_sliding_windows: stop copying the start of every series

Symptom: The query wrote and read 89.9 MB of shuffle for 24 MB of readings.
Evidence: Steps are gathered in overlapping stretches (tiles). Step 0 lay on a tile edge, so the first 50 steps of every series were also sent to the tile before it. That stage wrote 49 MB, against 39 MB for windows that do not overlap.
Fix: Tile 0 now lies on both sides of step 0. Spans over negative steps are still found, and tiles stay bounded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 314 -> 307 s, shuffle 0.95 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 911 -> 678 s, shuffle 6.09 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.76 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 206 -> 277 s, shuffle 0.81 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.54 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.domain import NORMAL, SERIES_LENGTH
@@ -30,7 +30,7 @@ def cut_spans(steps: DataFrame, stride: int, length: int = SERIES_LENGTH) -> Dat
     if not 0 < stride <= length:
         raise ValueError(f"stride must be from 1 to {length}, not {stride}")
     tile = stride * _SPANS_PER_TILE
-    tiles = F.sequence(floor_div(f"step_no - {length - stride}", tile), floor_div("step_no", tile))
+    tiles = F.sequence(_tile_of(f"step_no - {length - stride}", tile), _tile_of("step_no", tile))
     columns = "struct(steps.step_no, steps.reading, steps.received_at)"
     gathered = (
         settle(steps)
@@ -102,6 +102,12 @@ def find_episodes(classified: DataFrame, block_bits: int = 12) -> DataFrame:
     )
 
 
+def _tile_of(step_no: str, size: int) -> Column:
+    """A step's tile. Tile 0 lies on both sides of step 0, so a series' start is not copied."""
+    tile = floor_div(step_no, size)
+    return F.when(tile < 0, tile + 1).otherwise(tile)
+
+
 def _join_runs(runs: DataFrame, scope: str) -> DataFrame:
     """Merge adjoining runs of a scope; they have the same number of other windows before them."""
     covered = """sum(last_window - first_window + 1)

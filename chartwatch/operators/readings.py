abnormal_episodes: shuffle flat rows when settling readings

Symptom: The query wrote and read 80.0 MB of shuffle for 24 MB of readings.
Evidence: Its largest shuffle, 40 MB, picks each step's latest reading. It took the maximum of a struct, which made every row 56 bytes instead of 40. The two shuffles that find episodes write under 1 MB together.
Fix: settle now ranks a step's rows with row_number and keeps the first. Spark still drops repeats in each task before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 288 -> 334 s, shuffle 0.84 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 770 -> 533 s, shuffle 5.22 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.76 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 260 -> 261 s, shuffle 0.71 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.54 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwatch.domain import NORMAL, SERIES_LENGTH
@@ -15,9 +15,10 @@ _SPANS_PER_TILE = 64
 
 def settle(steps: DataFrame) -> DataFrame:
     """One reading per step: the finite one received last, and the largest on a tie."""
-    latest = F.expr("max(struct(received_at, reading)) AS latest")
-    settled = steps.where(is_finite("reading")).groupBy("series_id", "step_no").agg(latest)
-    return settled.select("series_id", "step_no", "latest.*")
+    key = ["series_id", "step_no"]
+    latest = Window.partitionBy(*key).orderBy(F.desc("received_at"), F.desc("reading"))
+    ranked = steps.where(is_finite("reading")).withColumn("_rank", F.row_number().over(latest))
+    return ranked.where("_rank = 1").select(*key, "received_at", "reading")
 
 
 def cut_spans(steps: DataFrame, stride: int, length: int = SERIES_LENGTH) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from chartwatch.operators.readings import cut_spans
+from chartwatch.operators.readings import cut_spans, settle
 from chartwatch.sources.tables import SCHEMAS, small_table
 from tests.compare import assert_same_rows, nodes
 from tests.made_up import at
@@ -70,3 +70,16 @@ def test_a_series_that_fits_one_tile_is_not_copied(spark):
     rows = series(1, range(60)) + series(2, range(600))
     spans = cut_spans(steps_table(spark, rows), stride=10)
     assert counted(spans, "Generate", "numOutputRows")[0] == len(rows)
+
+
+def test_settling_shuffles_one_flat_row_per_step_and_task(spark):
+    steps = spark.range(4000, numPartitions=4).selectExpr(
+        "id % 2 AS series_id",
+        "id % 100 AS step_no",
+        "double(id) AS reading",
+        "TIMESTAMP_NTZ'2025-01-01' + make_dt_interval(0, 0, 0, id) AS received_at",
+    )
+    settled = settle(steps)
+    assert counted(settled, "Exchange", "shuffleRecordsWritten") == [400]
+    # Eight bytes for each of the four columns, and eight that mark nulls.
+    assert counted(settled, "Exchange", "dataSize") == [400 * 40]

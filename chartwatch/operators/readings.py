format_series_csv: settle and gather readings in one shuffle

Symptom: The query wrote and read 73.5 MB of shuffle for 24 MB of readings.
Evidence: cut_spans moved every reading twice: 35 MB to pick each step's latest reading, then 39 MB to gather steps into stretches (tiles).
Fix: Shuffle once by series and tile, and do both there. Tiles are now ten span lengths at any stride, to keep tasks even. A scan of the key columns finds partitions flooded with repeated steps; these are settled first, so a hot step does not land in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 283 -> 254 s, shuffle 0.83 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 639 -> 599 s, shuffle 5.18 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.76 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 226 -> 236 s, shuffle 0.71 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.54 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from chartwatch.domain import NORMAL, SERIES_LENGTH
 from chartwatch.functions.numbers import floor_div, is_finite
 from chartwatch.operators.ordering import number_rows
+from chartwatch.session import shuffle_partitions
 
-# Spans that are cut from one gathered stretch of steps. More of them copy fewer steps twice.
-_SPANS_PER_TILE = 64
+# A gathered stretch of steps, in span lengths. At any stride, up to a tenth of it is copied.
+_LENGTHS_PER_TILE = 10
+# A partition with more rows per step is flooded. The margin covers the error of estimating steps.
+_MOST_ROWS_PER_STEP = 1.2
 
 
-def settle(steps: DataFrame) -> DataFrame:
-    """One reading per step: the finite one received last, and the largest on a tie."""
-    key = ["series_id", "step_no"]
+def settle(steps: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One reading per step: the finite one received last, and the largest on a tie.
+
+    Columns named in ``within`` become part of the key, so rows partitioned by them stay in place.
+    """
+    key = ["series_id", *within, "step_no"]
     latest = Window.partitionBy(*key).orderBy(F.desc("received_at"), F.desc("reading"))
     ranked = steps.where(is_finite("reading")).withColumn("_rank", F.row_number().over(latest))
     return ranked.where("_rank = 1").select(*key, "received_at", "reading")
@@ -26,16 +32,21 @@ def cut_spans(steps: DataFrame, stride: int, length: int = SERIES_LENGTH) -> Dat
 
     Gives ``series_id``, ``start_step``, ``series`` and ``ready_at``, when its last reading came.
     Steps are gathered in tiles that overlap by just enough for their last span, so the shuffle
-    carries each step about once, not once for every span it belongs to.
+    carries each step about once, not once for every span it belongs to. They are settled within
+    their tile, which needs no second shuffle. The call itself runs a job to count repeated steps.
     """
     if not 0 < stride <= length:
         raise ValueError(f"stride must be from 1 to {length}, not {stride}")
-    tile = stride * _SPANS_PER_TILE
+    tile = stride * (_LENGTHS_PER_TILE * length // stride)
     tiles = F.sequence(_tile_of(f"step_no - {length - stride}", tile), _tile_of("step_no", tile))
     columns = "struct(steps.step_no, steps.reading, steps.received_at)"
+    tiled = (
+        _settle_floods(steps, _tile_of("step_no", tile))
+        .select("series_id", F.explode(tiles).alias("tile"), "step_no", "reading", "received_at")
+        .repartition("series_id", "tile")
+    )
     gathered = (
-        settle(steps)
-        .withColumn("tile", F.explode(tiles))
+        settle(tiled, within=["tile"])
         .groupBy("series_id", "tile")
         .agg(F.expr("sort_array(collect_list(struct(step_no, reading, received_at))) AS steps"))
         .selectExpr("series_id", f"inline(array({columns}))")
@@ -109,6 +120,26 @@ def _tile_of(step_no: str, size: int) -> Column:
     return F.when(tile < 0, tile + 1).otherwise(tile)
 
 
+def _settle_floods(steps: DataFrame, tile: Column) -> DataFrame:
+    """The same steps, but settled in advance where repeats would swell a partition of tiles.
+
+    A shuffle by tile brings all rows of a step to one task, whereas `settle` by itself drops
+    repeats where they are read. Finding floods takes a scan of the key columns, and collects a row
+    per shuffle partition. It is an estimate, on which only the cost depends, never the result.
+    """
+    partition = F.pmod(F.hash("series_id", tile), shuffle_partitions(steps.sparkSession))
+    n_steps = F.approx_count_distinct(F.xxhash64("series_id", "step_no"))
+    repeats = steps.groupBy(partition).agg(F.count("*") / n_steps).collect()
+    flooded = [number for number, rows_per_step in repeats if rows_per_step > _MOST_ROWS_PER_STEP]
+    if not flooded:
+        return steps
+    if len(flooded) == len(repeats):
+        return settle(steps)
+    is_flooded = partition.isin(flooded)
+    settled = settle(steps.where(is_flooded))
+    return settled.union(steps.where(~is_flooded).select(settled.columns))
+
+
 def _join_runs(runs: DataFrame, scope: str) -> DataFrame:
     """Merge adjoining runs of a scope; they have the same number of other windows before them."""
     covered = """sum(last_window - first_window + 1)

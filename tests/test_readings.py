@@ -1,11 +1,14 @@
 """Cutting readings into spans moves few rows, and stays exact on odd ones."""
 
 import math
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartwatch.operators.readings import cut_spans, settle
-from chartwatch.sources.tables import SCHEMAS, small_table
+from chartwatch.queries import readings
+from chartwatch.sources.tables import SCHEMAS, read_table, small_table
 from tests.compare import assert_same_rows, nodes
 from tests.made_up import at
 
@@ -83,3 +86,40 @@ def test_settling_shuffles_one_flat_row_per_step_and_task(spark):
     assert counted(settled, "Exchange", "shuffleRecordsWritten") == [400]
     # Eight bytes for each of the four columns, and eight that mark nulls.
     assert counted(settled, "Exchange", "dataSize") == [400 * 40]
+
+
+@pytest.mark.parametrize(
+    ("query", "n_shuffles"),
+    [
+        (readings.format_series_csv, 1),
+        (readings.classify_sliding_windows, 1),
+        (readings.abnormal_episodes, 3),
+    ],
+)
+def test_readings_are_shuffled_once(spark, medium_dir, query, n_shuffles):
+    n_rows = read_table(spark, medium_dir, "series_steps").count()
+    sizes = counted(query(spark, medium_dir), "Exchange", "dataSize")
+    assert len(sizes) == n_shuffles
+    # A reading with its tile takes 48 bytes. Overlaps and episodes add a little.
+    assert sum(sizes) < 1.1 * 48 * n_rows
+
+
+@pytest.mark.parametrize("stride", [10, 60])
+@pytest.mark.parametrize("step", [(1, 645), (None, 7), (1, None)])
+def test_a_flooded_step_is_settled_before_its_rows_meet(spark, stride, step):
+    # Made up for the test: a stuck sender corrects one step over and over.
+    flood = [(*step, float(n % 501), at(n % 307)) for n in range(20_000)]
+    rows = ODD_ROWS + flood
+    spans = cut_spans(steps_table(spark, rows).coalesce(4), stride)
+    assert max(counted(spans, "Exchange", "shuffleRecordsWritten")) < 1.1 * len(ODD_ROWS)
+    assert_same_rows(spans, plain_spans(rows, stride))
+
+
+@pytest.mark.parametrize("stride", [1, 10, 60])
+def test_a_long_series_is_shared_among_tasks_with_few_copies(spark, configure, stride):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = series(1, range(12_000))
+    spans = cut_spans(steps_table(spark, rows), stride).select(F.spark_partition_id())
+    assert sum(counted(spans, "Exchange", "shuffleRecordsWritten")) < 1.1 * len(rows)
+    per_task = Counter(spans.collect())
+    assert max(per_task.values()) < per_task.total() / 3
